@@ -26,8 +26,8 @@ def named_definition(name: str) -> str:
 
 def _statement(file: Path) -> str:
     body = file.read_text(encoding="utf-8")
-    uses = _USES.search(body)
-    if uses is None:
+    names = [name for line in _USES.findall(body) for name in line.split(", ")]
+    if not names:
         return body
-    tables = ",\n".join(f"{name} AS (\n{named_definition(name)})" for name in uses.group(1).split(", "))
+    tables = ",\n".join(f"{name} AS (\n{named_definition(name)})" for name in names)
     return f"WITH {tables}\nSELECT * FROM (\n{body})\n"

@@ -34,3 +34,6 @@ class DoseFilter:
         if self.year is not None:
             prepared = prepared.where(F.col("year") == self.year)
         return prepared
+
+
+NO_FILTER = DoseFilter()

@@ -1,5 +1,24 @@
-"""Every report wired to a data folder: ``plan(spark, data_dir, campaign)`` returns its table and publishes nothing.
+"""Every report wired to a data folder: ``plan(spark, data_dir)`` returns its table and publishes nothing.
 
-These are what ``epiframe report`` runs. To change a threshold or to read from the prepared store instead, call the
-function in ``epiframe.reports`` or ``epiframe.models`` that the plan calls. The ``sql`` folder defines the results.
+These are what ``epiframe report`` runs. Those that depend on the campaign take one as a third argument. To change a
+threshold or to read from the prepared store instead, call the function in ``epiframe.reports`` or ``epiframe.models``
+that the plan calls. The ``sql`` folder defines the results.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def all_plans() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of this package's modules, by name."""
+    modules = [importlib.import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__)]
+    return {
+        name: plan
+        for module in modules
+        for name, plan in vars(module).items()
+        if inspect.isfunction(plan) and plan.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from epiframe.sources.filesystem import join
 
@@ -37,6 +38,6 @@ def write_csv_tables(tables: Mapping[str, DataFrame], folder: str, at_once: int
         write.result()
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A file, or a folder of files with one header, as text columns named by that header."""
-    return spark.read.options(**READ_OPTIONS).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """A file, or a folder of files with one header. Without a schema, as text columns named by that header."""
+    return spark.read.options(**READ_OPTIONS).csv(path, schema)

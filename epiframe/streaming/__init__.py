@@ -8,4 +8,6 @@ from epiframe.streaming.tables import (
     RollingWeekDoses,
 )
 
-__all__ = ["DistinctVaccinations", "NationalPanel", "PersonStatus", "PreparedDoses", "RollingWeekDoses"]
+TABLES = (PreparedDoses, NationalPanel, DistinctVaccinations, RollingWeekDoses, PersonStatus)
+
+__all__ = ["TABLES", "DistinctVaccinations", "NationalPanel", "PersonStatus", "PreparedDoses", "RollingWeekDoses"]
