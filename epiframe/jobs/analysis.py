@@ -50,7 +50,7 @@ def analysis_report(
         "summary_metrics": metrics,
         "coverage_by_state": coverage.coverage_by_state(counts, study.states()),
         "monthly_series": uptake.monthly_series(counts),
-        "doses_by_age_band": uptake.sorted_counts(counts, ["age_band"]),
+        "doses_by_age_band": demographics.doses_by_age_band(counts),
         "doses_by_sex": demographics.doses_by_sex(counts),
         "doses_by_race": demographics.doses_by_race(counts),
         "lowest_municipalities": priorities.lowest_municipalities(prepared),

@@ -6,7 +6,8 @@ from epiframe.jobs.scope import States, Years
 from epiframe.reports.ingestion import folder_profile
 from epiframe.sources.errors import reporting_unreadable_files
 from epiframe.sources.filesystem import join
-from epiframe.sources.registers import Register, Selection, as_lake
+from epiframe.sources.partitioned import PartitionedTable
+from epiframe.sources.registers import Register, Selection
 from epiframe.sources.schemas import DOSES
 from epiframe.sources.workspace import output_folder
 
@@ -23,4 +24,5 @@ def build_dose_lake(
 
 def land_doses(raw_doses: DataFrame, lake_dir: str) -> None:
     """Replace those folders of the lake in ``<lake_dir>/doses`` that these raw doses have rows for."""
-    as_lake(raw_doses.sparkSession, join(lake_dir, DOSES.name), DOSES).replace(raw_doses)
+    path, columns = join(lake_dir, DOSES.name), dict(raw_doses.dtypes)
+    PartitionedTable(raw_doses.sparkSession, path, columns, DOSES.folder_keys).replace(raw_doses)

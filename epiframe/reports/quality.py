@@ -143,16 +143,14 @@ def frequent_lots(doses: DataFrame, min_share: float = 0.005) -> DataFrame:
         F.call_function("approx_top_k_accumulate", F.col("lot"), F.lit(_LOTS_TRACKED)).alias("sketch"),
         F.count("*").alias("doses"),
     )
-    merged = sketches.agg(
+    # Grouping by a constant gives no row if there are no sketches, which Spark could not merge.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(_LOTS_TRACKED)).alias("sketch"),
         F.sum("doses").alias("total_doses"),
     )
     candidates = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * math.ceil(1 / min_share)))
-    return (
-        merged.where(F.col("total_doses") > 0)
-        .select(F.inline(candidates).alias("lot", "doses"), "total_doses")
-        .where(ratio("doses", "total_doses") >= min_share)
-    )
+    estimates = merged.select(F.inline(candidates).alias("lot", "doses"), "total_doses")
+    return estimates.where(ratio("doses", "total_doses") >= min_share)
 
 
 def replacement_families(raw_doses: DataFrame) -> DataFrame:

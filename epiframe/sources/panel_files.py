@@ -49,7 +49,8 @@ def from_published_names(panel: DataFrame) -> DataFrame:
 def panel_folders(spark: SparkSession, path: str, keys: tuple[str, ...]) -> PartitionedTable:
     """Panel rows as CSV with the published header, in one folder per value of ``keys``."""
     columns = dict.fromkeys(keys, "string") | {HEADERS[name]: kind for name, kind in _TYPES.items()}
-    return PartitionedTable(spark, path, columns, keys, "csv", READ_OPTIONS, WRITE_OPTIONS)
+    order = tuple(HEADERS[name] for name in ("state", "year", "month"))
+    return PartitionedTable(spark, path, columns, keys, order, "csv", READ_OPTIONS, WRITE_OPTIONS)
 
 
 class YearlyPanels:

@@ -19,12 +19,13 @@ _EMPTY_VALUE_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table with declared columns, divided into folders by text keys."""
+    """A table with declared columns, divided into folders by text keys. Each file's rows are in ``order``."""
 
     spark: SparkSession
     path: str
     columns: Columns
     keys: tuple[str, ...]
+    order: tuple[str, ...] = ()
     file_format: str = "parquet"
     read_options: Mapping[str, str] = field(default_factory=dict)
     write_options: Mapping[str, str] = field(default_factory=dict)
@@ -71,8 +72,11 @@ class PartitionedTable:
         earlier_files = {folder: files.first_data_file(folder) for folder in in_scope}
 
         rows = rows.select(*self.columns)
-        grouped = rows.hint("rebalance", *self.keys) if regroup else rows
-        self._writer(grouped).option("partitionOverwriteMode", "dynamic").partitionBy(*self.keys).save(self.path)
+        if regroup:
+            rows = rows.hint("rebalance", *self.keys)
+        if self.order:
+            rows = rows.sortWithinPartitions(*self.keys, *self.order)
+        self._writer(rows).option("partitionOverwriteMode", "dynamic").partitionBy(*self.keys).save(self.path)
 
         for folder, earlier in earlier_files.items():
             if earlier and files.exists(earlier.path):
