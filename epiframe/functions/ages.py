@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from epiframe.codes import AGE_BANDS, OLDEST_PLAUSIBLE_AGE
+from epiframe.functions.literals import array_literal
 
 # Spark's cast alone would also accept "30d", "1e2" and "NaN".
 _DOT_DECIMAL = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+) *\z"
@@ -45,9 +46,9 @@ def age_band(age: Column | str, bands: Mapping[str, int] = AGE_BANDS) -> Column:
     comparisons would parse the age once per rung wherever Spark pushes a filter on the band down to the raw text.
     """
     labels, starts = list(bands), list(bands.values())
-    label_by_age = F.lit([labels[bisect_right(starts, years, lo=1) - 1] for years in range(starts[-1] + 1)])
+    label_by_age = [labels[bisect_right(starts, years, lo=1) - 1] for years in range(starts[-1] + 1)]
     place = F.least(F.greatest(age, F.lit(0)), F.lit(starts[-1])).cast("int")
-    return F.when(F.isnotnull(age), F.get(label_by_age, place))
+    return F.when(F.isnotnull(age), F.get(array_literal(label_by_age, "string"), place))
 
 
 def age_band_order(band: Column, bands: Mapping[str, int] = AGE_BANDS) -> Column:

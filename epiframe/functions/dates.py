@@ -5,13 +5,13 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's cast alone would also accept "2025", "2025-5-1" and the year 0000.
+# Spark's parser alone would also accept "2025", "2025-5-1" and the year 0000.
 _ISO_DATE_PREFIX = r"^(?!0000)\d{4}-\d\d-\d\d"
 
 
 def iso_date(text: Column | str) -> Column:
     """The first ten characters as a real ``yyyy-MM-dd`` date, else null."""
-    return F.when(F.rlike(text, F.lit(_ISO_DATE_PREFIX)), F.substring(text, 1, 10).try_cast("date"))
+    return F.when(F.rlike(text, F.lit(_ISO_DATE_PREFIX)), F.try_to_date(F.substring(text, 1, 10)))
 
 
 def year_first_date(text: Column | str) -> Column:

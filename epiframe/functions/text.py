@@ -7,6 +7,9 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The capitals that upper-casing makes from nothing but their own small letter, rarest in Portuguese first.
+_TELLTALE_LETTERS = "KXZQBGVPCUMDROE"
+
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """True where at least one condition holds; false if there are no conditions."""
@@ -15,8 +18,16 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def mentions(text: Column | str, keywords: Iterable[str]) -> Column:
     """Whether the text contains one of the keywords. Case is ignored, accents are not."""
-    upper = F.upper(text)
-    return any_of(F.contains(upper, F.lit(keyword.upper())) for keyword in keywords)
+    return any_of(_contains_upper_cased(text, keyword.upper()) for keyword in keywords)
+
+
+def _contains_upper_cased(text: Column | str, keyword: str) -> Column:
+    """Upper-casing accented text costs more than the rest of a scan, so first look for the keyword's rarest letter."""
+    found = F.contains(F.upper(text), F.lit(keyword))
+    letter = next((letter for letter in _TELLTALE_LETTERS if letter in keyword), None)
+    if letter is None:
+        return found
+    return (F.contains(text, F.lit(letter.lower())) | F.contains(text, F.lit(letter))) & found
 
 
 def starts_with_any(code: Column | str, prefixes: Iterable[str]) -> Column:

@@ -3,11 +3,11 @@
 Starting from a meaningful grouping makes the result repeatable and never worse than that grouping.
 """
 
-import json
-
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from epiframe.functions.literals import array_literal
+
 type Centres = list[list[float]]
 
 # Means are cut to this many decimals, so that the order in which tasks finish cannot tip a tie.
@@ -42,7 +42,7 @@ def refine_clusters(
     ]
 
     def assign(table: DataFrame, centres: Centres) -> DataFrame:
-        measured = table.withColumn("centres", _literal(centres)).withColumn("gaps", gaps)
+        measured = table.withColumn("centres", array_literal(centres, "array<double>")).withColumn("gaps", gaps)
         return measured.withColumns({"earlier_id": F.col("cluster_id"), "cluster_id": nearest})
 
     def summarise(table: DataFrame, aggregates: list[Column]) -> list[Row]:
@@ -57,7 +57,7 @@ def refine_clusters(
         groups = summarise(assign(points if candidate is None else candidate, means), summary)
         moved, size = (sum(group[name] for group in groups) for name in ("moved", "points"))
         if candidate is not None and moved <= tolerance * size:
-            own_mean = F.get(_literal(means), "cluster_id")
+            own_mean = F.get(array_literal(means, "array<double>"), "cluster_id")
             return candidate.select(*points.columns, _distance(point, own_mean).alias("distance"))
 
         candidate = assign(points, means) if len(groups) == len(means) else None
@@ -68,10 +68,6 @@ def refine_clusters(
     raise RuntimeError(f"The clusters did not settle in {max_steps} steps")
 
 
-def _literal(centres: Centres) -> Column:
-    return F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
-
-
 def _distance(point: Column, centre: Column) -> Column:
     squares = F.zip_with(point, centre, lambda a, b: (a - b) * (a - b))
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))

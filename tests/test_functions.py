@@ -24,6 +24,13 @@ def test_keywords_ignore_case_but_not_accents(check):
     check(lambda name: text.mentions(name, INFLUENZA_KEYWORDS), cases)
 
 
+def test_keywords_match_whatever_upper_cases_to_them(check):
+    names = ["inFLUENza", "INFLUENZ A", "zona", "grıpe", "inﬂuenza", "ſal"]
+    keywords = [*INFLUENZA_KEYWORDS, "SAL"]
+    cases = {name: any(keyword in name.upper() for keyword in keywords) for name in names}
+    check(lambda name: text.mentions(name, keywords), cases)
+
+
 def test_no_keywords_match_nothing(check):
     check(lambda name: text.mentions(name, []), {"gripe": False, None: False})
 
