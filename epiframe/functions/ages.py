@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from epiframe.codes import AGE_BANDS, OLDEST_PLAUSIBLE_AGE
 from epiframe.functions.literals import array_literal
+from epiframe.functions.text import is_digit_at
 
 # Spark's cast alone would also accept "30d", "1e2" and "NaN".
 _DOT_DECIMAL = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+) *\z"
@@ -15,8 +16,10 @@ _DOT_DECIMAL = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+) *\z"
 
 def typed_age(text: Column) -> Column:
     """A hand-typed age in whole years, truncated toward zero. A missing or unreadable age counts as 0."""
-    whole_years = F.substring_index(text, ".", 1).try_cast("long")
-    return F.coalesce(F.when(text.rlike(_DOT_DECIMAL), whole_years), F.lit(0))
+    text = text.cast("string")
+    one_or_two_digits = (F.octet_length(text) <= 2) & is_digit_at(text, 1) & is_digit_at(text, -1)
+    whole_years = F.when(one_or_two_digits, text).when(text.rlike(_DOT_DECIMAL), F.substring_index(text, ".", 1))
+    return F.coalesce(whole_years.try_cast("long"), F.lit(0))
 
 
 def is_usable_age(text: Column) -> Column:

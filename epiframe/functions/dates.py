@@ -5,28 +5,31 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's parser alone would also accept "2025", "2025-5-1" and the year 0000.
-_ISO_DATE_PREFIX = r"^(?!0000)\d{4}-\d\d-\d\d"
+from epiframe.functions.text import byte_slice, is_digit_at
 
 
-def iso_date(text: Column | str) -> Column:
+def iso_date(text: Column) -> Column:
     """The first ten characters as a real ``yyyy-MM-dd`` date, else null."""
-    return F.when(F.rlike(text, F.lit(_ISO_DATE_PREFIX)), F.try_to_date(F.substring(text, 1, 10)))
+    # Spark's parser alone would also accept "2025", "2025-5-1" and the year 0000. Looking at three bytes rules
+    # those out at a fraction of the cost of a regular expression or a format pattern.
+    text = text.cast("string")
+    well_formed = (byte_slice(text, 5) == "-") & (byte_slice(text, 8) == "-") & is_digit_at(text, 10) & (text >= "0001")
+    return F.when(well_formed, F.try_to_date(byte_slice(text, 1, 10)))
 
 
-def year_first_date(text: Column | str) -> Column:
+def year_first_date(text: Column) -> Column:
     """Eight digits forming a real ``yyyyMMdd`` date, else null."""
     return _compact_date(text, year_at=1, month_at=5, day_at=7)
 
 
-def day_first_date(text: Column | str) -> Column:
+def day_first_date(text: Column) -> Column:
     """Eight digits forming a real ``ddMMyyyy`` date, else null."""
     return _compact_date(text, year_at=5, month_at=3, day_at=1)
 
 
-def _compact_date(text: Column | str, year_at: int, month_at: int, day_at: int) -> Column:
-    parts = F.substring(text, year_at, 4), F.substring(text, month_at, 2), F.substring(text, day_at, 2)
-    return F.when(F.octet_length(text) == 8, iso_date(F.concat_ws("-", *parts)))
+def _compact_date(text: Column, year_at: int, month_at: int, day_at: int) -> Column:
+    year, month, day = byte_slice(text, year_at, 4), byte_slice(text, month_at, 2), byte_slice(text, day_at, 2)
+    return F.when(text.rlike(r"^\d{8}\z") & (year != "0000"), F.try_to_date(F.concat_ws("-", year, month, day)))
 
 
 def period_label(year: Column | str = "year", month: Column | str = "month") -> Column:
@@ -47,7 +50,7 @@ def each_day(first: date, last: date, step: int = 1) -> Column:
     return F.explode(F.transform(offsets, lambda offset: F.date_add(F.lit(first), offset)))
 
 
-def seconds_since(day: Column | str, moment: Column | str) -> Column:
-    """Whole seconds, rounded down, from the start of a day to a timestamp without a time zone."""
-    days = F.datediff(F.to_date(moment), day).cast("long")
-    return ((days * 24 + F.hour(moment)) * 60 + F.minute(moment)) * 60 + F.second(moment)
+def seconds_since(day: Column, moment: Column) -> Column:
+    """Whole seconds from the start of a day to a timestamp without a time zone; null if that lies before the day."""
+    start = day.cast("timestamp_ntz")
+    return F.when(moment >= start, (moment - start).cast("long"))

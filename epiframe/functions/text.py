@@ -35,6 +35,16 @@ def starts_with_any(code: Column | str, prefixes: Iterable[str]) -> Column:
     return any_of(F.startswith(code, F.lit(prefix)) for prefix in prefixes)
 
 
+def byte_slice(text: Column, start: int, length: int = 1) -> Column:
+    """Part of a text that should be ASCII. Unlike ``substring``, this does not walk through the characters."""
+    return F.substring(text.cast("binary"), start, length).cast("string")
+
+
+def is_digit_at(text: Column, position: int) -> Column:
+    """Whether the byte at a position, counted from 1 or back from -1, is a digit."""
+    return byte_slice(text, position).between("0", "9")
+
+
 def decode(code: Column | str, labels: Mapping[str, str], default: str) -> Column:
     """The label of a code, or ``default`` if the code is null or not listed."""
     lookup = F.create_map(*(F.lit(text) for pair in labels.items() for text in pair))

@@ -21,39 +21,36 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Label each ``node`` of an undirected graph with a ``component``, which is an arbitrary member of it.
 
     In each pass, tasks merge the nodes that their own share of the links connects, under a leader picked by a fresh
-    hash. Where tasks gave one node different leaders, those leaders are linked in the next, smaller graph: on
-    average at most three quarters of the nodes lead. Any division of the links among tasks is valid, so Spark is
-    free to split the links of a hub, and a node leaves a pass with one row per chunk however many links it has.
+    hash. Where tasks gave one node different leaders, those leaders are linked in the next, smaller graph.
+
+    Any division of the links among tasks is valid. The first pass takes them as they lie, which shrinks a hub to one
+    row per task before anything is shuffled. Later passes give a task all links of its nodes, so that on average at
+    most three quarters of the nodes lead, and leave Spark free to split a node that has too many.
 
     Args:
         links: Two columns of the same type, without nulls, that hold the ends of each link.
     """
+    node_type = links.dtypes[0][1]
     passes = []
     for seed in count():
-        merged = materialize(_merge_within_tasks(links, seed))
+        merged = materialize(links.mapInPandas(_leader_finder(seed), f"node {node_type}, leader {node_type}"))
         labels = merged.groupBy("node").agg(F.min("leader").alias("component"))
         passes.append(labels)
-        disputes = merged.join(labels, "node").where(F.col("leader") != F.col("component"))
-        links = materialize(disputes.select("leader", "component").distinct())
-        if links.isEmpty():
+        disputed = merged.join(labels, "node").where(F.col("leader") != F.col("component"))
+        disputes = materialize(disputed.select("leader", "component").distinct())
+        if disputes.isEmpty():
             break
+        both_ways = disputes.union(disputes.select("component", "leader"))
+        links = both_ways.hint("rebalance", "leader").sortWithinPartitions("leader")
 
     labels = passes.pop()
     while passes:
         later = materialize(labels).toDF("component", "merged_into")
-        relabelled = passes.pop().join(later, "component", "left")
+        relabelled = materialize(passes.pop()).join(later, "component", "left")
         labels = relabelled.select("node", F.coalesce("merged_into", "component").alias("component"))
     return materialize(labels)
 
 
-def _merge_within_tasks(links: DataFrame, seed: int) -> DataFrame:
-    node_type = links.dtypes[0][1]
-    one_way = links.toDF("node", "neighbour")
-    both_ways = one_way.union(one_way.select("neighbour", "node"))
-    by_node = both_ways.hint("rebalance", "node").sortWithinPartitions("node")
-    return by_node.mapInPandas(_leader_finder(seed), f"node {node_type}, leader {node_type}")
-
-
 def _leader_finder(seed: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """The task function. As a closure it travels with the job, so executors need not have this package."""
 

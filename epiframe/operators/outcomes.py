@@ -23,7 +23,8 @@ _EXTRACT_NAMES = {"ano": "source_year", "uf": "state"}
 def type_admissions(raw: DataFrame) -> DataFrame:
     """Type hospital billing lines. The panel counts each line as an admission, though a stay can have many."""
     names = {"sp_naih": "n_aih", "sp_cidpri": "icd_code", "sp_dtinter": "date_text", "sp_m_pac": "municipality"}
-    return raw.withColumnsRenamed(names | _EXTRACT_NAMES).withColumn("event_date", year_first_date("date_text"))
+    records = raw.withColumnsRenamed(names | _EXTRACT_NAMES)
+    return records.withColumn("event_date", year_first_date(F.col("date_text")))
 
 
 def type_hospital_stays(raw: DataFrame) -> DataFrame:
@@ -38,8 +39,8 @@ def type_hospital_stays(raw: DataFrame) -> DataFrame:
     }
     return raw.withColumnsRenamed(names | _EXTRACT_NAMES).withColumns(
         {
-            "event_date": year_first_date("date_text"),
-            "discharge_date": year_first_date("dt_saida"),
+            "event_date": year_first_date(F.col("date_text")),
+            "discharge_date": year_first_date(F.col("dt_saida")),
             "age": plausible_age(F.col("idade")),
         }
     )
@@ -55,7 +56,7 @@ def type_deaths(raw: DataFrame) -> DataFrame:
         "atestado": "all_causes",
     }
     return raw.withColumnsRenamed(names | _EXTRACT_NAMES).withColumns(
-        {"event_date": day_first_date("date_text"), "age": certificate_age(F.col("idade"))}
+        {"event_date": day_first_date(F.col("date_text")), "age": certificate_age(F.col("idade"))}
     )
 
 

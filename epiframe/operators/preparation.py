@@ -3,13 +3,15 @@
 Every step works row by row, so preparation needs no shuffle and serves batches and streams alike.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiframe.campaign import Campaign
 from epiframe.functions.ages import age_band, typed_age
-from epiframe.functions.dates import iso_date, period_label
-from epiframe.functions.text import mentions
+from epiframe.functions.dates import iso_date
+from epiframe.functions.text import byte_slice, mentions
 
 # The prepared columns that copy a column of the register, with the register's name for each.
 COPIED_COLUMNS = {
@@ -83,12 +85,22 @@ def type_doses(raw: DataFrame) -> DataFrame:
     names ``co_documento`` and ``co_paciente``, under which they are looked up in the register.
     """
     names = {source: name for name, source in (COPIED_COLUMNS | _PARSED_COLUMNS | _RECORD_COLUMNS).items()}
-    return (
-        raw.withColumnsRenamed(names)
-        .withColumns({"dose_date": iso_date("date_text"), "age": typed_age(F.col("age_text"))})
-        .withColumns({"age_band": age_band("age"), "year": F.year("dose_date"), "month": F.month("dose_date")})
-        .withColumn("period", period_label())
-    )
+    parsed, derived = _typed_columns()
+    return raw.withColumnsRenamed(names).withColumns(parsed).withColumns(derived)
+
+
+@cache
+def _typed_columns() -> tuple[dict[str, Column], dict[str, Column]]:
+    """Nearly every plan starts with these expressions, so they are built once."""
+    date_text = F.col("date_text").cast("string")
+    parsed = {"dose_date": iso_date(date_text), "age": typed_age(F.col("age_text"))}
+    derived = {
+        "age_band": age_band("age"),
+        "year": F.year("dose_date"),
+        "month": F.month("dose_date"),
+        "period": F.when(F.isnotnull("dose_date"), byte_slice(date_text, 1, 7)),
+    }
+    return parsed, derived
 
 
 def campaign_doses(raw: DataFrame, campaign: Campaign) -> DataFrame:

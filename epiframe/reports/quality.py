@@ -39,7 +39,7 @@ def with_failed_rules(raw_doses: DataFrame, states: DataFrame, municipalities: D
         F.col("co_municipio_paciente") == F.col("listed_municipality"),
         "left",
     )
-    dated = iso_date("dt_vacina").isNotNull()
+    dated = iso_date(F.col("dt_vacina")).isNotNull()
     passes = {
         "date": dated,
         "folder": ~dated | (F.substring("dt_vacina", 1, 7) == F.concat_ws("-", "ano", "mes")),
@@ -122,13 +122,13 @@ def delay_percentiles(doses: DataFrame, percentiles: Iterable[int] = (50, 90, 99
     percentiles = list(percentiles)
     estimates = F.percentile_approx("delay", [percentile / 100 for percentile in percentiles], _PERCENTILE_ACCURACY)
     return (
-        doses.withColumn("delay", seconds_since("dose_date", "entered_at"))
-        .where(F.col("delay") >= 0)
+        doses.withColumn("delay", seconds_since(F.col("dose_date"), F.col("entered_at")))
         .groupBy("source_state")
         .agg(
-            F.count("*").alias("doses"),
+            F.count("delay").alias("doses"),
             *(estimates[index].alias(f"p{percentile}") for index, percentile in enumerate(percentiles)),
         )
+        .where(F.col("doses") > 0)
     )
 
 

@@ -1,3 +1,5 @@
+import re
+from contextlib import suppress
 from datetime import date
 
 import pytest
@@ -9,11 +11,11 @@ from tests.support.comparison import rows
 
 
 @pytest.fixture
-def check(spark):
+def check(table):
     """Assert that an expression maps each key of ``cases`` to its value."""
 
     def run(expression, cases: dict, kind: str = "string") -> None:
-        inputs = spark.range(1).select(F.explode(F.lit(list(cases)).cast(f"array<{kind}>")).alias("value"))
+        inputs = table(f"value {kind}", *((value,) for value in cases))
         assert dict(inputs.select("value", expression(F.col("value"))).collect()) == cases
 
     return run
@@ -55,6 +57,18 @@ def test_iso_dates_are_strict(check):
     check(dates.iso_date, readable | dict.fromkeys(unreadable))
 
 
+def test_iso_dates_agree_with_python_on_every_small_corruption(check):
+    def parse(value: str) -> date | None:
+        with suppress(ValueError):
+            return date.fromisoformat(value[:10]) if re.match(r"\d{4}-\d\d-\d\d", value) else None
+
+    def edits(value: str) -> set[str]:
+        replacements = ["", "0", "3", "-", "+", " ", "T", "\n", "\x7f", "é", "1-", " 1"]
+        return {value[:place] + new + value[place + 1 :] for place in range(11) for new in replacements}
+
+    check(dates.iso_date, {twice: parse(twice) for once in edits("2025-02-19") for twice in edits(once)})
+
+
 def test_compact_dates_need_eight_digits(check):
     unreadable = dict.fromkeys(["20251345", "1052025", "202505150", "2025051 ", "00000000", "2025-05-15", "", None])
     check(dates.year_first_date, {"20250515": date(2025, 5, 15)} | unreadable)
@@ -77,13 +91,13 @@ def test_each_day_of_a_reversed_span_is_nothing(spark):
 
 
 def test_seconds_ignore_the_hour_that_the_session_zone_skips(check):
-    cases = {"2025-09-07 00:30:00.9": 88_200, "2025-09-08 00:00:00": 172_800, "2025-09-05 23:59:59.5": -1}
+    cases = {"2025-09-07 00:30:00.9": 88_200, "2025-09-08 00:00:00": 172_800, "2025-09-05 23:59:59.5": None}
     check(lambda moment: dates.seconds_since(F.lit(date(2025, 9, 6)), moment.cast("timestamp_ntz")), cases)
 
 
 def test_unreadable_ages_count_as_zero(check):
     readable = {"30": 30, "30.9": 30, " 007 ": 7, "-1": -1, "-0.5": 0, ".5": 0, "12.": 12, "999": 999}
-    check(ages.typed_age, readable | dict.fromkeys(["abc", "4,5", "30d", "1e2", "NaN", "9" * 25, "", None], 0))
+    check(ages.typed_age, readable | dict.fromkeys(["abc", "5x", "5\n", "4,5", "30d", "1e2", "NaN", "9" * 25, "", None], 0))
 
 
 def test_usable_ages_are_plausible_numbers(check):
