@@ -5,6 +5,9 @@ from datetime import date, timedelta
 
 from epiframe.codes import INFLUENZA_AND_PNEUMONIA_CODES, INFLUENZA_CODES, INFLUENZA_KEYWORDS
 
+# The time that a dose is taken to need before it protects.
+DAYS_TO_PROTECTION = 14
+
 
 @dataclass(frozen=True)
 class Campaign:

@@ -19,6 +19,10 @@ UNKNOWN_RACE_LABEL = "Sem informação"
 RACE_CODE_LABELS = {**RACE_LABELS, "99": "Sem info"}
 OTHER_RACE_CODE_LABEL = "Outros"
 
+# Codes of the two doses of a series.
+FIRST_DOSE = "1"
+SECOND_DOSE = "2"
+
 # Sex codes, and the status of a record version that withdraws the record.
 FEMALE = "F"
 MALE = "M"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epiframe.jobs.scope import States, Years
 from epiframe.reports.ingestion import folder_profile
-from epiframe.sources.errors import reporting_unreadable_files
+from epiframe.sources.errors import InputError, reporting_unreadable_files
 from epiframe.sources.filesystem import join
 from epiframe.sources.partitioned import PartitionedTable
 from epiframe.sources.registers import Register, Selection
@@ -18,6 +18,8 @@ def build_dose_lake(
 ) -> DataFrame:
     """Copy the dose register into ``doses/ano=/mes=/uf=`` folders, and report what each folder holds."""
     lake_dir, selection = output_folder(spark, output_dir), Selection(years, states)
+    if join(lake_dir) == join(data_dir):
+        raise InputError(f"The lake would be written over the register in {data_dir}; give another output folder")
     land_doses(Register(spark, data_dir, DOSES).read(selection), lake_dir)
     return folder_profile(Register(spark, lake_dir, DOSES).read(selection))
 

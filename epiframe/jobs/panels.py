@@ -35,7 +35,7 @@ def national_panel(
     outcomes = study.outcomes()
     prepared = rebuild(study, PreparedStore(spark, output_dir))
     panel = materialize(build_panel(prepared, outcomes, campaign))
-    YearlyPanels(spark, output_dir).write(panel, study.selection)
+    YearlyPanels(spark, output_dir).write(panel, study.has_delivery)
     return panel
 
 
@@ -51,7 +51,7 @@ def yearly_gap_analysis(
     """Publish each source year's panel and rank that year's states by gap score, from one pass over the registers."""
     study = open_study(spark, data_dir, years, states, campaign)
     totals = materialize(monthly_totals(study.doses(), study.outcomes(), campaign))
-    YearlyPanels(spark, output_folder(spark, output_dir)).write(months_with_doses(totals), study.selection)
+    YearlyPanels(spark, output_folder(spark, output_dir)).write(months_with_doses(totals), study.has_delivery)
     return yearly_gap_ranking(totals)
 
 

@@ -65,9 +65,15 @@ def monthly_doses_export(
 
 
 def rebuild(study: Study, store: PreparedStore) -> DataFrame:
-    """Replace all of the study's slices in the store, and return them from there."""
-    store.write(study.prepared_doses(), scope=study.selection, regroup=not study.register(DOSES).in_folders)
-    return store.read(study.selection)
+    """Replace the slices of all the study's deliveries in the store, and return them from there.
+
+    A stored slice whose delivery is no longer in the register stays in the store, but is not part of the result.
+    """
+    orphans = [stored for stored in store.slices(study.selection) if not study.has_delivery(*stored)]
+    if orphans:
+        logger.warning("Leaving stored slices as they are, for lack of a delivery: %s", orphans)
+    store.write(study.prepared_doses(), study.has_delivery, regroup=not study.register(DOSES).in_folders)
+    return store.read(study.selection).where(~in_slices(orphans))
 
 
 def load_or_prepare(study: Study, store: PreparedStore) -> DataFrame:

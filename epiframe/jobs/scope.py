@@ -17,12 +17,11 @@ type States = Collection[str] | None
 def open_study(spark: SparkSession, data_dir: str, years: Years, states: States, campaign: Campaign) -> Study:
     """The study that a job works on. Missing outcome registers and absent states are warned about.
 
-    A choice of years and states that has no doses at all is refused, since it is more likely a slip than a wish to
-    replace good outputs by empty ones.
+    A choice of years and states that has no doses at all is refused, so that a slip does not pass for a good run.
     """
     study = Study(spark, data_dir, campaign, Selection(years, states), outcomes_optional=True)
     if study.selection != EVERYTHING:
-        if study.raw(DOSES).isEmpty():
+        if not study.deliveries:
             raise MissingInputError(f"{data_dir} has no doses for {study.selection}")
         study.register(DOSES).report_absent_states(study.selection)
     return study

@@ -10,14 +10,13 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame, SparkSession
 
 from epiframe.campaign import INFLUENZA, Campaign
-from epiframe.jobs.scope import States, Years
+from epiframe.jobs.scope import States, Years, open_study
 from epiframe.operators.aggregation import count_by
 from epiframe.operators.panel import build_source_state_panels
-from epiframe.sources.errors import InputError, MissingInputError, reporting_unreadable_files
+from epiframe.sources.errors import InputError, reporting_unreadable_files
 from epiframe.sources.filesystem import FileSystem, join
 from epiframe.sources.panel_files import from_published_names, panel_folders, to_published_names
-from epiframe.sources.registers import EVERYTHING, Selection, Slice
-from epiframe.sources.schemas import DOSES
+from epiframe.sources.registers import Selection
 from epiframe.sources.workspace import materialize, output_folder
 from epiframe.study import Study
 
@@ -35,6 +34,9 @@ class UnitReport:
     doses: int | None = None
     error: str | None = None
 
+    def __str__(self) -> str:
+        return f"{self.run_year} {self.source_state}: {self.error or f'{self.doses} doses'}"
+
 
 class StatePanels:
     """Yearly CSV outputs in ``<output_dir>/state_panels``, to which each finished unit adds a folder.
@@ -56,28 +58,20 @@ class StatePanels:
             resume: Keep the units that an earlier run finished. Otherwise the selected years start afresh.
             states_per_step: How many states share one Spark job. Fewer lose less on a stop, and take longer.
         """
-        units = self._study.register(DOSES).slices(self._study.selection)
-        if not units and self._study.selection != EVERYTHING:
-            raise MissingInputError(f"{self._study.data_dir} has no doses for {self._study.selection}")
+        units = self._study.deliveries
         years = sorted({year for year, _ in units})
-        progress = {unit: report for unit, report in self.progress().items() if resume or unit[0] not in years}
-        self._save(progress)
-        finished = {unit for unit, report in progress.items() if report.error is None}
-        self._output.reset(set(years) - {year for year, _ in finished})
-
+        if not resume:
+            self._save([report for report in self.progress() if report.run_year not in years])
         for year in years:
-            pending = [state for unit_year, state in units if unit_year == year and (year, state) not in finished]
+            finished = self._finished_states(year)
+            pending = [state for unit_year, state in units if unit_year == year and state not in finished]
             for states in batched(pending, states_per_step):
-                reports = self._append(year, states)
-                progress |= {(year, report.source_state): report for report in reports}
-                self._save(progress)
-                yield reports
+                yield self._append(year, states)
 
-    def progress(self) -> dict[Slice, UnitReport]:
+    def progress(self) -> list[UnitReport]:
         """The latest report of every unit that has been tried."""
         saved = self._progress_files()
-        reports = [UnitReport(**fields) for fields in json.loads(self._files.read_text(saved[-1]))] if saved else []
-        return {(report.run_year, report.source_state): report for report in reports}
+        return [UnitReport(**fields) for fields in json.loads(self._files.read_text(saved[-1]))] if saved else []
 
     def read(self) -> DataFrame:
         """What the outputs of the selected years hold."""
@@ -87,29 +81,38 @@ class StatePanels:
         """Append some units. If their input is faulty, halve them until the fault is pinned on single units."""
         try:
             doses = self._write(year, states)
+            reports = [UnitReport(year, state, doses.get(state, 0)) for state in states]
         except InputError as error:
-            if len(states) == 1:
-                logger.error("%s %s failed: %s", year, states[0], error)
-                return [UnitReport(year, states[0], error=str(error))]
-            middle = len(states) // 2
-            return self._append(year, states[:middle]) + self._append(year, states[middle:])
-        for state in states:
-            logger.info("%s %s is finished, with %d doses", year, state, doses.get(state, 0))
-        return [UnitReport(year, state, doses.get(state, 0)) for state in states]
+            if len(states) > 1:
+                middle = len(states) // 2
+                return self._append(year, states[:middle]) + self._append(year, states[middle:])
+            reports = [UnitReport(year, states[0], error=str(error))]
+        others = [report for report in self.progress() if report.run_year != year or report.source_state not in states]
+        self._save(others + reports)
+        for report in reports:
+            logger.log(logging.ERROR if report.error else logging.INFO, "%s", report)
+        return reports
 
     @reporting_unreadable_files()
     def _write(self, year: str, states: Sequence[str]) -> dict[str, int]:
+        """The first units of a year replace its earlier output, and later ones are added to them."""
         study = replace(self._study, selection=Selection([year], states), outcomes_optional=True)
         rows = materialize(build_source_state_panels(study.doses(), study.outcomes(), study.campaign))
-        self._output.replace(to_published_names(rows), scope=study.selection.wanted(*_UNIT_KEYS))
+        if self._finished_states(year):
+            self._output.replace(to_published_names(rows))
+        else:
+            self._output.start_over(year, to_published_names(rows))
         return dict(count_by(rows, ["source_state"]).collect())
 
-    def _save(self, progress: dict[Slice, UnitReport]) -> None:
+    def _finished_states(self, year: str) -> set[str]:
+        return {report.source_state for report in self.progress() if report.run_year == year and not report.error}
+
+    def _save(self, reports: list[UnitReport]) -> None:
         """Every save is a new numbered file, because not all storage can replace a file in one step."""
         saved = self._progress_files()
         number = int(PurePosixPath(saved[-1]).stem) + 1 if saved else 0
-        reports = [asdict(progress[unit]) for unit in sorted(progress)]
-        self._files.write_text(join(self._progress_folder, f"{number:09d}.json"), json.dumps(reports, indent=1))
+        content = json.dumps([asdict(report) for report in reports], indent=1)
+        self._files.write_text(join(self._progress_folder, f"{number:09d}.json"), content)
 
     def _progress_files(self) -> list[str]:
         names = self._files.names(self._progress_folder)
@@ -129,8 +132,8 @@ def append_state_panels(
 
     A unit with faulty input does not hold up the others, but the job ends with an error that lists it.
     """
-    panels = StatePanels(Study(spark, data_dir, campaign, Selection(years, states)), output_folder(spark, output_dir))
+    panels = StatePanels(open_study(spark, data_dir, years, states, campaign), output_folder(spark, output_dir))
     failures = [report for step in panels.steps(resume) for report in step if report.error]
     if failures:
-        raise InputError("; ".join(f"{unit.run_year} {unit.source_state}: {unit.error}" for unit in failures))
+        raise InputError("; ".join(map(str, failures)))
     return panels.read()

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiframe.campaign import Campaign
+from epiframe.campaign import DAYS_TO_PROTECTION, Campaign
 from epiframe.codes import LOOKALIKE_KEYWORDS
 from epiframe.functions.ages import age_band, is_usable_age
 from epiframe.functions.ratios import ratio
@@ -42,7 +42,7 @@ def averted_outcomes(
     population_groups: DataFrame,
     campaign: Campaign,
     effectiveness: Mapping[str, Effectiveness] = ASSUMED_EFFECTIVENESS,
-    days_to_protection: int = 14,
+    days_to_protection: int = DAYS_TO_PROTECTION,
 ) -> DataFrame:
     """Per state, age band and outcome: the ``observed`` cases and those ``averted``, with a low and a high figure.
 

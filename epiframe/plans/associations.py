@@ -32,3 +32,9 @@ def coverage_quintile_outcomes(spark: SparkSession, data_dir: str, campaign: Cam
     dated = study.doses().dropna(subset="dose_date")
     totals = municipal_totals(dated, study.outcomes(), study.municipalities(), campaign)
     return associations.coverage_quintile_outcomes(totals)
+
+
+def campaign_timing(spark: SparkSession, data_dir: str, campaign: Campaign = INFLUENZA) -> DataFrame:
+    """The share of each state's doses that were given in time for its own seasonal peak of admissions."""
+    study = Study(spark, data_dir, campaign)
+    return associations.campaign_timing(study.doses(), study.admissions(), campaign)

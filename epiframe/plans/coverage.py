@@ -20,6 +20,12 @@ def municipal_coverage(spark: SparkSession, data_dir: str, campaign: Campaign =
     return coverage.municipal_coverage(study.doses(), study.municipalities())
 
 
+def coverage_inequality(spark: SparkSession, data_dir: str, campaign: Campaign = INFLUENZA) -> DataFrame:
+    """How evenly each state covered its municipalities, which its overall figure hides."""
+    study = Study(spark, data_dir, campaign)
+    return coverage.coverage_inequality(study.doses(), study.municipalities())
+
+
 def demographic_coverage(spark: SparkSession, data_dir: str, campaign: Campaign = INFLUENZA) -> DataFrame:
     """Coverage by state, age band and sex against the national level, to find the groups that lag."""
     study = Study(spark, data_dir, campaign)

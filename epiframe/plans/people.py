@@ -23,6 +23,16 @@ def season_retention(spark: SparkSession, data_dir: str, campaign: Campaign = IN
     return people.season_retention(Study(spark, data_dir, campaign).doses(), campaign.first_day.year)
 
 
+def series_completion(spark: SparkSession, data_dir: str, campaign: Campaign = INFLUENZA) -> DataFrame:
+    """The dropout between the first and second dose of a series, per source state and month."""
+    return people.series_completion(Study(spark, data_dir, campaign).doses(), campaign)
+
+
+def doses_to_people(spark: SparkSession, data_dir: str, campaign: Campaign = INFLUENZA) -> DataFrame:
+    """Why each state has more dose records than people vaccinated, cause by cause."""
+    return people.doses_to_people(Study(spark, data_dir, campaign).doses())
+
+
 def cross_state_flows(spark: SparkSession, data_dir: str, campaign: Campaign = INFLUENZA) -> DataFrame:
     """Doses from each state of residence to each state of vaccination."""
     return mobility.cross_state_flows(Study(spark, data_dir, campaign).doses())

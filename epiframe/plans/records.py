@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from epiframe.campaign import INFLUENZA, Campaign
 from epiframe.operators.filters import DoseFilter
 from epiframe.operators.outcomes import has_diagnosis
-from epiframe.operators.preparation import ANALYSIS_COLUMNS, is_campaign_vaccine, is_in_period
+from epiframe.operators.preparation import ANALYSIS_COLUMNS, is_campaign_vaccine, is_in_period, type_doses
 from epiframe.operators.sampling import stratified_sample
 from epiframe.operators.unions import union_labelled
 from epiframe.reports import ingestion
@@ -27,6 +27,13 @@ def ingest_exploration(spark: SparkSession, data_dir: str, campaign: Campaign =
     return union_labelled(funnels, "register")
 
 
+def delivery_status(spark: SparkSession, data_dir: str, campaign: Campaign = INFLUENZA) -> DataFrame:
+    """Which states' deliveries are missing or undated, and so which zeros in the panel mean nothing."""
+    study = Study(spark, data_dir, campaign)
+    extracts = {name: table.withColumnRenamed("state", "source_state") for name, table in study.outcomes().items()}
+    return ingestion.delivery_status({"doses": type_doses(study.raw(DOSES)), **extracts}, study.states(), campaign)
+
+
 def distinct_vaccines(spark: SparkSession, data_dir: str, campaign: Campaign = INFLUENZA) -> DataFrame:
     """All vaccine names that the keywords accept, for checking the keywords by eye."""
     return ingestion.distinct_vaccines(Study(spark, data_dir).raw(DOSES), campaign)

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from epiframe.campaign import DAYS_TO_PROTECTION, Campaign
 from epiframe.functions.ratios import per_100k, percent, ratio
 from epiframe.functions.statistics import pearson_r
-from epiframe.operators.aggregation import sum_by
+from epiframe.operators.aggregation import count_side_by_side, sum_by, total
 from epiframe.operators.ordering import equal_groups
+from epiframe.operators.outcomes import campaign_cases
 from epiframe.operators.panel import MEASURES, OUTCOMES
 from epiframe.operators.statistics import with_trend_line
 
@@ -50,3 +52,27 @@ def coverage_quintile_outcomes(municipal_totals: DataFrame) -> DataFrame:
         percent("doses", "population").alias("coverage_pct"),
         *(per_100k(name, "population").alias(f"{name}_per_100k") for name in OUTCOMES),
     )
+
+
+def campaign_timing(doses: DataFrame, admissions: DataFrame, campaign: Campaign) -> DataFrame:
+    """Per state and calendar year with admissions, whether vaccination came before the season's peak.
+
+    ``peak_day`` is the day with admissions that has the most of them within two weeks either side, the earliest if
+    tied. ``doses_in_time`` counts that year's doses that had taken effect by then.
+    """
+    sources = {
+        "doses": doses.withColumnRenamed("dose_date", "day"),
+        "admissions": campaign_cases(admissions, campaign).withColumnRenamed("event_date", "day"),
+    }
+    season = Window.partitionBy("state", "year")
+    nearby = F.sum("admissions").over(season.orderBy(F.unix_date("day")).rangeBetween(-14, 14))
+    in_time = F.date_add("day", DAYS_TO_PROTECTION) <= F.col("peak_day")
+    return (
+        count_side_by_side(sources, ["state", "year", "day"])
+        .withColumn("level", F.when(F.col("admissions") > 0, nearby))
+        .withColumn("peak_day", F.first("day").over(season.orderBy(F.desc_nulls_last("level"), "day")))
+        .groupBy("state", "year", "peak_day")
+        .agg(*(total(name).alias(name) for name in sources), total(F.when(in_time, F.col("doses"))).alias("doses_in_time"))
+        .where(F.col("admissions") > 0)
+        .withColumn("in_time_pct", percent("doses_in_time", "doses"))
+    )

@@ -48,6 +48,30 @@ def municipal_coverage(doses: DataFrame, municipalities: DataFrame) -> DataFrame
     return with_position(rates, [F.asc_nulls_last("pct"), "municipality"], within=["state"], name="state_pos")
 
 
+def coverage_inequality(doses: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """How unevenly each state's doses are spread over the residents of its inhabited municipalities.
+
+    ``gini`` is 0 if all have the same coverage and nears 1 if a few residents' municipalities got everything.
+    ``shortfall`` is the number of doses that would lift every municipality to the state's present coverage.
+    """
+    places = join_counts(municipalities.where(F.col("population") > 0), count_by(doses, ["municipality"]), ["municipality"])
+    given, residents = F.col("doses"), F.col("population")
+    state = Window.partitionBy("state")
+    doses_so_far = F.sum(given).over(state.orderBy(ratio(given, residents), "municipality"))
+    fair_share = residents * ratio(F.sum(given).over(state), F.sum(residents).over(state))
+    return (
+        places.withColumns({"lorenz_area": residents * (doses_so_far - given / 2), "lacking": fair_share - given})
+        .groupBy("state")
+        .agg(
+            F.count("*").alias("municipalities"),
+            F.count_if(given == 0).alias("without_doses"),
+            percent(F.sum(given), F.sum(residents)).alias("pct"),
+            (1 - 2 * ratio(F.sum("lorenz_area") / F.sum(residents), F.sum(given))).alias("gini"),
+            F.sum(F.greatest("lacking", F.lit(0.0))).alias("shortfall"),
+        )
+    )
+
+
 def demographic_coverage(doses: DataFrame, population_groups: DataFrame) -> DataFrame:
     """Coverage of every state, age band and sex, and how it compares with the same group nationally."""
     keys = ["state", "age_band", "sex"]

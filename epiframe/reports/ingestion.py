@@ -1,12 +1,16 @@
 """A first look at what was delivered, before anything is prepared."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiframe.campaign import Campaign
+from epiframe.operators.aggregation import sum_by
 from epiframe.operators.ordering import first_rows, number_rows
 from epiframe.operators.outcomes import has_diagnosis
 from epiframe.operators.preparation import is_campaign_vaccine, is_in_period
+from epiframe.operators.unions import union_by_name, union_labelled
 
 _PREVIEW_COLUMNS = ("co_documento", "dt_vacina", "ds_vacina", "sg_uf_paciente", "nu_idade_paciente")
 
@@ -31,6 +35,37 @@ def _funnel(rows: DataFrame, relevant: Column, usable: Column) -> DataFrame:
     )
 
 
+def delivery_status(records: Mapping[str, DataFrame], states: DataFrame, campaign: Campaign) -> DataFrame:
+    """Whether each register came for each state and campaign year. A panel shows a missing delivery only as zeros.
+
+    ``status`` is ``missing``, ``undated`` if no row has a date, ``unexpected`` for another year or an unknown state,
+    and otherwise ``delivered``.
+
+    Args:
+        records: By register name, rows with ``source_year``, ``source_state`` and ``date_text``.
+        states: The states that should deliver.
+        campaign: Gives the years for which they should.
+    """
+    keys = ["register", "source_year", "source_state"]
+    tables = {name: table.select("source_year", "source_state", "date_text") for name, table in records.items()}
+    delivered = union_labelled(tables, "register").select(
+        *keys, F.lit(1).alias("rows_read"), F.isnotnull("date_text").cast("int").alias("rows_with_date")
+    )
+    due = (
+        states.select(F.col("state").alias("source_state"), F.lit(1).alias("due"))
+        .withColumn("register", F.explode(F.lit(list(records))))
+        .withColumn("source_year", F.explode(F.lit([str(year) for year in campaign.years])))
+    )
+    status = (
+        F.when(F.col("rows_read") == 0, "missing")
+        .when(F.col("rows_with_date") == 0, "undated")
+        .when(F.col("due") == 0, "unexpected")
+        .otherwise("delivered")
+    )
+    counts = sum_by(union_by_name([delivered, due]), keys, ["rows_read", "rows_with_date", "due"])
+    return counts.withColumn("status", status).drop("due")
+
+
 def folder_profile(raw_doses: DataFrame) -> DataFrame:
     """Per folder of the dose register: its rows, and its least and greatest date as text."""
     return raw_doses.groupBy("ano", "mes", "uf").agg(

@@ -7,9 +7,12 @@ row per person and day, or per person and municipality, which bounds what any on
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epiframe.campaign import Campaign
+from epiframe.codes import FIRST_DOSE, LOOKALIKE_KEYWORDS, SECOND_DOSE
 from epiframe.functions.ages import age_band
 from epiframe.functions.dates import period_label
-from epiframe.functions.ratios import ratio
+from epiframe.functions.ratios import percent, ratio
+from epiframe.functions.text import mentions
 from epiframe.operators.aggregation import count_by, sum_by, total
 from epiframe.operators.preparation import with_region
 from epiframe.operators.unions import union_by_name
@@ -97,6 +100,59 @@ def season_retention(doses: DataFrame, year: int) -> DataFrame:
     )
 
 
+def series_completion(doses: DataFrame, campaign: Campaign, min_days: int = 28, max_days: int = 90) -> DataFrame:
+    """Per source state and month of a first dose in a series, how many people went on to a second dose.
+
+    Young children need two doses in their first season. A series is completed by a second dose from ``min_days`` to
+    ``max_days`` after the person's earliest first dose. Series begun in the campaign's last ``max_days`` are left
+    out, since they have not had their full time.
+    """
+    steps = identified(doses.where(F.col("dose_code").isin(FIRST_DOSE, SECOND_DOSE)))
+    days = steps.groupBy("co_paciente", "dose_date", "dose_code").agg(F.min("source_state").alias("source_state"))
+    is_first = F.col("dose_code") == FIRST_DOSE
+    start = F.min(F.when(is_first, F.struct("dose_date", "source_state"))).over(Window.partitionBy("co_paciente"))
+    in_time = ~is_first & F.datediff("dose_date", "start.dose_date").between(min_days, max_days)
+    series = (
+        days.withColumn("start", start)
+        .where(F.date_add("start.dose_date", max_days) <= campaign.last_day)
+        .groupBy("co_paciente", "start")
+        .agg(F.bool_or(in_time).alias("is_complete"))
+    )
+    period = period_label(F.year("start.dose_date"), F.month("start.dose_date"))
+    return (
+        series.groupBy("start.source_state", period.alias("period"))
+        .agg(F.count("*").alias("started"), F.count_if("is_complete").alias("completed"))
+        .withColumn("dropout_pct", percent(F.col("started") - F.col("completed"), "started"))
+    )
+
+
+def doses_to_people(doses: DataFrame) -> DataFrame:
+    """Per state of residence, the steps that lead from the dose records counted as coverage down to people.
+
+    Each record falls in the first column that fits it, so the columns after ``doses`` add up to it: ``lookalike``
+    vaccines, ``untraceable`` records without a person or a date, ``same_day_repeats`` of one vaccination,
+    ``later_vaccinations`` of a person, and the ``people`` themselves.
+    """
+    lookalike = mentions("vaccine_name", LOOKALIKE_KEYWORDS)
+    traceable = ~F.col("is_lookalike") & F.isnotnull("co_paciente") & F.isnotnull("dose_date")
+    vaccinations = (
+        doses.withColumn("is_lookalike", lookalike)
+        .withColumns({name: F.when(traceable, F.col(name)) for name in ("co_paciente", "dose_date")})
+        .groupBy("state", "co_paciente", "dose_date")
+        .agg(F.count("*").alias("doses"), F.count_if("is_lookalike").alias("lookalike"))
+    )
+    persons = sum_by(vaccinations.withColumn("days", F.lit(1)), ["state", "co_paciente"], ["doses", "lookalike", "days"])
+    known, records, days = F.isnotnull("co_paciente"), F.col("doses"), F.col("days")
+    return persons.groupBy("state").agg(
+        total(records).alias("doses"),
+        total("lookalike").alias("lookalike"),
+        total(F.when(~known, records - F.col("lookalike"))).alias("untraceable"),
+        total(F.when(known, records - days)).alias("same_day_repeats"),
+        total(F.when(known, days - 1)).alias("later_vaccinations"),
+        F.count("co_paciente").alias("people"),
+    )
+
+
 def person_status(doses: DataFrame) -> DataFrame:
     """Each person's number of doses, first and last date, and the source state of the last (the greatest, if tied)."""
     return (

@@ -1,7 +1,7 @@
 """The panel as it is published: one CSV output per run year, under the registers' own column names."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,9 +59,9 @@ class YearlyPanels:
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self._table = panel_folders(spark, join(output_dir, "panel"), ("run_year",))
 
-    def write(self, panel: DataFrame, selection: Selection = EVERYTHING) -> None:
-        """Replace the outputs of the selected years, and leave those of other years alone."""
-        self._table.replace(to_published_names(panel), scope=selection.wanted("run_year"))
+    def write(self, panel: DataFrame, covers: Callable[[str], bool] | None = None) -> None:
+        """Replace the outputs of the run years that the panel has rows for or ``covers`` names, and no others."""
+        self._table.replace(to_published_names(panel), covers)
 
     def read(self, selection: Selection = EVERYTHING) -> DataFrame:
         """The outputs of the selected years as one table. A year without an output adds no rows."""

@@ -1,10 +1,10 @@
 """Tables laid out in ``key=value`` folders: list, read and replace some folders without touching the others."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.sources.filesystem import FileSystem, join
@@ -57,42 +57,41 @@ class PartitionedTable:
         rows = reader.option("basePath", self.path).load(folders)
         return rows.withColumns({key: F.coalesce(key, F.lit("")) for key in self.keys}).select(*self.columns)
 
-    def replace(self, rows: DataFrame, scope: Wanted | None = None, regroup: bool = True) -> None:
+    def replace(self, rows: DataFrame, covers: Callable[..., bool] | None = None, regroup: bool = True) -> None:
         """Replace the folders that ``rows`` has rows for. They change only once all new files are written.
 
         Args:
             rows: The new content of those folders.
-            scope: The folders that ``rows`` speaks for. Those among them that get no rows are left empty rather
-                than stale.
+            covers: Says whether ``rows`` is the result for the folder with the given key values. If so and that result
+                has no rows, an existing folder gets it as a file without rows, instead of keeping an outdated one.
             regroup: Shuffle the rows by folder first, so that files are few and large. Spark splits a folder that
                 is too big for one task. Turn it off if the rows come from a table with the same folders.
         """
         files = FileSystem(self.spark)
-        in_scope = [] if scope is None else self.folders(scope).values()
-        earlier_files = {folder: files.first_data_file(folder) for folder in in_scope}
-
-        rows = rows.select(*self.columns)
-        if regroup:
-            rows = rows.hint("rebalance", *self.keys)
-        if self.order:
-            rows = rows.sortWithinPartitions(*self.keys, *self.order)
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").partitionBy(*self.keys).save(self.path)
-
+        covered = [folder for values, folder in self.folders().items() if covers(*values)] if covers else []
+        earlier_files = {folder: files.first_data_file(folder) for folder in covered}
+        self._write(rows, self.path, depth=0, overwrite="dynamic", regroup=regroup)
         for folder, earlier in earlier_files.items():
             if earlier and files.exists(earlier.path):
-                self._write_empty(folder, depth=len(self.keys))
-
-    def reset(self, values: Collection[str]) -> None:
-        """Start the outermost folders with these key values afresh, without rows."""
-        for folder in self.folders({self.keys[0]: values}, depth=1).values():
-            self._write_empty(folder, depth=1)
-
-    def _write_empty(self, folder: str, depth: int) -> None:
-        nothing = empty_table(self.spark, self.columns).drop(*self.keys[:depth])
-        self._writer(nothing).option("partitionOverwriteMode", "static").partitionBy(*self.keys[depth:]).save(folder)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.file_format).options(**self.write_options).mode("overwrite")
+                self._write(rows.limit(0), folder, depth=len(self.keys), overwrite="static", regroup=False)
+
+    def start_over(self, value: str, rows: DataFrame) -> None:
+        """Make ``rows``, which all have this value of the outermost key, the whole content of that folder."""
+        folder = self.folders({self.keys[0]: [value]}, depth=1).get((value,))
+        if folder is None:
+            self.replace(rows)
+        else:
+            self._write(rows, folder, depth=1, overwrite="static", regroup=True)
+
+    def _write(self, rows: DataFrame, folder: str, depth: int, overwrite: str, regroup: bool) -> None:
+        inner_keys = self.keys[depth:]
+        rows = rows.select(*self.columns).drop(*self.keys[:depth])
+        if regroup:
+            rows = rows.hint("rebalance", *inner_keys)
+        if self.order:
+            rows = rows.sortWithinPartitions(*inner_keys, *self.order)
+        writer = rows.write.format(self.file_format).options(**self.write_options, partitionOverwriteMode=overwrite)
+        writer.mode("overwrite").partitionBy(*inner_keys).save(folder)
 
 
 def _folder_value(name: str) -> str:

@@ -1,6 +1,6 @@
 """The store of prepared doses: Parquet, in one slice per source year and source state."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from itertools import groupby
 from operator import itemgetter
 
@@ -39,9 +39,9 @@ class PreparedStore:
         """The selected slices as one table."""
         return self._table.read(_wanted(selection))
 
-    def write(self, prepared: DataFrame, scope: Selection | None = None, regroup: bool = True) -> None:
-        """Replace the slices that ``prepared`` has rows for, and empty any other slice within ``scope``."""
-        self._table.replace(prepared, None if scope is None else _wanted(scope), regroup)
+    def write(self, prepared: DataFrame, covers: Callable[[str, str], bool] | None = None, regroup: bool = True) -> None:
+        """Replace the slices that ``prepared`` has rows for or ``covers`` names; see ``PartitionedTable.replace``."""
+        self._table.replace(prepared, covers, regroup)
 
 
 def _wanted(selection: Selection) -> Wanted:

@@ -75,18 +75,24 @@ class Register:
         """The selected rows, with the declared schema. Selected folders that do not exist add no rows."""
         wanted = self._wanted(selection)
         if self.in_folders:
-            lake = as_lake(self._spark, self.path, self._table)
-            rows, paths = lake.read(wanted), lake.covering_folders(wanted)
+            rows, paths = self._lake.read(wanted), self._lake.covering_folders(wanted)
         else:
             rows, paths = self._spark.read.schema(ddl(self._table.columns)).parquet(self.path), [self.path]
             for key, values in wanted.items():
                 rows = rows.where(F.col(key).isin(values))
         return rows.drop(*self._check_columns(paths))
 
+    def read_stream(self, batch_bytes: int) -> DataFrame:
+        """The table's files as they arrive, in micro-batches of about this size."""
+        reader = self._spark.readStream.schema(ddl(self._table.columns)).option("maxBytesPerTrigger", batch_bytes)
+        # By default Spark skips a file that is a week older than the newest, as a copied backlog may well be.
+        rows = reader.option("maxFileAge", "36500d").parquet(self.path)
+        return rows.drop(*self._check_columns([self.path]))
+
     def slices(self, selection: Selection = EVERYTHING) -> list[Slice]:
         """The selected pairs of year and state that were delivered, in order."""
         if self.in_folders:
-            folders = as_lake(self._spark, self.path, self._table).folders(self._wanted(selection))
+            folders = self._lake.folders(self._wanted(selection))
             return sorted({(year, state) for year, *_, state in folders})
         return sorted(map(tuple, self.read(selection).select("ano", "uf").distinct().collect()))
 
@@ -99,6 +105,10 @@ class Register:
             logger.warning("No %s were delivered for %s", self._table.name, ", ".join(absent))
         return absent
 
+    @property
+    def _lake(self) -> PartitionedTable:
+        return PartitionedTable(self._spark, self.path, self._table.columns, self._table.folder_keys)
+
     def _wanted(self, selection: Selection) -> Wanted:
         wanted = selection.wanted("ano", "uf", "mes")
         return {key: values for key, values in wanted.items() if key in self._table.folder_keys}
@@ -122,11 +132,6 @@ class Register:
         return absent
 
 
-def as_lake(spark: SparkSession, path: str, table: Table) -> PartitionedTable:
-    """A register laid out in its delivery folders, such as ``ano=2025/mes=05/uf=AC``."""
-    return PartitionedTable(spark, path, table.columns, table.folder_keys)
-
-
 @lru_cache(maxsize=256)
 def _stored_columns(spark: SparkSession, file: DataFile) -> frozenset[str]:
     with reporting_unreadable_files():

@@ -14,7 +14,7 @@ from epiframe.operators.preparation import campaign_doses
 from epiframe.sources.batch_tables import KeyedTable
 from epiframe.sources.filesystem import join
 from epiframe.sources.registers import Register
-from epiframe.sources.schemas import DOSES, Columns, Table, ddl
+from epiframe.sources.schemas import DOSES, Columns, Table
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -72,8 +72,7 @@ class StreamedTable(ABC):
         return join(self.output_dir, "streams", self.name, part)
 
     def _arriving(self, table: Table) -> DataFrame:
-        reader = self.spark.readStream.schema(ddl(table.columns)).option("maxBytesPerTrigger", self.batch_bytes)
-        return reader.parquet(Register(self.spark, self.data_dir, table).path)
+        return Register(self.spark, self.data_dir, table).read_stream(self.batch_bytes)
 
     def _doses(self) -> DataFrame:
         return campaign_doses(self._arriving(DOSES), self.campaign)

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,7 @@ from epiframe.operators.panel import OUTCOMES, build_panel
 from epiframe.operators.preparation import campaign_doses, prepare
 from epiframe.sources import schemas
 from epiframe.sources.errors import MissingInputError
-from epiframe.sources.registers import EVERYTHING, Register, Selection
+from epiframe.sources.registers import EVERYTHING, Register, Selection, Slice
 
 logger = logging.getLogger(__name__)
 
@@ -43,6 +44,15 @@ class Study:
         """The selected rows of an input table, exactly as delivered."""
         return self.register(table).read(self.selection)
 
+    @cached_property
+    def deliveries(self) -> list[Slice]:
+        """The selected pairs of source year and source state that the dose register has, in order."""
+        return self.register(schemas.DOSES).slices(self.selection)
+
+    def has_delivery(self, year: str, state: str | None = None) -> bool:
+        """Whether any selected doses were delivered for this source year, or for this source state in it."""
+        return any(year == own_year and state in (None, own_state) for own_year, own_state in self.deliveries)
+
     def doses(self) -> DataFrame:
         """The campaign's doses, typed, with all columns of the register."""
         return campaign_doses(self.raw(schemas.DOSES), self.campaign)

@@ -102,7 +102,7 @@ def test_a_damaged_unit_fails_alone_and_is_tried_again(spark, data, output):
     with pytest.raises(InputError, match="^2025 MG"):
         append_state_panels(spark, folder, output)
     progress = StatePanels(Study(spark, folder), output).progress()
-    assert {state: report.doses for (_, state), report in progress.items()} == {"AC": 1, "MG": None, "SP": 1}
+    assert {report.source_state: report.doses for report in progress} == {"AC": 1, "MG": None, "SP": 1}
 
     write_folders(folder, DOSES, UNITS)
     assert append_state_panels(spark, folder, output, resume=True).count() == 3

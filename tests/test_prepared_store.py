@@ -40,6 +40,12 @@ def test_a_slice_that_has_no_doses_any_more_is_emptied(spark, data, output):
     assert stored_slices(spark, output) == [("2025", "AC")]
 
 
+def test_a_slice_whose_delivery_is_gone_stays_stored_but_is_not_returned(spark, data, output):
+    prepare_doses(spark, data(doses=DELIVERED), output)
+    assert rows(prepare_doses(spark, data(doses=DELIVERED[:2]), output), "source_year") == [("2025",), ("2025",)]
+    assert stored_slices(spark, output) == [("2025", "AC"), ("2025", "SP"), ("2026", "AC")]
+
+
 def test_a_choice_without_any_data_is_refused(spark, data, output):
     with pytest.raises(MissingInputError, match="has no doses"):
         prepare_doses(spark, data(doses=DELIVERED), output, years=[2030])

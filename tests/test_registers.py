@@ -7,7 +7,7 @@ from epiframe import Selection, Study
 from epiframe.jobs.lake import build_dose_lake
 from epiframe.plans.panels import undated_extract_outcomes
 from epiframe.plans.records import ingest_exploration
-from epiframe.sources.errors import MissingColumnError, MissingInputError
+from epiframe.sources.errors import InputError, MissingColumnError, MissingInputError
 from epiframe.sources.registers import Register
 from epiframe.sources.schemas import ADMISSIONS, DOSES
 from tests.support.comparison import rows
@@ -67,6 +67,12 @@ def test_the_lake_holds_exactly_the_register(spark, dirty_dir, output):
     assert rows(Register(spark, output, DOSES).read()) == rows(Register(spark, dirty_dir, DOSES).read(selection))
 
 
+def test_the_lake_is_not_written_over_its_own_input(spark, data):
+    folder = data(doses=DELIVERED)
+    with pytest.raises(InputError, match="another output folder"):
+        build_dose_lake(spark, folder, f"{folder}/")
+
+
 def test_a_missing_register_is_named(spark, data):
     with pytest.raises(MissingInputError, match="No deaths table"):
         ingest_exploration(spark, data(deaths=None))
