@@ -49,5 +49,6 @@ def _learn_risk(training: DataFrame) -> Column:
     # The penalty amounts to a standard normal prior on each standardised coefficient, and fades as stays add up.
     estimator = LogisticRegression(labelCol="died", regParam=1 / stays, tol=1e-5)
     model = estimator.fit(training.select("died", array_to_vector(F.array(*_features())).alias("features")))
-    terms = (feature * weight for feature, weight in zip(_features(), model.coefficients.toArray().tolist(), strict=True))
+    weights = model.coefficients.toArray().tolist()
+    terms = (feature * weight for feature, weight in zip(_features(), weights, strict=True))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

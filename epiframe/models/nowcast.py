@@ -46,20 +46,21 @@ def _completeness(reported: DataFrame, max_delay: int) -> DataFrame:
     Recent days cannot show long delays yet, so a plain histogram would look too prompt. The chain ladder avoids
     that: each delay is compared only with the doses that had arrived by then and had waited at least that long.
     """
-    keys = ["source_state", "day"]
     sources = {
-        "arrived": reported.select("source_state", F.col("delay").alias("day"), F.col("doses").alias("arrived")),
-        "too_recent": reported.select("source_state", (F.col("waited") + 1).alias("day"), F.col("doses").alias("too_recent")),
+        "arrived": reported.withColumnsRenamed({"delay": "day", "doses": "arrived"}),
+        "too_recent": reported.withColumn("day", F.col("waited") + 1).withColumnRenamed("doses", "too_recent"),
     }
-    every_day = reported.select("source_state").distinct().withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(max_delay))))
+    states = reported.select("source_state").distinct()
+    every_day = states.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(max_delay))))
     state, nation = Window.partitionBy("source_state").orderBy("day"), Window.partitionBy("day")
     national_share = F.sum("arrived").over(nation) / (F.sum("comparable").over(nation) + 1)
     own_share = (F.col("arrived") + _BORROWED_DOSES * national_share) / (F.col("comparable") + _BORROWED_DOSES)
     later_days = state.rowsBetween(1, Window.unboundedFollowing)
     return (
-        count_side_by_side(sources, keys, including=every_day)
+        count_side_by_side(sources, ["source_state", "day"], including=every_day)
         .where(F.col("day") <= max_delay)
         .withColumn("comparable", F.sum(F.col("arrived") - F.col("too_recent")).over(state))
         .withColumn("log_share_earlier", F.log1p(-own_share))
-        .select("source_state", F.col("day").alias("waited"), F.sum("log_share_earlier").over(later_days).alias("log_share_arrived"))
+        .withColumn("log_share_arrived", F.sum("log_share_earlier").over(later_days))
+        .select("source_state", F.col("day").alias("waited"), "log_share_arrived")
     )

@@ -3,6 +3,8 @@
 Starting from a meaningful grouping makes the result repeatable and never worse than that grouping.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -32,42 +34,51 @@ def refine_clusters(
     """
     point = F.col(features)
     mean = F.array(*(F.round(F.avg(point[index]), _DECIMALS) for index in range(dimensions))).alias("mean")
-    gaps = F.transform("centres", lambda centre: _distance(point, centre))
-    nearest = (F.array_position("gaps", F.array_min("gaps")) - 1).cast("int")
+    means = [group.mean for group in _per_cluster(points, [mean])]
+    if not means:
+        return points.withColumn("distance", F.lit(0.0))
+
+    assign = _assigner(point)
     summary = [
         mean,
         F.count("*").alias("points"),
-        F.count_if(F.col("cluster_id") != F.col("earlier_id")).alias("moved"),
-        F.max(F.struct(F.array_min("gaps").alias("distance"), point.alias("point"))).alias("outlier"),
+        F.count_if("moved").alias("moved"),
+        F.max(F.struct("distance", point.alias("point"))).alias("outlier"),
     ]
-
-    def assign(table: DataFrame, centres: Centres) -> DataFrame:
-        measured = table.withColumn("centres", array_literal(centres, "array<double>")).withColumn("gaps", gaps)
-        return measured.withColumns({"earlier_id": F.col("cluster_id"), "cluster_id": nearest})
-
-    def summarise(table: DataFrame, aggregates: list[Column]) -> list[Row]:
-        return sorted(table.groupBy("cluster_id").agg(*aggregates).collect())
-
-    means = [group.mean for group in summarise(points, [mean])]
-    if not means:
-        return points.withColumn("distance", F.lit(0.0))
-
-    candidate = None
+    # The grouping that ``means`` are the means of, if it came from a step that neither lost nor added a cluster.
+    settling = None
     for _ in range(max_steps):
-        groups = summarise(assign(points if candidate is None else candidate, means), summary)
+        groups = _per_cluster(assign(points if settling is None else settling, means), summary)
         moved, size = (sum(group[name] for group in groups) for name in ("moved", "points"))
-        if candidate is not None and moved <= tolerance * size:
+        if settling is not None and moved <= tolerance * size:
             own_mean = F.get(array_literal(means, "array<double>"), "cluster_id")
-            return candidate.select(*points.columns, _distance(point, own_mean).alias("distance"))
+            return settling.select(*points.columns, _distance(point, own_mean).alias("distance"))
 
-        candidate = assign(points, means) if len(groups) == len(means) else None
+        settling = assign(points, means) if len(groups) == len(means) else None
         means = [group.mean for group in groups]
         outlier = max(group.outlier for group in groups)
         if len(means) < clusters and outlier.distance > _SAME_POINT:
-            candidate, means = None, [*means, outlier.point]
+            settling, means = None, [*means, outlier.point]
     raise RuntimeError(f"The clusters did not settle in {max_steps} steps")
 
 
+def _assigner(point: Column) -> Callable[[DataFrame, Centres], DataFrame]:
+    """A function that moves each point to its nearest centre, noting the ``distance`` and whether it ``moved``."""
+    distances = F.transform("centres", lambda centre: _distance(point, centre))
+    nearest = (F.array_position("distances", F.array_min("distances")) - 1).cast("int")
+    results = {"cluster_id": nearest, "moved": nearest != F.col("cluster_id"), "distance": F.array_min("distances")}
+
+    def assign(points: DataFrame, centres: Centres) -> DataFrame:
+        with_centres = points.withColumn("centres", array_literal(centres, "array<double>"))
+        return with_centres.withColumn("distances", distances).withColumns(results)
+
+    return assign
+
+
+def _per_cluster(points: DataFrame, aggregates: list[Column]) -> list[Row]:
+    return sorted(points.groupBy("cluster_id").agg(*aggregates).collect())
+
+
 def _distance(point: Column, centre: Column) -> Column:
     squares = F.zip_with(point, centre, lambda a, b: (a - b) * (a - b))
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))

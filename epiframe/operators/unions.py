@@ -4,7 +4,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -43,3 +43,8 @@ def union_widening(tables: Iterable[DataFrame]) -> DataFrame:
 def union_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """Stack like tables behind a first column, named ``label``, that says which one each row came from."""
     return union_strict(table.select(F.lit(name).alias(label), "*") for name, table in tables.items())
+
+
+def constant_row(spark: SparkSession, **values: object) -> DataFrame:
+    """One row to stack under a table before grouping it, so that its group is there even without data."""
+    return spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))

@@ -59,9 +59,8 @@ def filtered_dose_view(
 ) -> DataFrame:
     """The prepared doses that pass the report filters."""
     doses = filters.apply(Study(spark, data_dir, campaign).prepared_doses())
-    return doses.select(
-        "source_state", "state", "region", "municipality", "dose_date", "age", "age_band", "sex", "race_code", "group_name"
-    )
+    place = ["source_state", "state", "region", "municipality"]
+    return doses.select(*place, "dose_date", "age", "age_band", "sex", "race_code", "group_name")
 
 
 def stratified_dose_sample(spark: SparkSession, data_dir: str, campaign: Campaign = INFLUENZA) -> DataFrame:

@@ -1,6 +1,8 @@
 -- uses: typed_deaths, age_bands
 WITH cases AS (
-    SELECT uf, age_band FROM typed_deaths LEFT JOIN age_bands ON age BETWEEN youngest AND oldest WHERE broad AND in_period
+    SELECT uf, age_band
+    FROM typed_deaths LEFT JOIN age_bands ON age BETWEEN youngest AND oldest
+    WHERE broad AND in_period
 ), bands AS (
     SELECT uf, sum(populacao) AS residents,
            sum(residents) OVER (PARTITION BY faixa_etaria) / sum(residents) OVER () AS national_share,

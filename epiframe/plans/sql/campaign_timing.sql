@@ -12,6 +12,7 @@ WITH days AS (
     QUALIFY row_number() OVER (PARTITION BY state, year ORDER BY nearby DESC, peak_day) = 1
 )
 SELECT state, year, peak_day, count(dose_date) AS doses, admissions,
-       count(*) FILTER (dose_date + 14 <= peak_day) AS doses_in_time, doses_in_time / nullif(doses, 0) * 100 AS in_time_pct
+       count(*) FILTER (dose_date + 14 <= peak_day) AS doses_in_time,
+       doses_in_time / nullif(doses, 0) * 100 AS in_time_pct
 FROM peaks LEFT JOIN campaign_doses USING (state, year)
 GROUP BY state, year, peak_day, admissions

@@ -11,6 +11,7 @@ WITH places AS (
     GROUP BY state
 )
 SELECT state, count(*) AS municipalities, count(*) FILTER (doses = 0) AS without_doses, state_rate * 100 AS pct,
-       mean_difference / nullif(2 * state_rate, 0) AS gini, sum(greatest(population * state_rate - doses, 0)) AS shortfall
+       mean_difference / nullif(2 * state_rate, 0) AS gini,
+       sum(greatest(population * state_rate - doses, 0)) AS shortfall
 FROM places JOIN differences USING (state)
 GROUP BY state, state_rate, mean_difference

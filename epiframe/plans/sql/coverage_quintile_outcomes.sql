@@ -1,6 +1,7 @@
 -- uses: municipal_totals
 WITH members AS (
-    SELECT *, 5 * (row_number() OVER (ORDER BY doses / population, municipality) - 1) // count(*) OVER () + 1 AS quintile
+    SELECT *,
+           5 * (row_number() OVER (ORDER BY doses / population, municipality) - 1) // count(*) OVER () + 1 AS quintile
     FROM municipal_totals
 )
 SELECT quintile::INTEGER AS quintile, count(*) AS municipalities, sum(population)::BIGINT AS population,

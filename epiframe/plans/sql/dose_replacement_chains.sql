@@ -15,5 +15,6 @@ WITH RECURSIVE records AS (
     SELECT co_documento, min(origin) AS family_id FROM reach GROUP BY ALL
 )
 SELECT co_documento, family_id, count(*) OVER (PARTITION BY family_id) AS family_size,
-       row_number() OVER (PARTITION BY family_id ORDER BY entered_at DESC NULLS LAST, co_documento DESC) = 1 AS is_newest
+       row_number() OVER (PARTITION BY family_id
+                          ORDER BY entered_at DESC NULLS LAST, co_documento DESC) = 1 AS is_newest
 FROM families JOIN records USING (co_documento)

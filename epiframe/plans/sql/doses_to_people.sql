@@ -4,7 +4,8 @@ WITH marked AS (
            NOT other_vaccine AND co_paciente IS NOT NULL AND dose_date IS NOT NULL AS traceable
     FROM campaign_doses
 ), counts AS (
-    SELECT state, count(*) AS doses, count(*) FILTER (other_vaccine) AS lookalike, count(*) FILTER (traceable) AS traced,
+    SELECT state, count(*) AS doses, count(*) FILTER (other_vaccine) AS lookalike,
+           count(*) FILTER (traceable) AS traced,
            count(DISTINCT (co_paciente, dose_date)) FILTER (traceable) AS vaccinations,
            count(DISTINCT co_paciente) FILTER (traceable) AS people
     FROM marked

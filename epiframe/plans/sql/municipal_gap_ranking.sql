@@ -1,6 +1,7 @@
 -- uses: municipal_coverage, municipal_totals
 WITH rates AS (
-    SELECT municipality, state, c.doses, t.admissions, c.doses / population AS given, t.admissions / population AS admitted
+    SELECT municipality, state, c.doses, t.admissions,
+           c.doses / population AS given, t.admissions / population AS admitted
     FROM municipal_coverage c JOIN municipal_totals t USING (municipality, state, population)
 ), scored AS (
     SELECT municipality, state, doses, admissions,

@@ -13,7 +13,8 @@ WITH correlations AS (
            if(mirrored, greatest(pairs - 2, 1) / 2, 0.5) AS b
     FROM correlations
 ), series AS (
-    SELECT *, if(x = 0, 0, list_sum([exp((a + k) * ln(x) + b * ln(1 - x) + lgamma(a + b + k) - lgamma(a + k + 1) - lgamma(b))
+    SELECT *, if(x = 0, 0, list_sum([exp((a + k) * ln(x) + b * ln(1 - x)
+                                         + lgamma(a + b + k) - lgamma(a + k + 1) - lgamma(b))
                                      FOR k IN range(40 * pairs + 100)])) AS beta
     FROM arguments
 )

@@ -1,6 +1,7 @@
 -- uses: campaign_doses
 WITH placed AS (
-    SELECT co_paciente, unnest(['municipality', 'state', 'region']) AS level, unnest([co_municipio, m.uf, regiao]) AS area
+    SELECT co_paciente, unnest(['municipality', 'state', 'region']) AS level,
+           unnest([co_municipio, m.uf, regiao]) AS area
     FROM campaign_doses JOIN municipalities m ON co_municipio = municipality LEFT JOIN states s ON s.uf = m.uf
 )
 SELECT level, area, count(*) AS doses, count(DISTINCT co_paciente) AS people,

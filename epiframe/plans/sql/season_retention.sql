@@ -7,6 +7,7 @@ WITH cohort AS (
     GROUP BY co_paciente
     HAVING min(year) = 2025
 )
-SELECT first_period, age_band, count(*) AS people, count(*) FILTER (came_back) AS returned, returned / people AS retention
+SELECT first_period, age_band, count(*) AS people, count(*) FILTER (came_back) AS returned,
+       returned / people AS retention
 FROM cohort
 GROUP BY first_period, age_band

@@ -72,7 +72,11 @@ def campaign_timing(doses: DataFrame, admissions: DataFrame, campaign: Campaign)
         .withColumn("level", F.when(F.col("admissions") > 0, nearby))
         .withColumn("peak_day", F.first("day").over(season.orderBy(F.desc_nulls_last("level"), "day")))
         .groupBy("state", "year", "peak_day")
-        .agg(*(total(name).alias(name) for name in sources), total(F.when(in_time, F.col("doses"))).alias("doses_in_time"))
+        .agg(
+            total("doses").alias("doses"),
+            total("admissions").alias("admissions"),
+            total(F.when(in_time, F.col("doses"))).alias("doses_in_time"),
+        )
         .where(F.col("admissions") > 0)
         .withColumn("in_time_pct", percent("doses_in_time", "doses"))
     )

@@ -54,7 +54,8 @@ def coverage_inequality(doses: DataFrame, municipalities: DataFrame) -> DataFram
     ``gini`` is 0 if all have the same coverage and nears 1 if a few residents' municipalities got everything.
     ``shortfall`` is the number of doses that would lift every municipality to the state's present coverage.
     """
-    places = join_counts(municipalities.where(F.col("population") > 0), count_by(doses, ["municipality"]), ["municipality"])
+    inhabited = municipalities.where(F.col("population") > 0)
+    places = join_counts(inhabited, count_by(doses, ["municipality"]), ["municipality"])
     given, residents = F.col("doses"), F.col("population")
     state = Window.partitionBy("state")
     doses_so_far = F.sum(given).over(state.orderBy(ratio(given, residents), "municipality"))

@@ -3,17 +3,19 @@
 from collections.abc import Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiframe.campaign import Campaign
 from epiframe.functions.ages import age_band
 from epiframe.functions.dates import each_day, week_start
 from epiframe.functions.ratios import exact, percent
-from epiframe.operators.aggregation import count_by, join_counts, sum_by
+from epiframe.operators.aggregation import count_by, join_counts, sum_by, total
 from epiframe.operators.outcomes import dated_cases, has_diagnosis
 from epiframe.operators.unions import union_by_name
 
+_BED_MEASURES = ("beds", "influenza_beds")
+
 
 def reconcile_layouts(admissions: DataFrame, hospital_stays: DataFrame, campaign: Campaign) -> DataFrame:
     """Compare billing lines and bills for every stay that either layout gives the campaign's disease."""
@@ -64,9 +66,29 @@ def severity(hospital_stays: DataFrame, campaign: Campaign) -> DataFrame:
 def bed_occupancy(hospital_stays: DataFrame, campaign: Campaign) -> DataFrame:
     """The patients in hospital per state and day of the campaign, under the broad and the narrow definition.
 
-    Stays are never expanded into days. Each bill is trimmed to the days that no earlier bill of its stay covers,
-    and becomes one arrival and one departure; the running balance of those is the number of beds.
+    Stays are never expanded into days. Each spell in hospital becomes one arrival and one departure, and the running
+    balance of those is the number of beds.
     """
+    arrival = F.struct(F.col("first_day").alias("day"), F.lit(1).alias("change"))
+    departure = F.struct(F.date_add("last_day", 1).alias("day"), F.lit(-1).alias("change"))
+    movements = (
+        _spells(hospital_stays, campaign)
+        .select("state", "measure", F.inline(F.array(arrival, departure)))
+        .groupBy("state", "day")
+        .agg(*(total(F.when(F.col("measure") == name, F.col("change"))).alias(name) for name in _BED_MEASURES))
+    )
+    days = Window.partitionBy("state").orderBy("day")
+    return (
+        movements.withColumns({name: F.sum(name).over(days) for name in _BED_MEASURES})
+        .withColumn("lasts", F.datediff(F.lead("day").over(days), "day"))
+        .where(F.col("beds") > 0)
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("lasts") - 1)))
+        .select("state", F.date_add("day", "offset").alias("stay_date"), *_BED_MEASURES)
+    )
+
+
+def _spells(hospital_stays: DataFrame, campaign: Campaign) -> DataFrame:
+    """For each ``measure`` that a bill counts in, its days in the campaign that no earlier bill of the stay covers."""
     first, last = F.col("first_day"), F.col("last_day")
     bills = (
         hospital_stays.where(has_diagnosis(campaign.broad_diagnoses) & (F.col("event_date") <= F.col("discharge_date")))
@@ -77,34 +99,16 @@ def bed_occupancy(hospital_stays: DataFrame, campaign: Campaign) -> DataFrame:
             F.greatest("event_date", F.lit(campaign.first_day)).alias("first_day"),
             F.least("discharge_date", F.lit(campaign.last_day)).alias("last_day"),
         )
-        .where(first <= last)
         .distinct()
     )
-    stay = Window.partitionBy("state", "n_aih").orderBy(first, last, "narrow")
-    earlier_bills = stay.rowsBetween(Window.unboundedPreceding, -1)
-    counts_in = {"beds": F.lit(True), "influenza_beds": F.col("narrow")}
-
-    def first_new_day(counted: Column) -> Column:
-        day = F.greatest(first, F.date_add(F.max(F.when(counted, last)).over(earlier_bills), 1))
-        return F.when(counted & (day <= last), day)
-
-    def movement(measure: str, day: Column, change: int) -> Column:
-        changes = (F.lit(change if name == measure else 0).alias(name) for name in counts_in)
-        return F.struct(F.when(F.isnotnull(f"{measure}_from"), day).alias("day"), *changes)
-
-    trimmed = bills.withColumns({f"{name}_from": first_new_day(counted) for name, counted in counts_in.items()})
-    arrivals = [movement(name, F.col(f"{name}_from"), 1) for name in counts_in]
-    departures = [movement(name, F.date_add(last, 1), -1) for name in counts_in]
-    movements = trimmed.select("state", F.inline(F.array(*arrivals, *departures))).dropna(subset="day")
-
-    days = Window.partitionBy("state").orderBy("day")
-    balances = sum_by(movements, ["state", "day"], list(counts_in)).withColumns(
-        {"lasts": F.datediff(F.lead("day").over(days), "day")} | {name: F.sum(name).over(days) for name in counts_in}
-    )
+    stay = Window.partitionBy("state", "n_aih", "measure").orderBy(first, last)
+    covered_until = F.max(last).over(stay.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        balances.where(F.col("beds") > 0)
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("lasts") - 1)))
-        .select("state", F.date_add("day", "offset").alias("stay_date"), *counts_in)
+        bills.where(first <= last)
+        .withColumn("measure", F.explode(F.lit(list(_BED_MEASURES))))
+        .where(F.col("narrow") | (F.col("measure") == "beds"))
+        .withColumn("first_day", F.greatest(first, F.date_add(covered_until, 1)))
+        .where(first <= last)
     )
 
 

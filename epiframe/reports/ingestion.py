@@ -83,6 +83,6 @@ def distinct_vaccines(raw_doses: DataFrame, campaign: Campaign) -> DataFrame:
 
 
 def preview(raw_doses: DataFrame, campaign: Campaign, count: int = 100) -> DataFrame:
-    """The first raw records of the campaign's vaccine by record number: the same ones however the files are laid out."""
+    """The first raw records of the campaign's vaccine by record number, however the files are laid out."""
     records = raw_doses.where(is_campaign_vaccine(campaign)).select(*_PREVIEW_COLUMNS)
     return first_rows(records, _PREVIEW_COLUMNS, count).select("pos", *_PREVIEW_COLUMNS)

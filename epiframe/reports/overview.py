@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from epiframe.functions.dates import period_label
 from epiframe.operators.aggregation import total
 from epiframe.operators.panel import MEASURES
-from epiframe.operators.unions import union_by_name
+from epiframe.operators.unions import constant_row, union_by_name
 
 
 def panel_kpis(panel: DataFrame) -> DataFrame:
@@ -32,13 +32,13 @@ def overview(panel: DataFrame) -> DataFrame:
             F.lit(3), F.lit("total"), F.lit("all"), F.lit("period"), period_label(), F.lit("state"), F.col("state")
         ).alias("level", "label"),
     )
-    always = panel.sparkSession.range(1).select(F.lit("total").alias("level"), F.lit("all").alias("label"))
+    always = constant_row(panel.sparkSession, level="total", label="all")
     return union_by_name([labelled.dropna(subset="label"), always]).groupBy("level", "label").agg(*_kpis(panel))
 
 
 def yearly_kpis(panel: DataFrame, years: Sequence[int]) -> DataFrame:
     """The figures of ``panel_kpis`` for each of the calendar years; zeros for a year without panel rows."""
-    always = panel.sparkSession.range(1).select(F.explode(F.lit(list(years))).alias("year"))
+    always = constant_row(panel.sparkSession, years=list(years)).select(F.explode("years").alias("year"))
     return union_by_name([panel.where(F.col("year").isin(list(years))), always]).groupBy("year").agg(*_kpis(panel))
 
 

@@ -15,7 +15,7 @@ from epiframe.functions.ratios import percent, ratio
 from epiframe.functions.text import mentions
 from epiframe.operators.aggregation import count_by, sum_by, total
 from epiframe.operators.preparation import with_region
-from epiframe.operators.unions import union_by_name
+from epiframe.operators.unions import constant_row, union_by_name
 
 _AREAS = ("region", "state", "municipality")
 
@@ -31,20 +31,34 @@ def identified(doses: DataFrame) -> DataFrame:
 def people_rollup(doses: DataFrame, municipalities: DataFrame, states: DataFrame) -> DataFrame:
     """Doses and the exact number of people per municipality, state, region and for the country.
 
-    Areas follow the municipality of residence. Each person's municipalities are sorted by region and state, and the
-    person is counted on the first row of each area. Those counts add up, so one sort serves all four levels.
+    Areas follow the municipality of residence, and a person counts once in each area where they appear.
     """
+    places = _people_by_municipality(doses, municipalities, states).withColumn("country", F.lit("all"))
+    levels = [
+        F.struct(F.lit(level).alias("level"), F.col(level).alias("area"), F.col(f"{level}_people").alias("people"))
+        for level in (*_AREAS, "country")
+    ]
+    areas = places.select(F.inline(F.array(*levels)), "doses", "unidentified_doses").dropna(subset="area")
+    always = constant_row(doses.sparkSession, level="country", area="all")
+    return sum_by(union_by_name([areas, always]), ["level", "area"], ["doses", "people", "unidentified_doses"])
+
+
+def _people_by_municipality(doses: DataFrame, municipalities: DataFrame, states: DataFrame) -> DataFrame:
+    """Per municipality, null for all unknown ones, the people that it contributes to each level.
+
+    Each person's municipalities are sorted by region and state, and the person is counted on the first row of each
+    area. Unlike distinct counts these add up, so one sort serves all four levels.
+    """
+    codes = doses.select("co_paciente", F.col("municipality").alias("code"))
+    placed = codes.join(municipalities.select("municipality"), F.col("code") == F.col("municipality"), "left")
     geography = with_region(municipalities, states).select(*_AREAS)
-    placed = doses.select("co_paciente", F.col("municipality").alias("code")).join(
-        geography.select("municipality"), F.col("code") == F.col("municipality"), "left"
-    )
     visits = count_by(placed, ["co_paciente", "municipality"]).join(geography, "municipality", "left")
 
     person = Window.partitionBy("co_paciente").orderBy(*_AREAS)
-    known = F.col("co_paciente").isNotNull()
+    known = F.isnotnull("co_paciente")
     is_first_in = {area: ~F.lag(area).over(person).eqNullSafe(F.col(area)) for area in _AREAS}
     is_first_in["country"] = F.row_number().over(person) == 1
-    places = (
+    return (
         visits.withColumns({f"first_in_{level}": known & is_first for level, is_first in is_first_in.items()})
         .groupBy(*_AREAS)
         .agg(
@@ -52,20 +66,11 @@ def people_rollup(doses: DataFrame, municipalities: DataFrame, states: DataFrame
             total(F.when(~known, F.col("doses"))).alias("unidentified_doses"),
             *(F.count_if(f"first_in_{level}").alias(f"{level}_people") for level in is_first_in),
         )
-        .withColumn("country", F.lit("all"))
     )
 
-    def as_level(level: str) -> Column:
-        return F.struct(F.lit(level).alias("level"), F.col(level).alias("area"), F.col(f"{level}_people").alias("people"))
-
-    areas = places.select(F.inline(F.array(*map(as_level, is_first_in))), "doses", "unidentified_doses")
-    always = doses.sparkSession.range(1).select(F.lit("country").alias("level"), F.lit("all").alias("area"))
-    measures = ["doses", "people", "unidentified_doses"]
-    return sum_by(union_by_name([areas.dropna(subset="area"), always]), ["level", "area"], measures)
-
 
 def repeat_dose_intervals(doses: DataFrame, min_days: int = 28) -> DataFrame:
-    """Every vaccination day after a person's first, with the days since the one before; under ``min_days`` is too soon."""
+    """Every vaccination day after a person's first, with the days since the one before, flagged if too few."""
     days = identified(doses).select("co_paciente", "dose_date").distinct()
     person = Window.partitionBy("co_paciente").orderBy("dose_date")
     return (
@@ -140,8 +145,9 @@ def doses_to_people(doses: DataFrame) -> DataFrame:
         .withColumns({name: F.when(traceable, F.col(name)) for name in ("co_paciente", "dose_date")})
         .groupBy("state", "co_paciente", "dose_date")
         .agg(F.count("*").alias("doses"), F.count_if("is_lookalike").alias("lookalike"))
+        .withColumn("days", F.lit(1))
     )
-    persons = sum_by(vaccinations.withColumn("days", F.lit(1)), ["state", "co_paciente"], ["doses", "lookalike", "days"])
+    persons = sum_by(vaccinations, ["state", "co_paciente"], ["doses", "lookalike", "days"])
     known, records, days = F.isnotnull("co_paciente"), F.col("doses"), F.col("days")
     return persons.groupBy("state").agg(
         total(records).alias("doses"),
@@ -155,14 +161,11 @@ def doses_to_people(doses: DataFrame) -> DataFrame:
 
 def person_status(doses: DataFrame) -> DataFrame:
     """Each person's number of doses, first and last date, and the source state of the last (the greatest, if tied)."""
+    visit = F.struct(F.col("dose_date").alias("last_date"), F.col("source_state").alias("last_state"))
     return (
         identified(doses)
         .groupBy("co_paciente")
-        .agg(
-            F.count("*").alias("doses"),
-            F.min("dose_date").alias("first_date"),
-            F.max(F.struct(F.col("dose_date").alias("last_date"), F.col("source_state").alias("last_state"))).alias("last"),
-        )
+        .agg(F.count("*").alias("doses"), F.min("dose_date").alias("first_date"), F.max(visit).alias("last"))
         .select("co_paciente", "doses", "first_date", "last.*")
     )
 

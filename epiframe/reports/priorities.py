@@ -33,8 +33,8 @@ def state_burden(doses: DataFrame, admission_cases: DataFrame) -> DataFrame:
 def top_gap_states(doses: DataFrame, admission_cases: DataFrame, states: DataFrame, count: int = 10) -> DataFrame:
     """The states with the highest gap score, with their coverage per 100,000 residents alongside."""
     scored = with_gap_score(state_burden(doses, admission_cases).join(states, "state", "left"))
-    report = scored.select("state", "doses", "admissions", per_100k("doses", "population").alias("per_100k"), "gap_score")
-    return first_rows(report, _by_score("state"), count)
+    coverage = per_100k("doses", "population").alias("per_100k")
+    return first_rows(scored.select("state", "doses", "admissions", coverage, "gap_score"), _by_score("state"), count)
 
 
 def lowest_municipalities(doses: DataFrame, count: int = 20) -> DataFrame:

@@ -165,7 +165,8 @@ def replacement_families(raw_doses: DataFrame) -> DataFrame:
     entries = raw_doses.groupBy(record).agg(F.max("dt_entrada_rnds").alias("entered_at"))
     records = materialize(entries.join(involved.distinct(), "co_documento", "left_semi"))
 
-    links = materialize(claims.join(records.select(record.alias("co_troca_documento")), "co_troca_documento", "left_semi"))
+    targets = records.select(record.alias("co_troca_documento"))
+    links = materialize(claims.join(targets, "co_troca_documento", "left_semi"))
     members = connected_components(links).withColumnRenamed("node", "co_documento").join(records, "co_documento")
     families = with_group_aggregates(
         members,
@@ -175,4 +176,5 @@ def replacement_families(raw_doses: DataFrame) -> DataFrame:
         family_size=(F.sum, F.lit(1)),
         newest=(F.max, F.struct("entered_at", record)),
     )
-    return families.select(record, "family_id", "family_size", (record == F.col("newest.co_documento")).alias("is_newest"))
+    is_newest = record == F.col("newest.co_documento")
+    return families.select(record, "family_id", "family_size", is_newest.alias("is_newest"))

@@ -47,7 +47,7 @@ def region_month_pivot(doses: DataFrame) -> DataFrame:
 
 
 def campaign_timeline(doses: DataFrame) -> DataFrame:
-    """Dated doses per region and month, with the region's total and rank in that year. Null is a region, ranked last."""
+    """Dated doses per region and month, with the region's total and rank in that year. Null is a region."""
     months = count_by(doses, ["year", "month", "region"]).dropna(subset="year")
     by_total = Window.partitionBy("year").orderBy(F.desc("region_doses"), F.asc_nulls_last("region"))
     return (

@@ -39,7 +39,7 @@ class PreparedStore:
         """The selected slices as one table."""
         return self._table.read(_wanted(selection))
 
-    def write(self, prepared: DataFrame, covers: Callable[[str, str], bool] | None = None, regroup: bool = True) -> None:
+    def write(self, prepared: DataFrame, covers: Callable[..., bool] | None = None, regroup: bool = True) -> None:
         """Replace the slices that ``prepared`` has rows for or ``covers`` names; see ``PartitionedTable.replace``."""
         self._table.replace(prepared, covers, regroup)
 

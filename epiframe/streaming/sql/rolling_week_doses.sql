@@ -1,6 +1,7 @@
 -- uses: campaign_doses
 WITH windows AS (
-    SELECT source_state, dose_date - unnest(range(7))::INTEGER AS first_day, dt_entrada_rnds::DATE - dose_date > 30 AS late
+    SELECT source_state, dose_date - unnest(range(7))::INTEGER AS first_day,
+           dt_entrada_rnds::DATE - dose_date > 30 AS late
     FROM campaign_doses
     WHERE dose_date IS NOT NULL
 )

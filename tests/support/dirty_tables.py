@@ -13,15 +13,23 @@ _TOWNS = [f"1000{number:02d}" for number in range(40)]
 # Deliberately corrupted values, made up for the tests.
 _ODD_STATES = ["", "sp", "MG ", " ", "XX", 'A"B', "A,B", "A\nB", "\\", "𝔸", "Ａ", "null"]
 _ODD_FOLDERS = ["ZZ", "a/b=c%20", "", "01", "x y"]
-_ODD_DOSE_DATES = ["", "2025-13-45", "2026-02-30", "2025-6-1", "2025-06", "2026", "15/05/2025", "2026-05-31 10:00:00",
-                   "2025-05-01T08:00", "2025-06-1 ", "2025-07-01x", "2026-05-31", "0000-01-01", "2025-08-01\n"]
-_ODD_VACCINES = ["", "Hepatite B", "Influênza", "Antigripal", " gripe ", "Haemophilus influenzae b", "GRIPE 𝔸", "GRIPE Ａ",
-                 'Influenza "alta"\ndose', "nota " * 600 + "influenza"]
-_ODD_AGES = ["", "30.9", "007", " 61 ", "4,5", "dez", "-1", "-0.5", "999", "120", "120.5", "1e2", "30d", "NaN", ".5", "12.",
-             "+18", "9" * 25, "5\n", "٣٠"]
+_ODD_DOSE_DATES = [
+    *["", "2025-13-45", "2026-02-30", "2025-6-1", "2025-06", "2026", "15/05/2025", "2025-06-1 ", "0000-01-01"],
+    *["2026-05-31", "2026-05-31 10:00:00", "2025-05-01T08:00", "2025-07-01x", "2025-08-01\n"],
+]
+_ODD_VACCINES = [
+    *["", "Hepatite B", "Influênza", "Antigripal", " gripe ", "Haemophilus influenzae b"],
+    *["GRIPE 𝔸", "GRIPE Ａ", 'Influenza "alta"\ndose', "nota " * 600 + "influenza"],
+]
+_ODD_AGES = [
+    *["30.9", "007", " 61 ", "-1", "-0.5", "999", "120", "120.5", ".5", "12.", "+18"],
+    *["", "4,5", "dez", "1e2", "30d", "NaN", "9" * 25, "5\n", "٣٠"],
+]
 _ODD_CODES = ["", "j101", " J111", "J111 ", "J10.1", "*J110", "J1", "J10", "J19", "J08"]
-_ODD_COMPACT_DATES = ["", "00000000", "20250230", "31022025", "2025-06-15", "1052025", "22050610", "01012205", "2025061 ",
-                      "00000101", "01010000", "+2025061", "202506150"]
+_ODD_COMPACT_DATES = [
+    *["00000000", "20250230", "31022025", "22050610", "01012205", "00000101", "01010000"],
+    *["", "2025-06-15", "1052025", "2025061 ", "+2025061", "202506150"],
+]
 
 
 class _Dice(random.Random):
@@ -92,7 +100,8 @@ def dirty_admissions(count: int = 1500) -> list[dict]:
         undated = extract in ({"ano": "2026", "uf": "BA"}, {"ano": "25", "uf": "ZZ"})
         text = None if undated else dice.dirty(f"{day:%Y%m%d}", *_ODD_COMPACT_DATES)
         number = dice.choice([0, dice.randrange(600), dice.randrange(600)])
-        rows.append(admission(sp_naih=number, sp_cidpri=dice.diagnosis(), sp_dtinter=text, sp_m_pac=dice.town(), **extract))
+        record = admission(sp_naih=number, sp_cidpri=dice.diagnosis(), sp_dtinter=text, sp_m_pac=dice.town())
+        rows.append(record | extract)
     return dice.with_copies(rows)
 
 
@@ -142,7 +151,12 @@ def dirty_deaths(count: int = 800) -> list[dict]:
 def write_dirty_tables(folder: Path) -> str:
     dice = _Dice(5)
     towns = [
-        municipality(code, dice.dirty(500 * dice.randrange(1, 12), 0), dice.choice([*_STATES, "ZZ"]), dice.dirty(dice.randrange(400), 0))
+        municipality(
+            code,
+            population=dice.dirty(500 * dice.randrange(1, 12), 0),
+            state=dice.choice([*_STATES, "ZZ"]),
+            elderly=dice.dirty(dice.randrange(400), 0),
+        )
         for code in _TOWNS
     ]
     groups = [

@@ -130,13 +130,13 @@ def write_tables(folder: Path, **rows: list[dict] | None) -> str:
     return str(folder)
 
 
-def write_folders(data_dir: str | Path, table: schemas.Table, rows: list[dict], file_name: str = "part.parquet") -> None:
+def write_folders(data_dir: str | Path, table: schemas.Table, rows: list[dict], file: str = "part.parquet") -> None:
     """A register in its delivery folders."""
     folders = defaultdict(list)
     for row in rows:
         folders[tuple(f"{key}={row[key]}" for key in table.folder_keys)].append(row)
     for names, content in folders.items():
-        write_file(Path(data_dir, table.name, *names, file_name), table, content, without=table.folder_keys)
+        write_file(Path(data_dir, table.name, *names, file), table, content, without=table.folder_keys)
 
 
 def data_files(folder: str | Path) -> set[Path]:

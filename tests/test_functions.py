@@ -22,8 +22,8 @@ def check(table):
 
 
 def test_keywords_ignore_case_but_not_accents(check):
-    cases = {"vacina da gripe": True, "Haemophilus influenzae b": True, "Influênza": False, "Hepatite B": False, None: None}
-    check(lambda name: text.mentions(name, INFLUENZA_KEYWORDS), cases)
+    cases = {"vacina da gripe": True, "Haemophilus influenzae b": True, "Influênza": False, "Hepatite B": False}
+    check(lambda name: text.mentions(name, INFLUENZA_KEYWORDS), cases | {None: None})
 
 
 def test_keywords_match_whatever_upper_cases_to_them(check):
@@ -38,8 +38,8 @@ def test_no_keywords_match_nothing(check):
 
 
 def test_narrow_diagnoses_are_matched_exactly_as_written(check):
-    cases = {"J101": True, "J111 ": True, "J10.1": True, "J189": False, "J09": False, "j100": False, " J10": False, None: None}
-    check(lambda code: text.starts_with_any(code, INFLUENZA_CODES), cases)
+    cases = {"J101": True, "J111 ": True, "J10.1": True, "J189": False, "J09": False, "j100": False, " J10": False}
+    check(lambda code: text.starts_with_any(code, INFLUENZA_CODES), cases | {None: None})
 
 
 def test_broad_diagnoses_add_pneumonia(check):
@@ -52,9 +52,10 @@ def test_unlisted_codes_get_the_default_label(check):
 
 
 def test_iso_dates_are_strict(check):
-    unreadable = ["2025-13-45", "2026-02-30", "2025-5-15", "2025-05-1 ", "2025-05", "2026", "0000-01-01", "15/05/2025", "", None]
+    impossible = ["2025-13-45", "2026-02-30", "0000-01-01"]
+    malformed = ["2025-5-15", "2025-05-1 ", "2025-05", "2026", "15/05/2025", "", None]
     readable = {"2025-05-15": date(2025, 5, 15), "2024-02-29 10:00:00": date(2024, 2, 29)}
-    check(dates.iso_date, readable | dict.fromkeys(unreadable))
+    check(dates.iso_date, readable | dict.fromkeys(impossible + malformed))
 
 
 def test_iso_dates_agree_with_python_on_every_small_corruption(check):
@@ -97,7 +98,8 @@ def test_seconds_ignore_the_hour_that_the_session_zone_skips(check):
 
 def test_unreadable_ages_count_as_zero(check):
     readable = {"30": 30, "30.9": 30, " 007 ": 7, "-1": -1, "-0.5": 0, ".5": 0, "12.": 12, "999": 999}
-    check(ages.typed_age, readable | dict.fromkeys(["abc", "5x", "5\n", "4,5", "30d", "1e2", "NaN", "9" * 25, "", None], 0))
+    unreadable = ["abc", "5x", "5\n", "4,5", "30d", "1e2", "NaN", "9" * 25, "", None]
+    check(ages.typed_age, readable | dict.fromkeys(unreadable, 0))
 
 
 def test_usable_ages_are_plausible_numbers(check):

@@ -58,7 +58,7 @@ class TestAdmissionRates:
 class TestCampaignProfiles:
     def test_clusters_are_settled_and_beat_grouping_by_mean_month(self, spark, data_dir):
         counts = connect(data_dir, "municipal_panel").sql(
-            "SELECT municipality, period, doses FROM municipal_panel SEMI JOIN municipalities ON co_municipio = municipality"
+            "SELECT * FROM municipal_panel SEMI JOIN municipalities ON co_municipio = municipality"
         )
         months = counts.df().pivot(index="municipality", columns="period", values="doses").fillna(0)
         months = months[months.sum(axis=1) >= 20]
@@ -74,7 +74,8 @@ class TestCampaignProfiles:
 
         mean_month = months @ np.arange(1, 14) / months.sum(axis=1)
         baseline = 4 * (mean_month.rank(method="first") - 1) // len(months)
-        assert (result.distance**2).sum() <= ((profiles - profiles.groupby(baseline).transform("mean")) ** 2).to_numpy().sum()
+        off_baseline = profiles - profiles.groupby(baseline).transform("mean")
+        assert (result.distance**2).sum() <= (off_baseline.to_numpy() ** 2).sum()
 
     @pytest.mark.parametrize(("months", "clusters"), [([], 0), ([5, 5, 5, 5, 9], 2), ([5] * 9 + [6, 7, 8], 4)])
     def test_as_many_clusters_are_used_as_distinct_profiles_allow(self, spark, data, months, clusters):
@@ -160,7 +161,8 @@ class TestAdmissionForecast:
 
     def test_without_last_year_the_level_stays_flat(self, spark, data):
         days = ["20260404", "20260405", "20260502", "20260503", "20260530", "20260531"]
-        result = estimates.weekly_admissions_forecast(spark, data(admissions=[admission(sp_dtinter=day) for day in days]))
+        folder = data(admissions=[admission(sp_dtinter=day) for day in days])
+        result = estimates.weekly_admissions_forecast(spark, folder)
         assert [row[2:] for row in rows(result)] == [(n, 0.5, 0.5) for n in (1, 0, 0, 1)] + [(0, 0.0, 0.0)] * 16
 
 
@@ -198,8 +200,9 @@ class TestNowcast:
 class TestAvertedOutcomes:
     def test_cases_are_weighed_by_the_coverage_on_their_day(self, spark, data):
         # Half of the group's 1,000 residents are vaccinated, twice each, and are protected from 29 May on.
-        doses = [dose(co_paciente=person, dt_vacina=day) for person in range(500) for day in ("2025-05-15", "2025-07-01")]
-        stays = [stay(n_aih=0, dt_inter="20250528")] + [stay(n_aih=number, dt_inter="20250529") for number in range(1, 9)]
+        days = ("2025-05-15", "2025-07-01")
+        doses = [dose(co_paciente=person, dt_vacina=day) for person in range(500) for day in days]
+        stays = [stay(n_aih=number, dt_inter=day) for number, day in enumerate(["20250528"] + ["20250529"] * 8)]
         result = estimates.averted_admissions(spark, data(doses=doses, hospital_stays=stays * 2, deaths=[death()]))
         group = result.where("state = 'AC' AND age_band = '30-39'")
         assert rows(group, "outcome", "population", "people_vaccinated", "observed", "averted") == [

@@ -67,7 +67,8 @@ def test_equal_groups_spread_the_remainder(spark):
 
 def test_numbering_across_tasks_is_that_of_one_sort(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    names = spark.range(500).select(F.nullif(F.md5((F.col("id") % 400).cast("string")), F.md5(F.lit("7"))).alias("name"))
+    with_repeats_and_nulls = F.nullif(F.col("id") % 400, F.lit(7))
+    names = spark.range(500).select(F.md5(with_repeats_and_nulls.cast("string")).alias("name"))
     numbered = rows(number_rows(names, [F.asc_nulls_last("name")]))
     assert [pos for _, pos in numbered] == list(range(1, 501))
 
@@ -75,7 +76,8 @@ def test_numbering_across_tasks_is_that_of_one_sort(spark, settings):
 def test_running_totals_cross_blocks_and_keep_null_groups(table):
     amounts = [5, 1, 4, 2, 3]
     entries = [(group, place // 2, place, amount) for group in ("a", None) for place, amount in enumerate(amounts)]
-    totals = with_running_total(table("g string, block int, place int, n int", *entries), F.col("n"), "block", ["place"], ["g"])
+    ledger = table("g string, block int, place int, n int", *entries)
+    totals = with_running_total(ledger, F.col("n"), "block", ["place"], ["g"])
     assert [row[-2:] for row in rows(totals)] == [(so_far, 15) for so_far in accumulate(amounts)] * 2
 
 

@@ -49,7 +49,8 @@ def test_a_damaged_extract_is_named_and_no_panel_is_published(spark, data, outpu
 
 def test_the_yearly_score_counts_admissions_of_months_without_doses(spark, data, output, caplog):
     doses = [dose(), *[dose(sg_uf_paciente="SP")] * 4]
-    ranking = yearly_gap_analysis(spark, data(doses=doses, admissions=[admission(sp_dtinter="20250901")], deaths=None), output)
+    folder = data(doses=doses, admissions=[admission(sp_dtinter="20250901")], deaths=None)
+    ranking = yearly_gap_analysis(spark, folder, output)
     assert rows(ranking, "state", "admissions", "gap_score", "pos") == [("AC", 1, 0.75, 1), ("SP", 0, 0.0, 2)]
     assert published(output, 2025) == [HEADER, "AC,2025,5,1,0,0", "SP,2025,5,4,0,0"]
     assert "going on without deaths" in caplog.text
@@ -65,7 +66,8 @@ def test_consolidated_files_hold_exactly_the_panel(spark, dirty_dir, output):
 
 def test_a_resumed_run_does_only_the_unfinished_units(spark, data, output):
     folder = data(doses=UNITS, admissions=[admission(uf="SP")], deaths=None)
-    assert next(StatePanels(Study(spark, folder), output).steps(states_per_step=1)) == [UnitReport("2025", "AC", doses=1)]
+    steps = StatePanels(Study(spark, folder), output).steps(states_per_step=1)
+    assert next(steps) == [UnitReport("2025", "AC", doses=1)]
     finished = data_files(output)
 
     resumed = append_state_panels(spark, folder, output, resume=True)
@@ -92,7 +94,8 @@ def test_a_fresh_run_resets_its_years_only(spark, data, output):
     folder = data(doses=[*UNITS, dose(ano="2026")])
     append_state_panels(spark, folder, output)
     append_state_panels(spark, folder, output, years=[2025], states=["MG"])
-    assert rows(StatePanels(Study(spark, folder), output).read(), "run_year", "source_state") == [("2025", "MG"), ("2026", "AC")]
+    outputs = StatePanels(Study(spark, folder), output).read()
+    assert rows(outputs, "run_year", "source_state") == [("2025", "MG"), ("2026", "AC")]
 
 
 def test_a_damaged_unit_fails_alone_and_is_tried_again(spark, data, output):

@@ -23,15 +23,17 @@ def test_the_period_is_compared_as_text(spark, data):
 
 def test_dates_and_ages_that_are_typed_already_pass_through(spark, data):
     raw = Study(spark, data(doses=[dose(), dose(dt_vacina="2025-04-30")])).raw(DOSES)
-    typed = raw.withColumns({"dt_vacina": raw.dt_vacina.cast("date"), "nu_idade_paciente": raw.nu_idade_paciente.cast("int")})
+    typed = raw.withColumn("dt_vacina", raw.dt_vacina.cast("date"))
+    typed = typed.withColumn("nu_idade_paciente", raw.nu_idade_paciente.cast("int"))
     assert rows(campaign_doses(typed, INFLUENZA), "dose_date", "age") == [(date(2025, 5, 15), 30)]
 
 
 def test_regions_follow_the_exact_state_of_residence(spark, data):
-    folder = data(doses=[dose(sg_uf_paciente=state) for state in ("SP", "BA", "AM", "sp", None)])
+    regions = {"SP": "Sudeste", "BA": "Nordeste", "AM": "Norte", "sp": None, None: None}
+    folder = data(doses=[dose(sg_uf_paciente=state) for state in regions])
     prepared = Study(spark, folder).prepared_doses()
     assert prepared.dtypes == list(PREPARED_COLUMNS.items())
-    assert dict(rows(prepared, "state", "region")) == {"SP": "Sudeste", "BA": "Nordeste", "AM": "Norte", "sp": None, None: None}
+    assert dict(rows(prepared, "state", "region")) == regions
 
 
 @pytest.mark.parametrize(
@@ -62,7 +64,8 @@ def test_the_panel_keeps_only_months_with_doses(spark, data):
 
 
 def test_residents_vaccinated_in_two_states_share_a_panel_row(spark, data):
-    folder = data(doses=[dose(sg_uf_paciente="AM", uf=state) for state in ("AC", "AM")], admissions=[admission(uf="AM")])
+    doses = [dose(sg_uf_paciente="AM", uf=state) for state in ("AC", "AM")]
+    folder = data(doses=doses, admissions=[admission(uf="AM")])
     assert rows(Study(spark, folder).panel(), "state", "doses", "admissions") == [("AM", 2, 1)]
 
 

@@ -99,4 +99,5 @@ def test_extracts_may_have_upper_case_names_and_no_date_column(spark, data):
     write_file(dated, ADMISSIONS, [admission()], without=("ano", "uf"))
     extract = pq.ParquetFile(dated).read()
     pq.write_table(extract.rename_columns([name.upper() for name in extract.column_names]), dated)
-    assert rows(undated_extract_outcomes(spark, folder), "state", "month", "undated") == [("AC", 1, True), ("SP", 5, False)]
+    counts = undated_extract_outcomes(spark, folder)
+    assert rows(counts, "state", "month", "undated") == [("AC", 1, True), ("SP", 5, False)]

@@ -58,7 +58,8 @@ def test_each_faulty_record_is_quarantined_once_as_delivered(spark, data, output
     folder = data(doses=[dose(), *faulty, dose(ds_vacina="Hepatite B", tp_sexo_paciente=None)])
     for _ in range(2):
         counts = dose_validation(spark, folder, output)
-    assert rows(counts.where("failed > 0"), "rule", "checked", "failed") == [("age", 3, 1), ("date", 3, 1), ("folder", 3, 1)]
+    failures = rows(counts.where("failed > 0"), "rule", "checked", "failed")
+    assert failures == [("age", 3, 1), ("date", 3, 1), ("folder", 3, 1)]
     assert rows(spark.read.parquet(f"{output}/quarantine")) == [
         (*faulty[0].values(), ["date", "age"]),
         (*faulty[1].values(), ["folder"]),

@@ -53,7 +53,8 @@ def test_trend_line(table, x, y, expected):
 
 def test_five_numbers_equal_those_of_the_sorted_records(table):
     dice = random.Random(0)
-    groups = {size: sorted(dice.randrange(-2, 30) for _ in range(size)) for size in range(1, 14)} | {0: [10, 20, 30, 40]}
+    groups = {size: sorted(dice.randrange(-2, 30) for _ in range(size)) for size in range(1, 14)}
+    groups[0] = [10, 20, 30, 40]
     records = table("g int, age int", *((group, age) for group, ages in groups.items() for age in ages))
 
     def nearest(ages: list[int], share: float) -> int:

@@ -24,7 +24,8 @@ def test_csv_round_trip_keeps_odd_text_apart(spark, table, output):
 
 
 def test_panel_files_are_each_read_by_their_own_header(spark, tmp_path, caplog):
-    (tmp_path / "2025.csv").write_text("sg_uf_paciente,ano_vacina,mes,total_doses,internacoes,obitos\nAC,2025,5,10,3.0,1\n")
+    header = "sg_uf_paciente,ano_vacina,mes,total_doses,internacoes,obitos"
+    (tmp_path / "2025.csv").write_text(f"{header}\nAC,2025,5,10,3.0,1\n")
     (tmp_path / "2026.csv").write_bytes(b"total_doses,mes,ano_vacina,sg_uf_paciente\r\n7,1,2026,SP\r\n2,,,\r\n")
     panel = read_panel_files(spark, {year: str(tmp_path / f"{year}.csv") for year in ("2024", "2025", "2026")})
     assert rows(panel) == [
