@@ -16,6 +16,10 @@ from epiframe.sources.filesystem import join
 from epiframe.sources.registers import Register
 from epiframe.sources.schemas import DOSES, Columns, Table
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_SMALL_STATE_PARTITIONS = 4
+
+# For state that grows with the records, unless the session says otherwise.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -38,6 +42,8 @@ class StreamedTable(ABC):
         output_dir: A folder on storage that all executors share.
         campaign: The period, vaccine and diagnoses of interest.
         batch_bytes: About how much input of each register one micro-batch takes on.
+        state_partitions: How many tasks share the state, fixed at the first start. By default a few if the state is
+            small, and as many as the session's shuffles have if it grows with the records.
     """
 
     spark: SparkSession
@@ -45,6 +51,7 @@ class StreamedTable(ABC):
     output_dir: str
     campaign: Campaign = INFLUENZA
     batch_bytes: int = 256 * 2**30
+    state_partitions: int | None = None
 
     name: ClassVar[str]
     state_grows_with_records: ClassVar[bool] = False
@@ -57,7 +64,7 @@ class StreamedTable(ABC):
         """Start or resume. With an interval such as ``"5 minutes"`` keep running; else stop once caught up."""
         writer = self._writer().option("checkpointLocation", self._folder("checkpoint"))
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _default_settings(self.spark, _STATE_ON_DISK if self.state_grows_with_records else {}):
+        with _changed_settings(self.spark, self._state_settings()):
             return writer.start()
 
     def catch_up(self) -> None:
@@ -68,6 +75,12 @@ class StreamedTable(ABC):
     def _writer(self) -> DataStreamWriter:
         """The stream with its sink."""
 
+    def _state_settings(self) -> dict[str, str]:
+        if not self.state_grows_with_records:
+            return {_PARTITIONS: str(self.state_partitions or _SMALL_STATE_PARTITIONS)}
+        settings = {key: self.spark.conf.get(key, default) for key, default in _STATE_ON_DISK.items()}
+        return settings | {_PARTITIONS: str(self.state_partitions or self.spark.conf.get(_PARTITIONS))}
+
     def _folder(self, part: str) -> str:
         return join(self.output_dir, "streams", self.name, part)
 
@@ -100,13 +113,16 @@ class StreamedAggregate(StreamedTable):
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those settings that the user has not made, for as long as a starting stream needs to copy them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _changed_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change the session's settings for as long as a starting stream needs to take its copy of them."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -22,14 +22,13 @@ def forget_last_commit(stream) -> None:
 
 
 @pytest.mark.parametrize("kind", streaming.TABLES)
-def test_stream_equals_its_definition(spark, settings, dirty_dir, tmp_path, output, kind):
-    settings({"spark.sql.shuffle.partitions": "2"})
+def test_stream_equals_its_definition(spark, dirty_dir, tmp_path, output, kind):
     shutil.copy(Path(dirty_dir, "states.parquet"), tmp_path)
     registers = [(DOSES, dirty_doses()), (ADMISSIONS, dirty_admissions()), (DEATHS, dirty_deaths())]
     for delivery in range(2):
         for table, records in registers:
             write_file(tmp_path / table.name / f"{delivery}.parquet", table, records[delivery::2])
-        stream = kind(spark, str(tmp_path), output)
+        stream = kind(spark, str(tmp_path), output, state_partitions=2)
         stream.catch_up()
         forget_last_commit(stream)
     stream.catch_up()
