@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epiframe.campaign import INFLUENZA, Campaign
 from epiframe.jobs.scope import States, Years, open_study
-from epiframe.reports.people import estimate_people, people_sketches
+from epiframe.reports.sketches import estimate_people, people_sketches
 from epiframe.reports.uptake import filter_cube
 from epiframe.sources.errors import reporting_unreadable_files
 from epiframe.sources.filesystem import join

@@ -6,11 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiframe.campaign import Campaign
+from epiframe.functions.ratios import ratio
+from epiframe.operators.preparation import with_region
 from epiframe.reports.hospital import weekly_admissions
 
 _WEEKS_PER_YEAR = 52
 _LEVEL_WEEKS = 4
 
+# The weight of a state's own recent weeks in its level, against its usual share of its region's recent weeks.
+_OWN_WEIGHT = 0.3
+
 # An area's own growth last year outweighs that of the wider area once it rests on more admissions than this.
 _BORROWED_ADMISSIONS = 30
 
@@ -23,10 +28,9 @@ def forecast_admissions(
 ) -> DataFrame:
     """Forecast ``weeks`` weeks from the Sunday ``first_week`` on, using only admissions dated before it.
 
-    The ``baseline`` is the state's weekly mean over the last four weeks. The ``forecast`` lets that level grow as
-    admissions grew over the same weeks a year before in the state's region, since regions have their seasons at
-    different times. A region with little history follows the country, and without any the level stays flat.
-    ``actual`` is what happened, for comparison.
+    The ``forecast`` lets the state's present level grow as admissions grew over the same weeks a year before. Both
+    lean on the state's region, since regions have their seasons at different times. For comparison, ``baseline`` is
+    the state's weekly mean over the last four weeks and ``actual`` is what happened.
     """
     if first_week.isoweekday() != 7 or not 0 < weeks < _WEEKS_PER_YEAR:
         raise ValueError("A forecast starts on a Sunday and covers less than a year")
@@ -38,21 +42,33 @@ def forecast_admissions(
     state, week = Window.partitionBy("state"), F.col("week_start")
     around_a_year_ago = state.orderBy(week).rowsBetween(-_WEEKS_PER_YEAR - 1, -_WEEKS_PER_YEAR + 1)
 
-    def level_before(day: date) -> Column:
-        return F.avg(F.when((week >= day - level_span) & (week < day), F.col("admissions"))).over(state)
+    def weekly_mean(start: date, end: date) -> Column:
+        return F.avg(F.when((week >= start) & (week < end), F.col("admissions"))).over(state)
 
     ahead = history.select(
         "state",
         week,
         F.col("admissions").alias("actual"),
-        level_before(first_week).alias("baseline"),
-        level_before(year_before).alias("baseline_then"),
+        weekly_mean(first_week - level_span, first_week).alias("baseline"),
+        weekly_mean(year_before, first_week).alias("usual"),
+        weekly_mean(year_before - level_span, year_before).alias("baseline_then"),
         F.avg("admissions").over(around_a_year_ago).alias("actual_then"),
     ).where(week >= first_week)
+    with_regions = with_region(ahead, states)
+    return with_regions.select("state", week, "actual", "baseline", (_level() * _growth()).alias("forecast"))
+
+
+def _level() -> Column:
+    """A state without recent admissions, which has often just stopped reporting, stays at 0 and affects no other."""
+    region = Window.partitionBy("week_start", "region")
+    usual = F.when(F.col("baseline") > 0, F.col("usual"))
+    from_region = F.coalesce(F.sum("baseline").over(region) * ratio(usual, F.sum(usual).over(region)), F.lit(0.0))
+    return _OWN_WEIGHT * F.col("baseline") + (1 - _OWN_WEIGHT) * from_region
+
 
+def _growth() -> Column:
+    """A region with little history follows the country, and without any history the level stays flat."""
     growth, borrowed = F.lit(1.0), _BORROWED_ADMISSIONS / _LEVEL_WEEKS
-    for area in (Window.partitionBy(week), Window.partitionBy(week, "region")):
+    for area in (Window.partitionBy("week_start"), Window.partitionBy("week_start", "region")):
         growth = (F.sum("actual_then").over(area) + borrowed * growth) / (F.sum("baseline_then").over(area) + borrowed)
-    return ahead.join(states.select("state", "region"), "state").select(
-        "state", week, "actual", "baseline", (F.col("baseline") * growth**_DAMPING).alias("forecast")
-    )
+    return growth**_DAMPING

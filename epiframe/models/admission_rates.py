@@ -1,5 +1,7 @@
 """A Poisson model of municipal admission rates on coverage, allowing for the share of elderly residents."""
 
+import logging
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
@@ -9,6 +11,9 @@ from epiframe.functions.ratios import ratio
 from epiframe.operators.aggregation import total
 from epiframe.sources.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
+_MAX_STEPS = 100
 _EFFECTS = {"coverage": "coverage_effect", "elderly_share": "elderly_effect"}
 
 
@@ -45,8 +50,10 @@ def _fit(places: DataFrame, varying: list[str]) -> dict[str, float]:
     """The unpenalised fit. A feature that does not vary cannot be told from the intercept, and gets no effect."""
     rows = VectorAssembler(inputCols=varying, outputCol="features").transform(places)
     estimator = GeneralizedLinearRegression(
-        family="poisson", labelCol="admissions", offsetCol="log_population", maxIter=100, tol=1e-9
+        family="poisson", labelCol="admissions", offsetCol="log_population", maxIter=_MAX_STEPS, tol=1e-9
     )
     model = estimator.fit(rows.withColumn("log_population", F.log("population")))
+    if model.summary.numIterations >= _MAX_STEPS:
+        logger.warning("The admission rate model did not converge; the data may not determine its coefficients")
     fitted = dict(zip(varying, model.coefficients.toArray().tolist(), strict=True))
     return {"intercept": model.intercept} | {effect: fitted.get(name, 0.0) for name, effect in _EFFECTS.items()}

@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epiframe.operators.skew import salted_lookup
 from epiframe.sources.workspace import materialize
 
 # With Arrow's default of 10,000 rows per batch, a task holds two million links in memory at a time.
@@ -46,7 +47,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = passes.pop()
     while passes:
         later = materialize(labels).toDF("component", "merged_into")
-        relabelled = materialize(passes.pop()).join(later, "component", "left")
+        relabelled = salted_lookup(materialize(passes.pop()), later, "component", spread_by="node", how="left")
         labels = relabelled.select("node", F.coalesce("merged_into", "component").alias("component"))
     return materialize(labels)
 
@@ -84,7 +85,8 @@ def find_roots(forest: DataFrame) -> DataFrame:
         "node", F.coalesce(parent, "node").alias("root"), parent.isNotNull().cast("int").alias("hops")
     )
     for reach in (2**doublings for doublings in range(1, 31)):
-        jumped = reached.join(reached.toDF("root", "further_root", "further_hops"), "root").select(
+        further = reached.toDF("root", "further_root", "further_hops")
+        jumped = salted_lookup(reached, further, "root", spread_by="node").select(
             "node", F.col("further_root").alias("root"), (F.col("hops") + F.col("further_hops")).alias("hops")
         )
         reached = materialize(jumped)

@@ -1,30 +1,55 @@
-"""Group aggregates on every row, for groups that may be too large for a window."""
+"""Joins and sketches in which one key may hold any share of the rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SALTS = 1024
 
 
-def with_group_aggregates(
-    table: DataFrame, key: str, spread_by: str, **aggregates: tuple[Callable[[Column | str], Column], Column | str]
-) -> DataFrame:
-    """Add aggregates over each row's group, as a window would, without bringing a group into one task.
+def salted_lookup(table: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join a lookup that has one row per key, and may be too large to broadcast, without gathering a key's rows.
 
-    Groups are cut into parts by a hash of ``spread_by``. Only one row per part meets the group's other parts, and
-    the totals are joined back part by part.
+    Each key's rows are cut into parts by a hash of ``spread_by``. A lookup row is copied only to the parts that
+    exist, so a rare key costs one copy and a dominant one a thousand.
 
     Args:
-        table: Rows whose ``key`` is never null.
-        key: The column that names the group.
-        spread_by: A column with many values within a large group.
-        aggregates: For each new column, a function that can be applied to its own results (``sum``, ``min`` or
-            ``max``) and what to apply it to.
+        table: The rows to extend or filter. It is read twice, so it should be a stored table.
+        lookup: At most one row per key.
+        key: The column that both have. Null matches nothing.
+        spread_by: A column of ``table`` with many values under a dominant key.
+        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     salted = table.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
-    parts = salted.groupBy(key, "salt").agg(*(merge(value).alias(name) for name, (merge, value) in aggregates.items()))
-    group = Window.partitionBy(key)
-    totals = parts.withColumns({name: merge(name).over(group) for name, (merge, _) in aggregates.items()})
-    return salted.join(totals, [key, "salt"]).drop("salt")
+    copies = salted.select(key, "salt").distinct().join(lookup, key)
+    return salted.join(copies, [key, "salt"], how).drop("salt")
+
+
+def sketch_by(
+    table: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    build: Callable[[Column], Column],
+    merge: Callable[[Column], Column],
+) -> DataFrame:
+    """Per key, the ``count`` and a ``sketch`` of the non-null values. A key without any gets no row.
+
+    Every task of a large scan yields a sketch of many kilobytes per key. These are merged in two steps, so that no
+    task has to take in all the sketches of a key.
+
+    Args:
+        table: The records.
+        keys: The columns to group by; with none, there is at most one row.
+        value: The column to summarise.
+        build: The aggregate that makes a sketch from values.
+        merge: The aggregate that makes one sketch from several.
+    """
+    parts = (
+        table.groupBy(*keys, F.pmod(F.spark_partition_id(), F.lit(_SALTS)))
+        .agg(F.count(value).alias("count"), build(F.col(value)).alias("sketch"))
+        .where(F.col("count") > 0)
+    )
+    # Without a grouping expression Spark would try to merge even when there are no sketches, and fail.
+    merged = parts.groupBy(*keys, F.lit("all")).agg(F.sum("count").alias("count"), merge(parts.sketch).alias("sketch"))
+    return merged.select(*keys, "count", "sketch")

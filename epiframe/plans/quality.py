@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from epiframe.campaign import INFLUENZA, Campaign
-from epiframe.reports import quality
+from epiframe.reports import quality, sketches
 from epiframe.sources.schemas import DOSES
 from epiframe.study import Study
 
@@ -20,12 +20,12 @@ def reporting_delay(spark: SparkSession, data_dir: str, campaign: Campaign = INF
 
 def approx_delay_percentiles(spark: SparkSession, data_dir: str, campaign: Campaign = INFLUENZA) -> DataFrame:
     """The median and the tail of each source state's entry delay, in seconds."""
-    return quality.delay_percentiles(Study(spark, data_dir, campaign).doses())
+    return sketches.delay_percentiles(Study(spark, data_dir, campaign).doses())
 
 
 def approx_frequent_lots(spark: SparkSession, data_dir: str, campaign: Campaign = INFLUENZA) -> DataFrame:
     """The vaccine lots behind half a percent of the doses or more, whose recall would matter most."""
-    return quality.frequent_lots(Study(spark, data_dir, campaign).doses())
+    return sketches.frequent_lots(Study(spark, data_dir, campaign).doses())
 
 
 def dose_replacement_chains(spark: SparkSession, data_dir: str) -> DataFrame:

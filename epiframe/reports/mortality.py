@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from epiframe.campaign import Campaign
 from epiframe.functions.ages import age_band
 from epiframe.functions.ratios import per_100k, ratio
-from epiframe.functions.text import starts_with_any
+from epiframe.functions.text import any_of
 from epiframe.operators.aggregation import count_side_by_side, total
 from epiframe.operators.outcomes import campaign_cases, has_diagnosis
 
@@ -41,7 +41,8 @@ def death_mentions(deaths: DataFrame, campaign: Campaign) -> DataFrame:
 
     ``missed`` counts those among them that a filter on the underlying cause does not find.
     """
-    mentioned = F.exists(F.split("all_causes", "/"), lambda cause: starts_with_any(cause, campaign.diagnoses))
+    causes = F.concat(F.lit("/"), "all_causes")
+    mentioned = any_of(causes.contains(f"/{prefix}") for prefix in campaign.diagnoses)
     found = F.coalesce(has_diagnosis(campaign.diagnoses), F.lit(False))
     return (
         deaths.withColumn("mentioned", mentioned)

@@ -19,9 +19,6 @@ from epiframe.operators.unions import constant_row, union_by_name
 
 _AREAS = ("region", "state", "municipality")
 
-# 2^14 registers: at most about 16 KB per sketch, and a standard error of 0.8%.
-_SKETCH_PRECISION = 14
-
 
 def identified(doses: DataFrame) -> DataFrame:
     """The doses that have both a person number and a date."""
@@ -51,15 +48,15 @@ def _people_by_municipality(doses: DataFrame, municipalities: DataFrame, states:
     """
     codes = doses.select("co_paciente", F.col("municipality").alias("code"))
     placed = codes.join(municipalities.select("municipality"), F.col("code") == F.col("municipality"), "left")
-    geography = with_region(municipalities, states).select(*_AREAS)
-    visits = count_by(placed, ["co_paciente", "municipality"]).join(geography, "municipality", "left")
+    visits = count_by(placed, ["co_paciente", "municipality"]).join(municipalities, "municipality", "left")
 
     person = Window.partitionBy("co_paciente").orderBy(*_AREAS)
     known = F.isnotnull("co_paciente")
     is_first_in = {area: ~F.lag(area).over(person).eqNullSafe(F.col(area)) for area in _AREAS}
     is_first_in["country"] = F.row_number().over(person) == 1
     return (
-        visits.withColumns({f"first_in_{level}": known & is_first for level, is_first in is_first_in.items()})
+        with_region(visits, states)
+        .withColumns({f"first_in_{level}": known & is_first for level, is_first in is_first_in.items()})
         .groupBy(*_AREAS)
         .agg(
             total("doses").alias("doses"),
@@ -168,30 +165,3 @@ def person_status(doses: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("doses"), F.min("dose_date").alias("first_date"), F.max(visit).alias("last"))
         .select("co_paciente", "doses", "first_date", "last.*")
     )
-
-
-def people_sketches(doses: DataFrame) -> DataFrame:
-    """Per non-null state and period, the identified doses and a HyperLogLog sketch of their people."""
-    return (
-        identified(doses.dropna(subset="state"))
-        .groupBy("state", "year", "month")
-        .agg(F.count("*").alias("doses"), F.hll_sketch_agg("co_paciente", _SKETCH_PRECISION).alias("sketch"))
-        .select("state", period_label().alias("period"), "doses", "sketch")
-    )
-
-
-def estimate_people(sketches: DataFrame) -> DataFrame:
-    """Doses and estimated people per state and period, per state, per period and overall, from sketches alone.
-
-    Filter the sketches first to get the figures for any mix of states and months.
-    """
-    level = F.get(F.lit(["state_period", "state", "period", "country"]), F.grouping_id().cast("int"))
-    return (
-        sketches.cube("state", "period")
-        .agg(
-            level.alias("level"),
-            F.sum("doses").alias("doses"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("people"),
-        )
-        .select("level", "state", "period", "doses", F.least("people", "doses").alias("people"))
-    )

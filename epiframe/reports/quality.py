@@ -1,6 +1,5 @@
-"""How far the dose register can be trusted: faulty records, lookalike vaccines, late entries, lots, replacements."""
+"""How far the dose register can be trusted: faulty records, lookalike vaccines, late entries, replacements."""
 
-import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -8,23 +7,16 @@ from pyspark.sql import functions as F
 
 from epiframe.codes import FEMALE, LOOKALIKE_KEYWORDS, MALE, RACE_CODE_LABELS
 from epiframe.functions.ages import is_usable_age
-from epiframe.functions.dates import iso_date, seconds_since
+from epiframe.functions.dates import iso_date
 from epiframe.functions.ratios import ratio
 from epiframe.functions.text import mentions
 from epiframe.operators.aggregation import count_by, count_side_by_side
 from epiframe.operators.graph import connected_components
-from epiframe.operators.skew import with_group_aggregates
+from epiframe.operators.skew import salted_lookup
 from epiframe.sources.workspace import materialize
 
 RULES = ("date", "folder", "age", "state", "municipality", "sex", "race")
 
-# A percentile is at most one part in this many off in rank.
-_PERCENTILE_ACCURACY = 10_000
-
-# A frequent-items sketch that tracks this many lots misses a count by less than 0.04% of all doses.
-_LOTS_TRACKED = 10_000
-_SKETCH_MERGE_GROUPS = 256
-
 
 def with_failed_rules(raw_doses: DataFrame, states: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Add ``failed_rules`` to raw doses: the names of the checks that the record fails, possibly none.
@@ -117,42 +109,6 @@ def rolling_week_doses(doses: DataFrame, late_after_days: int = 30) -> DataFrame
     )
 
 
-def delay_percentiles(doses: DataFrame, percentiles: Iterable[int] = (50, 90, 99)) -> DataFrame:
-    """Per source state, estimated percentiles of the seconds from the start of the dose date to the entry."""
-    percentiles = list(percentiles)
-    estimates = F.percentile_approx("delay", [percentile / 100 for percentile in percentiles], _PERCENTILE_ACCURACY)
-    return (
-        doses.withColumn("delay", seconds_since(F.col("dose_date"), F.col("entered_at")))
-        .groupBy("source_state")
-        .agg(
-            F.count("delay").alias("doses"),
-            *(estimates[index].alias(f"p{percentile}") for index, percentile in enumerate(percentiles)),
-        )
-        .where(F.col("doses") > 0)
-    )
-
-
-def frequent_lots(doses: DataFrame, min_share: float = 0.005) -> DataFrame:
-    """The lots with at least about ``min_share`` of the doses that name a lot, ignoring case and padding.
-
-    Mistyped codes are too many to count one by one. Each task keeps a frequent-items sketch, and the sketches are
-    merged in two steps so that no task has to take in all of them. Estimates never fall below the true count.
-    """
-    lots = doses.select(F.upper(F.trim("lot")).alias("lot")).where(F.col("lot") != "")
-    sketches = lots.groupBy(F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGE_GROUPS))).agg(
-        F.call_function("approx_top_k_accumulate", F.col("lot"), F.lit(_LOTS_TRACKED)).alias("sketch"),
-        F.count("*").alias("doses"),
-    )
-    # Grouping by a constant gives no row if there are no sketches, which Spark could not merge.
-    merged = sketches.groupBy(F.lit("all")).agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(_LOTS_TRACKED)).alias("sketch"),
-        F.sum("doses").alias("total_doses"),
-    )
-    candidates = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * math.ceil(1 / min_share)))
-    estimates = merged.select(F.inline(candidates).alias("lot", "doses"), "total_doses")
-    return estimates.where(ratio("doses", "total_doses") >= min_share)
-
-
 def replacement_families(raw_doses: DataFrame) -> DataFrame:
     """Group the records that replace one another, through chains, forks and loops, and mark the newest of each.
 
@@ -166,15 +122,16 @@ def replacement_families(raw_doses: DataFrame) -> DataFrame:
     records = materialize(entries.join(involved.distinct(), "co_documento", "left_semi"))
 
     targets = records.select(record.alias("co_troca_documento"))
-    links = materialize(claims.join(targets, "co_troca_documento", "left_semi"))
-    members = connected_components(links).withColumnRenamed("node", "co_documento").join(records, "co_documento")
-    families = with_group_aggregates(
-        members,
-        key="component",
-        spread_by="co_documento",
-        family_id=(F.min, record),
-        family_size=(F.sum, F.lit(1)),
-        newest=(F.max, F.struct("entered_at", record)),
+    links = materialize(salted_lookup(claims, targets, "co_troca_documento", spread_by="co_documento", how="left_semi"))
+    components = connected_components(links).withColumnRenamed("node", "co_documento")
+    families = (
+        components.join(records, "co_documento")
+        .groupBy("component")
+        .agg(
+            F.min(record).alias("family_id"),
+            F.count("*").alias("family_size"),
+            F.max_by(record, F.struct("entered_at", record)).alias("newest"),
+        )
     )
-    is_newest = record == F.col("newest.co_documento")
-    return families.select(record, "family_id", "family_size", is_newest.alias("is_newest"))
+    members = salted_lookup(components, families, "component", spread_by="co_documento")
+    return members.select(record, "family_id", "family_size", (record == F.col("newest")).alias("is_newest"))

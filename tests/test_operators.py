@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from epiframe.operators.aggregation import count_by, count_side_by_side
 from epiframe.operators.ordering import equal_groups, first_rows, number_rows, with_running_total
 from epiframe.operators.panel import join_outcomes
-from epiframe.operators.skew import with_group_aggregates
+from epiframe.operators.skew import salted_lookup
 from epiframe.operators.unions import union_by_name, union_strict, union_widening
 from tests.support.comparison import rows
 
@@ -81,7 +81,8 @@ def test_running_totals_cross_blocks_and_keep_null_groups(table):
     assert [row[-2:] for row in rows(totals)] == [(so_far, 15) for so_far in accumulate(amounts)] * 2
 
 
-def test_group_aggregates_reach_every_row_of_a_dominant_group(spark):
-    members = spark.range(5000).withColumn("family", F.greatest("id", F.lit(4998)))
-    result = with_group_aggregates(members, "family", "id", size=(F.sum, F.lit(1)), first=(F.min, "id"))
-    assert rows(result.groupBy("family", "size", "first").count()) == [(4998, 4999, 0, 4999), (4999, 1, 4999, 1)]
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_lookup_equals_the_plain_join(spark, table, how):
+    records = spark.range(3000).select(F.nullif(F.greatest("id", F.lit(2996)), F.lit(2999)).alias("key"), "id")
+    lookup = table("key bigint, name string", (2996, "dominant"), (2997, "rare"), (7, "unused"), (None, "null"))
+    assert rows(salted_lookup(records, lookup, "key", "id", how)) == rows(records.join(lookup, "key", how))

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from epiframe.jobs.summaries import approx_people_vaccinated
 from epiframe.plans.quality import approx_delay_percentiles, approx_frequent_lots
-from epiframe.reports.people import estimate_people
-from epiframe.reports.quality import frequent_lots
+from epiframe.reports.sketches import estimate_people, frequent_lots
 from tests.support.comparison import connect, rows
 from tests.support.tables import dose
 
