@@ -33,6 +33,12 @@ class Campaign:
         if self.last_day < self.first_day:
             raise ValueError(f"The campaign ends on {self.last_day}, before it starts on {self.first_day}")
 
+    @property
+    def dose_definition(self) -> str:
+        """In words, all that decides whether a dose belongs to the campaign."""
+        wanted, unwanted = (sorted(map(str.upper, words)) for words in (self.vaccine_keywords, self.excluded_keywords))
+        return f"doses from {self.first_day} to {self.last_day} named {wanted} but not {unwanted}"
+
     @property
     def elapsed_days(self) -> int:
         """Days from the first day to the last, which is one less than the number of days covered."""

@@ -12,9 +12,10 @@ from epiframe.reports.uptake import sorted_counts
 from epiframe.sources.csv_files import write_csv
 from epiframe.sources.errors import MissingInputError, reporting_unreadable_files
 from epiframe.sources.filesystem import join
+from epiframe.sources.partitioned import Covers
 from epiframe.sources.prepared_store import SLICE_KEYS, PreparedStore, in_slices
 from epiframe.sources.schemas import DOSES
-from epiframe.sources.workspace import materialize, output_folder
+from epiframe.sources.workspace import materialize, output_folder, pin_definition
 from epiframe.study import Study
 
 logger = logging.getLogger(__name__)
@@ -72,7 +73,7 @@ def rebuild(study: Study, store: PreparedStore) -> DataFrame:
     orphans = [stored for stored in store.slices(study.selection) if not study.has_delivery(*stored)]
     if orphans:
         logger.warning("Leaving stored slices as they are, for lack of a delivery: %s", orphans)
-    store.write(study.prepared_doses(), study.has_delivery, regroup=not study.register(DOSES).in_folders)
+    _write_slices(study, store, F.lit(True), covers=study.has_delivery)
     return store.read(study.selection).where(~in_slices(orphans))
 
 
@@ -83,6 +84,8 @@ def load_or_prepare(study: Study, store: PreparedStore) -> DataFrame:
     register cannot be found, a store that holds anything is served as it is.
     """
     stored = store.slices(study.selection)
+    if stored:
+        pin_definition(study.spark, store.path, study.campaign.dose_definition)
     try:
         _write_slices(study, store, ~in_slices(stored))
     except MissingInputError as error:
@@ -111,5 +114,7 @@ def refresh(study: Study, store: PreparedStore) -> DataFrame:
     )
 
 
-def _write_slices(study: Study, store: PreparedStore, wanted: Column) -> None:
-    store.write(study.prepared_doses().where(wanted), regroup=not study.register(DOSES).in_folders)
+def _write_slices(study: Study, store: PreparedStore, wanted: Column, covers: Covers | None = None) -> None:
+    prepared = study.prepared_doses().where(wanted)
+    pin_definition(study.spark, store.path, study.campaign.dose_definition)
+    store.write(prepared, covers, regroup=not study.register(DOSES).in_folders)

@@ -1,7 +1,7 @@
 """The panel as it is published: one CSV output per run year, under the registers' own column names."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from epiframe.operators.unions import union_by_name
 from epiframe.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS, read_csv
 from epiframe.sources.errors import MissingColumnError
 from epiframe.sources.filesystem import FileSystem, join
-from epiframe.sources.partitioned import PartitionedTable
+from epiframe.sources.partitioned import Covers, PartitionedTable
 from epiframe.sources.registers import EVERYTHING, Selection
 from epiframe.sources.schemas import empty_table
 
@@ -59,7 +59,7 @@ class YearlyPanels:
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self._table = panel_folders(spark, join(output_dir, "panel"), ("run_year",))
 
-    def write(self, panel: DataFrame, covers: Callable[[str], bool] | None = None) -> None:
+    def write(self, panel: DataFrame, covers: Covers | None = None) -> None:
         """Replace the outputs of the run years that the panel has rows for or ``covers`` names, and no others."""
         self._table.replace(to_published_names(panel), covers)
 

@@ -13,6 +13,9 @@ from epiframe.sources.schemas import Columns, ddl, empty_table
 # The values wanted for some of the folder keys. A key that is not mentioned is not restricted.
 type Wanted = Mapping[str, Collection[str]]
 
+# Says, given a folder's key values, whether a write is the result for that folder.
+type Covers = Callable[..., bool]
+
 # Spark files empty text under this name and reads it back as null. Folder keys are never null here.
 _EMPTY_VALUE_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -57,13 +60,13 @@ class PartitionedTable:
         rows = reader.option("basePath", self.path).load(folders)
         return rows.withColumns({key: F.coalesce(key, F.lit("")) for key in self.keys}).select(*self.columns)
 
-    def replace(self, rows: DataFrame, covers: Callable[..., bool] | None = None, regroup: bool = True) -> None:
+    def replace(self, rows: DataFrame, covers: Covers | None = None, regroup: bool = True) -> None:
         """Replace the folders that ``rows`` has rows for. They change only once all new files are written.
 
         Args:
             rows: The new content of those folders.
-            covers: Says whether ``rows`` is the result for the folder with the given key values. If so and that result
-                has no rows, an existing folder gets it as a file without rows, instead of keeping an outdated one.
+            covers: An existing folder that is covered but gets no rows is given a file without rows, instead of
+                keeping an outdated result.
             regroup: Shuffle the rows by folder first, so that files are few and large. Spark splits a folder that
                 is too big for one task. Turn it off if the rows come from a table with the same folders.
         """

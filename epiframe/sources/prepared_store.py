@@ -1,6 +1,6 @@
 """The store of prepared doses: Parquet, in one slice per source year and source state."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from itertools import groupby
 from operator import itemgetter
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from epiframe.functions.text import any_of
 from epiframe.operators.preparation import PREPARED_COLUMNS
 from epiframe.sources.filesystem import join
-from epiframe.sources.partitioned import PartitionedTable, Wanted
+from epiframe.sources.partitioned import Covers, PartitionedTable, Wanted
 from epiframe.sources.registers import EVERYTHING, Selection, Slice
 
 SLICE_KEYS = ("source_year", "source_state")
@@ -39,7 +39,7 @@ class PreparedStore:
         """The selected slices as one table."""
         return self._table.read(_wanted(selection))
 
-    def write(self, prepared: DataFrame, covers: Callable[..., bool] | None = None, regroup: bool = True) -> None:
+    def write(self, prepared: DataFrame, covers: Covers | None = None, regroup: bool = True) -> None:
         """Replace the slices that ``prepared`` has rows for or ``covers`` names; see ``PartitionedTable.replace``."""
         self._table.replace(prepared, covers, regroup)
 

@@ -1,4 +1,4 @@
-"""Working storage that every executor can reach and that outlives any of them."""
+"""Working and output folders, on storage that every executor can reach and that outlives any of them."""
 
 import logging
 import tempfile
@@ -6,6 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epiframe.sources.errors import InputError
 from epiframe.sources.filesystem import FileSystem, join
 
 logger = logging.getLogger(__name__)
@@ -48,3 +49,15 @@ def store_table(table: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet output at ``path`` by the table, and return the table as read from there."""
     table.write.mode("overwrite").parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def pin_definition(spark: SparkSession, folder: str, definition: str) -> None:
+    """Note in a folder what its rows were selected by, or raise if it already holds rows selected otherwise.
+
+    An output that is added to over many runs would otherwise mix two definitions without any sign of it.
+    """
+    files, note = FileSystem(spark), join(folder, "_DEFINITION")
+    if not files.exists(note):
+        files.write_text(note, definition)
+    elif (pinned := files.read_text(note)) != definition:
+        raise InputError(f"{folder} holds {pinned}. Use another output folder for {definition}")

@@ -15,6 +15,7 @@ from epiframe.sources.batch_tables import KeyedTable
 from epiframe.sources.filesystem import join
 from epiframe.sources.registers import Register
 from epiframe.sources.schemas import DOSES, Columns, Table
+from epiframe.sources.workspace import pin_definition
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _SMALL_STATE_PARTITIONS = 4
@@ -63,6 +64,8 @@ class StreamedTable(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume. With an interval such as ``"5 minutes"`` keep running; else stop once caught up."""
         writer = self._writer().option("checkpointLocation", self._folder("checkpoint"))
+        definition = f"{self.campaign.dose_definition}, with diagnoses {sorted(self.campaign.diagnoses)}"
+        pin_definition(self.spark, self._folder(), definition)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         with _changed_settings(self.spark, self._state_settings()):
             return writer.start()
@@ -81,8 +84,8 @@ class StreamedTable(ABC):
         settings = {key: self.spark.conf.get(key, default) for key, default in _STATE_ON_DISK.items()}
         return settings | {_PARTITIONS: str(self.state_partitions or self.spark.conf.get(_PARTITIONS))}
 
-    def _folder(self, part: str) -> str:
-        return join(self.output_dir, "streams", self.name, part)
+    def _folder(self, *parts: str) -> str:
+        return join(self.output_dir, "streams", self.name, *parts)
 
     def _arriving(self, table: Table) -> DataFrame:
         return Register(self.spark, self.data_dir, table).read_stream(self.batch_bytes)

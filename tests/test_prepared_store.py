@@ -8,7 +8,7 @@ import pytest
 from epiframe import INFLUENZA, Selection, Study
 from epiframe.definitions import named_definition
 from epiframe.jobs.prepare import load_or_prepare, monthly_doses_export, prepare_doses, refresh_prepared_doses
-from epiframe.sources.errors import MissingInputError
+from epiframe.sources.errors import InputError, MissingInputError
 from epiframe.sources.prepared_store import PreparedStore
 from epiframe.sources.schemas import DOSES
 from tests.support.comparison import assert_matches_sql, csv_rows, rows
@@ -34,12 +34,21 @@ def test_a_rerun_replaces_its_slices_and_leaves_the_others(spark, data, output):
 
 
 def test_a_slice_that_has_no_doses_any_more_is_emptied(spark, data, output):
-    folder = data(doses=[dose(), dose(uf="SP", ds_vacina="Haemophilus influenzae")])
-    prepare_doses(spark, folder, output)
-    prepare_doses(spark, folder, output, campaign=replace(INFLUENZA, excluded_keywords=("HAEMOPHILUS",)))
+    prepare_doses(spark, data(doses=[dose(), dose(uf="SP")]), output)
+    prepare_doses(spark, data(doses=[dose(), dose(uf="SP", ds_vacina="Hepatite B")]), output)
     assert stored_slices(spark, output) == [("2025", "AC")]
 
 
+def test_a_store_is_neither_served_nor_added_to_for_another_campaign(spark, data, output):
+    folder, strict = data(doses=DELIVERED), replace(INFLUENZA, excluded_keywords=("HAEMOPHILUS",))
+    prepare_doses(spark, folder, output, years=[2025])
+    with pytest.raises(InputError, match="another output folder.*HAEMOPHILUS"):
+        prepare_doses(spark, folder, output, years=[2026], campaign=strict)
+    with pytest.raises(InputError, match="another output folder"):
+        load_or_prepare(Study(spark, folder, strict), PreparedStore(spark, output))
+    assert prepare_doses(spark, folder, output, campaign=replace(INFLUENZA, diagnoses=("J09",))).count() == 3
+
+
 def test_a_slice_whose_delivery_is_gone_stays_stored_but_is_not_returned(spark, data, output):
     prepare_doses(spark, data(doses=DELIVERED), output)
     assert rows(prepare_doses(spark, data(doses=DELIVERED[:2]), output), "source_year") == [("2025",), ("2025",)]

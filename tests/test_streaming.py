@@ -1,16 +1,18 @@
 """Each streamed table ends up equal to its batch definition, across shuffled deliveries, restarts and a replay."""
 
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
-from epiframe import streaming
+from epiframe import INFLUENZA, streaming
 from epiframe.definitions import named_definition
+from epiframe.sources.errors import InputError
 from epiframe.sources.schemas import ADMISSIONS, DEATHS, DOSES
 from tests.support.comparison import assert_matches_sql, rows
 from tests.support.dirty_tables import dirty_admissions, dirty_deaths, dirty_doses
-from tests.support.tables import admission, dose, write_file, write_folders
+from tests.support.tables import admission, data_files, dose, write_file, write_folders
 
 
 def forget_last_commit(stream) -> None:
@@ -54,6 +56,18 @@ def test_outcomes_wait_for_the_first_dose_of_their_month(spark, tmp_path, output
     assert rows(panel.read()) == [("2025", "AC", 2025, 5, 1, 1, 0)]
 
 
+def test_files_of_an_unfinished_batch_are_not_read_and_the_campaign_cannot_change(spark, data, output):
+    folder = data(doses=None)
+    write_folders(folder, DOSES, [dose()])
+    prepared = streaming.PreparedDoses(spark, folder, output)
+    prepared.catch_up()
+    (file,) = data_files(output)
+    shutil.copy(file, file.with_name("part-unfinished.parquet"))
+    assert prepared.read().count() == 1
+    with pytest.raises(InputError, match="another output folder"):
+        replace(prepared, campaign=replace(INFLUENZA, vaccine_keywords=("DENGUE",))).start()
+
+
 def test_growing_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path, output):
     for name in ("first.parquet", "copy.parquet"):
         write_folders(tmp_path, DOSES, [dose()], name)
