@@ -104,7 +104,10 @@ def _show(table: DataFrame, rows: int) -> None:
 def _campaign(arguments: argparse.Namespace) -> Campaign:
     given = {field.name: getattr(arguments, field.name) for field in fields(Campaign)}
     changes = {name: tuple(value) if isinstance(value, list) else value for name, value in given.items() if value}
-    return replace(INFLUENZA, **changes)
+    try:
+        return replace(INFLUENZA, **changes)
+    except ValueError as error:
+        raise InputError(str(error)) from error
 
 
 def _filters(arguments: argparse.Namespace) -> DoseFilter:

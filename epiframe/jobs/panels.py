@@ -60,5 +60,5 @@ def consolidate_panels(spark: SparkSession, output_dir: str, years: Years = None
     """Stack the published yearly panels, label their periods, and export them as CSV in ``consolidated_panel``."""
     panels = YearlyPanels(spark, output_dir).read(Selection(years))
     report = panels.select(*PANEL_KEYS, period_label().alias("period"), *MEASURES)
-    write_csv(report.orderBy(*PANEL_KEYS), join(output_dir, "consolidated_panel"))
+    write_csv(report.coalesce(1).sortWithinPartitions(*PANEL_KEYS), join(output_dir, "consolidated_panel"))
     return report

@@ -67,7 +67,7 @@ class KeyedTable:
 
     An upsert writes only the changed rows, to a log. Every ``compact_every`` batches the log is folded into a
     snapshot, so a read merges at most that many batches into it. Snapshots alternate between two folders: the one
-    being replaced is never the one being read.
+    being replaced is never the current one. The log stays whole, as the table's history.
     """
 
     def __init__(

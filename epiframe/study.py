@@ -12,6 +12,7 @@ from epiframe.operators.outcomes import OutcomeRecords, type_admissions, type_de
 from epiframe.operators.panel import OUTCOMES, build_panel
 from epiframe.operators.preparation import campaign_doses, prepare
 from epiframe.sources import schemas
+from epiframe.sources.built_in_states import built_in_states
 from epiframe.sources.errors import MissingInputError
 from epiframe.sources.registers import EVERYTHING, Register, Selection, Slice
 
@@ -85,7 +86,12 @@ class Study:
     def states(self) -> DataFrame:
         """One row per ``state``, with its ``state_name``, ``region`` and ``population``."""
         names = {"uf": "state", "no_uf": "state_name", "regiao": "region", "populacao": "population"}
-        return self.raw(schemas.STATES).withColumnsRenamed(names)
+        try:
+            table = self.raw(schemas.STATES)
+        except MissingInputError as error:
+            logger.warning("%s; using the built-in states with their rounded populations", error)
+            table = built_in_states(self.spark)
+        return table.withColumnsRenamed(names)
 
     def municipalities(self) -> DataFrame:
         """One row per ``municipality``, with its ``state``, ``population`` and ``elderly_population``."""

@@ -159,6 +159,16 @@ class TestAdmissionForecast:
         )
         assert [row[2] for row in with_future] == pytest.approx([row[2] for row in without])
 
+    def test_counts_are_exact_and_forecasts_usable_on_dirty_records(self, spark, dirty_dir):
+        expected = connect(dirty_dir, "weekly_admission_alerts").sql("""
+            SELECT state, week_start, admissions,
+                   sum(admissions) FILTER (week_start < '2026-05-03') OVER (PARTITION BY state) / 4
+            FROM weekly_admission_alerts WHERE week_start >= '2026-04-05'
+            QUALIFY week_start >= '2026-05-03' ORDER BY ALL""")
+        result = rows(estimates.weekly_admissions_forecast(spark, dirty_dir))
+        assert [row[:4] for row in result] == expected.fetchall()
+        assert all(0 <= row[4] < np.inf for row in result)
+
     def test_without_last_year_the_level_stays_flat(self, spark, data):
         days = ["20260404", "20260405", "20260502", "20260503", "20260530", "20260531"]
         folder = data(admissions=[admission(sp_dtinter=day) for day in days])

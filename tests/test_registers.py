@@ -78,6 +78,14 @@ def test_a_missing_register_is_named(spark, data):
         ingest_exploration(spark, data(deaths=None))
 
 
+def test_without_a_states_table_the_built_in_one_is_used(spark, data, caplog):
+    study = Study(spark, data(doses=[dose(sg_uf_paciente="TO")], states=None))
+    regions = study.states().select("region", "state").distinct().groupBy("region").count()
+    assert dict(rows(regions)) == {"Norte": 7, "Nordeste": 9, "Centro-Oeste": 4, "Sudeste": 4, "Sul": 3}
+    assert rows(study.prepared_doses(), "region") == [("Norte",)]
+    assert "built-in states" in caplog.text
+
+
 def test_a_missing_required_column_is_named(spark, tmp_path):
     write_file(tmp_path / "doses.parquet", DOSES, [dose()], without=("ds_vacina",))
     with pytest.raises(MissingColumnError, match="ds_vacina"):
