@@ -117,4 +117,4 @@ def refresh(study: Study, store: PreparedStore) -> DataFrame:
 def _write_slices(study: Study, store: PreparedStore, wanted: Column, covers: Covers | None = None) -> None:
     prepared = study.prepared_doses().where(wanted)
     pin_definition(study.spark, store.path, study.campaign.dose_definition)
-    store.write(prepared, covers, regroup=not study.register(DOSES).in_folders)
+    store.write(prepared, covers, regroup=not study.register(DOSES).filed_by_slice)

@@ -7,6 +7,7 @@ from epiframe.codes import AGE_BANDS, LOOKALIKE_KEYWORDS
 from epiframe.functions.ages import is_usable_age
 from epiframe.functions.ratios import ratio
 from epiframe.functions.text import mentions
+from epiframe.operators.skew import broadcast_if_small
 from epiframe.sources.workspace import materialize
 
 # Ever finer groups of doses. Each borrows from the one before it as much as this many doses of its own would tell.
@@ -29,7 +30,8 @@ def predict_age_bands(doses: DataFrame, training_year: str) -> DataFrame:
     )
     is_training = (F.col("source_year") == training_year) & F.col("known_band").isNotNull()
     model = materialize(_likeliest_bands(rows.withColumn("label", F.when(is_training, F.col("known_band")))))
-    return rows.where(~is_training).join(model, "inputs", "left").select("co_documento", "known_band", "predicted_band")
+    predicted = rows.where(~is_training).join(broadcast_if_small(model), "inputs", "left")
+    return predicted.select("co_documento", "known_band", "predicted_band")
 
 
 def _likeliest_bands(rows: DataFrame) -> DataFrame:

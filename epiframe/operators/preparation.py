@@ -3,15 +3,16 @@
 Every step works row by row, so preparation needs no shuffle and serves batches and streams alike.
 """
 
-from functools import cache
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.campaign import Campaign
 from epiframe.functions.ages import age_band, typed_age
 from epiframe.functions.dates import iso_date
 from epiframe.functions.text import byte_slice, mentions
+from epiframe.operators.skew import broadcast_if_small
 
 # The prepared columns that copy a column of the register, with the register's name for each.
 COPIED_COLUMNS = {
@@ -85,13 +86,13 @@ def type_doses(raw: DataFrame) -> DataFrame:
     names ``co_documento`` and ``co_paciente``, under which they are looked up in the register.
     """
     names = {source: name for name, source in (COPIED_COLUMNS | _PARSED_COLUMNS | _RECORD_COLUMNS).items()}
-    parsed, derived = _typed_columns()
+    parsed, derived = _typed_columns(raw.sparkSession)
     return raw.withColumnsRenamed(names).withColumns(parsed).withColumns(derived)
 
 
-@cache
-def _typed_columns() -> tuple[dict[str, Column], dict[str, Column]]:
-    """Nearly every plan starts with these expressions, so they are built once."""
+@lru_cache(maxsize=1)
+def _typed_columns(_session: SparkSession) -> tuple[dict[str, Column], dict[str, Column]]:
+    """Nearly every plan starts with these expressions, so they are built once per session."""
     date_text = F.col("date_text").cast("string")
     parsed = {"dose_date": iso_date(date_text), "age": typed_age(F.col("age_text"))}
     derived = {
@@ -110,7 +111,7 @@ def campaign_doses(raw: DataFrame, campaign: Campaign) -> DataFrame:
 
 def with_region(table: DataFrame, states: DataFrame) -> DataFrame:
     """Add the region of each row's ``state``; null if the state, exactly as written, is unknown."""
-    return table.join(states.select("state", "region"), "state", "left")
+    return table.join(broadcast_if_small(states.select("state", "region")), "state", "left")
 
 
 def prepare(raw: DataFrame, states: DataFrame, campaign: Campaign) -> DataFrame:

@@ -6,6 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SALTS = 1024
+_BROADCAST_BYTES = 4 * 2**20
+
+
+def broadcast_if_small(lookup: DataFrame, max_bytes: int = _BROADCAST_BYTES) -> DataFrame:
+    """Mark a lookup for broadcast if the planner's size for it is within the limit; else leave the join to Spark.
+
+    Records are joined to code lists on their most skewed columns, so those joins should not become shuffles just
+    because a cluster has automatic broadcasts turned off.
+    """
+    size = int(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return F.broadcast(lookup) if size <= max_bytes else lookup
+
+
+def with_listed_code(records: DataFrame, code: str, code_list: DataFrame, name: str) -> DataFrame:
+    """Add the column ``name``: the record's code if the list, a single column without repeats, has it; else null."""
+    return records.join(broadcast_if_small(code_list.toDF(name)), F.col(code) == F.col(name), "left")
 
 
 def salted_lookup(table: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:

@@ -15,6 +15,7 @@ from epiframe.functions.ratios import percent, ratio
 from epiframe.functions.text import mentions
 from epiframe.operators.aggregation import count_by, sum_by, total
 from epiframe.operators.preparation import with_region
+from epiframe.operators.skew import broadcast_if_small, with_listed_code
 from epiframe.operators.unions import constant_row, union_by_name
 
 _AREAS = ("region", "state", "municipality")
@@ -47,8 +48,9 @@ def _people_by_municipality(doses: DataFrame, municipalities: DataFrame, states:
     area. Unlike distinct counts these add up, so one sort serves all four levels.
     """
     codes = doses.select("co_paciente", F.col("municipality").alias("code"))
-    placed = codes.join(municipalities.select("municipality"), F.col("code") == F.col("municipality"), "left")
-    visits = count_by(placed, ["co_paciente", "municipality"]).join(municipalities, "municipality", "left")
+    placed = with_listed_code(codes, "code", municipalities.select("municipality"), "municipality")
+    home_states = broadcast_if_small(municipalities.select("municipality", "state"))
+    visits = count_by(placed, ["co_paciente", "municipality"]).join(home_states, "municipality", "left")
 
     person = Window.partitionBy("co_paciente").orderBy(*_AREAS)
     known = F.isnotnull("co_paciente")

@@ -12,7 +12,7 @@ from epiframe.functions.ratios import ratio
 from epiframe.functions.text import mentions
 from epiframe.operators.aggregation import count_by, count_side_by_side
 from epiframe.operators.graph import connected_components
-from epiframe.operators.skew import salted_lookup
+from epiframe.operators.skew import salted_lookup, with_listed_code
 from epiframe.sources.workspace import materialize
 
 RULES = ("date", "folder", "age", "state", "municipality", "sex", "race")
@@ -24,13 +24,9 @@ def with_failed_rules(raw_doses: DataFrame, states: DataFrame, municipalities: D
     These are the faults that preparation passes over in silence: a date that is not real or not in the month of
     its folder, an age that is not a plausible number, and a code that is not in its list.
     """
-    checked = raw_doses.join(
-        states.select(F.col("state").alias("listed_state")), F.col("sg_uf_paciente") == F.col("listed_state"), "left"
-    ).join(
-        municipalities.select(F.col("municipality").alias("listed_municipality")),
-        F.col("co_municipio_paciente") == F.col("listed_municipality"),
-        "left",
-    )
+    towns = municipalities.select("municipality")
+    checked = with_listed_code(raw_doses, "sg_uf_paciente", states.select("state"), "listed_state")
+    checked = with_listed_code(checked, "co_municipio_paciente", towns, "listed_municipality")
     dated = iso_date(F.col("dt_vacina")).isNotNull()
     passes = {
         "date": dated,

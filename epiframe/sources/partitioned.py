@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from epiframe.sources.filesystem import FileSystem, join
 from epiframe.sources.schemas import Columns, ddl, empty_table
 
-# The values wanted for some of the folder keys. A key that is not mentioned is not restricted.
+# The values wanted for some columns, usually folder keys. A column that is not mentioned is not restricted.
 type Wanted = Mapping[str, Collection[str]]
 
 # Says, given a folder's key values, whether a write is the result for that folder.
@@ -46,19 +46,26 @@ class PartitionedTable:
             }
         return found
 
-    def covering_folders(self, wanted: Wanted | None = None) -> list[str]:
-        """The fewest folders that hold exactly the wanted rows."""
-        depth = max((self.keys.index(key) + 1 for key in wanted or {}), default=0)
+    def covering_folders(self, wanted: Wanted) -> list[str]:
+        """The fewest folders that together hold just the wanted ones."""
+        depth = max((level for level, key in enumerate(self.keys, start=1) if key in wanted), default=0)
         return list(self.folders(wanted, depth).values())
 
     def read(self, wanted: Wanted | None = None) -> DataFrame:
-        """The rows of the wanted folders. Absent folders, or an absent table, add no rows."""
+        """The wanted rows, from the wanted folders only. Absent folders, or an absent table, add no rows."""
+        wanted = wanted or {}
         folders = self.covering_folders(wanted)
         if not folders:
             return empty_table(self.spark, self.columns)
         reader = self.spark.read.format(self.file_format).schema(ddl(self.columns)).options(**self.read_options)
-        rows = reader.option("basePath", self.path).load(folders)
-        return rows.withColumns({key: F.coalesce(key, F.lit("")) for key in self.keys}).select(*self.columns)
+        if self.keys:
+            rows = reader.option("basePath", self.path).load(folders).fillna("", list(self.keys)).select(*self.columns)
+        else:
+            rows = reader.load(folders)
+        for column, values in wanted.items():
+            if column not in self.keys:
+                rows = rows.where(F.col(column).isin(list(values)))
+        return rows
 
     def replace(self, rows: DataFrame, covers: Covers | None = None, regroup: bool = True) -> None:
         """Replace the folders that ``rows`` has rows for. They change only once all new files are written.

@@ -4,9 +4,9 @@ import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from epiframe.sources.errors import MissingColumnError, MissingInputError, reporting_unreadable_files
 from epiframe.sources.filesystem import DataFile, FileSystem, join
@@ -48,7 +48,7 @@ EVERYTHING = Selection()
 
 
 class Register:
-    """One input table in a data folder: Parquet at ``<name>.parquet`` or ``<name>``, as one file or many."""
+    """One input table in a data folder: Parquet at ``<name>.parquet`` or ``<name>``, flat or in folders."""
 
     def __init__(self, spark: SparkSession, data_dir: str, table: Table) -> None:
         self._spark = spark
@@ -65,22 +65,15 @@ class Register:
                 return candidate
         raise MissingInputError(f"No {self._table.name} table at {' or '.join(candidates)}")
 
-    @cached_property
-    def in_folders(self) -> bool:
-        """Whether the table is laid out in ``key=value`` folders."""
-        keys = self._table.folder_keys
-        return bool(keys) and any(name.startswith(f"{keys[0]}=") for name in self._files.names(self.path))
+    @property
+    def filed_by_slice(self) -> bool:
+        """Whether the table lies in folders by year and state, so that no file mixes slices."""
+        return {"ano", "uf"} <= set(self._layout.keys)
 
     def read(self, selection: Selection = EVERYTHING) -> DataFrame:
         """The selected rows, with the declared schema. Selected folders that do not exist add no rows."""
         wanted = self._wanted(selection)
-        if self.in_folders:
-            rows, paths = self._lake.read(wanted), self._lake.covering_folders(wanted)
-        else:
-            rows, paths = self._spark.read.schema(ddl(self._table.columns)).parquet(self.path), [self.path]
-            for key, values in wanted.items():
-                rows = rows.where(F.col(key).isin(values))
-        return rows.drop(*self._check_columns(paths))
+        return self._layout.read(wanted).drop(*self._check_columns(self._layout.covering_folders(wanted)))
 
     def read_stream(self, batch_bytes: int) -> DataFrame:
         """The table's files as they arrive, in micro-batches of about this size."""
@@ -91,10 +84,10 @@ class Register:
 
     def slices(self, selection: Selection = EVERYTHING) -> list[Slice]:
         """The selected pairs of year and state that were delivered, in order."""
-        if self.in_folders:
-            folders = self._lake.folders(self._wanted(selection))
-            return sorted({(year, state) for year, *_, state in folders})
-        return sorted(map(tuple, self.read(selection).select("ano", "uf").distinct().collect()))
+        if not self.filed_by_slice:
+            return sorted(map(tuple, self.read(selection).select("ano", "uf").distinct().collect()))
+        year_and_state = itemgetter(*map(self._layout.keys.index, ("ano", "uf")))
+        return sorted(set(map(year_and_state, self._layout.folders(self._wanted(selection)))))
 
     def report_absent_states(self, selection: Selection) -> list[str]:
         """Warn about, and return, the states that were asked for by name but have no data."""
@@ -105,9 +98,13 @@ class Register:
             logger.warning("No %s were delivered for %s", self._table.name, ", ".join(absent))
         return absent
 
-    @property
-    def _lake(self) -> PartitionedTable:
-        return PartitionedTable(self._spark, self.path, self._table.columns, self._table.folder_keys)
+    @cached_property
+    def _layout(self) -> PartitionedTable:
+        """The table with the folder keys that it really has, possibly none, going by the path of one file."""
+        sample = self._files.first_data_file(self.path)
+        folders = sample.path.removeprefix(self.path).split("/")[:-1] if sample else []
+        keys = tuple(name.partition("=")[0] for name in folders if "=" in name)
+        return PartitionedTable(self._spark, self.path, self._table.columns, keys)
 
     def _wanted(self, selection: Selection) -> Wanted:
         wanted = selection.wanted("ano", "uf", "mes")
@@ -122,9 +119,7 @@ class Register:
         sample = next(filter(None, map(self._files.first_data_file, paths)), None)
         if sample is None:
             return []
-        supplied = {*_stored_columns(self._spark, sample), *table.nullable_if_absent}
-        if self.in_folders:
-            supplied.update(table.folder_keys)
+        supplied = {*_stored_columns(self._spark, sample), *self._layout.keys, *table.nullable_if_absent}
         absent = [name for name in table.columns if name not in supplied]
         required = [name for name in absent if name not in table.dropped_if_absent]
         if required:

@@ -25,7 +25,7 @@ class Table:
     Attributes:
         name: The name of its file or folder, without an extension.
         columns: Its columns and their types.
-        folder_keys: The columns by which it may be laid out in ``key=value`` folders, outermost first.
+        folder_keys: The columns by which deliveries are filed and can be selected, outermost first.
         nullable_if_absent: Columns that a delivery may lack, and that then read as null.
         dropped_if_absent: Columns that only some reports need. If a delivery lacks one, those reports fail on the
             unresolved column and the others still run.

@@ -16,6 +16,7 @@ from tests.support.tables import write_tables
 def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving time, far from UTC, exposes anything that depends on the session's zone.
         "spark.sql.session.timeZone": "America/Santiago",

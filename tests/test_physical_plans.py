@@ -5,6 +5,7 @@ import re
 import pytest
 
 from epiframe import Selection, Study
+from epiframe.operators.preparation import with_region
 from epiframe.plans import all_plans
 from epiframe.sources.schemas import DOSES
 from tests.support.tables import dose, write_folders
@@ -50,9 +51,12 @@ def test_preparation_needs_no_shuffle_and_the_panel_one(spark, dirty_dir, explai
     assert "StringStartsWith(sp_cidpri,J10)" in panel
 
 
-def test_no_table_is_broadcast_without_a_check_of_its_size(spark, dirty_dir, explain, settings):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
-    assert "Broadcast" not in explain(Study(spark, dirty_dir).prepared_doses())
+def test_a_lookup_is_broadcast_only_if_it_is_small(spark, dirty_dir, explain, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    study = Study(spark, dirty_dir)
+    assert "BroadcastHashJoin" in explain(with_region(study.doses(), study.states()))
+    large = spark.range(10**8).selectExpr("string(id) AS state", "'Norte' AS region")
+    assert "Broadcast" not in explain(with_region(study.doses(), large))
 
 
 def test_a_selection_lists_only_its_folders(spark, tmp_path):

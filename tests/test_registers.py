@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,12 +18,10 @@ FOLDERS = [("2025", "05", "AC"), ("2025", "05", "SP"), ("2025", "11", "AC"), ("2
 DELIVERED = [dose(ano=year, mes=month, uf=state) for year, month, state in FOLDERS]
 
 
-@pytest.fixture(params=["flat", "in folders"])
-def register(request, spark, data) -> Register:
-    folder = data(doses=DELIVERED if request.param == "flat" else None)
-    if request.param == "in folders":
-        write_folders(folder, DOSES, DELIVERED)
-    return Register(spark, folder, DOSES)
+@pytest.fixture(params=[(), ("ano", "mes", "uf"), ("ano",), ("uf", "ano")], ids=lambda keys: "/".join(keys) or "flat")
+def register(request, spark, tmp_path) -> Register:
+    write_folders(tmp_path, replace(DOSES, folder_keys=request.param), DELIVERED)
+    return Register(spark, str(tmp_path), DOSES)
 
 
 @pytest.mark.parametrize(
