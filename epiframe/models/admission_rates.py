@@ -1,19 +1,13 @@
 """A Poisson model of municipal admission rates on coverage, allowing for the share of elderly residents."""
 
-import logging
-
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiframe.functions.ratios import ratio
-from epiframe.operators.aggregation import total
+from epiframe.operators.aggregation import sum_by
+from epiframe.operators.regression import fit_poisson
 from epiframe.sources.workspace import materialize
 
-logger = logging.getLogger(__name__)
-
-_MAX_STEPS = 100
 _EFFECTS = {"coverage": "coverage_effect", "elderly_share": "elderly_effect"}
 
 
@@ -24,36 +18,22 @@ def expected_admissions(municipal_totals: DataFrame) -> DataFrame:
     doses per resident relative to all municipalities together and ``z`` is the elderly share. Municipalities whose
     elderly population is unknown are left out. Without any doses or any admissions the results are null.
     """
-    places = materialize(
-        municipal_totals.dropna(subset="elderly_population").withColumns(
-            {"coverage": ratio("doses", "population"), "elderly_share": ratio("elderly_population", "population")}
-        )
+    places = materialize(municipal_totals.dropna(subset="elderly_population"))
+    overall = sum_by(places, [], ["doses", "admissions", "population"]).first()
+    overall_coverage = ratio(F.lit(overall.doses), F.lit(overall.population))
+    places = places.withColumns(
+        {
+            "coverage": ratio(ratio("doses", "population"), overall_coverage),
+            "elderly_share": ratio("elderly_population", "population"),
+        }
     )
-    overall = places.agg(
-        *(total(name).alias(name) for name in ("doses", "admissions", "population")),
-        *((F.min(name) < F.max(name)).alias(name) for name in _EFFECTS),
-    ).first()
 
+    coefficients = dict.fromkeys(["intercept", *_EFFECTS.values()])
     if overall.doses and overall.admissions:
-        places = places.withColumn("coverage", F.col("coverage") / (overall.doses / overall.population))
-        coefficients = _fit(places, [name for name in _EFFECTS if overall[name]])
-    else:
-        coefficients = dict.fromkeys(["intercept", *_EFFECTS.values()])
+        fitted = fit_poisson(places, count="admissions", exposure="population", features=list(_EFFECTS))
+        coefficients = dict(zip(coefficients, fitted, strict=True))
 
     log_rate = sum((F.col(effect) * F.col(name) for name, effect in _EFFECTS.items()), F.col("intercept"))
     return places.withColumns({name: F.lit(value).cast("double") for name, value in coefficients.items()}).select(
         "municipality", "doses", "admissions", (F.col("population") * F.exp(log_rate)).alias("expected"), *coefficients
     )
-
-
-def _fit(places: DataFrame, varying: list[str]) -> dict[str, float]:
-    """The unpenalised fit. A feature that does not vary cannot be told from the intercept, and gets no effect."""
-    rows = VectorAssembler(inputCols=varying, outputCol="features").transform(places)
-    estimator = GeneralizedLinearRegression(
-        family="poisson", labelCol="admissions", offsetCol="log_population", maxIter=_MAX_STEPS, tol=1e-9
-    )
-    model = estimator.fit(rows.withColumn("log_population", F.log("population")))
-    if model.summary.numIterations >= _MAX_STEPS:
-        logger.warning("The admission rate model did not converge; the data may not determine its coefficients")
-    fitted = dict(zip(varying, model.coefficients.toArray().tolist(), strict=True))
-    return {"intercept": model.intercept} | {effect: fitted.get(name, 0.0) for name, effect in _EFFECTS.items()}

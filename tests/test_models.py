@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from epiframe import INFLUENZA, Study
 from epiframe.codes import AGE_BANDS
 from epiframe.models.admission_forecast import forecast_admissions
+from epiframe.models.admission_rates import expected_admissions
 from epiframe.models.death_risk import score_stays
 from epiframe.models.nowcast import nowcast_doses
 from epiframe.plans import estimates
@@ -48,6 +49,14 @@ class TestAdmissionRates:
         result = estimates.admission_rate_model(spark, data(doses=[dose()]))
         assert rows(result) == [("100001", 1, 0, None, None, None, None), ("100002", 0, 0, None, None, None, None)]
 
+    @pytest.mark.parametrize("elsewhere", [0, 1])
+    def test_cases_in_an_extreme_municipality_do_not_derail_the_fit(self, table, elsewhere):
+        places = [(str(n), 1000, 1 + n * 37 % 300, 1 + n * n % 97, elsewhere) for n in range(200)]
+        schema = "municipality string, population bigint, elderly_population bigint, doses bigint, admissions bigint"
+        result = frame(expected_admissions(table(schema, *places, ("extreme", 10, 1, 9000, 50)).coalesce(1)))
+        assert result.expected.sum() == pytest.approx(200 * elsewhere + 50)
+        assert result.set_index("municipality").expected["extreme"] == pytest.approx(50, rel=1e-3)
+
     @pytest.mark.parametrize("towns", [1, 2, 3])
     def test_too_few_municipalities_still_give_the_right_total(self, spark, data, towns):
         places = [municipality(f"10000{number}", 1000 * number) for number in range(1, towns + 1)]
