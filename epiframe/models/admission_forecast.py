@@ -13,6 +13,10 @@ from epiframe.reports.hospital import weekly_admissions
 _WEEKS_PER_YEAR = 52
 _LEVEL_WEEKS = 4
 
+# For learning, a week counts at most this multiple of the median week around it, plus the margin.
+_SPIKE_FACTOR = 2
+_SPIKE_MARGIN = 20
+
 # The weight of a state's own recent weeks in its level, against its usual share of its region's recent weeks.
 _OWN_WEIGHT = 0.3
 
@@ -42,33 +46,42 @@ def forecast_admissions(
     state, week = Window.partitionBy("state"), F.col("week_start")
     around_a_year_ago = state.orderBy(week).rowsBetween(-_WEEKS_PER_YEAR - 1, -_WEEKS_PER_YEAR + 1)
 
-    def weekly_mean(start: date, end: date) -> Column:
-        return F.avg(F.when((week >= start) & (week < end), F.col("admissions"))).over(state)
+    def weekly_mean(count: str, start: date, end: date) -> Column:
+        return F.avg(F.when((week >= start) & (week < end), F.col(count))).over(state)
 
-    ahead = history.select(
+    known = F.when(week < first_week, F.col("admissions"))
+    learned = history.withColumn("steady", _without_spikes(known)).select(
         "state",
         week,
         F.col("admissions").alias("actual"),
-        weekly_mean(first_week - level_span, first_week).alias("baseline"),
-        weekly_mean(year_before, first_week).alias("usual"),
-        weekly_mean(year_before - level_span, year_before).alias("baseline_then"),
-        F.avg("admissions").over(around_a_year_ago).alias("actual_then"),
-    ).where(week >= first_week)
-    with_regions = with_region(ahead, states)
-    return with_regions.select("state", week, "actual", "baseline", (_level() * _growth()).alias("forecast"))
+        weekly_mean("admissions", first_week - level_span, first_week).alias("baseline"),
+        weekly_mean("steady", first_week - level_span, first_week).alias("recent"),
+        weekly_mean("steady", year_before, first_week).alias("usual"),
+        weekly_mean("steady", year_before - level_span, year_before).alias("recent_then"),
+        F.avg("steady").over(around_a_year_ago).alias("ahead_then"),
+    )
+    ahead = with_region(learned.where(week >= first_week), states)
+    return ahead.select("state", week, "actual", "baseline", (_level() * _growth()).alias("forecast"))
+
+
+def _without_spikes(count: Column) -> Column:
+    """A week far above the weeks around it is more likely a batch of repeated lines than anything to learn from."""
+    nearby = Window.partitionBy("state").orderBy("week_start").rowsBetween(-3, 3)
+    ceiling = _SPIKE_FACTOR * F.percentile(count, 0.5).over(nearby) + _SPIKE_MARGIN
+    return F.when(count > ceiling, ceiling).otherwise(count)
 
 
 def _level() -> Column:
     """A state without recent admissions, which has often just stopped reporting, stays at 0 and affects no other."""
     region = Window.partitionBy("week_start", "region")
-    usual = F.when(F.col("baseline") > 0, F.col("usual"))
-    from_region = F.coalesce(F.sum("baseline").over(region) * ratio(usual, F.sum(usual).over(region)), F.lit(0.0))
-    return _OWN_WEIGHT * F.col("baseline") + (1 - _OWN_WEIGHT) * from_region
+    usual = F.when(F.col("recent") > 0, F.col("usual"))
+    from_region = F.coalesce(F.sum("recent").over(region) * ratio(usual, F.sum(usual).over(region)), F.lit(0.0))
+    return _OWN_WEIGHT * F.col("recent") + (1 - _OWN_WEIGHT) * from_region
 
 
 def _growth() -> Column:
     """A region with little history follows the country, and without any history the level stays flat."""
     growth, borrowed = F.lit(1.0), _BORROWED_ADMISSIONS / _LEVEL_WEEKS
     for area in (Window.partitionBy("week_start"), Window.partitionBy("week_start", "region")):
-        growth = (F.sum("actual_then").over(area) + borrowed * growth) / (F.sum("baseline_then").over(area) + borrowed)
+        growth = (F.sum("ahead_then").over(area) + borrowed * growth) / (F.sum("recent_then").over(area) + borrowed)
     return growth**_DAMPING

@@ -12,6 +12,9 @@ from epiframe.sources.workspace import materialize
 # A state's own delays outweigh the country's once they rest on more doses than this.
 _BORROWED_DOSES = 100
 
+# Doses beyond this multiple of a state's median recent day are taken for repeated rows, with no late entries to come.
+_SPIKE_FACTOR = 5
+
 
 def nowcast_doses(doses: DataFrame, cut_off: date, days: int = 30, max_delay: int = 90) -> DataFrame:
     """Estimate each source state's final counts for the ``days`` before ``cut_off``, as of that morning.
@@ -33,13 +36,21 @@ def nowcast_doses(doses: DataFrame, cut_off: date, days: int = 30, max_delay: in
         .agg(total(F.when(F.isnotnull("delay"), F.col("doses"))).alias("reported"), total("doses").alias("final_doses"))
         .where(F.col("reported") > 0)
     )
-    completeness = _completeness(triangle.dropna(subset="delay"), max_delay)
-    estimate = F.col("reported") * F.exp(-F.coalesce("log_share_arrived", F.lit(0.0)))
+    completeness = _completeness(_level_days(triangle.dropna(subset="delay")), max_delay)
+    credible = F.least("reported", _SPIKE_FACTOR * F.median("reported").over(Window.partitionBy("source_state")))
+    estimate = F.col("reported") + credible * F.expm1(-F.coalesce("log_share_arrived", F.lit(0.0)))
     return recent.join(completeness, ["source_state", "waited"], "left").select(
         "source_state", "dose_date", "reported", "final_doses", estimate.alias("estimate")
     )
 
 
+def _level_days(reported: DataFrame) -> DataFrame:
+    """Scale each day down to a state's typical busy day, so that one mass of repeated rows cannot set its delays."""
+    days = reported.withColumn("day_total", F.sum("doses").over(Window.partitionBy("source_state", "dose_date")))
+    typical = F.percentile("day_total", 0.5).over(Window.partitionBy("source_state"))
+    return days.withColumn("doses", F.col("doses") * F.least(typical / F.col("day_total"), F.lit(1.0)))
+
+
 def _completeness(reported: DataFrame, max_delay: int) -> DataFrame:
     """Per source state and days ``waited``, the logarithm of the share of doses that have arrived by then.
 

@@ -160,6 +160,14 @@ class TestAdmissionForecast:
         assert len(result) == 27 * 4
         assert (result.forecast - result.actual).abs().sum() < (result.baseline - result.actual).abs().sum()
 
+    @pytest.mark.parametrize("day", [date(2025, 4, 20), date(2025, 5, 20), date(2025, 10, 1), date(2026, 5, 2)])
+    def test_a_mass_of_repeated_lines_does_not_spoil_the_forecast(self, spark, large_dir, day):
+        study = Study(spark, large_dir)
+        copies = spark.range(50_000).select(F.lit("MG"), F.lit("J101"), F.lit(day))
+        admissions = study.admissions().select("state", "icd_code", "event_date").union(copies)
+        result = frame(forecast_admissions(admissions, study.states(), INFLUENZA, date(2026, 5, 3)))
+        assert (result.forecast - result.actual).abs().sum() < (result.baseline - result.actual).abs().sum()
+
     def test_forecast_ignores_the_weeks_that_it_predicts(self, spark, sample_dir):
         study, start = Study(spark, sample_dir), date(2026, 5, 3)
         with_future, without = (
@@ -186,8 +194,11 @@ class TestAdmissionForecast:
 
 
 class TestNowcast:
-    def test_estimates_halve_the_error_of_the_reported_counts(self, spark, large_dir):
-        result = frame(estimates.dose_count_nowcast(spark, large_dir))
+    @pytest.mark.parametrize("copied_day", [None, date(2025, 6, 1), date(2026, 3, 1), date(2026, 4, 29)])
+    def test_estimates_halve_the_error_even_with_a_mass_of_repeated_rows(self, spark, large_dir, copied_day):
+        doses = Study(spark, large_dir).doses().select("source_state", "dose_date", "entered_at")
+        copies = spark.range(100_000).select(F.lit("SP"), F.lit(copied_day), F.lit("2026-04-30").cast("timestamp_ntz"))
+        result = frame(nowcast_doses(doses.union(copies), date(2026, 5, 1)))
         states = result.groupby("source_state")[["reported", "final_doses", "estimate"]].sum()
         assert (states.estimate - states.final_doses).abs().sum() <= (states.final_doses - states.reported).sum() / 2
 
