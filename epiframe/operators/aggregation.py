@@ -29,6 +29,16 @@ def count_by(table: DataFrame, keys: Sequence[Column | str], measure: str = "dos
     return table.groupBy(*keys).agg(total(weight(table, measure)).alias(measure))
 
 
+def count_dated(doses: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``count_by`` with ``year`` among the keys, but without the doses that have no date.
+
+    Their group is dropped by its sum. Spark would push a filter on the key down to the records, and so parse every
+    date twice.
+    """
+    dated = F.when(F.isnotnull("year"), weight(doses, "doses"))
+    return doses.groupBy(*keys).agg(F.sum(dated).alias("doses")).dropna(subset="doses")
+
+
 def sum_by(table: DataFrame, keys: Sequence[Column | str], measures: Sequence[str]) -> DataFrame:
     """Sum several measures by key, keeping their names."""
     return table.groupBy(*keys).agg(*(total(measure).alias(measure) for measure in measures))

@@ -7,7 +7,7 @@ from epiframe.codes import OTHER_RACE_CODE_LABEL, RACE_CODE_LABELS, RACE_LABELS,
 from epiframe.functions.ages import age_band_order
 from epiframe.functions.ratios import share_of_total
 from epiframe.functions.text import decode
-from epiframe.operators.aggregation import count_by
+from epiframe.operators.aggregation import count_by, count_dated
 from epiframe.operators.ordering import ranked, with_position
 from epiframe.operators.statistics import five_numbers
 
@@ -51,12 +51,12 @@ def demographic_profile(doses: DataFrame) -> DataFrame:
 
 def age_histogram(doses: DataFrame) -> DataFrame:
     """Doses per calendar year and single year of age, numbered by age. Implausible ages are shown as they are."""
-    return with_position(count_by(doses, ["year", "age"]).dropna(subset="year"), ["age"], within=["year"])
+    return with_position(count_dated(doses, ["year", "age"]), ["age"], within=["year"])
 
 
 def age_five_numbers(doses: DataFrame) -> DataFrame:
     """The exact minimum, quartiles, median and maximum age per calendar year and region. Null is a region."""
-    histogram = count_by(doses, ["year", "region", "age"]).dropna(subset="year")
+    histogram = count_dated(doses, ["year", "region", "age"])
     spread = five_numbers(histogram, "age", "doses", within=["year", "region"])
     return spread.withColumnsRenamed({"min": "min_age", "max": "max_age"})
 

@@ -9,7 +9,7 @@ from epiframe.campaign import Campaign
 from epiframe.codes import FEMALE, MALE
 from epiframe.functions.dates import period_label
 from epiframe.functions.ratios import percent, ratio
-from epiframe.operators.aggregation import count_by, total
+from epiframe.operators.aggregation import count_by, count_dated, total
 from epiframe.operators.ordering import first_rows, ranked
 from epiframe.operators.panel import STATE_MONTH
 from epiframe.operators.preparation import with_region
@@ -29,7 +29,7 @@ def regional_counts(doses: DataFrame, states: DataFrame, keys: Sequence[str] = (
 
 def monthly_series(doses: DataFrame) -> DataFrame:
     """Doses per month of the dose date, in time order. Undated doses are left out and empty months not filled in."""
-    months = count_by(doses, ["year", "month"]).dropna(subset="year")
+    months = count_dated(doses, ["year", "month"])
     return ranked(months.select("year", "month", period_label().alias("period"), "doses"), ["year", "month"])
 
 
@@ -40,7 +40,7 @@ def region_totals(doses: DataFrame) -> DataFrame:
 
 def region_month_pivot(doses: DataFrame) -> DataFrame:
     """Known regions by month of the year, ``m01`` to ``m12``. The same month of different years shares a column."""
-    counts = count_by(doses.dropna(subset=["region", "month"]), ["region", "month"])
+    counts = count_dated(doses.dropna(subset="region"), ["region", "year", "month"])
     months = range(1, 13)
     matrix = counts.groupBy("region").pivot("month", list(months)).sum("doses").fillna(0)
     return matrix.withColumnsRenamed({str(month): f"m{month:02d}" for month in months})
@@ -48,7 +48,7 @@ def region_month_pivot(doses: DataFrame) -> DataFrame:
 
 def campaign_timeline(doses: DataFrame) -> DataFrame:
     """Dated doses per region and month, with the region's total and rank in that year. Null is a region."""
-    months = count_by(doses, ["year", "month", "region"]).dropna(subset="year")
+    months = count_dated(doses, ["year", "month", "region"])
     by_total = Window.partitionBy("year").orderBy(F.desc("region_doses"), F.asc_nulls_last("region"))
     return (
         months.select("year", period_label().alias("period"), "region", "doses")
@@ -59,7 +59,7 @@ def campaign_timeline(doses: DataFrame) -> DataFrame:
 
 def yearly_dose_breakdown(doses: DataFrame) -> DataFrame:
     """Each calendar year's doses at two levels: per known ``state``, and per ``period`` over all states."""
-    counts = count_by(doses, STATE_MONTH).dropna(subset="year").withColumn("period", period_label())
+    counts = count_dated(doses, STATE_MONTH).withColumn("period", period_label())
     labelled = counts.unpivot(["year", "doses"], ["state", "period"], "level", "label")
     return count_by(labelled.dropna(subset="label"), ["level", "label", "year"])
 
@@ -82,7 +82,7 @@ def same_month_comparison(doses: DataFrame, month: int, year: int) -> DataFrame:
 
 def top_priority_groups(doses: DataFrame, count: int = 10) -> DataFrame:
     """The care groups with the most doses in each calendar year. Names are taken as written, null included."""
-    groups = count_by(doses, ["year", "group_name"]).dropna(subset="year")
+    groups = count_dated(doses, ["year", "group_name"])
     return first_rows(groups, [F.desc("doses"), F.asc_nulls_last("group_name")], count, within=["year"])
 
 

@@ -1,11 +1,13 @@
 """Publishing panels, in one go and unit by unit."""
 
+import shutil
 from pathlib import Path
 
 import pytest
 
 from epiframe import Study
 from epiframe.definitions import named_definition
+from epiframe.jobs.lake import build_dose_lake
 from epiframe.jobs.panels import consolidate_panels, national_panel, yearly_gap_analysis
 from epiframe.jobs.state_panels import StatePanels, UnitReport, append_state_panels
 from epiframe.sources.csv_files import read_csv
@@ -38,6 +40,12 @@ def test_each_year_is_published_apart_and_replaced_by_its_rerun(spark, data, out
     assert published(output, 2026) == [HEADER]
 
 
+def test_a_register_in_folders_gives_the_same_panel_as_a_flat_one(spark, dirty_dir, tmp_path, output):
+    lake = shutil.copytree(dirty_dir, str(tmp_path / "lake"), ignore=shutil.ignore_patterns("doses.parquet"))
+    build_dose_lake(spark, dirty_dir, lake)
+    assert_matches_sql(national_panel(spark, lake, output), named_definition("national_panel"), dirty_dir)
+
+
 def test_a_damaged_extract_is_named_and_no_panel_is_published(spark, data, output):
     folder = data(doses=[dose()], admissions=None)
     write_folders(folder, ADMISSIONS, [admission(), admission(uf="SP")])
