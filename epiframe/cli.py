@@ -21,7 +21,7 @@ from epiframe.jobs.prepare import monthly_doses_export, prepare_doses, refresh_p
 from epiframe.jobs.state_panels import append_state_panels
 from epiframe.jobs.summaries import approx_people_vaccinated, report_filter_cube
 from epiframe.jobs.validation import dose_validation
-from epiframe.operators.filters import DoseFilter
+from epiframe.operators.filters import NO_FILTER, DoseFilter
 from epiframe.plans import all_plans
 from epiframe.session import build_session
 from epiframe.sources.csv_files import write_csv
@@ -74,7 +74,12 @@ def _run_job(arguments: argparse.Namespace) -> None:
 
 def _run_report(arguments: argparse.Namespace) -> None:
     plan = all_plans()[arguments.name]
-    options = {"campaign": _campaign(arguments)} if "campaign" in inspect.signature(plan).parameters else {}
+    parameters = inspect.signature(plan).parameters
+    options = {"campaign": _campaign(arguments)} if "campaign" in parameters else {}
+    if (filters := _filters(arguments)) != NO_FILTER:
+        if "filters" not in parameters:
+            raise InputError(f"{arguments.name} takes no filters; the dashboard command applies them to many reports")
+        options["filters"] = filters
     report = plan(build_session(), arguments.data_dir, **options)
     if arguments.output_dir is None:
         _show(report, arguments.rows)
@@ -111,7 +116,7 @@ def _campaign(arguments: argparse.Namespace) -> Campaign:
 
 
 def _filters(arguments: argparse.Namespace) -> DoseFilter:
-    return DoseFilter(region=arguments.region, age_bands=arguments.age_bands, year=arguments.dose_year)
+    return DoseFilter(arguments.source_states, arguments.region, arguments.age_bands, arguments.dose_year)
 
 
 def _summary(entry: Callable) -> str:
@@ -131,7 +136,8 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         add_command(name, _summary(job), _run_job, [*inspect.signature(job).parameters, "rows"])
 
-    report = add_command("report", "Show or write one report.", _run_report, ["data_dir", "campaign", "rows"])
+    parameters = ["data_dir", "campaign", "filters", "rows"]
+    report = add_command("report", "Show or write one report.", _run_report, parameters)
     report.add_argument("name", choices=all_plans(), metavar="NAME", help="a report named by the list command")
     report.add_argument("--output", dest="output_dir", metavar="DIR", help="write it to DIR/reports/NAME")
     report.add_argument("--format", choices=("csv", "parquet"), default="csv")
@@ -162,6 +168,7 @@ def _add_options(command: argparse.ArgumentParser, parameters: Sequence[str]) ->
         add("--rows", type=int, default=20, help="how many rows of the result to print (default: 20)")
     if "filters" in parameters:
         add = command.add_argument_group("filters on doses").add_argument
+        add("--source-states", nargs="+", metavar="STATE", help="states where the dose was filed")
         add("--region", help="region of residence")
         add("--age-bands", nargs="+", choices=AGE_BANDS, default=(), metavar="BAND", help="such as 0-4 or 60+")
         add("--dose-year", type=int, metavar="YEAR", help="calendar year of the dose date")

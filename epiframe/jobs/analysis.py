@@ -64,7 +64,7 @@ def _admission_tables(study: Study, dose_counts: DataFrame) -> dict[str, DataFra
     try:
         records = replace(study, outcomes_optional=False).admissions()
     except MissingInputError as error:
-        logger.warning("%s; skipping the gap ranking and the correlation", error)
+        logger.warning("%s; skipping the gap ranking and the correlation, whose earlier versions stay", error)
         return {}
     admissions = materialize(count_by(dated_cases(records, study.campaign.diagnoses), _RUN_KEYS, "admissions"))
     panel = join_outcomes(count_by(dose_counts, _RUN_KEYS), admissions, keys=_RUN_KEYS)

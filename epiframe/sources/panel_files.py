@@ -68,6 +68,8 @@ class YearlyPanels:
         wanted = selection.wanted("run_year")
         paths = {year: join(self._table.path, f"run_year={year}") for year in wanted.get("run_year", ())}
         paths |= {year: folder for (year,), folder in self._table.folders(wanted).items()}
+        if not paths:
+            logger.warning("No panel has been published in %s", self._table.path)
         return read_panel_files(self._table.spark, paths)
 
 

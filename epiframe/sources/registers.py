@@ -8,7 +8,7 @@ from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epiframe.sources.errors import MissingColumnError, MissingInputError, reporting_unreadable_files
+from epiframe.sources.errors import InputError, MissingColumnError, MissingInputError, reporting_unreadable_files
 from epiframe.sources.filesystem import DataFile, FileSystem, join
 from epiframe.sources.partitioned import PartitionedTable, Wanted
 from epiframe.sources.schemas import Table, ddl
@@ -77,6 +77,9 @@ class Register:
 
     def read_stream(self, batch_bytes: int) -> DataFrame:
         """The table's files as they arrive, in micro-batches of about this size."""
+        sample = self._files.first_data_file(self.path)
+        if sample and sample.path == self.path:
+            raise InputError(f"{self.path} is a single file, but a stream needs a folder for files to land in")
         reader = self._spark.readStream.schema(ddl(self._table.columns)).option("maxBytesPerTrigger", batch_bytes)
         # By default Spark skips a file that is a week older than the newest, as a copied backlog may well be.
         rows = reader.option("maxFileAge", "36500d").parquet(self.path)

@@ -29,6 +29,12 @@ class TestRuns:
         assert main(["consolidate", "--output", output]) == 0
         assert csv_rows(f"{output}/consolidated_panel")[1:] == [["2025", "AC", "2025", "5", "2025-05", "1", "0", "0"]]
 
+    def test_all_jobs_can_share_one_output_folder(self, data, output):
+        folder = data(doses=[dose()])
+        for command in JOBS:
+            source = [] if command == "consolidate" else ["--data", folder]
+            assert main([command, *source, "--output", output, "--rows", "0"]) == 0
+
     def test_a_report_is_shown_or_written(self, data, output, capsys):
         command = ["report", "monthly_series", "--data", data(doses=[dose(), dose(dt_vacina="2025-04-01")])]
         assert main(command) == 0
@@ -36,6 +42,17 @@ class TestRuns:
         assert main([*command, "--first-day", "2025-04-01", "--output", output]) == 0
         assert [row[2] for row in csv_rows(f"{output}/reports/monthly_series")] == ["period", "2025-04", "2025-05"]
 
+    def test_filters_reach_a_report_that_takes_them_and_are_refused_by_others(self, data, output, caplog):
+        options = ["--data", data(doses=[dose(), dose(uf="SP")]), "--output", output, "--source-states", "AC"]
+        assert main(["report", "filtered_dose_view", *options]) == 0
+        assert [row[0] for row in csv_rows(f"{output}/reports/filtered_dose_view")] == ["source_state", "AC"]
+        assert main(["report", "monthly_series", *options]) == 1
+        assert "takes no filters" in caplog.text
+
+    def test_a_stream_needs_a_folder(self, data, output, caplog):
+        assert main(["stream", "person_status", "--data", data(doses=[dose()]), "--output", output]) == 1
+        assert "needs a folder" in caplog.text
+
     def test_a_stream_catches_up_and_stops(self, data, output, capsys):
         folder = data(doses=None)
         write_folders(folder, DOSES, [dose()])
