@@ -22,6 +22,11 @@ def clean_text(text: Column | str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def identified_texts(documents: DataFrame) -> DataFrame:
+    """The ``doc_id``, as a long, and the clean ``text`` of the rows that have an id."""
+    return documents.select(F.col("doc_id").cast("long"), clean_text().alias("text")).dropna(subset="doc_id")
+
+
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut texts into runs of at most ``max_bytes``. A longer text is a run of its own, and is never cut."""
     offsets, start = offsets_of(pc.binary_length(texts).to_numpy()), 0
@@ -52,12 +57,14 @@ def with_text_fields(
     return documents.withColumns({name: struct[name] for name in fields})
 
 
-def map_slices(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+def map_slices(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, max_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Turn slices of rows that have a ``text`` into any number of other rows."""
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch["text"]):
+            for part in slices(batch["text"], max_bytes):
                 yield function(batch[part])
 
     return rows.withColumn("text", clean_text()).mapInArrow(convert, schema)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A Bloom filter has at most this many 64-bit words, whatever the number of keys: about 20 MB as a broadcast table.
@@ -48,6 +48,11 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> D
     return examples.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
 
 
+def release_shuffle_files(spark: SparkSession) -> None:
+    """Let Spark drop the shuffle files of finished steps now, rather than at its next periodic clean-up."""
+    spark._jvm.System.gc()
+
+
 def _screened(rows: DataFrame, listed: DataFrame) -> DataFrame:
     """Each ``row`` as a struct, which keeps its columns' names out of the way, and whether it is ``likely`` listed."""
     word, bits = _filter_place([F.col(name).cast(kind) for name, kind in listed.dtypes])

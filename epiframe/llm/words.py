@@ -21,17 +21,16 @@ class Words:
     """All words of some texts, in order.
 
     Attributes:
-        data: The texts' UTF-8 bytes, each text followed by a line feed.
+        data: The texts' UTF-8 bytes in lower case, each text followed by a line feed.
         text_offsets: Where each text starts in ``data``, and where the last one ends.
         starts: Where each word starts in ``data``.
         ends: Where each word ends in ``data``.
         offsets: The number of each text's first word, and then the number of all words.
     """
 
-    def __init__(self, texts: pa.Array, fold_case: bool = True) -> None:
-        texts = texts.cast(pa.string())
-        ended = pc.binary_join_element_wise(pc.utf8_lower(texts) if fold_case else texts, "", "\n")
-        self.data, self.text_offsets = bytes_of(ended)
+    def __init__(self, texts: pa.Array) -> None:
+        self._as_written = pc.binary_join_element_wise(texts.cast(pa.string()), "", "\n")
+        self.data, self.text_offsets = bytes_of(pc.utf8_lower(self._as_written))
         edges = np.flatnonzero(np.diff(is_word_byte(self.data), prepend=False))
         self.starts, self.ends = edges[::2].copy(), edges[1::2].copy()
         self.offsets = np.searchsorted(self.starts, self.text_offsets)
@@ -58,6 +57,17 @@ class Words:
         np.add.at(hashes, word, mix(mix(parts) + skipped.view(np.uint64)))
         return hashes
 
+    @cached_property
+    def capitalised(self) -> np.ndarray:
+        """Whether each word was written with a capital first letter."""
+        written, _ = bytes_of(self._as_written)
+        written_firsts, firsts, starts = written & 0xC0 != 0x80, self.data & 0xC0 != 0x80, self.starts
+        if not np.array_equal(written_firsts, firsts):
+            # A few capitals take more or fewer bytes than their small letters.
+            starts = np.flatnonzero(written_firsts)[firsts.cumsum()[starts] - 1]
+        widths = _character_widths(self.data[self.starts])
+        return _leading_bytes(written, starts, widths) != _leading_bytes(self.data, self.starts, widths)
+
     def character_spans(self, first_words: np.ndarray, last_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where runs of words start and end in their own texts, in characters from 0, the end excluded."""
         continuations = np.flatnonzero(self.data & 0xC0 == 0x80)
@@ -95,20 +105,15 @@ def is_word_byte(data: np.ndarray) -> np.ndarray:
     """Whether each byte of valid UTF-8 belongs to a letter, a digit or a mark."""
     inside = np.frombuffer(bytearray(data).translate(_MAY_BE_IN_WORD), bool)
     leads = np.flatnonzero(data >= 0xC0)
-    others = leads[~has_category(data, leads, ("L", "N", "M"))]
-    inside[ranges(others, _character_widths(data[others]))] = False
+    widths = _character_widths(data[leads])
+    characters = pa.array(_leading_bytes(data, leads, widths)).dictionary_encode()
+    decoded = (code.to_bytes(4, "little").decode()[0] for code in characters.dictionary.to_pylist())
+    is_other = np.array([unicodedata.category(character)[0] not in "LNM" for character in decoded], bool)
+    others = is_other[characters.indices.to_numpy()]
+    inside[ranges(leads[others], widths[others])] = False
     return inside
 
 
-def has_category(data: np.ndarray, places: np.ndarray, categories: tuple[str, ...]) -> np.ndarray:
-    """Whether the characters that start at these places of UTF-8 bytes are in any of the Unicode categories."""
-    characters = _leading_bytes(data, places, _character_widths(data[places]))
-    distinct = np.unique(characters)
-    decoded = (code.to_bytes(4, "little").decode()[0] for code in distinct.tolist())
-    wanted = np.array([unicodedata.category(character).startswith(categories) for character in decoded], bool)
-    return np.ones(len(places), bool) if wanted.all() else wanted[np.searchsorted(distinct, characters)]
-
-
 def _character_widths(leads: np.ndarray) -> np.ndarray:
     return 1 + (leads >= 0xC0) + (leads >= 0xE0) + (leads >= 0xF0)
 
