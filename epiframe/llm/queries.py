@@ -3,14 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiframe.llm.decontamination import find_contamination, flag_contaminated
 from epiframe.llm.licenses import scan_licenses
+from epiframe.llm.line_dedup import deduplicate_lines
+from epiframe.llm.near_duplicates import near_duplicate_classes
+from epiframe.llm.nearest_neighbours import build_index, search_index
+from epiframe.llm.packing import cut_into_pieces, pack_pieces
 from epiframe.llm.quality import fit_quality_rules, score_quality
 from epiframe.llm.token_counts import count_tokens
 from epiframe.llm.tokenization import read_tokenizer
 from epiframe.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from epiframe.llm.url_filter import judge_urls
 from epiframe.sources.filesystem import join
+from epiframe.sources.workspace import materialize
 
+SEQUENCE_TOKENS = 2048
 TOXICITY_THRESHOLD = 0.3
 
 URL_RULES = [
@@ -27,12 +34,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(join(data_dir, f"{name}.parquet"))
 
 
+def packing_plan(documents: DataFrame) -> DataFrame:
+    """Each piece of the documents with its place in a sequence of 2,048 tokens, and a checksum for its token ids."""
+    pieces = cut_into_pieces(documents, read_tokenizer("word_bpe_49k.json"), SEQUENCE_TOKENS)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``packing_plan`` of all documents."""
+    return packing_plan(read_table(spark, data_dir, "documents"))
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence that each document states most strongly, and all its licence passages."""
     scanned = scan_licenses(read_table(spark, data_dir, "documents"))
     return scanned.select("doc_id", "license", "dice", "license_matches")
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, as written or with other values, and which."""
+    documents = read_table(spark, data_dir, "documents")
+    return flag_contaminated(documents, find_contamination(documents, read_table(spark, data_dir, "benchmark")))
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The toxicity model of the labelled documents that are not held out."""
     labels = read_table(spark, data_dir, "labels").where(~_held_out_of_toxicity()).select("doc_id", "toxic")
@@ -52,6 +76,11 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit", "chars_within_limit")
 
 
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that are similar to an earlier line of the corpus."""
+    return deduplicate_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the ``URL_RULES`` allow or block each page, and by which rule."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
@@ -66,6 +95,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings, among all, of every embedding whose id is divisible by 20."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return search_index(materialize(build_index(embeddings)), embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
