@@ -5,8 +5,9 @@ punctuation. Tokenizers that split text into words before merging never make a t
 """
 
 import os
+import re
+import struct
 from collections.abc import Callable, Iterable
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +28,8 @@ _AT_SPACE, _AT_PUNCTUATION = 1, 2
 _BEFORE = bytes((0x20 < byte < 0x7F) * _AT_SPACE + bytes([byte]).isalnum() * _AT_PUNCTUATION for byte in range(256))
 _AFTER = bytes((byte in b" \n") * _AT_SPACE + (byte in b'.,;:!?)"#$%&*') * _AT_PUNCTUATION for byte in range(256))
 
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+").fullmatch
 _TRIAL_TEXT = 'It\'s 1,024.5%  of "Zoë" (a*b);\n\n  x.y: né!\nend. '
 
 
@@ -71,23 +74,36 @@ def token_id_encoder(definition: str) -> ChunkEncoder:
     Raises:
         ValueError: If the tokenizer makes tokens across the ends of chunks.
     """
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    merge, spelling = tokenizer.model.tokenize, _model_spelling(tokenizer)
 
-    def encode_chunks(chunks: list[str]) -> Iterable[bytes]:
-        for some in batched(chunks, 512):
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield np.array(encoding.ids, "<u4").tobytes()
+    def encode_text(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
 
-    encoder = ChunkEncoder(encode_chunks)
-    if encoder(pa.array([_TRIAL_TEXT])).to_pylist() != list(encode_chunks([_TRIAL_TEXT])):
-        raise ValueError("The tokenizer must split text at spaces and punctuation before it merges")
+    def encode_chunk(chunk: str) -> bytes:
+        # Most of the library's time goes into normalising and splitting, of which a plain word needs little.
+        ids = [token.id for token in merge(chunk.translate(spelling))] if _PLAIN_WORD(chunk) else encode_text(chunk)
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    encoder = ChunkEncoder(lambda chunks: map(encode_chunk, chunks))
+    trial = " ".join([_TRIAL_TEXT, _LETTERS, *map(str, tokenizer.get_added_tokens_decoder().values())])
+    if bytes_of(encoder(pa.array([trial])))[0].view("<u4").tolist() != encode_text(trial):
+        raise ValueError("The tokenizer must split text at spaces and punctuation, and only there, before it merges")
     return encoder
 
 
+def _model_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the tokenizer's model is given for each letter of a plain word, and for the space before it."""
+
+    def prepared(text: str) -> str:
+        normalised = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return "".join(word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalised))
+
+    return str.maketrans({letter: prepared(letter) for letter in _LETTERS} | {" ": prepared(" a").removesuffix("a")})
+
+
 def _chunk_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     raw = data.tobytes()
     before = np.frombuffer(raw.translate(_BEFORE), np.uint8) | is_word_byte(data).view(np.uint8) * _AT_SPACE
