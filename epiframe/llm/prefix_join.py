@@ -128,9 +128,9 @@ class PrefixJoin:
 
         A candidate is given as the distance of the sketches, above 32 bits that hold its place.
         """
-        low, high, doc_ids, line_ids, sizes = (
-            postings[name].astype(np.int64) for name in ("low_sketch", "high_sketch", "doc_id", "line", "size")
-        )
+        # NumPy counts the bits of a signed number's absolute value, so the sketches must be unsigned.
+        low, high = (postings[name].astype(np.uint64) for name in ("low_sketch", "high_sketch"))
+        doc_ids, line_ids, sizes = (postings[name].astype(np.int64) for name in ("doc_id", "line", "size"))
         remaining = sizes - postings["position"]
         smallest, largest = self.threshold.least_overlap(sizes), self.threshold.largest_match(sizes, remaining)
         lists = run_starts(self.list_ids(postings)).cumsum() << 40
