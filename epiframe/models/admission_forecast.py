@@ -6,17 +6,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiframe.campaign import Campaign
+from epiframe.functions.dates import week_start
 from epiframe.functions.ratios import ratio
+from epiframe.operators.aggregation import count_by, join_counts
+from epiframe.operators.outcomes import dated_cases
 from epiframe.operators.preparation import with_region
 from epiframe.reports.hospital import weekly_admissions
+from epiframe.sources.workspace import materialize
 
 _WEEKS_PER_YEAR = 52
 _LEVEL_WEEKS = 4
 
-# For learning, a week counts at most this multiple of the median week around it, plus the margin.
-_SPIKE_FACTOR = 2
-_SPIKE_MARGIN = 20
-
 # The weight of a state's own recent weeks in its level, against its usual share of its region's recent weeks.
 _OWN_WEIGHT = 0.3
 
@@ -35,40 +35,60 @@ def forecast_admissions(
     The ``forecast`` lets the state's present level grow as admissions grew over the same weeks a year before. Both
     lean on the state's region, since regions have their seasons at different times. For comparison, ``baseline`` is
     the state's weekly mean over the last four weeks and ``actual`` is what happened.
+
+    Weeks before a state's first record, and those of a year whose extract is missing or undated, are unknown rather
+    than zero. Growth is learnt only from states that were observed throughout those weeks a year before, and if there
+    are none the forecast is the baseline. Rows that are equal in every column are learnt from as one line.
     """
     if first_week.isoweekday() != 7 or not 0 < weeks < _WEEKS_PER_YEAR:
         raise ValueError("A forecast starts on a Sunday and covers less than a year")
     year_before = first_week - timedelta(weeks=_WEEKS_PER_YEAR)
     level_span = timedelta(weeks=_LEVEL_WEEKS)
     last_week = first_week + timedelta(weeks=weeks - 1)
-    history = weekly_admissions(admissions, states, campaign.diagnoses, year_before - level_span, last_week)
+    counts = weekly_admissions(admissions, states, campaign.diagnoses, year_before - level_span, last_week)
+    past = admissions.where(F.col("event_date") < first_week)
+    history = _with_known_lines(with_region(counts, states), past, campaign)
 
-    state, week = Window.partitionBy("state"), F.col("week_start")
+    state, week, known = Window.partitionBy("state"), F.col("week_start"), F.col("known")
     around_a_year_ago = state.orderBy(week).rowsBetween(-_WEEKS_PER_YEAR - 1, -_WEEKS_PER_YEAR + 1)
 
-    def weekly_mean(count: str, start: date, end: date) -> Column:
-        return F.avg(F.when((week >= start) & (week < end), F.col(count))).over(state)
+    def weekly_mean(count: Column, start: date, end: date) -> Column:
+        return F.avg(F.when((week >= start) & (week < end), count)).over(state)
 
-    known = F.when(week < first_week, F.col("admissions"))
-    learned = history.withColumn("steady", _without_spikes(known)).select(
+    # Shares of a region are compared only over weeks that are known for all its states that still report.
+    known_for_all = F.every(known.isNotNull() | (F.col("recent") == 0)).over(Window.partitionBy("region", week))
+    history = history.withColumn("recent", F.zeroifnull(weekly_mean(known, first_week - level_span, first_week)))
+    learned = history.withColumn("comparable", F.when(known_for_all, known)).select(
         "state",
+        "region",
         week,
         F.col("admissions").alias("actual"),
-        weekly_mean("admissions", first_week - level_span, first_week).alias("baseline"),
-        weekly_mean("steady", first_week - level_span, first_week).alias("recent"),
-        weekly_mean("steady", year_before, first_week).alias("usual"),
-        weekly_mean("steady", year_before - level_span, year_before).alias("recent_then"),
-        F.avg("steady").over(around_a_year_ago).alias("ahead_then"),
+        weekly_mean(F.col("admissions"), first_week - level_span, first_week).alias("baseline"),
+        "recent",
+        weekly_mean(F.col("comparable"), year_before, first_week).alias("usual"),
+        F.every(known.isNotNull() | (week > year_before + timedelta(weeks=weeks))).over(state).alias("observed_then"),
+        weekly_mean(known, year_before - level_span, year_before).alias("recent_then"),
+        F.avg(known).over(around_a_year_ago).alias("ahead_then"),
+    )
+    any_observed = F.some("observed_then").over(Window.partitionBy(week))
+    forecast = F.when(any_observed, _level() * _growth()).otherwise(F.col("baseline"))
+    return learned.where(week >= first_week).select("state", week, "actual", "baseline", forecast.alias("forecast"))
+
+
+def _with_known_lines(weeks: DataFrame, past: DataFrame, campaign: Campaign) -> DataFrame:
+    """Add ``known``: each week's distinct lines, as often as the state's median line comes; null if it is unknown."""
+    lines = count_by(dated_cases(past, campaign.diagnoses), past.columns, "copies")
+    counts = materialize(count_by(lines, ["state", week_start("event_date").alias("week_start"), "copies"], "lines"))
+    usual_copies = counts.groupBy("state").agg(F.percentile("copies", 0.5, F.col("lines")).alias("copies"))
+    spans = past.groupBy("state").agg(F.min("event_date").alias("since"), F.collect_set("source_year").alias("years"))
+
+    week = F.col("week_start")
+    is_observed = (week >= week_start("since")) & F.array_contains("years", F.year(week).cast("string"))
+    return (
+        join_counts(weeks, count_by(counts, ["state", "week_start"], "lines"), ["state", "week_start"])
+        .join(spans.join(usual_copies, "state", "left"), "state", "left")
+        .withColumn("known", F.when(is_observed, F.col("lines") * F.zeroifnull("copies")))
     )
-    ahead = with_region(learned.where(week >= first_week), states)
-    return ahead.select("state", week, "actual", "baseline", (_level() * _growth()).alias("forecast"))
-
-
-def _without_spikes(count: Column) -> Column:
-    """A week far above the weeks around it is more likely a batch of repeated lines than anything to learn from."""
-    nearby = Window.partitionBy("state").orderBy("week_start").rowsBetween(-3, 3)
-    ceiling = _SPIKE_FACTOR * F.percentile(count, 0.5).over(nearby) + _SPIKE_MARGIN
-    return F.when(count > ceiling, ceiling).otherwise(count)
 
 
 def _level() -> Column:
@@ -80,8 +100,10 @@ def _level() -> Column:
 
 
 def _growth() -> Column:
-    """A region with little history follows the country, and without any history the level stays flat."""
+    """A region with little history follows the country, and with little history anywhere the level stays flat."""
+    observed = F.col("observed_then")
+    ahead, before = (F.sum(F.when(observed, F.col(name)).otherwise(0)) for name in ("ahead_then", "recent_then"))
     growth, borrowed = F.lit(1.0), _BORROWED_ADMISSIONS / _LEVEL_WEEKS
     for area in (Window.partitionBy("week_start"), Window.partitionBy("week_start", "region")):
-        growth = (F.sum("ahead_then").over(area) + borrowed * growth) / (F.sum("recent_then").over(area) + borrowed)
+        growth = (ahead.over(area) + borrowed * growth) / (before.over(area) + borrowed)
     return growth**_DAMPING

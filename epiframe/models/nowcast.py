@@ -12,64 +12,82 @@ from epiframe.sources.workspace import materialize
 # A state's own delays outweigh the country's once they rest on more doses than this.
 _BORROWED_DOSES = 100
 
-# Doses beyond this multiple of a state's median recent day are taken for repeated rows, with no late entries to come.
-_SPIKE_FACTOR = 5
+_ENTRY = ["source_state", "dose_date", "entered_at", "co_documento"]
 
 
-def nowcast_doses(doses: DataFrame, cut_off: date, days: int = 30, max_delay: int = 90) -> DataFrame:
+def nowcast_doses(doses: DataFrame, cut_off: date, days: int = 30) -> DataFrame:
     """Estimate each source state's final counts for the ``days`` before ``cut_off``, as of that morning.
 
-    ``reported`` doses were entered before the cut-off. The ``estimate`` divides them by the share of a day's doses
-    that has usually arrived after that long, out of those arriving within ``max_delay`` days. ``final_doses`` is the
+    ``reported`` doses were entered before the cut-off. The ``estimate`` adds those still to come, going by the share
+    of a day's doses that has usually arrived after that long, over all delays seen so far. ``final_doses`` is the
     count as it stands now, for comparison. Days without a reported dose are left out.
+
+    Rows with the same record number, day and entry time are copies of one entry. They all count as doses, but the
+    model learns from entries, and expects a late one to come as often as the state's median entry does. In a
+    register without real record numbers, every row is an entry.
     """
-    delay_so_far = F.when(F.to_date("entered_at") < cut_off, F.greatest(entry_delay_days(), F.lit(0)))
-    past = doses.where((F.col("dose_date") < cut_off) & F.col("entered_at").isNotNull())
-    triangle = materialize(
-        count_by(past, ["source_state", "dose_date", delay_so_far.alias("delay")]).withColumn(
-            "waited", F.datediff(F.lit(cut_off), "dose_date") - 1
-        )
-    )
+    triangle = materialize(_entries_by_delay(doses, cut_off))
+    reported = triangle.dropna(subset="delay")
+    rows, is_reported = F.col("entries") * F.col("copies"), F.isnotnull("delay")
     recent = (
         triangle.where(F.col("waited") < days)
         .groupBy("source_state", "dose_date", "waited")
-        .agg(total(F.when(F.isnotnull("delay"), F.col("doses"))).alias("reported"), total("doses").alias("final_doses"))
+        .agg(
+            total(F.when(is_reported, rows)).alias("reported"),
+            total(F.when(is_reported, F.col("entries"))).alias("entries"),
+            total(rows).alias("final_doses"),
+        )
         .where(F.col("reported") > 0)
     )
-    completeness = _completeness(_level_days(triangle.dropna(subset="delay")), max_delay)
-    credible = F.least("reported", _SPIKE_FACTOR * F.median("reported").over(Window.partitionBy("source_state")))
-    estimate = F.col("reported") + credible * F.expm1(-F.coalesce("log_share_arrived", F.lit(0.0)))
-    return recent.join(completeness, ["source_state", "waited"], "left").select(
-        "source_state", "dose_date", "reported", "final_doses", estimate.alias("estimate")
+    usual_copies = reported.groupBy("source_state").agg(F.percentile("copies", 0.5, F.col("entries")).alias("copies"))
+    estimate = F.col("reported") + rows * F.expm1(-F.coalesce("log_share_arrived", F.lit(0.0)))
+    return (
+        recent.join(usual_copies, "source_state")
+        .join(_completeness(reported), ["source_state", "waited"], "left")
+        .select("source_state", "dose_date", "reported", "final_doses", estimate.alias("estimate"))
     )
 
 
-def _level_days(reported: DataFrame) -> DataFrame:
-    """Scale each day down to a state's typical busy day, so that one mass of repeated rows cannot set its delays."""
-    days = reported.withColumn("day_total", F.sum("doses").over(Window.partitionBy("source_state", "dose_date")))
-    typical = F.percentile("day_total", 0.5).over(Window.partitionBy("source_state"))
-    return days.withColumn("doses", F.col("doses") * F.least(typical / F.col("day_total"), F.lit(1.0)))
+def _entries_by_delay(doses: DataFrame, cut_off: date) -> DataFrame:
+    """Entries per state, day, number of ``copies`` and ``delay``, which is null for those that came too late."""
+    past = doses.where((F.col("dose_date") < cut_off) & F.col("entered_at").isNotNull())
+    was_reported = F.to_date("entered_at") < cut_off
+    if _has_record_numbers(past.where(was_reported)):
+        entries = count_by(past, _ENTRY, "copies")
+    else:
+        entries = past.withColumn("copies", F.lit(1))
+    delay_so_far = F.when(was_reported, F.greatest(entry_delay_days(), F.lit(0)))
+    counts = count_by(entries, ["source_state", "dose_date", "copies", delay_so_far.alias("delay")], "entries")
+    return counts.withColumn("waited", F.datediff(F.lit(cut_off), "dose_date") - 1)
+
+
+def _has_record_numbers(doses: DataFrame) -> bool:
+    """Whether record numbers tell entries apart, unlike a placeholder that an export has filled the column with."""
+    if "co_documento" not in doses.columns:
+        return False
+    numbers, entries = doses.agg(*map(F.approx_count_distinct, ["co_documento", F.xxhash64(*_ENTRY)])).first()
+    return 2 * numbers > entries
 
 
-def _completeness(reported: DataFrame, max_delay: int) -> DataFrame:
-    """Per source state and days ``waited``, the logarithm of the share of doses that have arrived by then.
+def _completeness(reported: DataFrame) -> DataFrame:
+    """Per source state and days ``waited``, the logarithm of the share of entries that have arrived by then.
 
     Recent days cannot show long delays yet, so a plain histogram would look too prompt. The chain ladder avoids
-    that: each delay is compared only with the doses that had arrived by then and had waited at least that long.
+    that: each delay is compared only with the entries that had arrived by then and had waited at least that long.
     """
     sources = {
-        "arrived": reported.withColumnsRenamed({"delay": "day", "doses": "arrived"}),
-        "too_recent": reported.withColumn("day", F.col("waited") + 1).withColumnRenamed("doses", "too_recent"),
+        "arrived": reported.withColumnsRenamed({"delay": "day", "entries": "arrived"}),
+        "too_recent": reported.withColumn("day", F.col("waited") + 1).withColumnRenamed("entries", "too_recent"),
     }
+    longest_delay = reported.agg(F.max("delay")).first()[0] or 0
     states = reported.select("source_state").distinct()
-    every_day = states.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(max_delay))))
+    every_day = states.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(longest_delay))))
     state, nation = Window.partitionBy("source_state").orderBy("day"), Window.partitionBy("day")
     national_share = F.sum("arrived").over(nation) / (F.sum("comparable").over(nation) + 1)
     own_share = (F.col("arrived") + _BORROWED_DOSES * national_share) / (F.col("comparable") + _BORROWED_DOSES)
     later_days = state.rowsBetween(1, Window.unboundedFollowing)
     return (
         count_side_by_side(sources, ["source_state", "day"], including=every_day)
-        .where(F.col("day") <= max_delay)
         .withColumn("comparable", F.sum(F.col("arrived") - F.col("too_recent")).over(state))
         .withColumn("log_share_earlier", F.log1p(-own_share))
         .withColumn("log_share_arrived", F.sum("log_share_earlier").over(later_days))

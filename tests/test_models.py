@@ -155,16 +155,33 @@ class TestDeathRisk:
 
 
 class TestAdmissionForecast:
-    def test_forecast_beats_the_recent_mean(self, spark, large_dir):
-        result = frame(estimates.weekly_admissions_forecast(spark, large_dir))
+    @pytest.mark.parametrize("kept", ["true", "state != 'SP' OR source_year != '2025'"])
+    def test_forecast_beats_the_recent_mean(self, spark, large_dir, kept):
+        study = Study(spark, large_dir)
+        result = frame(forecast_admissions(study.admissions().where(kept), study.states(), INFLUENZA, date(2026, 5, 3)))
         assert len(result) == 27 * 4
         assert (result.forecast - result.actual).abs().sum() < (result.baseline - result.actual).abs().sum()
 
+    @pytest.mark.parametrize("kept", ["event_date >= '2025-05-01'", "year(event_date) = 2026", "source_year = '2026'"])
+    def test_history_that_is_missing_is_not_taken_for_zeros(self, spark, large_dir, kept):
+        study = Study(spark, large_dir)
+        result = frame(forecast_admissions(study.admissions().where(kept), study.states(), INFLUENZA, date(2026, 5, 3)))
+        assert result.actual.sum() >= 1000
+        assert (result.forecast - result.actual).abs().sum() <= (result.baseline - result.actual).abs().sum()
+
+    def test_a_short_outbreak_of_distinct_stays_counts_in_full(self, spark, data):
+        weeks = (date(2025, 3, 2) + timedelta(weeks=week) for week in range(61))
+        usual = [admission(sp_dtinter=f"{day:%Y%m%d}", ano=str(day.year)) for day in weeks]
+        outbreak = [admission(sp_naih=number, sp_dtinter="20260422", ano="2026") for number in range(400)]
+        result = estimates.weekly_admissions_forecast(spark, data(admissions=usual + outbreak)).where("state = 'AC'")
+        assert rows(result, "forecast") == [pytest.approx((101,))] * 4
+
     @pytest.mark.parametrize("day", [date(2025, 4, 20), date(2025, 5, 20), date(2025, 10, 1), date(2026, 5, 2)])
     def test_a_mass_of_repeated_lines_does_not_spoil_the_forecast(self, spark, large_dir, day):
         study = Study(spark, large_dir)
-        copies = spark.range(50_000).select(F.lit("MG"), F.lit("J101"), F.lit(day))
-        admissions = study.admissions().select("state", "icd_code", "event_date").union(copies)
+        line = {"source_year": str(day.year), "state": "MG", "n_aih": 1, "icd_code": "J101", "event_date": day}
+        copies = spark.range(50_000).select(*(F.lit(value).alias(name) for name, value in line.items()))
+        admissions = study.admissions().unionByName(copies, allowMissingColumns=True)
         result = frame(forecast_admissions(admissions, study.states(), INFLUENZA, date(2026, 5, 3)))
         assert (result.forecast - result.actual).abs().sum() < (result.baseline - result.actual).abs().sum()
 
@@ -196,12 +213,24 @@ class TestAdmissionForecast:
 class TestNowcast:
     @pytest.mark.parametrize("copied_day", [None, date(2025, 6, 1), date(2026, 3, 1), date(2026, 4, 29)])
     def test_estimates_halve_the_error_even_with_a_mass_of_repeated_rows(self, spark, large_dir, copied_day):
-        doses = Study(spark, large_dir).doses().select("source_state", "dose_date", "entered_at")
-        copies = spark.range(100_000).select(F.lit("SP"), F.lit(copied_day), F.lit("2026-04-30").cast("timestamp_ntz"))
+        doses = Study(spark, large_dir).doses().select("co_documento", "source_state", "dose_date", "entered_at")
+        entered = F.lit("2026-04-30").cast("timestamp_ntz")
+        copies = spark.range(100_000).select(F.lit(0), F.lit("SP"), F.lit(copied_day), entered)
         result = frame(nowcast_doses(doses.union(copies), date(2026, 5, 1)))
         states = result.groupby("source_state")[["reported", "final_doses", "estimate"]].sum()
         assert (states.estimate - states.final_doses).abs().sum() <= (states.final_doses - states.reported).sum() / 2
 
+    @pytest.mark.parametrize("delays", [(0, 0, 0, 0, 1, 1, 3, 3, 7, 14), (0, 2, 100, 200)], ids=["short", "long"])
+    @pytest.mark.parametrize("copies", [1, 3])
+    def test_a_campaign_that_starts_late_in_the_month_is_estimated_in_full(self, table, delays, copies):
+        days = (datetime(2025, 6, 1, 12) + timedelta(days=number) for number in range(334))
+        given = [day for day in days for _ in range(400 if day >= datetime(2026, 4, 20) else 20)]
+        entries = [(n, "AC", day.date(), day + timedelta(delays[n % len(delays)])) for n, day in enumerate(given)]
+        schema = "co_documento long, source_state string, dose_date date, entered_at timestamp_ntz"
+        result = frame(nowcast_doses(table(schema, *entries * copies), date(2026, 5, 1)))
+        assert result.final_doses.sum() == 4780 * copies > 1.25 * result.reported.sum()
+        assert list(result.estimate) == pytest.approx(list(result.final_doses), rel=0.001)
+
     def test_counts_are_exact_and_estimates_ignore_later_entries(self, spark, dirty_dir):
         expected = connect(dirty_dir, "campaign_doses").sql("""
             SELECT source_state, dose_date, count(*) FILTER (dt_entrada_rnds < '2026-05-01') AS reported,
