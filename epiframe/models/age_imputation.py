@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from epiframe.codes import AGE_BANDS, LOOKALIKE_KEYWORDS
 from epiframe.functions.ages import is_usable_age
-from epiframe.functions.ratios import ratio
+from epiframe.functions.ratios import share_of_total
 from epiframe.functions.text import mentions
+from epiframe.operators.aggregation import count_by
 from epiframe.operators.skew import broadcast_if_small
 from epiframe.sources.workspace import materialize
 
@@ -35,21 +36,20 @@ def predict_age_bands(doses: DataFrame, training_year: str) -> DataFrame:
 
 
 def _likeliest_bands(rows: DataFrame) -> DataFrame:
-    """One prediction per combination of inputs. The inputs are codes, so the windows see few rows."""
+    """One prediction per combination of inputs. Each level is aggregated apart, so a window sees one row per band."""
     labelled = rows.groupBy("inputs", "label").count()
-    cells = (
+    cells = materialize(
         labelled.withColumn("band", F.explode(F.lit(list(AGE_BANDS))))
         .groupBy("inputs", "band")
         .agg(F.sum(F.when(F.col("label") == F.col("band"), F.col("count")).otherwise(0)).alias("seen"))
     )
-    seen = F.sum("seen")
-    chance = ratio(seen.over(Window.partitionBy("band")), seen.over(Window.partitionBy()))
+    overall = count_by(cells, ["band"], "seen").select("band", share_of_total("seen").alias("chance"))
+    chances, coarser = overall.withColumn("level", F.lit(0)), F.lit(0)
     for keys, borrowed in _LEVELS.items():
-        in_band, in_all_bands = seen.over(Window.partitionBy(*keys, "band")), seen.over(Window.partitionBy(*keys))
-        chance = (in_band + borrowed * chance) / (in_all_bands + borrowed)
-    return (
-        cells.withColumn("chance", chance)
-        .dropna(subset="chance")
-        .groupBy("inputs")
-        .agg(F.max(F.struct("chance", "band"))["band"].alias("predicted_band"))
-    )
+        groups = count_by(cells, [F.struct(*keys).alias("level"), coarser.alias("parent"), "band"], "seen")
+        with_prior = groups.join(chances.selectExpr("level AS parent", "band", "chance"), ["parent", "band"])
+        in_all_bands = F.sum("seen").over(Window.partitionBy("level"))
+        chance = (F.col("seen") + borrowed * F.col("chance")) / (in_all_bands + borrowed)
+        chances, coarser = with_prior.withColumn("chance", chance), F.struct(*keys)
+    likeliest = F.max(F.struct("chance", "band"))["band"].alias("predicted_band")
+    return chances.dropna(subset="chance").groupBy("level.inputs").agg(likeliest)
