@@ -2,47 +2,75 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiframe.functions.ratios import exact
+from epiframe.operators.aggregation import count_by
 from epiframe.operators.ordering import with_running_total
+from epiframe.operators.skew import broadcast_if_small
+from epiframe.sources.workspace import materialize
 
 _BLOCKS_PER_STRATUM = 256
 _COPIES_PER_PIECE = 10_000
+_BLOCK = ["stratum_key", "block"]
 
 
 def stratified_sample(table: DataFrame, strata: Sequence[str], one_in: int = 100, seed: int = 0) -> DataFrame:
     """Draw ``k = ceil(n / one_in)`` of each stratum's ``n`` rows without replacement, with ``weight = n / k``.
 
-    The rows of a stratum are lined up by a hash of their values and drawn at even steps from a random start, so each
-    has the chance ``k / n``. Identical rows stand in line as one entry with their number, and get their share of
-    the draws however many they are. The sample depends on the values and the seed, not on files or partitions.
+    The rows of a stratum stand in a circle, by a hash of their values, and are drawn at even steps from a random start,
+    so each has the chance ``k / n``. A first pass counts the rows in each block of hashes. That tells which few blocks
+    the draws fall into, and the second pass drops all other rows in the scan.
+
+    Identical rows stand together, so the step is as long as a row's expected number of copies. It is 1 where rows
+    rarely repeat; a stratum dominated by copies is read more widely, and they get their share of the draws. The sample
+    depends on the values and the seed, not on files or partitions.
     """
     columns = table.columns
-    entries = (
-        table.groupBy(*columns)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("ticket", F.xxhash64(F.lit(seed), *columns))
-        .withColumn("block", F.pmod("ticket", F.lit(_BLOCKS_PER_STRATUM)))
-    )
-    line = with_running_total(entries, F.col("copies"), "block", ["ticket", *columns], within=strata)
-
-    size, reached = F.col("group_total"), F.col("running_total")
-    draws = _quotient(size + (one_in - 1), F.lit(one_in))
-    start = F.pmod(F.xxhash64(F.lit(seed), *strata), size)
-
-    def draws_among_first(rows: Column) -> Column:
-        return _quotient(exact(rows) * draws + start, size)
+    ticket = F.xxhash64(F.lit(seed), *columns)
+    keys = {"stratum_key": F.struct(*strata), "block": F.pmod(ticket, F.lit(_BLOCKS_PER_STRATUM))}
+    blocks = materialize(_drawn_blocks(count_by(table.withColumns(keys), _BLOCK, "rows"), one_in, seed))
 
-    drawn = line.select(
+    in_drawn_blocks = table.withColumns(keys).join(broadcast_if_small(blocks), _BLOCK, "left_semi")
+    entries = materialize(count_by(in_drawn_blocks, columns, "copies")).withColumns(keys)
+    line = with_running_total(
+        entries.withColumn("part", F.shiftright(ticket, 56)), F.col("copies"), "part", [ticket, *columns], _BLOCK
+    )
+    reached = F.col("rows_before") + F.col("running_total")
+    drawn = line.join(broadcast_if_small(blocks), _BLOCK).select(
         *columns,
-        (size / draws).alias("weight"),
-        (draws_among_first(reached) - draws_among_first(reached - F.col("copies"))).alias("times"),
+        (F.col("stratum_rows") / F.col("draws")).alias("weight"),
+        _draws_between(reached - F.col("copies"), reached).alias("times"),
     )
     return _repeat_rows(drawn.where(F.col("times") > 0), "times")
 
 
+def _drawn_blocks(blocks: DataFrame, one_in: int, seed: int) -> DataFrame:
+    """The blocks that any draw falls into, each with its place in the circle and its stratum's plan of draws."""
+    stratum, size = Window.partitionBy("stratum_key"), F.col("stratum_rows")
+    # Copies fall into one block, so the variance of the blocks' sizes over their mean estimates the copies per row.
+    copies_per_row = F.sum(F.pow("rows", 2)).over(stratum) / size - size / _BLOCKS_PER_STRATUM
+    step = F.least(F.greatest(F.round(copies_per_row).cast("long"), F.lit(1)), _quotient(size, F.col("draws")))
+    return (
+        blocks.withColumn("stratum_rows", F.sum("rows").over(stratum))
+        .withColumn("rows_before", F.sum("rows").over(stratum.orderBy("block")) - F.col("rows"))
+        .withColumn("draws", _quotient(size + (one_in - 1), F.lit(one_in)))
+        .withColumns({"step": step, "first_draw": F.pmod(F.xxhash64(F.lit(seed), "stratum_key"), size)})
+        .where(_draws_between(F.col("rows_before"), F.col("rows_before") + F.col("rows")) > 0)
+    )
+
+
+def _draws_between(start: Column, end: Column) -> Column:
+    """The draws from one place of the circle up to another, before and after going past its beginning."""
+
+    def draws_before(place: Column) -> Column:
+        steps = _quotient(place - F.col("first_draw") + F.col("step") - 1, F.col("step"))
+        return F.least(F.greatest(steps, F.lit(0)), "draws")
+
+    turn = F.col("stratum_rows")
+    return draws_before(end) - draws_before(start) + draws_before(end + turn) - draws_before(start + turn)
+
+
 def _quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 

@@ -5,8 +5,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from epiframe import Study
+from epiframe.operators import sampling
 from epiframe.operators.sampling import stratified_sample
 from epiframe.plans.records import stratified_dose_sample
+from epiframe.sources.workspace import materialize
 from tests.support.comparison import connect, rows
 
 
@@ -44,3 +47,22 @@ def test_copies_and_single_rows_are_equally_likely(spark):
     strata = spark.range(4000).select(F.col("id").alias("stratum"), F.explode(F.lit(list("aabc"))).alias("value"))
     drawn = dict(stratified_sample(strata, ["stratum"]).groupBy("value").count().collect())
     assert drawn == pytest.approx({"a": 2000, "b": 1000, "c": 1000}, abs=120)
+
+
+def test_rows_that_all_come_many_times_are_not_drawn_in_clumps(spark):
+    records = spark.range(200_000).select(F.lit("all").alias("stratum"), (F.col("id") % 5000).alias("value"))
+    sample = stratified_sample(records, ["stratum"])
+    assert sample.count() == 2000 and sample.distinct().count() > 1500
+
+
+def test_apart_from_the_counts_only_the_drawn_blocks_reach_a_shuffle(spark, large_dir, monkeypatch, capsys):
+    steps = []
+    monkeypatch.setattr(sampling, "materialize", lambda table: steps.append(table) or materialize(table))
+    sample = stratified_dose_sample(spark, large_dir)
+    _, entries = steps
+    entries.explain()
+    plan = capsys.readouterr().out
+
+    assert plan.count(" Exchange ") == 1 and plan.index(" Exchange ") < plan.index("BroadcastHashJoin")
+    assert entries.agg(F.sum("copies")).first()[0] < 0.02 * Study(spark, large_dir).doses().count()
+    assert not any("doses.parquet" in file for file in sample.inputFiles())
