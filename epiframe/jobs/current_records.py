@@ -1,26 +1,17 @@
 """A table of the current version of every dose record, kept up as copies, corrections and cancellations arrive."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.codes import CANCELLED_STATUS
 from epiframe.jobs.scope import States, Years
-from epiframe.sources.batch_tables import KeyedTable
+from epiframe.operators.versions import VERSION_COLUMNS, version, with_cancellation
+from epiframe.sources.batch_tables import KeyedTable, number_range
 from epiframe.sources.errors import reporting_unreadable_files
 from epiframe.sources.filesystem import join
 from epiframe.sources.registers import Register, Selection
 from epiframe.sources.schemas import DOSES
 from epiframe.sources.workspace import output_folder
 
-# A version's columns in order of precedence: the latest entry wins, then a cancellation, then the greatest values.
-_VERSION_COLUMNS = {
-    "dt_entrada_rnds": "timestamp_ntz",
-    "cancelled": "boolean",
-    "dt_vacina": "string",
-    "ds_vacina": "string",
-    "sg_uf_paciente": "string",
-}
-
 
 class CurrentRecords:
     """The winning version of each ``co_documento``, in ``<output_dir>/current_records``.
@@ -30,17 +21,16 @@ class CurrentRecords:
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        columns = {"co_documento": "bigint", **_VERSION_COLUMNS}
-        self._table = KeyedTable(spark, join(output_dir, "current_records"), columns, keys=["co_documento"])
+        path, columns = join(output_dir, "current_records"), {"co_documento": "bigint", **VERSION_COLUMNS}
+        self._table = KeyedTable(spark, path, columns, ["co_documento"], key_range=number_range("co_documento"))
 
     def merge(self, raw_doses: DataFrame) -> None:
-        """Insert, update or withdraw the records for which these raw rows hold a better version than the table."""
-        arrived = (
-            raw_doses.withColumn("cancelled", F.col("st_documento").eqNullSafe(CANCELLED_STATUS))
-            .groupBy("co_documento")
-            .agg(F.max(_version()).alias("arrived"))
-        )
-        stored = self._table.read().select("co_documento", _version().alias("stored"))
+        """Insert, update or withdraw the records for which these raw rows hold a better version than the table.
+
+        Records are stored by ranges of their numbers, and only the ranges that the rows fall into are opened.
+        """
+        arrived = with_cancellation(raw_doses).groupBy("co_documento").agg(F.max(version()).alias("arrived"))
+        stored = self._table.read(near=raw_doses).select("co_documento", version().alias("stored"))
         changes = arrived.join(stored, "co_documento", "left").where(
             F.isnull("stored") | (F.col("arrived") > F.col("stored"))
         )
@@ -64,7 +54,3 @@ def dose_register_upsert(
     for year in sorted({year for year, _ in register.slices(Selection(years, states))}):
         records.merge(register.read(Selection([year], states)))
     return records.read()
-
-
-def _version() -> Column:
-    return F.struct(*_VERSION_COLUMNS)

@@ -6,14 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.campaign import INFLUENZA, Campaign
+from epiframe.functions.ratios import exact
 from epiframe.jobs.scope import States, Years, open_study
 from epiframe.operators.aggregation import count_by, count_side_by_side
+from epiframe.operators.preparation import PREPARED_COLUMNS, prepare
 from epiframe.reports.uptake import sorted_counts
 from epiframe.sources.csv_files import write_csv
 from epiframe.sources.errors import MissingInputError, reporting_unreadable_files
 from epiframe.sources.filesystem import join
 from epiframe.sources.partitioned import Covers
 from epiframe.sources.prepared_store import SLICE_KEYS, PreparedStore, in_slices
+from epiframe.sources.registers import Slice
 from epiframe.sources.schemas import DOSES
 from epiframe.sources.workspace import materialize, output_folder, pin_definition
 from epiframe.study import Study
@@ -44,7 +47,7 @@ def refresh_prepared_doses(
     states: States = None,
     campaign: Campaign = INFLUENZA,
 ) -> DataFrame:
-    """Take late entries into the prepared store, rewriting only the slices that they belong to."""
+    """Take late and corrected entries into the prepared store, rewriting only the slices that they belong to."""
     study = open_study(spark, data_dir, years, states, campaign)
     return refresh(study, PreparedStore(spark, output_folder(spark, output_dir)))
 
@@ -73,7 +76,10 @@ def rebuild(study: Study, store: PreparedStore) -> DataFrame:
     orphans = [stored for stored in store.slices(study.selection) if not study.has_delivery(*stored)]
     if orphans:
         logger.warning("Leaving stored slices as they are, for lack of a delivery: %s", orphans)
+    fingerprints = _delivery_fingerprints(study)
     _write_slices(study, store, F.lit(True), covers=study.has_delivery)
+    if fingerprints:
+        store.note_current(fingerprints)
     return store.read(study.selection).where(~in_slices(orphans))
 
 
@@ -81,13 +87,14 @@ def load_or_prepare(study: Study, store: PreparedStore) -> DataFrame:
     """The study's prepared doses from the store, after adding just the slices that it lacks.
 
     The column ``origin`` is ``stored`` for slices that were there already and ``source`` for the others. If the
-    register cannot be found, a store that holds anything is served as it is.
+    register cannot be found, a store that holds anything is served as it is, and so is one that a stream keeps.
     """
     stored = store.slices(study.selection)
     if stored:
         pin_definition(study.spark, store.path, study.campaign.dose_definition)
     try:
-        _write_slices(study, store, ~in_slices(stored))
+        if not store.is_streamed and (not study.register(DOSES).filed_by_slice or set(study.deliveries) - set(stored)):
+            _write_slices(study, store, ~_delivered_as(stored))
     except MissingInputError as error:
         if not stored:
             raise
@@ -96,25 +103,49 @@ def load_or_prepare(study: Study, store: PreparedStore) -> DataFrame:
 
 
 def refresh(study: Study, store: PreparedStore) -> DataFrame:
-    """Replace the slices whose number of doses differs from the register's, and report on every slice.
+    """Replace the slices whose doses differ from the register's, in number or in any value, and report on every slice.
 
-    The register only ever gains rows, corrections included, so equal counts mean equal content. Nothing is
-    remembered between runs: a refresh that was interrupted finds exactly the slices that it had not finished.
+    Where the register is filed by slice, only deliveries whose files changed since the last run are opened. Their
+    fingerprints are noted last, so a refresh that was interrupted finds the slices that it had not finished.
     """
-    sources = {"doses_before": store.read(study.selection), "doses_due": study.doses()}
-    before = materialize(count_side_by_side(sources, SLICE_KEYS))
-    outdated = before.where((F.col("doses_due") > 0) & (F.col("doses_due") != F.col("doses_before")))
-    slices = [tuple(row) for row in outdated.select(*SLICE_KEYS).collect()]
-    logger.info("Replacing %d slices of %s", len(slices), store.path)
-    if slices:
-        _write_slices(study, store, in_slices(slices))
-    after = count_by(store.read(study.selection), SLICE_KEYS, "doses_after")
-    return after.join(before, list(SLICE_KEYS)).select(
-        *SLICE_KEYS, "doses_before", "doses_after", in_slices(slices).alias("replaced")
-    )
-
-
-def _write_slices(study: Study, store: PreparedStore, wanted: Column, covers: Covers | None = None) -> None:
-    prepared = study.prepared_doses().where(wanted)
+    before = materialize(count_by(store.read(study.selection), SLICE_KEYS, "doses_before"))
+    fingerprints = _delivery_fingerprints(study)
+    suspects = store.changed_since_noted(fingerprints) if fingerprints else study.deliveries
+    outdated = _differing_slices(study, store, suspects) if suspects else []
+    logger.info("Replacing %d slices of %s, out of %d compared", len(outdated), store.path, len(suspects))
+    if outdated:
+        _write_slices(study, store, _delivered_as(outdated), covers=lambda *stored: stored in outdated)
+    if fingerprints and suspects:
+        store.note_current(fingerprints)
+    counts = count_side_by_side({"doses_before": before, "doses_after": store.read(study.selection)}, SLICE_KEYS)
+    return counts.withColumn("replaced", in_slices(outdated))
+
+
+def _delivery_fingerprints(study: Study) -> dict[Slice, int]:
+    register = study.register(DOSES)
+    return register.fingerprints(study.selection) if register.filed_by_slice else {}
+
+
+def _differing_slices(study: Study, store: PreparedStore, slices: list[Slice]) -> list[Slice]:
+    """Compare store and register by sums of row hashes, which depend on neither the order of rows nor their files."""
+    row_hash = exact(F.xxhash64(*PREPARED_COLUMNS, *map(F.isnull, PREPARED_COLUMNS)))
+    sources = {
+        "stored": store.read(study.selection).where(in_slices(slices)),
+        "due": _prepared(study, _delivered_as(slices)),
+    }
+    sums = count_side_by_side({name: rows.withColumn(name, row_hash) for name, rows in sources.items()}, SLICE_KEYS)
+    return [tuple(row) for row in sums.where(F.col("stored") != F.col("due")).select(*SLICE_KEYS).collect()]
+
+
+def _delivered_as(slices: list[Slice]) -> Column:
+    return in_slices(slices, keys=("ano", "uf"))
+
+
+def _prepared(study: Study, deliveries: Column) -> DataFrame:
+    return prepare(study.register(DOSES).read(study.selection, deliveries), study.states(), study.campaign)
+
+
+def _write_slices(study: Study, store: PreparedStore, deliveries: Column, covers: Covers | None = None) -> None:
+    prepared = _prepared(study, deliveries)
     pin_definition(study.spark, store.path, study.campaign.dose_definition)
     store.write(prepared, covers, regroup=not study.register(DOSES).filed_by_slice)

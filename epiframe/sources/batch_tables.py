@@ -1,119 +1,146 @@
 """Parquet tables that grow in numbered batches, each of which is visible whole or not at all.
 
-A batch is written to a folder of its own and counts once its marker file is there. A writer that stops halfway
-leaves no marker, and its next attempt overwrites the folder. A table has one writer at a time.
+A batch is written to a folder of its own and counts once its commit file is there, which names the table's current
+parts. A writer that stops halfway leaves no commit, and its next attempt overwrites the folder. A table has one writer
+at a time.
+
+Recent parts are folded into one when there are enough of them, and an older part joins them only once they are half
+its size. So a table has few parts, and a batch costs about what it changes, however large the table is. Folded parts
+stay in storage, as the table's history.
 """
 
+import json
+from bisect import bisect_left
 from collections.abc import Sequence
-from itertools import count, takewhile
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.sources.filesystem import FileSystem, join
 from epiframe.sources.schemas import Columns, ddl, empty_table
 
-_COMMITTED = "_COMMITTED"
-_BATCHES_HELD = "_BATCHES_"
+# For each key range, the folder and size in bytes of each of its parts, oldest first.
+type _Parts = dict[str, list[tuple[str, int]]]
+
+
+def number_range(key: str, width: int = 2**24, ranges: int = 64) -> Column:
+    """Runs of ``width`` neighbouring numbers, dealt in turn to a fixed number of key ranges."""
+    return F.pmod(F.call_function("div", F.col(key), F.lit(width)), F.lit(ranges))
 
 
 class BatchLog:
-    """An append-only table whose batches are numbered from 0 without gaps."""
+    """An append-only table whose batches are numbered from 0 without gaps.
+
+    Args:
+        spark: The session to work in.
+        path: The table's folder.
+        columns: Its columns and their types.
+        compact_every: The fewest parts that are folded at once.
+        key_range: A whole number with few values, by which rows are stored and folded apart.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, columns: Columns) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, columns: Columns, compact_every: int = 8, key_range: Column | None = None
+    ) -> None:
+        self.path = path
         self._spark = spark
-        self._path = path
-        self._columns = columns
+        self._columns = {**columns, "batch": "bigint"}
+        self._compact_every = compact_every
+        self._is_ranged = key_range is not None
+        self._key_range = F.coalesce(F.lit(key_range), F.lit(0)).cast("string")
         self._files = FileSystem(spark)
 
-    def batches(self, start: int = 0) -> list[int]:
-        """The numbers of the committed batches from ``start`` on."""
-        return list(takewhile(self._is_committed, count(start)))
+    def next_batch(self) -> int:
+        """The number of committed batches, found by bisection."""
+
+        def is_uncommitted(batch: int) -> bool:
+            return not self._files.exists(self._commit_file(batch))
+
+        bound = 1
+        while not is_uncommitted(bound - 1):
+            bound *= 2
+        return bisect_left(range(bound - 1), True, lo=bound // 2, key=is_uncommitted)
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Commit rows as the given batch. Repeating a committed batch changes nothing."""
-        if batch > 0 and not self._is_committed(batch - 1):
-            raise ValueError(f"Batch {batch} cannot be added to {self._path}, which lacks batch {batch - 1}")
-        if self._is_committed(batch):
+        due = self.next_batch()
+        if batch > due:
+            raise ValueError(f"Batch {batch} cannot be added to {self.path}, which lacks batch {batch - 1}")
+        if batch < due:
             # A stream that replays a batch rebuilds its state only if the rows are computed.
             rows.write.format("noop").mode("overwrite").save()
             return
-        rows.select(*self._columns).write.mode("overwrite").parquet(self._folder(batch))
-        self._files.touch(join(self._folder(batch), _COMMITTED))
-
-    def read(self, start: int = 0) -> DataFrame:
-        """The rows of the committed batches from ``start`` on, with their ``batch`` number."""
-        columns = {**self._columns, "batch": "bigint"}
-        folders = [self._folder(batch) for batch in self.batches(start)]
-        if not folders:
-            return empty_table(self._spark, columns)
-        return self._spark.read.schema(ddl(columns)).option("basePath", self._path).parquet(*folders)
-
-    def _folder(self, batch: int) -> str:
-        return join(self._path, f"batch={batch}")
-
-    def _is_committed(self, batch: int) -> bool:
-        return self._files.exists(join(self._folder(batch), _COMMITTED))
+        parts = self._parts()
+        added = self._write(rows.withColumn("batch", F.lit(batch).cast("bigint")), f"batch={batch}")
+        parts |= {key_range: parts.get(key_range, []) + own for key_range, own in added.items()}
+        ripe = {key_range: recent for key_range in added if (recent := self._worth_folding(parts[key_range]))}
+        if ripe:
+            for key_range, folded in self._write(self._merged(ripe), f"fold={batch}").items():
+                parts[key_range][-len(ripe[key_range]) :] = folded
+        self._files.write_text(self._commit_file(batch), json.dumps(parts))
 
+    def read(self) -> DataFrame:
+        """The rows of all committed batches, with their ``batch`` number."""
+        return self._merged(self._parts())
+
+    def _merged(self, parts: _Parts) -> DataFrame:
+        return self._scan([part for own in parts.values() for part in own])
+
+    def _scan(self, parts: list[tuple[str, int]]) -> DataFrame:
+        if not parts:
+            return empty_table(self._spark, self._columns)
+        return self._spark.read.schema(ddl(self._columns)).parquet(*(join(self.path, folder) for folder, _ in parts))
+
+    def _write(self, rows: DataFrame, name: str) -> _Parts:
+        ranged, folder = rows.select(*self._columns, self._key_range.alias("key_range")), join(self.path, name)
+        regrouped = ranged.hint("rebalance", "key_range") if self._is_ranged else ranged
+        regrouped.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", "key_range")
+        return {
+            entry.removeprefix("key_range="): [(join(name, entry), self._files.size(join(folder, entry)))]
+            for entry in self._files.names(folder)
+            if entry.startswith("key_range=")
+        }
+
+    def _worth_folding(self, parts: list[tuple[str, int]]) -> list[tuple[str, int]]:
+        sizes = [size for _, size in parts]
+        starts = range(len(parts) - self._compact_every + 1)
+        return next((parts[start:] for start in starts if sizes[start] <= 2 * sum(sizes[start + 1 :])), [])
+
+    def _parts(self) -> _Parts:
+        batches = self.next_batch()
+        return json.loads(self._files.read_text(self._commit_file(batches - 1))) if batches else {}
 
-class _Snapshot(NamedTuple):
-    batches_held: int
-    folder: str
+    def _commit_file(self, batch: int) -> str:
+        return join(self.path, "_commits", f"{batch}.json")
 
 
-class KeyedTable:
+class KeyedTable(BatchLog):
     """A table with one row per key, null keys included, that is kept current by upserts.
 
-    An upsert writes only the changed rows, to a log. Every ``compact_every`` batches the log is folded into a
-    snapshot, so a read merges at most that many batches into it. Snapshots alternate between two folders: the one
-    being replaced is never the current one. The log stays whole, as the table's history.
+    An upsert writes only the changed rows. A ``key_range`` must depend on the keys alone.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, columns: Columns, keys: Sequence[str], compact_every: int = 16
-    ) -> None:
-        self.path = path
-        self.changes = BatchLog(spark, join(path, "changes"), columns)
-        self._spark = spark
-        self._columns = columns
+    def __init__(self, spark: SparkSession, path: str, columns: Columns, keys: Sequence[str], **options) -> None:
+        super().__init__(spark, path, columns, **options)
         self._keys = list(keys)
-        self._compact_every = compact_every
-        self._files = FileSystem(spark)
-
-    def next_batch(self) -> int:
-        """The number that the next upsert takes."""
-        held = max(self._snapshots()).batches_held
-        return held + len(self.changes.batches(held))
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace rows, at most one per key, as the given batch. Repeating a batch changes nothing."""
-        self.changes.append(rows, batch)
-        spare, current = sorted(self._snapshots())
-        batches = self.next_batch()
-        if batches - current.batches_held >= self._compact_every:
-            self.read().write.mode("overwrite").parquet(spare.folder)
-            self._files.touch(join(spare.folder, f"{_BATCHES_HELD}{batches}"))
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        snapshot = max(self._snapshots())
-        changed = self.changes.read(snapshot.batches_held)
-        latest = self._latest(changed) if len(self.changes.batches(snapshot.batches_held)) > 1 else changed
-        latest = latest.select(*self._columns)
-        if snapshot.batches_held == 0:
-            return latest
-        stored = self._spark.read.schema(ddl(self._columns)).parquet(snapshot.folder)
-        same_key = [stored[key].eqNullSafe(changed[key]) for key in self._keys]
-        return stored.join(changed, same_key, "left_anti").unionByName(latest)
-
-    def _latest(self, changed: DataFrame) -> DataFrame:
+        self.append(rows, batch)
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or of every key in the key ranges that the rows of ``near`` fall into."""
+        parts = self._parts()
+        if near is not None and len(parts) > 1:
+            touched = {key_range for (key_range,) in near.select(self._key_range).distinct().collect()}
+            parts = {key_range: own for key_range, own in parts.items() if key_range in touched}
+        return self._merged(parts).drop("batch")
+
+    def _merged(self, parts: _Parts) -> DataFrame:
+        """Only the later parts, which are the smaller ones, are aggregated. The oldest just lose the changed keys."""
+        oldest = self._scan([own[0] for own in parts.values()])
+        changed = self._scan([part for own in parts.values() for part in own[1:]])
         values = F.struct(*(name for name in self._columns if name not in self._keys))
-        return changed.groupBy(*self._keys).agg(F.max_by(values, "batch").alias("row")).select(*self._keys, "row.*")
-
-    def _snapshots(self) -> list[_Snapshot]:
-        snapshots = []
-        for folder in (join(self.path, "snapshot_a"), join(self.path, "snapshot_b")):
-            markers = [name for name in self._files.names(folder) if name.startswith(_BATCHES_HELD)]
-            snapshots.append(_Snapshot(int(markers[0].removeprefix(_BATCHES_HELD)) if markers else 0, folder))
-        return snapshots
+        latest = changed.groupBy(*self._keys).agg(F.max_by(values, "batch").alias("row")).select(*self._keys, "row.*")
+        same_key = [oldest[key].eqNullSafe(changed[key]) for key in self._keys]
+        return oldest.join(changed, same_key, "left_anti").unionByName(latest)

@@ -48,6 +48,11 @@ class FileSystem:
         visible = (name for name in self.names(path) if not name.startswith(("_", ".")))
         return next(filter(None, (self.first_data_file(join(path, name)) for name in visible)), None)
 
+    def size(self, path: str) -> int:
+        """The bytes of all files at or below ``path``."""
+        storage, location = self._resolve(path)
+        return storage.getContentSummary(location).getLength()
+
     def read_text(self, path: str) -> str:
         """The content of a small file."""
         storage, location = self._resolve(path)
@@ -69,11 +74,6 @@ class FileSystem:
         if not storage.rename(draft, location):
             raise OSError(f"Could not create {path}")
 
-    def touch(self, path: str) -> None:
-        """Create an empty marker file."""
-        storage, location = self._resolve(path)
-        storage.create(location, True).close()
-
     def make_temporary_folder(self, parent: str, name: str) -> str:
         """Create a new folder that is removed again when the application ends."""
         folder = join(parent, name)

@@ -1,14 +1,24 @@
 """Prepared doses that were stored by other tools, under older or newer column names and number types."""
 
-from collections.abc import Sequence
+import logging
+import re
+from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from epiframe.functions.dates import period_label
 from epiframe.operators.preparation import COPIED_COLUMNS, PREPARED_COLUMNS
-from epiframe.operators.unions import union_widening
-from epiframe.sources.errors import MissingColumnError
+from epiframe.operators.unions import union_strict, union_widening
+from epiframe.sources.errors import MissingColumnError, MissingInputError
+from epiframe.sources.filesystem import FileSystem, join
+from epiframe.sources.prepared_store import SLICE_KEYS
+from epiframe.sources.registers import Slice
 from epiframe.sources.schemas import empty_table
 
+logger = logging.getLogger(__name__)
+
 # What other layouts call the prepared columns. The newer layout keeps the dose register's names.
 NEWER_NAMES = {
     **COPIED_COLUMNS,
@@ -28,6 +38,10 @@ OLDER_NAMES = {
     "year": "ano",
 }
 
+# Data frame libraries often store dates as nanosecond timestamps, which Spark reads only with this setting.
+NANOSECONDS_AS_NUMBERS = {"spark.sql.legacy.parquet.nanosAsLong": "true"}
+_NANOSECONDS_PER_DAY = 86_400 * 10**9
+
 
 def normalize_columns(batch: DataFrame, required: Sequence[str], optional: Sequence[str] = ()) -> DataFrame:
     """Select prepared columns from a batch, each under the first name it has: its own, the newer or the older.
@@ -50,10 +64,43 @@ def read_mixed_layouts(
     spark: SparkSession, paths: Sequence[str], required: Sequence[str], optional: Sequence[str] = ()
 ) -> DataFrame:
     """Read Parquet batches of any layout as one table. Optional columns are null in batches that lack them."""
-    batches = [empty_table(spark, {name: PREPARED_COLUMNS[name] for name in (*required, *optional)})]
-    for path in paths:
-        try:
-            batches.append(normalize_columns(spark.read.parquet(path), required, optional))
-        except MissingColumnError as error:
-            raise MissingColumnError(f"{path}: {error}") from None
-    return union_widening(batches)
+    declared = empty_table(spark, {name: PREPARED_COLUMNS[name] for name in (*required, *optional)})
+    return union_widening([declared, *(_read_batch(spark, path, required, optional) for path in paths)])
+
+
+def cached_slices(spark: SparkSession, cache_dir: str) -> dict[Slice, str]:
+    """The path of each slice of a cache that is laid out as ``cache_pni_<year>/uf_<state>.parquet``."""
+    files = FileSystem(spark)
+    if not files.exists(cache_dir):
+        raise MissingInputError(f"There is no cache at {cache_dir}")
+    slices = {
+        (unquote(year[1]), unquote(state[1])): join(cache_dir, year[0], state[0])
+        for year in filter(None, map(re.compile("cache_pni_(.*)").fullmatch, files.names(cache_dir)))
+        for state in filter(None, map(re.compile(r"uf_(.*)\.parquet").fullmatch, files.names(join(cache_dir, year[0]))))
+    }
+    if not slices:
+        logger.warning("%s holds no cache_pni_<year>/uf_<state>.parquet", cache_dir)
+    return slices
+
+
+def read_cached_slices(spark: SparkSession, paths: Mapping[Slice, str]) -> DataFrame:
+    """Cached slices with the columns and types of the prepared store. All columns but the group name are required."""
+    optional = ["group_name"]
+    required = [name for name in PREPARED_COLUMNS if name not in (*SLICE_KEYS, *optional)]
+    casts = [f"CAST({name} AS {kind}) AS {name}" for name, kind in PREPARED_COLUMNS.items()]
+    tables = [empty_table(spark, PREPARED_COLUMNS)]
+    for key, path in paths.items():
+        batch = _read_batch(spark, path, required, optional)
+        added = dict(zip(SLICE_KEYS, map(F.lit, key))) | {name: F.lit(None) for name in {*optional} - {*batch.columns}}
+        if dict(batch.dtypes)["dose_date"] == "bigint":
+            added["dose_date"] = F.expr(f"date_from_unix_date(int(dose_date DIV {_NANOSECONDS_PER_DAY}))")
+        tables.append(batch.withColumns(added).selectExpr(*casts))
+    # A tool that holds missing years as floating point numbers also writes periods such as "2025.0-5.0".
+    return union_strict(tables).withColumn("period", period_label())
+
+
+def _read_batch(spark: SparkSession, path: str, required: Sequence[str], optional: Sequence[str]) -> DataFrame:
+    try:
+        return normalize_columns(spark.read.parquet(path), required, optional)
+    except MissingColumnError as error:
+        raise MissingColumnError(f"{path}: {error}") from None

@@ -63,11 +63,14 @@ class YearlyPanels:
         """Replace the outputs of the run years that the panel has rows for or ``covers`` names, and no others."""
         self._table.replace(to_published_names(panel), covers)
 
+    def folders(self, selection: Selection = EVERYTHING) -> dict[str, str]:
+        """The folder of each selected year that has an output."""
+        return {year: folder for (year,), folder in self._table.folders(selection.wanted("run_year")).items()}
+
     def read(self, selection: Selection = EVERYTHING) -> DataFrame:
         """The outputs of the selected years as one table. A year without an output adds no rows."""
-        wanted = selection.wanted("run_year")
-        paths = {year: join(self._table.path, f"run_year={year}") for year in wanted.get("run_year", ())}
-        paths |= {year: folder for (year,), folder in self._table.folders(wanted).items()}
+        asked_for = selection.wanted("run_year").get("run_year", ())
+        paths = {year: join(self._table.path, f"run_year={year}") for year in asked_for} | self.folders(selection)
         if not paths:
             logger.warning("No panel has been published in %s", self._table.path)
         return read_panel_files(self._table.spark, paths)

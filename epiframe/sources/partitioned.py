@@ -1,11 +1,12 @@
 """Tables laid out in ``key=value`` folders: list, read and replace some folders without touching the others."""
 
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from epiframe.sources.filesystem import FileSystem, join
 from epiframe.sources.schemas import Columns, ddl, empty_table
@@ -19,6 +20,9 @@ type Covers = Callable[..., bool]
 # Spark files empty text under this name and reads it back as null. Folder keys are never null here.
 _EMPTY_VALUE_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# Where a streaming file sink lists the files that it has committed.
+_STREAM_LOG = "_spark_metadata"
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -51,22 +55,33 @@ class PartitionedTable:
         depth = max((level for level, key in enumerate(self.keys, start=1) if key in wanted), default=0)
         return list(self.folders(wanted, depth).values())
 
-    def read(self, wanted: Wanted | None = None) -> DataFrame:
+    def read(self, wanted: Wanted | None = None, schema: StructType | None = None) -> DataFrame:
         """The wanted rows, from the wanted folders only. Absent folders, or an absent table, add no rows."""
         wanted = wanted or {}
-        folders = self.covering_folders(wanted)
-        if not folders:
+        paths = self.covering_folders(wanted)
+        if paths and paths != [self.path] and FileSystem(self.spark).exists(join(self.path, _STREAM_LOG)):
+            paths = self._committed_files(wanted)
+        if not paths:
             return empty_table(self.spark, self.columns)
-        reader = self.spark.read.format(self.file_format).schema(ddl(self.columns)).options(**self.read_options)
+        reader = self.spark.read.format(self.file_format).options(**self.read_options)
+        reader = reader.schema(schema or ddl(self.columns))
         if self.keys:
-            rows = reader.option("basePath", self.path).load(folders).fillna("", list(self.keys)).select(*self.columns)
+            rows = reader.option("basePath", self.path).load(paths).fillna("", list(self.keys)).select(*self.columns)
         else:
-            rows = reader.load(folders)
+            rows = reader.load(paths)
         for column, values in wanted.items():
             if column not in self.keys:
                 rows = rows.where(F.col(column).isin(list(values)))
         return rows
 
+    def fingerprints(self, by: Sequence[str], wanted: Wanted | None = None) -> dict[tuple[str, ...], int]:
+        """Per value of some keys, a hash of the paths, sizes and times of the files. No file is opened."""
+        details = {"path": "string", "modificationTime": "timestamp", "length": "bigint"}
+        columns = {**details, "content": "binary", **dict.fromkeys(self.keys, "string")}
+        listing = replace(self, columns=columns, file_format="binaryFile")
+        hashed = listing.read(wanted).groupBy(*by).agg(F.bit_xor(F.xxhash64(*details)))
+        return {tuple(values): fingerprint for *values, fingerprint in hashed.collect()}
+
     def replace(self, rows: DataFrame, covers: Covers | None = None, regroup: bool = True) -> None:
         """Replace the folders that ``rows`` has rows for. They change only once all new files are written.
 
@@ -93,6 +108,15 @@ class PartitionedTable:
         else:
             self._write(rows, folder, depth=1, overwrite="static", regroup=True)
 
+    def _committed_files(self, wanted: Wanted) -> list[str]:
+        """The wanted files of a table that a stream writes. Its folders may also hold files of unfinished batches."""
+
+        def is_wanted(file: str) -> bool:
+            values = map(_folder_value, file.split("/")[-1 - len(self.keys) : -1])
+            return all(value in wanted.get(key, [value]) for key, value in zip(self.keys, values))
+
+        return list(filter(is_wanted, map(unquote, self.read().inputFiles())))
+
     def _write(self, rows: DataFrame, folder: str, depth: int, overwrite: str, regroup: bool) -> None:
         inner_keys = self.keys[depth:]
         rows = rows.select(*self.columns).drop(*self.keys[:depth])

@@ -1,36 +1,53 @@
 """The store of prepared doses: Parquet, in one slice per source year and source state."""
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Mapping
 from itertools import groupby
 from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiframe.campaign import Campaign
 from epiframe.functions.text import any_of
 from epiframe.operators.preparation import PREPARED_COLUMNS
-from epiframe.sources.filesystem import join
+from epiframe.sources.errors import InputError, MissingInputError
+from epiframe.sources.filesystem import FileSystem, join
 from epiframe.sources.partitioned import Covers, PartitionedTable, Wanted
 from epiframe.sources.registers import EVERYTHING, Selection, Slice
+from epiframe.sources.workspace import Notebook, check_definition
 
 SLICE_KEYS = ("source_year", "source_state")
 
 
-def in_slices(slices: Iterable[Slice]) -> Column:
+def in_slices(slices: Iterable[Slice], keys: tuple[str, str] = SLICE_KEYS) -> Column:
     """Whether a row belongs to one of the slices, in a form that prunes folders and reaches a Parquet scan."""
     return any_of(
-        (F.col("source_year") == year) & F.col("source_state").isin([state for _, state in members])
+        (F.col(keys[0]) == year) & F.col(keys[1]).isin([state for _, state in members])
         for year, members in groupby(sorted(slices), key=itemgetter(0))
     )
 
 
 class PreparedStore:
-    """The prepared doses in ``<output_dir>/prepared_doses``. A store that does not exist yet is empty."""
+    """The prepared doses of an output folder. A store that does not exist yet is empty.
+
+    Jobs keep it in ``prepared_doses``. Where they have not, and the stream of prepared doses has run, the stream's
+    table is the store. That one is read in the same way, but only the stream writes to it.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        self.path = join(output_dir, "prepared_doses")
+        self._files = FileSystem(spark)
+        by_jobs, by_stream = join(output_dir, "prepared_doses"), join(output_dir, "streams", "prepared_doses", "table")
+        self.is_streamed = not self._files.exists(by_jobs) and self._files.exists(by_stream)
+        self.path = by_stream if self.is_streamed else by_jobs
         self._table = PartitionedTable(spark, self.path, PREPARED_COLUMNS, SLICE_KEYS)
 
+    def require(self, campaign: Campaign) -> None:
+        """Raise unless the store exists and may hold this campaign's doses."""
+        if not self._files.exists(self.path):
+            raise MissingInputError(f"There is no prepared store at {self.path}")
+        check_definition(self._table.spark, self.path, campaign.dose_definition)
+
     def slices(self, selection: Selection = EVERYTHING) -> list[Slice]:
         """The selected slices that the store holds, from its folder names alone."""
         return list(self._table.folders(_wanted(selection)))
@@ -41,8 +58,27 @@ class PreparedStore:
 
     def write(self, prepared: DataFrame, covers: Covers | None = None, regroup: bool = True) -> None:
         """Replace the slices that ``prepared`` has rows for or ``covers`` names; see ``PartitionedTable.replace``."""
+        if self.is_streamed:
+            raise InputError(f"{self.path} is kept by a stream. Run the stream, or use another output folder")
         self._table.replace(prepared, covers, regroup)
 
+    def changed_since_noted(self, deliveries: Mapping[Slice, int]) -> list[Slice]:
+        """Given fingerprints of deliveries, the slices whose delivered or stored files are not as last noted."""
+        noted, stored = self._noted(), self._table.fingerprints(SLICE_KEYS)
+        return [key for key, delivered in deliveries.items() if noted.get(key) != [delivered, stored.get(key)]]
+
+    def note_current(self, deliveries: Mapping[Slice, int]) -> None:
+        """Note that these slices, as they are stored now, were made from deliveries with these fingerprints."""
+        stored = self._table.fingerprints(SLICE_KEYS)
+        noted = self._noted() | {key: [delivered, stored.get(key)] for key, delivered in deliveries.items()}
+        self._notebook().add(json.dumps(list(noted.items())))
+
+    def _noted(self) -> dict[Slice, list[int | None]]:
+        return {tuple(key): fingerprints for key, fingerprints in json.loads(self._notebook().latest() or "[]")}
+
+    def _notebook(self) -> Notebook:
+        return Notebook(self._table.spark, join(self.path, "_deliveries"))
+
 
 def _wanted(selection: Selection) -> Wanted:
     if selection.months is not None:

@@ -5,9 +5,12 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from operator import itemgetter
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from epiframe.sources.absent_columns import failing_where_absent, first_incomplete_file, marked_schema
 from epiframe.sources.errors import InputError, MissingColumnError, MissingInputError, reporting_unreadable_files
 from epiframe.sources.filesystem import DataFile, FileSystem, join
 from epiframe.sources.partitioned import PartitionedTable, Wanted
@@ -70,20 +73,36 @@ class Register:
         """Whether the table lies in folders by year and state, so that no file mixes slices."""
         return {"ano", "uf"} <= set(self._layout.keys)
 
-    def read(self, selection: Selection = EVERYTHING) -> DataFrame:
-        """The selected rows, with the declared schema. Selected folders that do not exist add no rows."""
-        wanted = self._wanted(selection)
-        return self._layout.read(wanted).drop(*self._check_columns(self._layout.covering_folders(wanted)))
+    def read(self, selection: Selection = EVERYTHING, where: Column | None = None) -> DataFrame:
+        """The selected rows, with the declared schema. Selected folders that do not exist add no rows.
+
+        Args:
+            selection: The deliveries to read.
+            where: A further condition on the folder keys. Folders that fail it are neither checked nor read.
+
+        Raises:
+            MissingColumnError: If any selected file lacks a required column.
+        """
+        wanted, where = self._wanted(selection), F.lit(True) if where is None else where
+        folders = self._layout.covering_folders(wanted)
+        sample = next(filter(None, map(self._files.first_data_file, folders)), None)
+        dropped = self._absent_optional_columns(sample, folders)
+        if sample and sample.path != self.path:
+            self._check_every_file(wanted, where)
+        return self._layout.read(wanted).where(where).drop(*dropped)
 
     def read_stream(self, batch_bytes: int) -> DataFrame:
-        """The table's files as they arrive, in micro-batches of about this size."""
+        """The table's files as they arrive, in micro-batches of about this size.
+
+        A file that lacks a required column stops any stream that uses the column, before its batch is committed.
+        """
         sample = self._files.first_data_file(self.path)
         if sample and sample.path == self.path:
             raise InputError(f"{self.path} is a single file, but a stream needs a folder for files to land in")
-        reader = self._spark.readStream.schema(ddl(self._table.columns)).option("maxBytesPerTrigger", batch_bytes)
+        reader = self._spark.readStream.schema(marked_schema(self._table.columns, self._required))
         # By default Spark skips a file that is a week older than the newest, as a copied backlog may well be.
-        rows = reader.option("maxFileAge", "36500d").parquet(self.path)
-        return rows.drop(*self._check_columns([self.path]))
+        rows = reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d").parquet(self.path)
+        return failing_where_absent(rows, self._required).drop(*self._absent_optional_columns(sample, [self.path]))
 
     def slices(self, selection: Selection = EVERYTHING) -> list[Slice]:
         """The selected pairs of year and state that were delivered, in order."""
@@ -92,6 +111,10 @@ class Register:
         year_and_state = itemgetter(*map(self._layout.keys.index, ("ano", "uf")))
         return sorted(set(map(year_and_state, self._layout.folders(self._wanted(selection)))))
 
+    def fingerprints(self, selection: Selection = EVERYTHING) -> dict[Slice, int]:
+        """For a table that is filed by slice, a number per selected slice that changes whenever its files do."""
+        return self._layout.fingerprints(("ano", "uf"), self._wanted(selection))
+
     def report_absent_states(self, selection: Selection) -> list[str]:
         """Warn about, and return, the states that were asked for by name but have no data."""
         if not selection.states:
@@ -113,24 +136,37 @@ class Register:
         wanted = selection.wanted("ano", "uf", "mes")
         return {key: values for key, values in wanted.items() if key in self._table.folder_keys}
 
-    def _check_columns(self, paths: list[str]) -> list[str]:
-        """Compare one file with the declared schema, which would read any absent column as nulls.
-
-        Returns the absent columns that are to be dropped, and raises if a required one is absent.
-        """
-        table = self._table
-        sample = next(filter(None, map(self._files.first_data_file, paths)), None)
+    @property
+    def _required(self) -> list[str]:
+        """The columns that every file must hold."""
+        exempt = {*self._layout.keys, *self._table.nullable_if_absent, *self._table.dropped_if_absent}
+        return [name for name in self._table.columns if name not in exempt]
+
+    @reporting_unreadable_files()
+    def _absent_optional_columns(self, sample: DataFile | None, folders: list[str]) -> list[str]:
+        """The optional columns that no file in the folders has. Raises if the sample file lacks a required one."""
         if sample is None:
             return []
-        supplied = {*_stored_columns(self._spark, sample), *self._layout.keys, *table.nullable_if_absent}
-        absent = [name for name in table.columns if name not in supplied]
-        required = [name for name in absent if name not in table.dropped_if_absent]
-        if required:
-            raise MissingColumnError(f"{sample.path} lacks the {table.name} columns {', '.join(required)}")
-        return absent
+        stored = _stored_columns(self._spark, sample)
+        if absent := [name for name in self._required if name not in stored]:
+            raise self._lacking(sample.path, absent)
+        if sample.path != self.path and not stored.issuperset(self._table.dropped_if_absent):
+            merging = self._spark.read.options(mergeSchema=True, recursiveFileLookup=True)
+            stored = {name.lower() for name in merging.parquet(*folders).columns}
+        return [name for name in self._table.dropped_if_absent if name not in stored]
+
+    @reporting_unreadable_files()
+    def _check_every_file(self, wanted: Wanted, where: Column) -> None:
+        # A file that lacks a folder key's column would fail any condition on it, and so escape the check.
+        by_folder = {key: values for key, values in wanted.items() if key in self._layout.keys}
+        marked = self._layout.read(by_folder, marked_schema(self._table.columns, self._required))
+        if incomplete := first_incomplete_file(marked.where(where) if self.filed_by_slice else marked, self._required):
+            raise self._lacking(unquote(incomplete[0]), incomplete[1])
+
+    def _lacking(self, file: str, columns: list[str]) -> MissingColumnError:
+        return MissingColumnError(f"{file} lacks the {self._table.name} columns {', '.join(columns)}")
 
 
 @lru_cache(maxsize=256)
 def _stored_columns(spark: SparkSession, file: DataFile) -> frozenset[str]:
-    with reporting_unreadable_files():
-        return frozenset(name.lower() for name in spark.read.parquet(file.path).columns)
+    return frozenset(name.lower() for name in spark.read.parquet(file.path).columns)

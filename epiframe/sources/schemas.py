@@ -27,8 +27,8 @@ class Table:
         columns: Its columns and their types.
         folder_keys: The columns by which deliveries are filed and can be selected, outermost first.
         nullable_if_absent: Columns that a delivery may lack, and that then read as null.
-        dropped_if_absent: Columns that only some reports need. If a delivery lacks one, those reports fail on the
-            unresolved column and the others still run.
+        dropped_if_absent: Columns that only some reports need. They read as null from a file that lacks them. If all
+            files lack one, those reports fail on the unresolved column and the others still run.
     """
 
     name: str
@@ -150,3 +150,13 @@ POPULATION_GROUPS = Table(
     name="population_groups",
     columns={"uf": "string", "faixa_etaria": "string", "sexo": "string", "populacao": "bigint"},
 )
+
+CARE_GROUP_TARGETS = Table(
+    name="care_group_targets",
+    columns={
+        "uf": "string",
+        "co_vacina_grupo_atendimento": "string",
+        "ds_vacina_grupo_atendimento": "string",
+        "populacao_alvo": "bigint",
+    },
+)

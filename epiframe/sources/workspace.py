@@ -11,6 +11,8 @@ from epiframe.sources.filesystem import FileSystem, join
 
 logger = logging.getLogger(__name__)
 
+_DEFINITION = "_DEFINITION"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may go without that setting."""
@@ -56,8 +58,40 @@ def pin_definition(spark: SparkSession, folder: str, definition: str) -> None:
 
     An output that is added to over many runs would otherwise mix two definitions without any sign of it.
     """
-    files, note = FileSystem(spark), join(folder, "_DEFINITION")
+    if not check_definition(spark, folder, definition):
+        FileSystem(spark).write_text(join(folder, _DEFINITION), definition)
+
+
+def check_definition(spark: SparkSession, folder: str, definition: str) -> bool:
+    """Whether a folder has a pinned definition. Raises if it is not this one."""
+    files, note = FileSystem(spark), join(folder, _DEFINITION)
     if not files.exists(note):
-        files.write_text(note, definition)
-    elif (pinned := files.read_text(note)) != definition:
+        return False
+    if (pinned := files.read_text(note)) != definition:
         raise InputError(f"{folder} holds {pinned}. Use another output folder for {definition}")
+    return True
+
+
+class Notebook:
+    """A small JSON note that a job keeps between its runs.
+
+    Every version is a new numbered file, because not all storage can replace a file in one step.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._files = FileSystem(spark)
+        self._folder = folder
+
+    def latest(self) -> str | None:
+        """The last version, if there is any."""
+        versions = self._versions()
+        return self._files.read_text(join(self._folder, versions[-1])) if versions else None
+
+    def add(self, text: str) -> None:
+        """Make this the last version."""
+        versions = self._versions()
+        number = int(versions[-1].removesuffix(".json")) + 1 if versions else 0
+        self._files.write_text(join(self._folder, f"{number:09d}.json"), text)
+
+    def _versions(self) -> list[str]:
+        return [name for name in self._files.names(self._folder) if name.endswith(".json")]

@@ -1,8 +1,6 @@
 """What all streamed tables share: the landing folder, the checkpoint, and a sink that survives restarts."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -11,7 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from epiframe.campaign import INFLUENZA, Campaign
 from epiframe.operators.preparation import campaign_doses
-from epiframe.sources.batch_tables import KeyedTable
+from epiframe.session import changed_settings
+from epiframe.sources.batch_tables import KeyedTable, number_range
 from epiframe.sources.filesystem import join
 from epiframe.sources.registers import Register
 from epiframe.sources.schemas import DOSES, Columns, Table
@@ -67,7 +66,8 @@ class StreamedTable(ABC):
         definition = f"{self.campaign.dose_definition}, with diagnoses {sorted(self.campaign.diagnoses)}"
         pin_definition(self.spark, self._folder(), definition)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _changed_settings(self.spark, self._state_settings()):
+        # A starting stream takes its own copy of the settings.
+        with changed_settings(self.spark, self._state_settings()):
             return writer.start()
 
     def catch_up(self) -> None:
@@ -95,7 +95,10 @@ class StreamedTable(ABC):
 
 
 class StreamedAggregate(StreamedTable):
-    """A streamed table with one row per key, in which each micro-batch upserts the rows that it changed."""
+    """A streamed table with one row per key, in which each micro-batch upserts the rows that it changed.
+
+    A table that grows with the records is stored by ranges of its first key, which is then a number.
+    """
 
     columns: ClassVar[Columns]
     keys: ClassVar[tuple[str, ...]]
@@ -112,20 +115,5 @@ class StreamedAggregate(StreamedTable):
         return self._aggregate().writeStream.outputMode("update").foreachBatch(self._table().upsert)
 
     def _table(self) -> KeyedTable:
-        return KeyedTable(self.spark, self._folder("table"), self.columns, self.keys)
-
-
-@contextmanager
-def _changed_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change the session's settings for as long as a starting stream needs to take its copy of them."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        key_range = number_range(self.keys[0]) if self.state_grows_with_records else None
+        return KeyedTable(self.spark, self._folder("table"), self.columns, self.keys, key_range=key_range)

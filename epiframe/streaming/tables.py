@@ -1,5 +1,7 @@
 """The streamed tables. Each ends up the same however the files are batched and in whatever order they land."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,13 +14,26 @@ from epiframe.reports.quality import rolling_week_doses
 from epiframe.sources.batch_tables import BatchLog
 from epiframe.sources.partitioned import PartitionedTable
 from epiframe.sources.prepared_store import SLICE_KEYS
-from epiframe.sources.schemas import ADMISSIONS, DEATHS
+from epiframe.sources.registers import Register
+from epiframe.sources.schemas import ADMISSIONS, DEATHS, DOSES
+from epiframe.sources.workspace import pin_definition
 from epiframe.streaming.base import StreamedAggregate, StreamedTable
 from epiframe.study import Study
 
 
+@dataclass(frozen=True)
 class PreparedDoses(StreamedTable):
-    """Prepared doses with their record numbers, appended by source year and source state."""
+    """Prepared doses with their record numbers, appended by source year and source state.
+
+    Reports and jobs read this table as the output folder's prepared store, unless a job has written one there.
+
+    Attributes:
+        tasks_per_file: Where landing files mix slices, the doses that this many scan tasks read for one slice are
+            gathered into one file. So a small micro-batch adds one file per slice, and a large one still has even its
+            largest slice written by many tasks.
+    """
+
+    tasks_per_file: int = 32
 
     name = "prepared_doses"
     columns = {"co_documento": "bigint", **PREPARED_COLUMNS}
@@ -29,6 +44,9 @@ class PreparedDoses(StreamedTable):
 
     def _writer(self) -> DataStreamWriter:
         prepared = with_region(self._doses(), Study(self.spark, self.data_dir).states()).select(*self.columns)
+        if not Register(self.spark, self.data_dir, DOSES).filed_by_slice:
+            prepared = prepared.repartition(*SLICE_KEYS, F.floor(F.spark_partition_id() / self.tasks_per_file))
+        pin_definition(self.spark, self._folder("table"), self.campaign.dose_definition)
         return prepared.writeStream.format("parquet").partitionBy(*SLICE_KEYS).option("path", self._folder("table"))
 
 

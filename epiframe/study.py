@@ -109,6 +109,10 @@ class Study:
         names = {"uf": "state", "faixa_etaria": "age_band", "sexo": "sex", "populacao": "population"}
         return self.raw(schemas.POPULATION_GROUPS).withColumnsRenamed(names)
 
+    def care_group_targets(self) -> DataFrame:
+        """The people that a year's campaign aims to reach, as ``target``, per ``state`` and ``group_code``."""
+        return self.raw(schemas.CARE_GROUP_TARGETS).toDF("state", "group_code", "group_name", "target")
+
     def _raw_outcomes(self, table: schemas.Table) -> DataFrame:
         try:
             return self.raw(table)

@@ -5,6 +5,7 @@ from datetime import date, datetime, time, timedelta
 from pathlib import Path
 
 from epiframe.codes import AGE_BANDS
+from epiframe.sources.schemas import CARE_GROUP_TARGETS
 from tests.support.tables import STATES, admission, death, dose, municipality, stay, write_tables
 
 _STATES = [state["uf"] for state in STATES]
@@ -166,6 +167,11 @@ def write_dirty_tables(folder: Path) -> str:
         for sex in "FM"
         if dice.random() < 0.9
     ]
+    targets = [
+        dict(zip(CARE_GROUP_TARGETS.columns, (state, str(code), dice.dirty(f"Grupo {code}"), dice.dirty(code * 3, 0))))
+        for state in _STATES
+        for code in range(2, 16)
+    ]
     return write_tables(
         folder,
         doses=dirty_doses(),
@@ -174,4 +180,5 @@ def write_dirty_tables(folder: Path) -> str:
         deaths=dirty_deaths(),
         municipalities=towns,
         population_groups=groups,
+        care_group_targets=targets,
     )

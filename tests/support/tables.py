@@ -18,6 +18,7 @@ TABLES = (
     schemas.STATES,
     schemas.MUNICIPALITIES,
     schemas.POPULATION_GROUPS,
+    schemas.CARE_GROUP_TARGETS,
 )
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "timestamp_ntz": pa.timestamp("us")}
 

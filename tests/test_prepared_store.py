@@ -1,5 +1,6 @@
 """Building, completing and refreshing the prepared store."""
 
+import os
 from dataclasses import replace
 from pathlib import Path
 
@@ -112,6 +113,38 @@ def test_a_refresh_rewrites_only_slices_with_late_entries(spark, data, output):
     assert data_files(output) == files
 
 
+@pytest.mark.parametrize("in_folders", [True, False])
+def test_a_corrected_delivery_of_the_same_size_is_refreshed(spark, data, output, in_folders):
+    folder, layout = data(doses=None), DOSES if in_folders else replace(DOSES, folder_keys=())
+    write_folders(folder, layout, [dose()], "AC.parquet")
+    write_folders(folder, layout, [dose(uf="SP")], "SP.parquet")
+    prepare_doses(spark, folder, output)
+    write_folders(folder, layout, [dose(uf="SP", nu_idade_paciente="31")], "SP.parquet")
+    report = refresh_prepared_doses(spark, folder, output)
+    assert rows(report) == [("2025", "AC", 1, 1, False), ("2025", "SP", 1, 1, True)]
+    assert rows(PreparedStore(spark, output).read(), "age") == [(30,), (31,)]
+
+
+def test_a_refresh_leaves_unchanged_deliveries_unopened(spark, data, output):
+    folder = data(doses=None)
+    write_folders(folder, DOSES, DELIVERED)
+    prepare_doses(spark, folder, output)
+    # The file is corrupted on purpose, in a way that keeps its size and time.
+    unchanged = Path(folder, "doses/ano=2026/mes=05/uf=AC/part.parquet")
+    status = unchanged.stat()
+    unchanged.write_bytes(bytes(status.st_size))
+    os.utime(unchanged, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+    write_folders(folder, DOSES, [dose(uf="SP")], "late.parquet")
+    for file in slice_files(output, "2025", "AC"):
+        file.unlink()
+    assert rows(refresh_prepared_doses(spark, folder, output)) == [
+        ("2025", "AC", 0, 1, True),
+        ("2025", "SP", 1, 2, True),
+        ("2026", "AC", 1, 1, False),
+    ]
+
+
 def test_a_refresh_repairs_a_slice_that_an_interrupted_one_left_without_files(spark, data, output):
     folder = data(doses=DELIVERED)
     prepare_doses(spark, folder, output)

@@ -6,13 +6,20 @@ import pytest
 
 from epiframe import Selection, Study
 from epiframe.jobs.lake import build_dose_lake
+from epiframe.jobs.panels import national_panel
 from epiframe.plans.panels import undated_extract_outcomes
 from epiframe.plans.records import ingest_exploration
-from epiframe.sources.errors import InputError, MissingColumnError, MissingInputError
+from epiframe.sources.errors import (
+    InputError,
+    MissingColumnError,
+    MissingInputError,
+    UnreadableInputError,
+    reporting_unreadable_files,
+)
 from epiframe.sources.registers import Register
-from epiframe.sources.schemas import ADMISSIONS, DOSES
+from epiframe.sources.schemas import ADMISSIONS, DEATHS, DOSES
 from tests.support.comparison import rows
-from tests.support.tables import admission, damage, dose, write_file, write_folders
+from tests.support.tables import admission, damage, data_files, death, dose, write_file, write_folders
 
 FOLDERS = [("2025", "05", "AC"), ("2025", "05", "SP"), ("2025", "11", "AC"), ("2026", "01", "AC")]
 DELIVERED = [dose(ano=year, mes=month, uf=state) for year, month, state in FOLDERS]
@@ -91,6 +98,44 @@ def test_a_missing_required_column_is_named(spark, tmp_path):
         Study(spark, str(tmp_path)).doses()
 
 
+@pytest.mark.parametrize("in_folders", [True, False])
+@pytest.mark.parametrize(
+    ("table", "record", "column"),
+    [(DOSES, dose, "ds_vacina"), (ADMISSIONS, admission, "sp_cidpri"), (DEATHS, death, "causabas")],
+)
+def test_a_later_file_without_a_required_column_is_named_and_changes_nothing(
+    spark, data, output, table, record, column, in_folders
+):
+    folder, keys = data(**{"doses": DELIVERED, table.name: None}), table.folder_keys if in_folders else ()
+    for state in ("AC", "SP"):
+        write_folders(folder, replace(table, folder_keys=keys), [record(uf=state)], f"{state}.parquet")
+    national_panel(spark, folder, output)
+    stored = data_files(output)
+
+    (second,) = Path(folder, table.name).rglob("SP.parquet")
+    write_file(second, table, [record(uf="SP")], without=(*keys, column))
+    with pytest.raises(MissingColumnError, match=f"SP.parquet lacks the {table.name} columns {column}$"):
+        national_panel(spark, folder, output)
+    assert data_files(output) == stored
+
+
+def test_checking_a_good_file_reads_none_of_its_rows(spark, tmp_path):
+    write_folders(tmp_path, DOSES, DELIVERED)
+    # The first pages are corrupted on purpose; the footer is left intact.
+    with (tmp_path / "doses/ano=2025/mes=05/uf=SP/part.parquet").open("r+b") as file:
+        file.write(b"PAR1" + bytes(900))
+    selected = Register(spark, str(tmp_path), DOSES).read()
+    with pytest.raises(UnreadableInputError), reporting_unreadable_files():
+        selected.collect()
+
+
+def test_an_optional_column_is_kept_if_any_file_has_it(spark, tmp_path):
+    write_file(tmp_path / "doses/1.parquet", DOSES, [dose()], without=("co_paciente", "co_lote_vacina"))
+    write_file(tmp_path / "doses/2.parquet", DOSES, [dose(co_paciente=7)], without=("co_lote_vacina",))
+    doses = Register(spark, str(tmp_path), DOSES).read()
+    assert rows(doses, "co_paciente") == [(7,), (None,)] and "co_lote_vacina" not in doses.columns
+
+
 def test_the_core_reports_need_only_the_analysis_columns(spark, data, output):
     folder = data(doses=None)
     write_file(Path(folder, "doses.parquet"), DOSES, [dose()], without=DOSES.dropped_if_absent)

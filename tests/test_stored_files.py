@@ -4,14 +4,17 @@ from pathlib import Path
 from unittest.mock import MagicMock
 
 import pytest
+from pyspark.sql import functions as F
 
-from epiframe.sources.batch_tables import BatchLog, KeyedTable
+from epiframe.sources.batch_tables import BatchLog, KeyedTable, number_range
 from epiframe.sources.csv_files import read_csv, write_csv
 from epiframe.sources.errors import MissingColumnError
+from epiframe.sources.filesystem import FileSystem
 from epiframe.sources.layouts import read_mixed_layouts
 from epiframe.sources.panel_files import read_panel_files
 from epiframe.sources.workspace import materialize, shared_folder
 from tests.support.comparison import rows
+from tests.support.tables import damage, data_files
 
 COLUMNS = {"key": "string", "value": "int"}
 
@@ -80,11 +83,42 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, table
         assert (dict(current), len(current)) == (expected, len(expected))
 
 
-def test_a_half_written_snapshot_is_ignored(spark, table, output):
-    stored = KeyedTable(spark, output, COLUMNS, ["key"], compact_every=1)
+def test_a_half_written_fold_is_ignored_and_then_replaced(spark, table, output):
+    stored = KeyedTable(spark, output, COLUMNS, ["key"], compact_every=2)
     stored.upsert(table("key string, value int", ("a", 0)), 0)
-    table("key string, value int", ("half", 1)).write.parquet(f"{output}/snapshot_b")
+    table("key string, value int", ("half", 1)).write.parquet(f"{output}/fold=1/key_range=0")
     assert rows(stored.read()) == [("a", 0)]
+    stored.upsert(table("key string, value int", ("b", 1)), 1)
+    assert rows(stored.read()) == [("a", 0), ("b", 1)]
+    assert all("fold=1" in file for file in stored.read().inputFiles())
+
+
+def test_small_upserts_open_neither_other_ranges_nor_the_large_part_of_their_own(spark, table, output):
+    columns = {"id": "bigint", "value": "bigint"}
+    stored = KeyedTable(spark, output, columns, ["id"], compact_every=2, key_range=number_range("id", width=10_000))
+    stored.upsert(spark.range(20_000).withColumn("value", F.xxhash64("id")), 0)
+    first_load = {file: file.read_bytes() for file in data_files(output)}
+    for file in first_load:
+        damage(file)
+    for batch in (1, 2, 3):
+        stored.upsert(table("id long, value long", (5, batch)), batch)
+    assert all("key_range=0" in file for file in stored.read(near=spark.range(3)).inputFiles())
+
+    for file, content in first_load.items():
+        file.write_bytes(content)
+    assert len(stored.read().inputFiles()) == len(first_load) + 1
+    assert (stored.read().count(), rows(stored.read().where("id = 5"))) == (20_000, [(5, 3)])
+
+
+def test_a_long_log_is_read_from_few_parts_after_few_storage_calls(spark, table, output, monkeypatch):
+    log = BatchLog(spark, output, COLUMNS, compact_every=4)
+    for batch in range(14):
+        log.append(table("key string, value int", ("a", batch)), batch)
+    probed, exists = [], FileSystem.exists
+    monkeypatch.setattr(FileSystem, "exists", lambda files, path: probed.append(path) or exists(files, path))
+    everything = log.read()
+    assert rows(everything) == [("a", batch, batch) for batch in range(14)]
+    assert len(everything.inputFiles()) < 5 and len(probed) <= 8
 
 
 def test_materialized_tables_lie_in_the_shared_folder(spark):

@@ -5,10 +5,12 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from epiframe import INFLUENZA, streaming
+from epiframe import INFLUENZA, Selection, streaming
 from epiframe.definitions import named_definition
 from epiframe.sources.errors import InputError
+from epiframe.sources.prepared_store import PreparedStore
 from epiframe.sources.schemas import ADMISSIONS, DEATHS, DOSES
 from tests.support.comparison import assert_matches_sql, rows
 from tests.support.dirty_tables import dirty_admissions, dirty_deaths, dirty_doses
@@ -63,7 +65,7 @@ def test_files_of_an_unfinished_batch_are_not_read_and_the_campaign_cannot_chang
     prepared.catch_up()
     (file,) = data_files(output)
     shutil.copy(file, file.with_name("part-unfinished.parquet"))
-    assert prepared.read().count() == 1
+    assert prepared.read().count() == PreparedStore(spark, output).read(Selection(states=["AC"])).count() == 1
     with pytest.raises(InputError, match="another output folder"):
         replace(prepared, campaign=replace(INFLUENZA, vaccine_keywords=("DENGUE",))).start()
 
@@ -79,3 +81,26 @@ def test_growing_state_is_kept_on_disk_without_changing_the_session(spark, tmp_p
     assert any("rocksdb" in metric for metric in query.lastProgress.stateOperators[0].customMetrics)
     assert vaccinations.read().count() == 1
     assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize(("tasks_per_file", "fewest", "most"), [(32, 1, 1), (4, 2, 4)])
+def test_mixed_files_are_regrouped_but_a_large_slice_is_still_split(
+    spark, data, output, settings, tasks_per_file, fewest, most
+):
+    settings({"spark.sql.files.maxPartitionBytes": "1m", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    folder, states = data(doses=None), ("AC", "MG", "SP")
+    for number in range(16):
+        write_file(Path(folder, f"doses/{number}.parquet"), DOSES, [dose(uf=state) for state in states])
+    prepared = streaming.PreparedDoses(spark, folder, output, tasks_per_file=tasks_per_file)
+    prepared.catch_up()
+    assert prepared.read().count() == 48
+    for state in states:
+        assert fewest <= sum(f"source_state={state}" in file.parts for file in data_files(output)) <= most
+
+
+def test_a_landing_file_without_a_required_column_stops_the_stream(spark, data, output):
+    folder = data(doses=None)
+    write_file(Path(folder, "doses/1.parquet"), DOSES, [dose()])
+    write_file(Path(folder, "doses/2.parquet"), DOSES, [dose()], without=("ds_vacina",))
+    with pytest.raises(StreamingQueryException, match="2.parquet lacks the column ds_vacina"):
+        streaming.PreparedDoses(spark, folder, output).catch_up()
