@@ -1,8 +1,8 @@
 """Every report wired to a data folder: ``plan(spark, data_dir)`` returns its table and publishes nothing.
 
 These are what ``epiframe report`` runs. Those that depend on the campaign take one as a third argument. To change a
-threshold or to read from the prepared store instead, call the function in ``epiframe.reports`` or ``epiframe.models``
-that the plan calls. The ``sql`` folder defines the results.
+threshold, call the function in ``epiframe.reports`` or ``epiframe.models`` that the plan calls. To filter the doses or
+read them from the prepared store, see ``epiframe.dose_reports``. The ``sql`` folder defines the results.
 """
 
 import importlib

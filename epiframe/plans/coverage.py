@@ -32,6 +32,12 @@ def demographic_coverage(spark: SparkSession, data_dir: str, campaign: Campaign
     return coverage.demographic_coverage(study.doses(), study.population_groups())
 
 
+def priority_group_coverage(spark: SparkSession, data_dir: str, campaign: Campaign = INFLUENZA) -> DataFrame:
+    """Each care group's coverage of its own target, per state and year, and the people still to be reached."""
+    study = Study(spark, data_dir, campaign)
+    return coverage.priority_group_coverage(study.doses(), study.care_group_targets(), campaign)
+
+
 def cumulative_coverage(spark: SparkSession, data_dir: str, campaign: Campaign = INFLUENZA) -> DataFrame:
     """Each state's progress day by day."""
     study = Study(spark, data_dir, campaign)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from epiframe.campaign import INFLUENZA, Campaign
-from epiframe.reports import quality, sketches
+from epiframe.reports import quality, revisions, sketches
 from epiframe.sources.schemas import DOSES
 from epiframe.study import Study
 
@@ -31,3 +31,8 @@ def approx_frequent_lots(spark: SparkSession, data_dir: str, campaign: Campaign
 def dose_replacement_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of dose records that replace one another, of any vaccine, with the newest of each marked."""
     return quality.replacement_families(Study(spark, data_dir).raw(DOSES))
+
+
+def dose_count_revisions(spark: SparkSession, data_dir: str, campaign: Campaign = INFLUENZA) -> DataFrame:
+    """How new entries, corrections and cancellations changed the counts since the campaign's last month began."""
+    return revisions.count_revisions(Study(spark, data_dir).raw(DOSES), campaign, campaign.last_day.replace(day=1))

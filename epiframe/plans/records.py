@@ -6,9 +6,8 @@ from epiframe.campaign import INFLUENZA, Campaign
 from epiframe.operators.filters import DoseFilter
 from epiframe.operators.outcomes import has_diagnosis
 from epiframe.operators.preparation import ANALYSIS_COLUMNS, is_campaign_vaccine, is_in_period, type_doses
-from epiframe.operators.sampling import stratified_sample
 from epiframe.operators.unions import union_labelled
-from epiframe.reports import ingestion
+from epiframe.reports import ingestion, records
 from epiframe.sources.schemas import DOSES, HOSPITAL_STAYS
 from epiframe.study import Study
 
@@ -58,16 +57,12 @@ def filtered_dose_view(
     spark: SparkSession, data_dir: str, campaign: Campaign = INFLUENZA, filters: DoseFilter = SOUTH_EAST_PRIORITY_AGES
 ) -> DataFrame:
     """The prepared doses that pass the report filters."""
-    doses = filters.apply(Study(spark, data_dir, campaign).prepared_doses())
-    place = ["source_state", "state", "region", "municipality"]
-    return doses.select(*place, "dose_date", "age", "age_band", "sex", "race_code", "group_name")
+    return records.dose_view(filters.apply(Study(spark, data_dir, campaign).prepared_doses()))
 
 
 def stratified_dose_sample(spark: SparkSession, data_dir: str, campaign: Campaign = INFLUENZA) -> DataFrame:
     """A weighted one-percent sample of the doses in which every source state and age band is represented."""
-    strata = ["source_state", "age_band"]
-    doses = Study(spark, data_dir, campaign).doses()
-    return stratified_sample(doses.select(*strata, "dose_date", "state", "municipality", "sex", "age"), strata)
+    return records.dose_sample(Study(spark, data_dir, campaign).doses())
 
 
 def influenza_stays(spark: SparkSession, data_dir: str, campaign: Campaign = INFLUENZA) -> DataFrame:

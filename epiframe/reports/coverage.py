@@ -9,8 +9,9 @@ from epiframe.campaign import Campaign
 from epiframe.codes import ELDERLY_AGE
 from epiframe.functions.dates import each_day
 from epiframe.functions.ratios import per_100k, percent, ratio
-from epiframe.operators.aggregation import count_by, join_counts, total, weight
+from epiframe.operators.aggregation import count_by, count_dated, join_counts, total, weight
 from epiframe.operators.ordering import ranked, with_position
+from epiframe.operators.unions import union_by_name
 
 
 def coverage_by_state(doses: DataFrame, states: DataFrame) -> DataFrame:
@@ -85,6 +86,29 @@ def demographic_coverage(doses: DataFrame, population_groups: DataFrame) -> Data
     )
 
 
+def priority_group_coverage(doses: DataFrame, targets: DataFrame, campaign: Campaign) -> DataFrame:
+    """Doses and distinct people against each care group's target, per calendar year and state of residence.
+
+    A target holds for every year of the campaign. Groups with a target but no doses, and with doses but no target,
+    both get a row; null states and codes form groups. The percentages and the ``unreached`` need a positive target.
+    """
+    keys = ["year", "state", "group_code"]
+    by_person = count_dated(doses, [*keys, "co_paciente"])
+    reached = by_person.groupBy(*keys).agg(F.sum("doses").alias("doses"), F.count("co_paciente").alias("people"))
+    yearly_targets = targets.withColumn("year", F.explode(F.lit(list(campaign.years))))
+    cells = union_by_name([reached, yearly_targets]).groupBy(*keys)
+    counts = cells.agg(
+        F.max("group_name").alias("group_name"),
+        F.max("target").alias("target"),
+        total("doses").alias("doses"),
+        total("people").alias("people"),
+    )
+    unreached = F.when(F.col("target") > 0, F.greatest(F.col("target") - F.col("people"), F.lit(0)))
+    return counts.withColumns(
+        {"pct": percent("doses", "target"), "people_pct": percent("people", "target"), "unreached": unreached}
+    )
+
+
 def cumulative_coverage(doses: DataFrame, states: DataFrame, campaign: Campaign) -> DataFrame:
     """Every state on every day of the campaign: doses, their seven-day mean, and the coverage reached so far."""
     keys = ["state", "dose_date"]

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiframe.campaign import Campaign
+from epiframe.codes import FEMALE
 from epiframe.operators.aggregation import sum_by
 from epiframe.operators.ordering import first_rows, number_rows
 from epiframe.operators.outcomes import has_diagnosis
@@ -86,3 +87,26 @@ def preview(raw_doses: DataFrame, campaign: Campaign, count: int = 100) -> DataF
     """The first raw records of the campaign's vaccine by record number, however the files are laid out."""
     records = raw_doses.where(is_campaign_vaccine(campaign)).select(*_PREVIEW_COLUMNS)
     return first_rows(records, _PREVIEW_COLUMNS, count).select("pos", *_PREVIEW_COLUMNS)
+
+
+def slice_profile(prepared: DataFrame) -> DataFrame:
+    """What each stored slice holds per calendar year, for checking an import against its source. Null is a year."""
+    codes = {
+        "state": "states",
+        "municipality": "municipalities",
+        "race_code": "race_codes",
+        "group_name": "group_names",
+    }
+    keys = ["source_year", "source_state", "year"]
+    # Several distinct counts multiply their input, so the records are reduced to their combinations of codes first.
+    cells = prepared.groupBy(*keys, *codes).agg(
+        F.count("*").alias("doses"),
+        F.count_if(F.col("sex") == FEMALE).alias("female_doses"),
+        F.sum(F.col("age").cast("double")).alias("years_lived"),
+    )
+    return cells.groupBy(*keys).agg(
+        F.sum("doses").alias("doses"),
+        *(F.count_distinct(code).alias(name) for code, name in codes.items()),
+        F.sum("female_doses").alias("female_doses"),
+        (F.sum("years_lived") / F.sum("doses")).alias("mean_age"),
+    )

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiframe.functions.dates import period_label
-from epiframe.operators.aggregation import total
-from epiframe.operators.panel import MEASURES
+from epiframe.operators.aggregation import count_by, sum_by, total
+from epiframe.operators.panel import MEASURES, STATE_MONTH
+from epiframe.operators.statistics import with_gap_score
 from epiframe.operators.unions import constant_row, union_by_name
 
 
@@ -36,6 +37,21 @@ def overview(panel: DataFrame) -> DataFrame:
     return union_by_name([labelled.dropna(subset="label"), always]).groupBy("level", "label").agg(*_kpis(panel))
 
 
+def reconciliation(panel: DataFrame, prepared: DataFrame) -> DataFrame:
+    """The panel's sums beside the ``stored_doses``, in ``total`` and per non-null ``year``, ``period`` and ``state``.
+
+    The rows of states also have their gap score.
+    """
+    stored = count_by(prepared, STATE_MONTH, "stored_doses")
+    labels = {"total": F.lit("all"), "year": F.lpad("year", 4, "0"), "period": period_label(), "state": F.col("state")}
+    pairs = (column for level, label in labels.items() for column in (F.lit(level), label))
+    rows = union_by_name([panel, stored, constant_row(panel.sparkSession, stored_doses=0)])
+    labelled = rows.select("*", F.stack(F.lit(len(labels)), *pairs).alias("level", "label")).dropna(subset="label")
+    totals = sum_by(labelled, ["level", "label"], [*MEASURES, "stored_doses"])
+    gap_score = F.when(F.col("level") == "state", F.col("gap_score")).alias("gap_score")
+    return with_gap_score(totals, within=["level"]).select(*totals.columns, gap_score)
+
+
 def yearly_kpis(panel: DataFrame, years: Sequence[int]) -> DataFrame:
     """The figures of ``panel_kpis`` for each of the calendar years; zeros for a year without panel rows."""
     always = constant_row(panel.sparkSession, years=list(years)).select(F.explode("years").alias("year"))

@@ -91,12 +91,21 @@ def summary_metrics(doses: DataFrame, campaign: Campaign) -> DataFrame:
 
     Unreadable ages enter the mean as 0, and doses of unknown sex enter the denominator of both shares.
     """
-    places = doses.groupBy("state", "municipality").agg(
+    return metrics_of_places(place_totals(doses), campaign)
+
+
+def place_totals(doses: DataFrame) -> DataFrame:
+    """Per state and municipality: the doses, the sum of their ages, and the doses of women and of men."""
+    return doses.groupBy("state", "municipality").agg(
         F.count("*").alias("doses"),
         F.sum(F.col("age").cast("double")).alias("years_lived"),
         F.count_if(F.col("sex") == FEMALE).alias("female"),
         F.count_if(F.col("sex") == MALE).alias("male"),
     )
+
+
+def metrics_of_places(places: DataFrame, campaign: Campaign) -> DataFrame:
+    """The row of ``summary_metrics`` from ``place_totals``."""
     all_doses = total("doses")
     return places.agg(
         all_doses.alias("doses"),
