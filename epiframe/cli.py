@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame
 from epiframe import streaming
 from epiframe.campaign import INFLUENZA, Campaign
 from epiframe.codes import AGE_BANDS
+from epiframe.dose_reports import DOSE_REPORTS, report_from_register, report_from_store
 from epiframe.jobs.analysis import analysis_report
+from epiframe.jobs.cache_import import import_cache
 from epiframe.jobs.current_records import dose_register_upsert
 from epiframe.jobs.dashboard import dashboard_export
 from epiframe.jobs.lake import build_dose_lake
 from epiframe.jobs.panels import consolidate_panels, national_panel, yearly_gap_analysis
 from epiframe.jobs.prepare import monthly_doses_export, prepare_doses, refresh_prepared_doses
-from epiframe.jobs.state_panels import append_state_panels
+from epiframe.jobs.release import national_release
+from epiframe.jobs.state_panels import STATES_PER_STEP, append_state_panels
 from epiframe.jobs.summaries import approx_people_vaccinated, report_filter_cube
 from epiframe.jobs.validation import dose_validation
 from epiframe.operators.filters import NO_FILTER, DoseFilter
@@ -35,12 +38,14 @@ JOBS = {
     "build-lake": build_dose_lake,
     "validate": dose_validation,
     "prepare": prepare_doses,
+    "import-cache": import_cache,
     "refresh": refresh_prepared_doses,
     "monthly-doses": monthly_doses_export,
     "national-panel": national_panel,
     "state-panels": append_state_panels,
     "yearly-analysis": yearly_gap_analysis,
     "consolidate": consolidate_panels,
+    "release": national_release,
     "analysis": analysis_report,
     "dashboard": dashboard_export,
     "filter-cube": report_filter_cube,
@@ -73,14 +78,7 @@ def _run_job(arguments: argparse.Namespace) -> None:
 
 
 def _run_report(arguments: argparse.Namespace) -> None:
-    plan = all_plans()[arguments.name]
-    parameters = inspect.signature(plan).parameters
-    options = {"campaign": _campaign(arguments)} if "campaign" in parameters else {}
-    if (filters := _filters(arguments)) != NO_FILTER:
-        if "filters" not in parameters:
-            raise InputError(f"{arguments.name} takes no filters; the dashboard command applies them to many reports")
-        options["filters"] = filters
-    report = plan(build_session(), arguments.data_dir, **options)
+    report = _report(arguments)
     if arguments.output_dir is None:
         _show(report, arguments.rows)
     else:
@@ -88,6 +86,20 @@ def _run_report(arguments: argparse.Namespace) -> None:
         write(report, join(arguments.output_dir, "reports", arguments.name))
 
 
+def _report(arguments: argparse.Namespace) -> DataFrame:
+    campaign, narrowing = _campaign(arguments), (arguments.years, arguments.states, _filters(arguments))
+    if arguments.store_dir is not None:
+        store_dir, data_dir = arguments.store_dir, arguments.data_dir
+        return report_from_store(build_session(), store_dir, arguments.name, *narrowing, data_dir, campaign)
+    if arguments.data_dir is None:
+        raise InputError("A report needs --data or --store")
+    if narrowing != (None, None, NO_FILTER):
+        return report_from_register(build_session(), arguments.data_dir, arguments.name, *narrowing, campaign)
+    plan = all_plans()[arguments.name]
+    options = {"campaign": campaign} if "campaign" in inspect.signature(plan).parameters else {}
+    return plan(build_session(), arguments.data_dir, **options)
+
+
 def _run_stream(arguments: argparse.Namespace) -> None:
     table = STREAMS[arguments.name](build_session(), arguments.data_dir, arguments.output_dir, _campaign(arguments))
     table.start(arguments.every).awaitTermination()
@@ -98,7 +110,8 @@ def _list(_: argparse.Namespace) -> None:
     for title, entries in (("Reports", all_plans()), ("Streams", STREAMS)):
         print(f"{title}:")
         for name, entry in entries.items():
-            print(f"  {name:<30}{_summary(entry)}")
+            print(f"  {name:<28}{'*' if name in DOSE_REPORTS else ' '} {_summary(entry)}")
+    print("* also takes years, states, filters and a prepared store")
 
 
 def _show(table: DataFrame, rows: int) -> None:
@@ -136,7 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         add_command(name, _summary(job), _run_job, [*inspect.signature(job).parameters, "rows"])
 
-    parameters = ["data_dir", "campaign", "filters", "rows"]
+    parameters = ["data_dir", "store_dir", "years", "states", "campaign", "filters", "rows"]
     report = add_command("report", "Show or write one report.", _run_report, parameters)
     report.add_argument("name", choices=all_plans(), metavar="NAME", help="a report named by the list command")
     report.add_argument("--output", dest="output_dir", metavar="DIR", help="write it to DIR/reports/NAME")
@@ -155,7 +168,12 @@ def _add_options(command: argparse.ArgumentParser, parameters: Sequence[str]) ->
     """Add the options that stand for the given parameters of a job."""
     add = command.add_argument
     if "data_dir" in parameters:
-        add("--data", dest="data_dir", metavar="DIR", required=True, help="the folder with the input tables")
+        required = "cache_dir" not in parameters and "store_dir" not in parameters
+        add("--data", dest="data_dir", metavar="DIR", required=required, help="the folder with the input tables")
+    if "cache_dir" in parameters:
+        add("--cache", dest="cache_dir", metavar="DIR", required=True, help="the folder with cache_pni_YEAR folders")
+    if "store_dir" in parameters:
+        add("--store", dest="store_dir", metavar="DIR", help="take the doses from this output folder's prepared store")
     if "output_dir" in parameters:
         add("--output", dest="output_dir", metavar="DIR", required=True, help="the folder that all outputs go below")
     if "years" in parameters:
@@ -164,6 +182,8 @@ def _add_options(command: argparse.ArgumentParser, parameters: Sequence[str]) ->
         add("--states", nargs="+", metavar="STATE", help="source states (default: all)")
     if "resume" in parameters:
         add("--resume", action="store_true", help="keep what an earlier run finished")
+    if "states_per_step" in parameters:
+        add("--states-per-step", type=int, default=STATES_PER_STEP, metavar="N", help="states that are stored at once")
     if "rows" in parameters:
         add("--rows", type=int, default=20, help="how many rows of the result to print (default: 20)")
     if "filters" in parameters:

@@ -9,14 +9,15 @@ from epiframe.campaign import INFLUENZA, Campaign
 from epiframe.jobs.prepare import load_or_prepare
 from epiframe.jobs.scope import States, Years, open_study
 from epiframe.operators.aggregation import count_by
-from epiframe.operators.outcomes import dated_cases
+from epiframe.operators.outcomes import dated_cases, type_admissions
 from epiframe.operators.panel import STATE_MONTH, join_outcomes
 from epiframe.operators.statistics import pearson_test
 from epiframe.reports import coverage, demographics, priorities, uptake
 from epiframe.sources.csv_files import write_csv_tables
 from epiframe.sources.errors import MissingInputError, reporting_unreadable_files
-from epiframe.sources.filesystem import join
+from epiframe.sources.filesystem import FileSystem, join
 from epiframe.sources.prepared_store import PreparedStore
+from epiframe.sources.schemas import ADMISSIONS, empty_table
 from epiframe.sources.workspace import materialize, output_folder
 from epiframe.study import Study
 
@@ -37,15 +38,20 @@ def analysis_report(
     """Deliver the coverage, demographic, gap and correlation tables in ``analysis``, and return the headline figures.
 
     Prepared doses are read from the store, and prepared first where it lacks them. The gap and correlation tables
-    are skipped if there is no admissions register.
+    are skipped if there is no admissions register, and an earlier run's versions of them are then emptied.
     """
     output_dir = output_folder(spark, output_dir)
     study = open_study(spark, data_dir, years, states, campaign)
-    prepared = load_or_prepare(study, PreparedStore(spark, output_dir))
+    return deliver_analysis(study, load_or_prepare(study, PreparedStore(spark, output_dir)), output_dir)
 
-    # One pass over the records feeds every table that needs neither municipalities nor single years of age.
+
+def deliver_analysis(study: Study, prepared: DataFrame, output_dir: str) -> DataFrame:
+    """Deliver the tables of ``analysis_report`` from these prepared doses, and return the headline figures."""
+    folder = join(output_dir, "analysis")
+    # Two passes over different columns of the records feed every table.
     counts = materialize(count_by(prepared, [*_RUN_KEYS, "age_band", "sex", "race_code"]))
-    metrics = materialize(uptake.summary_metrics(prepared, campaign))
+    places = materialize(uptake.place_totals(prepared))
+    metrics = uptake.metrics_of_places(places, study.campaign)
     tables = {
         "summary_metrics": metrics,
         "coverage_by_state": coverage.coverage_by_state(counts, study.states()),
@@ -53,19 +59,25 @@ def analysis_report(
         "doses_by_age_band": demographics.doses_by_age_band(counts),
         "doses_by_sex": demographics.doses_by_sex(counts),
         "doses_by_race": demographics.doses_by_race(counts),
-        "lowest_municipalities": priorities.lowest_municipalities(prepared),
-        **_admission_tables(study, counts),
+        "lowest_municipalities": priorities.lowest_municipalities(places),
+        **_admission_tables(study, counts, folder),
     }
-    write_csv_tables(tables, join(output_dir, "analysis"))
+    write_csv_tables(tables, folder)
     return metrics
 
 
-def _admission_tables(study: Study, dose_counts: DataFrame) -> dict[str, DataFrame]:
+def _admission_tables(study: Study, dose_counts: DataFrame, folder: str) -> dict[str, DataFrame]:
     try:
-        records = replace(study, outcomes_optional=False).admissions()
+        return _gap_and_correlation(study, dose_counts, replace(study, outcomes_optional=False).admissions())
     except MissingInputError as error:
-        logger.warning("%s; skipping the gap ranking and the correlation, whose earlier versions stay", error)
-        return {}
+        logger.warning("%s; skipping the gap ranking and the correlation", error)
+    no_records = type_admissions(empty_table(study.spark, ADMISSIONS.columns))
+    earlier = FileSystem(study.spark).names(folder)
+    tables = _gap_and_correlation(study, dose_counts, no_records)
+    return {name: table.limit(0) for name, table in tables.items() if name in earlier}
+
+
+def _gap_and_correlation(study: Study, dose_counts: DataFrame, records: DataFrame) -> dict[str, DataFrame]:
     admissions = materialize(count_by(dated_cases(records, study.campaign.diagnoses), _RUN_KEYS, "admissions"))
     panel = join_outcomes(count_by(dose_counts, _RUN_KEYS), admissions, keys=_RUN_KEYS)
     return {

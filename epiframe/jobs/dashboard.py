@@ -1,5 +1,8 @@
 """The tables behind a dashboard, for one choice of filters."""
 
+import logging
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +14,15 @@ from epiframe.operators.filters import NO_FILTER, DoseFilter
 from epiframe.operators.panel import build_panel
 from epiframe.operators.unions import union_labelled
 from epiframe.reports import associations, demographics, overview, priorities, uptake
+from epiframe.sources.appended_panels import PublishedPanels
 from epiframe.sources.csv_files import read_csv, write_csv_tables
 from epiframe.sources.errors import reporting_unreadable_files
 from epiframe.sources.filesystem import join
-from epiframe.sources.panel_files import YearlyPanels
 from epiframe.sources.prepared_store import PreparedStore
 from epiframe.sources.workspace import materialize, output_folder
 
+logger = logging.getLogger(__name__)
+
 
 @reporting_unreadable_files()
 def dashboard_export(
@@ -31,17 +36,21 @@ def dashboard_export(
 ) -> DataFrame:
     """Deliver one CSV table per dashboard chart in ``dashboard``, and return how many rows each one got.
 
-    Charts of outcomes come from the published panels, or from a panel made on the spot if none is published. Charts
-    of doses come from the prepared store, completed where it has holes, and only they follow ``filters``.
+    Charts of outcomes come from the published or appended panels, and for a year without one from a panel made on the
+    spot. Charts of doses come from the prepared store, completed where it has holes, and only they follow ``filters``.
     """
     output_dir = output_folder(spark, output_dir)
     study = open_study(spark, data_dir, years, states, campaign)
-    prepared = load_or_prepare(study, PreparedStore(spark, output_dir))
-    panel = YearlyPanels(spark, output_dir).read(study.selection)
-    if panel.isEmpty():
-        panel = build_panel(prepared, study.outcomes(), campaign)
+    store = PreparedStore(spark, output_dir)
+    prepared = load_or_prepare(study, store)
+    published = PublishedPanels(spark, output_dir, study.selection)
+    panel = published.read()
+    if unpublished := sorted({year for year, _ in store.slices(study.selection)} - set(published.years)):
+        logger.info("Building the panel of %s on the spot, since none is published", ", ".join(unpublished))
+        rest = replace(study, selection=replace(study.selection, years=unpublished))
+        panel = panel.unionByName(build_panel(store.read(rest.selection), rest.outcomes(), campaign))
 
-    tables = _panel_tables(materialize(panel), campaign) | _dose_tables(filters.apply(prepared))
+    tables = panel_tables(materialize(panel), campaign) | _dose_tables(filters.apply(prepared))
     folder = join(output_dir, "dashboard")
     write_csv_tables(tables, folder)
     delivered = {
@@ -51,7 +60,8 @@ def dashboard_export(
     return union_labelled(delivered, "chart")
 
 
-def _panel_tables(panel: DataFrame, campaign: Campaign) -> dict[str, DataFrame]:
+def panel_tables(panel: DataFrame, campaign: Campaign) -> dict[str, DataFrame]:
+    """The reports that are made from the panel, by name."""
     return {
         "overview": overview.overview(panel),
         "outcome_trends": associations.outcome_trends(panel),

@@ -6,8 +6,9 @@ from epiframe.campaign import INFLUENZA, Campaign
 from epiframe.functions.dates import period_label
 from epiframe.jobs.prepare import rebuild
 from epiframe.jobs.scope import States, Years, open_study
-from epiframe.operators.panel import MEASURES, PANEL_KEYS, build_panel, monthly_totals, months_with_doses
+from epiframe.operators.panel import MEASURES, build_panel, monthly_totals, months_with_doses
 from epiframe.reports.priorities import yearly_gap_ranking
+from epiframe.sources.appended_panels import PublishedPanels
 from epiframe.sources.csv_files import write_csv
 from epiframe.sources.errors import reporting_unreadable_files
 from epiframe.sources.filesystem import join
@@ -57,8 +58,13 @@ def yearly_gap_analysis(
 
 @reporting_unreadable_files()
 def consolidate_panels(spark: SparkSession, output_dir: str, years: Years = None) -> DataFrame:
-    """Stack the published yearly panels, label their periods, and export them as CSV in ``consolidated_panel``."""
-    panels = YearlyPanels(spark, output_dir).read(Selection(years))
-    report = panels.select(*PANEL_KEYS, period_label().alias("period"), *MEASURES)
-    write_csv(report.coalesce(1).sortWithinPartitions(*PANEL_KEYS), join(output_dir, "consolidated_panel"))
+    """Stack the published and the appended yearly panels, label their periods, and export them as one CSV."""
+    return export_consolidated(PublishedPanels(spark, output_dir, Selection(years)).read(), output_dir)
+
+
+def export_consolidated(panel: DataFrame, output_dir: str) -> DataFrame:
+    """Replace ``consolidated_panel`` by the panel's rows with their periods, in order, and return those."""
+    keys = [name for name in panel.columns if name not in MEASURES]
+    report = panel.select(*keys, period_label().alias("period"), *MEASURES)
+    write_csv(report.coalesce(1).sortWithinPartitions(*keys), join(output_dir, "consolidated_panel"))
     return report

@@ -1,11 +1,9 @@
 """The panel built up source state by source state, so that a long run can be stopped and taken up again."""
 
-import json
 import logging
 from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import replace
 from itertools import batched
-from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,29 +11,16 @@ from epiframe.campaign import INFLUENZA, Campaign
 from epiframe.jobs.scope import States, Years, open_study
 from epiframe.operators.aggregation import count_by
 from epiframe.operators.panel import build_source_state_panels
+from epiframe.sources.appended_panels import AppendedPanels, UnitReport
 from epiframe.sources.errors import InputError, reporting_unreadable_files
-from epiframe.sources.filesystem import FileSystem, join
-from epiframe.sources.panel_files import from_published_names, panel_folders, to_published_names
+from epiframe.sources.panel_files import to_published_names
 from epiframe.sources.registers import Selection
 from epiframe.sources.workspace import materialize, output_folder
 from epiframe.study import Study
 
 logger = logging.getLogger(__name__)
 
-_UNIT_KEYS = ("run_year", "source_state")
-
-
-@dataclass(frozen=True)
-class UnitReport:
-    """How one source year and source state went: its number of doses, or why it failed."""
-
-    run_year: str
-    source_state: str
-    doses: int | None = None
-    error: str | None = None
-
-    def __str__(self) -> str:
-        return f"{self.run_year} {self.source_state}: {self.error or f'{self.doses} doses'}"
+STATES_PER_STEP = 14
 
 
 class StatePanels:
@@ -47,11 +32,9 @@ class StatePanels:
 
     def __init__(self, study: Study, output_dir: str) -> None:
         self._study = study
-        self._files = FileSystem(study.spark)
-        self._output = panel_folders(study.spark, join(output_dir, "state_panels"), _UNIT_KEYS)
-        self._progress_folder = join(self._output.path, "_progress")
+        self._output = AppendedPanels(study.spark, output_dir)
 
-    def steps(self, resume: bool = False, states_per_step: int = 14) -> Iterator[list[UnitReport]]:
+    def steps(self, resume: bool = False, states_per_step: int = STATES_PER_STEP) -> Iterator[list[UnitReport]]:
         """Work through the unfinished units, yielding the reports of each step once it is safely stored.
 
         Args:
@@ -60,22 +43,29 @@ class StatePanels:
         """
         units = self._study.deliveries
         years = sorted({year for year, _ in units})
-        if not resume:
-            self._save([report for report in self.progress() if report.run_year not in years])
+        kept = [report for report in self.progress() if resume or report.run_year not in years]
+        known = {(report.run_year, report.source_state) for report in kept}
+        if due := [UnitReport(*unit) for unit in units if unit not in known]:
+            self._output.save_progress(kept + due)
         for year in years:
             finished = self._finished_states(year)
             pending = [state for unit_year, state in units if unit_year == year and state not in finished]
             for states in batched(pending, states_per_step):
                 yield self._append(year, states)
 
+    def finish(self, resume: bool = False, states_per_step: int = STATES_PER_STEP) -> None:
+        """Take all ``steps``. A unit with faulty input does not hold up the others, but is raised at the end."""
+        failures = [report for step in self.steps(resume, states_per_step) for report in step if report.error]
+        if failures:
+            raise InputError("; ".join(map(str, failures)))
+
     def progress(self) -> list[UnitReport]:
-        """The latest report of every unit that has been tried."""
-        saved = self._progress_files()
-        return [UnitReport(**fields) for fields in json.loads(self._files.read_text(saved[-1]))] if saved else []
+        """The latest report of every unit that a run has taken on."""
+        return self._output.progress()
 
     def read(self) -> DataFrame:
         """What the outputs of the selected years hold."""
-        return from_published_names(self._output.read(self._study.selection.wanted("run_year")))
+        return self._output.read(Selection(self._study.selection.years))
 
     def _append(self, year: str, states: Sequence[str]) -> list[UnitReport]:
         """Append some units. If their input is faulty, halve them until the fault is pinned on single units."""
@@ -88,7 +78,7 @@ class StatePanels:
                 return self._append(year, states[:middle]) + self._append(year, states[middle:])
             reports = [UnitReport(year, states[0], error=str(error))]
         others = [report for report in self.progress() if report.run_year != year or report.source_state not in states]
-        self._save(others + reports)
+        self._output.save_progress(others + reports)
         for report in reports:
             logger.log(logging.ERROR if report.error else logging.INFO, "%s", report)
         return reports
@@ -99,24 +89,13 @@ class StatePanels:
         study = replace(self._study, selection=Selection([year], states), outcomes_optional=True)
         rows = materialize(build_source_state_panels(study.doses(), study.outcomes(), study.campaign))
         if self._finished_states(year):
-            self._output.replace(to_published_names(rows))
+            self._output.table.replace(to_published_names(rows))
         else:
-            self._output.start_over(year, to_published_names(rows))
+            self._output.table.start_over(year, to_published_names(rows))
         return dict(count_by(rows, ["source_state"]).collect())
 
     def _finished_states(self, year: str) -> set[str]:
-        return {report.source_state for report in self.progress() if report.run_year == year and not report.error}
-
-    def _save(self, reports: list[UnitReport]) -> None:
-        """Every save is a new numbered file, because not all storage can replace a file in one step."""
-        saved = self._progress_files()
-        number = int(PurePosixPath(saved[-1]).stem) + 1 if saved else 0
-        content = json.dumps([asdict(report) for report in reports], indent=1)
-        self._files.write_text(join(self._progress_folder, f"{number:09d}.json"), content)
-
-    def _progress_files(self) -> list[str]:
-        names = self._files.names(self._progress_folder)
-        return [join(self._progress_folder, name) for name in names if name.endswith(".json")]
+        return {unit.source_state for unit in self.progress() if unit.run_year == year and unit.doses is not None}
 
 
 def append_state_panels(
@@ -127,13 +106,12 @@ def append_state_panels(
     states: States = None,
     campaign: Campaign = INFLUENZA,
     resume: bool = False,
+    states_per_step: int = STATES_PER_STEP,
 ) -> DataFrame:
     """Build each year's panel a few source states at a time, in a way that can be resumed after a stop.
 
     A unit with faulty input does not hold up the others, but the job ends with an error that lists it.
     """
     panels = StatePanels(open_study(spark, data_dir, years, states, campaign), output_folder(spark, output_dir))
-    failures = [report for step in panels.steps(resume) for report in step if report.error]
-    if failures:
-        raise InputError("; ".join(map(str, failures)))
+    panels.finish(resume, states_per_step)
     return panels.read()

@@ -32,7 +32,7 @@ class TestRuns:
     def test_all_jobs_can_share_one_output_folder(self, data, output):
         folder = data(doses=[dose()])
         for command in JOBS:
-            source = [] if command == "consolidate" else ["--data", folder]
+            source = {"consolidate": [], "import-cache": ["--cache", folder]}.get(command, ["--data", folder])
             assert main([command, *source, "--output", output, "--rows", "0"]) == 0
 
     def test_a_report_is_shown_or_written(self, data, output, capsys):
@@ -46,9 +46,17 @@ class TestRuns:
         options = ["--data", data(doses=[dose(), dose(uf="SP")]), "--output", output, "--source-states", "AC"]
         assert main(["report", "filtered_dose_view", *options]) == 0
         assert [row[0] for row in csv_rows(f"{output}/reports/filtered_dose_view")] == ["source_state", "AC"]
-        assert main(["report", "monthly_series", *options]) == 1
+        assert main(["report", "hospital_severity", *options]) == 1
         assert "takes no filters" in caplog.text
 
+    def test_a_dose_report_is_narrowed_alike_from_the_register_and_from_the_store(self, data, output):
+        folder = data(doses=[dose(), dose(uf="SP"), dose(ano="2026"), dose(nu_idade_paciente="70")])
+        assert main(["prepare", "--data", folder, "--output", output, "--rows", "0"]) == 0
+        options = ["--output", output, "--years", "2025", "--states", "AC", "--age-bands", "30-39"]
+        for source in (["--data", folder], ["--store", output]):
+            assert main(["report", "monthly_series", *source, *options]) == 0
+            assert csv_rows(f"{output}/reports/monthly_series")[1:] == [["2025", "5", "2025-05", "1", "1"]]
+
     def test_a_stream_needs_a_folder(self, data, output, caplog):
         assert main(["stream", "person_status", "--data", data(doses=[dose()]), "--output", output]) == 1
         assert "needs a folder" in caplog.text

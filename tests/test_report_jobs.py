@@ -14,7 +14,7 @@ from epiframe.jobs.summaries import report_filter_cube
 from epiframe.jobs.validation import dose_validation
 from epiframe.operators.filters import DoseFilter
 from tests.support.comparison import assert_csv_matches_sql, csv_rows, rows
-from tests.support.tables import admission, data_files, dose
+from tests.support.tables import admission, data_files, dose, write_tables
 
 
 def test_every_analysis_table_matches_its_definition(spark, dirty_dir, output):
@@ -39,6 +39,13 @@ def test_the_analysis_reuses_the_store_and_goes_on_without_admissions(spark, dat
     assert data_files(f"{output}/prepared_doses") == stored
 
 
+def test_an_analysis_without_admissions_empties_the_earlier_gap_table(spark, data, output, tmp_path):
+    analysis_report(spark, data(doses=[dose()], admissions=[admission()]), output)
+    assert len(csv_rows(f"{output}/analysis/top_gap_states")) == 2
+    analysis_report(spark, write_tables(tmp_path / "later", doses=[dose()], admissions=None), output)
+    assert len(csv_rows(f"{output}/analysis/top_gap_states")) == 1
+
+
 def test_dashboard_filters_narrow_the_dose_charts_but_not_the_published_panel(spark, data, output):
     doses = [dose(), dose(sg_uf_paciente="SP", nu_idade_paciente="70")]
     national_panel(spark, data(doses=doses, admissions=[admission()]), output)
