@@ -23,7 +23,7 @@ class Graph:
 
     @classmethod
     def build(cls, vectors: np.ndarray, levels: np.ndarray, links: int, beam: int) -> "Graph":
-        """Insert vectors that are sorted by falling level. A node has ``links`` places, and twice that at the bottom."""
+        """Insert vectors, sorted by falling level. A node has ``links`` places, and twice that at the bottom."""
         sizes = [int(np.sum(levels >= level)) for level in range(levels[0] + 1)]
         widths = [2 * links] + [links] * levels[0]
         graph = cls(vectors, [np.full(shape, -1, np.int32) for shape in zip(sizes, widths)])

@@ -1,7 +1,8 @@
 """Finding toxic passages as maximal-scoring segments of word log-odds.
 
-1. A word scores its log-odds of occurring in toxic rather than clean documents, under a Dirichlet prior and less two
-   standard errors (Monroe, Colaresi and Quinn, 2008). Every word also pays a toll, so ordinary text drifts downwards.
+1. A token scores its log-odds of occurring in toxic rather than clean documents, under a Dirichlet prior and less two
+   standard errors (Monroe, Colaresi and Quinn, 2008). A word takes the better score of two tokens, itself and its stem,
+   so a rare inflection of an insult counts too. Every word also pays a toll, so ordinary text drifts downwards.
 2. One linear scan finds all maximal-scoring segments of a text (Ruzzo and Tompa, 1999).
 3. In a clean text of n words, ``K n exp(-λ s)`` segments are expected to score s or more, so the best score follows
    an extreme-value law (Karlin and Altschul, 1990). This expectation is a segment's E-value. It keeps a long clean
@@ -26,6 +27,7 @@ from epiframe.llm.words import Words, distinct_within, ngrams
 from epiframe.sources.workspace import materialize
 
 _PASSAGES = "array<struct<start: long, end: long, score: double, e_value: double>>"
+_STEM_BYTES = 5
 _STANDARD_ERRORS = 2
 _LEAST_TOLL = 0.01
 # A word that recurs within this many words is no new evidence.
@@ -45,7 +47,7 @@ class _Segments(NamedTuple):
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The sorted keys of the words that speak for toxicity, their log-odds, and the toll that every word pays."""
+    """The sorted keys of the tokens that speak for toxicity, their log-odds, and the toll that every word pays."""
 
     keys: np.ndarray
     log_odds: np.ndarray
@@ -53,12 +55,14 @@ class Lexicon:
 
     def segments(self, words: Words) -> _Segments:
         """All maximal-scoring segments of each text."""
-        places, entries = HashLookup(self.keys).find(_word_keys(words.hashes))
-        owners = np.searchsorted(words.offsets, places, "right") - 1
-        by_word = np.argsort(entries, kind="stable")
-        fresh = run_starts(entries[by_word], owners[by_word]) | (np.diff(places[by_word], prepend=0) > _REPEAT_DISTANCE)
-        gaining = np.sort(by_word[fresh & (self.log_odds[entries[by_word]] > self.toll)])
-        places, owners, log_odds = places[gaining], owners[gaining], self.log_odds[entries[gaining]].tolist()
+        tokens, entries = HashLookup(self.keys).find(_token_keys(_tokens(words)))
+        places, first_tokens = np.unique(tokens // 2, return_index=True)
+        log_odds = np.maximum.reduceat(self.log_odds[entries], first_tokens)
+        owners, hashes = np.searchsorted(words.offsets, places, "right") - 1, words.hashes[places]
+        by_word = np.argsort(hashes, kind="stable")
+        fresh = run_starts(hashes[by_word], owners[by_word]) | (np.diff(places[by_word], prepend=0) > _REPEAT_DISTANCE)
+        gaining = np.sort(by_word[fresh & (log_odds[by_word] > self.toll)])
+        places, owners, log_odds = places[gaining], owners[gaining], log_odds[gaining].tolist()
 
         in_text = (places - words.offsets[owners]).tolist()
         borders = [*np.flatnonzero(run_starts(owners)).tolist(), len(owners)]
@@ -124,7 +128,7 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_words: int = 200_000, prior: float = 3.0
+    documents: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_tokens: int = 200_000, prior: float = 3.0
 ) -> ToxicityModel:
     """Learn the lexicon and the calibration. With no examples at all, every text scores 0.
 
@@ -135,13 +139,13 @@ def fit_toxicity(
         documents: ``doc_id`` and ``text``. Only the text's words are inputs of the model.
         labels: Two columns: the ``doc_id``, and 1 for a toxic text or 0 for a clean one; see ``joins.labelled_sample``.
         max_examples: The bound on the labelled rows that are learnt from.
-        max_words: The bound on the lexicon, which travels with the job. It keeps the words that score highest.
+        max_tokens: The bound on the lexicon, which travels with the job. It keeps the tokens that score highest.
         prior: The Dirichlet prior's pseudo-count per word, shared between the classes in proportion to their sizes.
     """
     sample = materialize(labelled_sample(documents, labels, max_examples).withColumn("family", _copy_family()))
     originals = sample.groupBy("family", "label").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
     examples = sample.join(F.broadcast(originals), "doc_id").select("doc_id", "label", "text")
-    lexicon, *without_own = _lexicons(examples, max_words, prior)
+    lexicon, *without_own = _lexicons(examples, max_tokens, prior)
 
     def rescan(rows: pa.RecordBatch) -> pa.RecordBatch:
         words, labels = Words(rows["text"]), rows["label"].to_numpy()
@@ -200,8 +204,13 @@ def maximal_segments(places: Sequence[int], gains: Sequence[float], toll: float)
     return [(first, last, after - before) for first, last, before, after, _ in stack]
 
 
-def _word_keys(hashes: np.ndarray) -> np.ndarray:
-    """The 48 bits of a word's hash that ``distinct_within`` keeps, moved to where ``HashLookup`` looks first."""
+def _tokens(words: Words) -> np.ndarray:
+    """The hash of each word, followed by that of its stem."""
+    return np.column_stack([words.hashes, words.stem_hashes(_STEM_BYTES)]).ravel()
+
+
+def _token_keys(hashes: np.ndarray) -> np.ndarray:
+    """The 48 bits of a token's hash that ``distinct_within`` keeps, moved to where ``HashLookup`` looks first."""
     return hashes << 16
 
 
@@ -221,16 +230,16 @@ def _copy_family() -> Column:
 
 def _document_frequencies(examples: pa.RecordBatch) -> pa.RecordBatch:
     words = Words(examples["text"])
-    present, _, offsets = distinct_within(words.hashes, words.offsets)
-    keys, entries, texts = np.unique(_word_keys(present), return_inverse=True, return_counts=True)
+    present, _, offsets = distinct_within(_tokens(words), 2 * words.offsets)
+    keys, entries, texts = np.unique(_token_keys(present), return_inverse=True, return_counts=True)
     toxic = np.bincount(entries, examples["label"].to_numpy()[owners_of(offsets)]).astype(np.int64)
-    return pa.record_batch({"word": keys.view(np.int64), "toxic": toxic, "clean": texts - toxic})
+    return pa.record_batch({"token": keys.view(np.int64), "toxic": toxic, "clean": texts - toxic})
 
 
-def _lexicons(examples: DataFrame, max_words: int, prior: float) -> list[Lexicon]:
+def _lexicons(examples: DataFrame, max_tokens: int, prior: float) -> list[Lexicon]:
     """The lexicon of all examples, and its versions for a clean and for a toxic example that is itself left out."""
-    partial = map_slices(examples, _document_frequencies, "word long, toxic long, clean long")
-    counts = materialize(partial.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+    partial = map_slices(examples, _document_frequencies, "token long, toxic long, clean long")
+    counts = materialize(partial.groupBy("token").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     toxic_total, clean_total = ((total or 0) + 1 for total in counts.agg(F.sum("toxic"), F.sum("clean")).first())
     toxic_prior = prior * toxic_total / (toxic_total + clean_total)
     clean_prior = prior - toxic_prior
@@ -243,12 +252,12 @@ def _lexicons(examples: DataFrame, max_words: int, prior: float) -> list[Lexicon
 
     versions = {"all": log_odds(0, 0), "less_a_clean": log_odds(0, 1), "less_a_toxic": log_odds(1, 0)}
     telling = counts.withColumns(versions).where(F.col("less_a_clean") > 0)
-    table = telling.orderBy(F.desc("less_a_clean"), "word").limit(max_words).toArrow()
-    table = table.take(np.argsort(table["word"].to_numpy().view(np.uint64)))
+    table = telling.orderBy(F.desc("less_a_clean"), "token").limit(max_tokens).toArrow()
+    table = table.take(np.argsort(table["token"].to_numpy().view(np.uint64)))
     # With this toll, the scores are the log-likelihood ratios of a word distribution tilted towards the lexicon.
     tilt = np.sum((table["clean"].to_numpy() + clean_prior) * np.expm1(table["all"].to_numpy())) / clean_total
     toll = max(float(np.log1p(tilt)), _LEAST_TOLL)
-    return [Lexicon(table["word"].to_numpy().view(np.uint64), table[name].to_numpy(), toll) for name in versions]
+    return [Lexicon(table["token"].to_numpy().view(np.uint64), table[name].to_numpy(), toll) for name in versions]
 
 
 def _calibrated(lexicon: Lexicon, scanned: pa.Table) -> ToxicityModel:

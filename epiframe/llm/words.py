@@ -68,6 +68,10 @@ class Words:
         widths = _character_widths(self.data[self.starts])
         return _leading_bytes(written, starts, widths) != _leading_bytes(self.data, self.starts, widths)
 
+    def stem_hashes(self, length: int) -> np.ndarray:
+        """A hash of each word's first bytes, up to eight. It differs from the hash of a word with just those bytes."""
+        return mix(~_leading_bytes(self.data, self.starts, np.minimum(self.ends - self.starts, length)))
+
     def character_spans(self, first_words: np.ndarray, last_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where runs of words start and end in their own texts, in characters from 0, the end excluded."""
         continuations = np.flatnonzero(self.data & 0xC0 == 0x80)

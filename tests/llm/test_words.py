@@ -18,7 +18,8 @@ def test_words_equal_those_of_a_regular_expression(texts):
     words = Words(pa.array(["skipped", *texts], pa.string())[1:])
     expected = [word for text in texts for word in words_of(text)]
     everyone = words.starts.argsort()
-    written = [texts[own][start:end] for own, start, end in zip(words.owners, *words.character_spans(everyone, everyone))]
+    spans = zip(words.owners, *words.character_spans(everyone, everyone))
+    written = [texts[own][start:end] for own, start, end in spans]
 
     assert words.counts.tolist() == [len(words_of(text)) for text in texts]
     assert [words_of(word)[0] for word in written] == expected
