@@ -14,6 +14,8 @@ from epiframe.llm.arrays import offsets_of
 SLICE_BYTES = 2**20
 SLICE_ROWS = 2**16
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 type TextFunction = Callable[[pa.Array], pa.Array]
 
 
@@ -27,6 +29,12 @@ def identified_texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), clean_text().alias("text")).dropna(subset="doc_id")
 
 
+def bound_batch_bytes(spark: SparkSession) -> None:
+    """Unless the session has its own setting, send Python batches of 8 MB. An executor holds several copies of each."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
+
+
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut texts into runs of at most ``max_bytes``. A longer text is a run of its own, and is never cut."""
     offsets, start = offsets_of(pc.binary_length(texts).to_numpy()), 0
@@ -39,6 +47,7 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
 
 def text_column(function: TextFunction, kind: str, text: Column | str = "text", max_bytes: int = SLICE_BYTES) -> Column:
     """A column of the SQL type ``kind``, computed by a function that gives one value for each text of a slice."""
+    bound_batch_bytes(SparkSession.active())
 
     @F.arrow_udf(kind)
     def of_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -61,6 +70,7 @@ def map_slices(
     rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, max_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """Turn slices of rows that have a ``text`` into any number of other rows."""
+    bound_batch_bytes(rows.sparkSession)
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiframe.llm.arrays import binary_array, bytes_of, ranges, run_starts
-from epiframe.llm.batches import clean_text, identified_texts, map_slices, slices, text_column
+from epiframe.llm.batches import bound_batch_bytes, clean_text, identified_texts, map_slices, slices, text_column
 from epiframe.llm.jaccard import JaccardThreshold
 from epiframe.llm.joins import likely_listed, release_shuffle_files
 from epiframe.llm.prefix_join import CONTESTED_SCHEMA, POSTING, PrefixJoin, frequency_levels
@@ -124,6 +124,7 @@ def _word_levels(texts: DataFrame) -> tuple[np.ndarray, int]:
         levels = frequency_levels(totals).tobytes()
         yield pa.record_batch({"row": part["row"][:1], "levels": [levels], "words": [int(totals.sum())]})
 
+    bound_batch_bytes(texts.sparkSession)
     partial = texts.select("text").mapInArrow(count, "row long, counts binary")
     rows = partial.groupBy("row").applyInArrow(add_up, "row long, levels binary, words long").toArrow()
     levels = np.zeros((_COUNT_CELLS // _CELLS_PER_ROW, _CELLS_PER_ROW), np.uint8)
@@ -134,7 +135,8 @@ def _word_levels(texts: DataFrame) -> tuple[np.ndarray, int]:
 def _contested_postings(texts: DataFrame, join: PrefixJoin) -> DataFrame:
     """Shuffle all postings into buckets of whole lists, whose number grows with the corpus, and search each."""
     levels, words = _word_levels(texts)
-    buckets = max(words // _WORDS_PER_BUCKET, 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = tasks * (words // (tasks * _WORDS_PER_BUCKET) + 1)
 
     def post(rows: pa.RecordBatch) -> pa.RecordBatch:
         split = pc.split_pattern(rows["text"], "\n")
@@ -142,10 +144,10 @@ def _contested_postings(texts: DataFrame, join: PrefixJoin) -> DataFrame:
         doc_ids = np.repeat(rows["doc_id"].to_numpy(), line_counts)
         line_ids = ranges(rows["checksum"].to_numpy() << 32, line_counts)
         postings = np.concatenate([join.postings(lines[at], doc_ids[at], line_ids[at], levels) for at in slices(lines)])
-        return _packed(postings, (join.list_ids(postings) % buckets).view(np.int64))
+        return _packed(postings, (join.list_ids(postings) % buckets).astype(np.int32))
 
     checked = texts.withColumn("checksum", _checksum())
-    packed = map_slices(checked, post, "bucket long, data binary", _POSTING_SLICE_BYTES)
+    packed = map_slices(checked, post, "bucket int, data binary", _POSTING_SLICE_BYTES).repartitionById(tasks, "bucket")
     return packed.groupBy("bucket").applyInArrow(lambda rows: join.contested(_unpacked(rows)), CONTESTED_SCHEMA)
 
 
