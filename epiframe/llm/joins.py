@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A Bloom filter has at most this many 64-bit words, whatever the number of keys: about 20 MB as a broadcast table.
+# A Bloom filter has at most this many 64-bit words, whatever the number of keys: under 40 MB as a broadcast table.
 _FILTER_WORDS = 2**19
 
 
@@ -27,6 +27,21 @@ def without_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
     return screened.where(~F.col("likely")).select("row.*").unionByName(cleared)
 
 
+def salts_in_use(spread_by: str) -> Column:
+    """Aggregate: ``salts``, a mask of the parts that a group's rows are spread over; see ``join_group_summaries``."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _salt(spread_by))).alias("salts")
+
+
+def join_group_summaries(rows: DataFrame, summaries: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Give rows their group's summary, which has ``salts_in_use``, without gathering a large group in one task.
+
+    A group is joined in up to 64 parts, and its summary is copied only to those parts that exist.
+    """
+    salts = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda salt: F.bit_get("salts", salt) == 1)
+    copies = summaries.withColumn("salt", F.explode(salts)).drop("salts")
+    return rows.withColumn("salt", _salt(spread_by)).join(copies, [*keys, "salt"]).drop("salt")
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """The ``doc_id``, ``label`` and ``text`` of at most ``max_rows`` labelled documents, chosen by a hash of the id.
 
@@ -53,6 +68,10 @@ def release_shuffle_files(spark: SparkSession) -> None:
     spark._jvm.System.gc()
 
 
+def _salt(spread_by: str) -> Column:
+    return F.hash(spread_by).bitwiseAND(63)
+
+
 def _screened(rows: DataFrame, listed: DataFrame) -> DataFrame:
     """Each ``row`` as a struct, which keeps its columns' names out of the way, and whether it is ``likely`` listed."""
     word, bits = _filter_place([F.col(name).cast(kind) for name, kind in listed.dtypes])

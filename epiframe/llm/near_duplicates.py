@@ -4,7 +4,7 @@ Two documents are linked if they share a band of their signatures and the weight
 word shingles reaches the threshold. A class is a connected group of such links. The classes are exactly those that
 verifying every pair of every band's bucket would give, but most pairs need no look:
 
-1. Documents with equal bags are linked at once, and only the first of them is banded.
+1. Documents with equal bags are linked at once, and only the first of them is ever compared.
 2. The members of each bucket are compared with its first one. That joins most of a group of copies in linear time.
 3. Where a bucket still spans several classes, the members outside its largest class are compared with all members.
 
@@ -25,14 +25,15 @@ from epiframe.llm.arrays import list_array, mix, struct_array
 from epiframe.llm.bag_minhash import signatures
 from epiframe.llm.batches import identified_texts, slices, with_text_fields
 from epiframe.llm.jaccard import JaccardThreshold
-from epiframe.llm.joins import likely_listed, without_listed
+from epiframe.llm.joins import join_group_summaries, likely_listed, salts_in_use, without_listed
 from epiframe.llm.shingles import linked_groups, numbered_occurrences, shingle_bags
 from epiframe.operators.graph import connected_components
-from epiframe.operators.skew import salted_lookup
 from epiframe.sources.workspace import materialize
 
 # A document takes one place in a block, and one more for each this many shingles.
 _SHINGLES_PER_PLACE = 2000
+# Tasks that each see many links need fewer passes to agree on the components.
+_LINKS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -78,24 +79,22 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = DEFAULT_
 def _duplicates(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``doc_id`` and ``class_id`` of every document that is not the first of its class."""
     texts = identified_texts(documents)
-    fingerprints = materialize(_fingerprints(texts, similarity))
-    same_bag = F.struct("digest", F.get("band_keys", 0).alias("first_band")).alias("bucket")
-    copies = _followers(fingerprints.select(same_bag, "doc_id", "places"))
-    originals = without_listed(fingerprints, copies.select("doc_id", "bucket.digest"))
-    followers = _followers(originals.select(F.explode("band_keys").alias("bucket"), "doc_id", "places"))
-
-    links = _verified_links(_leader_tiles(followers, similarity), texts, similarity)
-    components = connected_components(links.union(copies.select("doc_id", "leader")))
-    further_links = _verified_links(_open_tiles(followers, components, similarity), texts, similarity)
-    if not further_links.isEmpty():
-        components = connected_components(components.union(further_links))
-
-    firsts = components.groupBy("component").agg(F.min("node").alias("class_id"))
-    classes = salted_lookup(components, firsts, "component", spread_by="node")
+    followers = _followers(materialize(_fingerprints(texts, similarity)))
+    copies = followers.where("copy_of IS NOT NULL").select("doc_id", "copy_of")
+    banded = followers.where("copy_of IS NULL").select("doc_id", "places", F.inline("bands"))
+
+    components = _components(_verified_links(_leader_tiles(banded, similarity), texts, similarity).union(copies))
+    open_seats = materialize(_open_tiles(banded, components, similarity))
+    if not open_seats.isEmpty():
+        components = _components(_verified_links(open_seats, texts, similarity).union(components))
+
+    firsts = components.groupBy("component").agg(F.min("node").alias("class_id"), salts_in_use("node"))
+    classes = join_group_summaries(components, firsts, ["component"], spread_by="node")
     return classes.where("node != class_id").select(F.col("node").alias("doc_id"), "class_id")
 
 
 def _fingerprints(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each document's ``places``, the ``digest`` of its bag, and its ``band_keys``."""
     bands, rows = similarity.bands, similarity.band_rows
 
     def fingerprint(texts: pa.Array) -> pa.Array:
@@ -112,12 +111,29 @@ def _fingerprints(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return with_text_fields(texts, fingerprint, fields).drop("text")
 
 
-def _followers(entries: DataFrame) -> DataFrame:
-    """All members of each ``bucket`` but its first, with that ``leader`` and the bucket's ``members`` and ``load``."""
+def _followers(fingerprints: DataFrame) -> DataFrame:
+    """The documents that share a bucket with an earlier one: what each is a ``copy_of``, and those ``bands``.
+
+    A band has its ``bucket``, and the bucket's ``leader``, number of ``members`` and ``load`` of places. Equal bags
+    meet in one more bucket, whose key is the digest together with the first band.
+    """
+    buckets = F.posexplode(F.array_prepend("band_keys", F.col("digest"))).alias("number", "bucket")
+    first_band = F.when(F.col("number") == 0, F.get("band_keys", 0)).otherwise(0)
+    entries = fingerprints.select("*", buckets).withColumn("first_band", first_band).drop("band_keys")
     totals = F.min("doc_id").alias("leader"), F.count("*").alias("members"), F.sum("places").alias("load")
-    shared = materialize(entries.groupBy("bucket").agg(*totals).where("members > 1"))
-    likely = materialize(likely_listed(entries, shared.select("bucket")))
-    return materialize(salted_lookup(likely, shared, "bucket", spread_by="doc_id").where("doc_id != leader"))
+    key = ["bucket", "first_band"]
+    shared = materialize(entries.groupBy(key).agg(*totals, salts_in_use("doc_id")).where("members > 1"))
+    members = join_group_summaries(likely_listed(entries, shared.select("bucket")), shared, key, spread_by="doc_id")
+
+    is_band = F.col("number") > 0
+    copy_of = F.max(F.when(~is_band, F.col("leader"))).alias("copy_of")
+    bands = F.collect_set(F.when(is_band, F.struct("bucket", "leader", "members", "load"))).alias("bands")
+    return materialize(members.where("doc_id != leader").groupBy("doc_id", "digest", "places").agg(copy_of, bands))
+
+
+def _components(links: DataFrame) -> DataFrame:
+    stored = materialize(links)
+    return connected_components(stored.coalesce(stored.count() // _LINKS_PER_TASK + 1))
 
 
 def _blocks(load: str, similarity: Similarity) -> Column:
@@ -140,13 +156,14 @@ def _open_tiles(followers: DataFrame, components: DataFrame, similarity: Similar
     labelled = followers.where("members > 2").join(components.toDF("doc_id", "component"), "doc_id", "left")
     group = F.coalesce("component", "doc_id").alias("group")
     members = materialize(labelled.select("bucket", "doc_id", "places", group))
-    groups = members.groupBy("bucket", "group").agg(F.sum("places").alias("load"))
+    groups = members.groupBy("bucket", "group").agg(F.sum("places").alias("load"), salts_in_use("doc_id"))
     mixed = groups.groupBy("bucket").agg(
         F.max(F.struct("load", "group"))["group"].alias("largest_group"),
         F.sum("load").alias("whole_load"),
         (F.sum("load") - F.max("load")).alias("outside_load"),
+        F.bit_or("salts").alias("salts"),
     )
-    members = salted_lookup(members, mixed.where("outside_load > 0"), "bucket", spread_by="doc_id")
+    members = join_group_summaries(members, mixed.where("outside_load > 0"), ["bucket"], spread_by="doc_id")
 
     def every_block(load: str) -> Column:
         return F.sequence(F.lit(0).cast("long"), _blocks(load, similarity) - 1)
@@ -168,9 +185,9 @@ def _verified_links(seats: DataFrame, texts: DataFrame, similarity: Similarity)
         for links in batched(_tile_links(batches, similarity), 10_000):
             yield pa.record_batch(list(np.array(links, np.int64).T), ["doc_id", "other"])
 
-    seats = materialize(seats.groupBy("tile", "doc_id").agg(F.max("is_probe").alias("is_probe")))
-    tiles = seats.join(likely_listed(texts, seats.select("doc_id")), "doc_id").repartition("tile")
-    return materialize(tiles.sortWithinPartitions("tile").mapInArrow(verify, "doc_id long, other long"))
+    seated = likely_listed(texts, seats.select("doc_id"))
+    tiles = seats.groupBy("tile", "doc_id").agg(F.max("is_probe").alias("is_probe")).join(seated, "doc_id")
+    return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(verify, "doc_id long, other long")
 
 
 def _tile_links(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[tuple[int, int]]:
