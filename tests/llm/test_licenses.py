@@ -5,9 +5,9 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from epiframe.llm.__main__ import main
 from epiframe.llm.license_templates import LICENSE_TEMPLATES
 from epiframe.llm.licenses import scan_licenses
-from epiframe.llm.queries import license_scan
 from tests.llm.support import ODD_TEXTS, VOCABULARY, edited, prose, sample_rows
 from tests.support.comparison import rows
 
@@ -53,10 +53,12 @@ def test_pruning_loses_no_text_with_a_matching_passage(documents, threshold):
     assert 20 < sum(found for _, found in expected) < 190
 
 
-def test_sample_notices_are_found_and_nothing_else(spark, sample_dir):
+def test_the_command_finds_the_sample_notices_and_nothing_else(spark, sample_dir, output):
+    main(["license_scan", "--data", sample_dir, "--output", output])
     texts = sample_rows(sample_dir, "documents", "doc_id", "text")
     expected = sorted((key,) for key, text in texts if "icense" in text or "rights reserved" in text)
-    assert expected and rows(license_scan(spark, sample_dir).dropna(subset="license"), "doc_id") == expected
+    found = spark.read.parquet(f"{output}/license_scan").dropna(subset="license")
+    assert expected and rows(found, "doc_id") == expected
 
 
 def test_odd_rows_are_scanned_each_by_itself(documents):
