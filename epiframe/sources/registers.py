@@ -14,7 +14,7 @@ from epiframe.sources.absent_columns import failing_where_absent, first_incomple
 from epiframe.sources.errors import InputError, MissingColumnError, MissingInputError, reporting_unreadable_files
 from epiframe.sources.filesystem import DataFile, FileSystem, join
 from epiframe.sources.partitioned import PartitionedTable, Wanted
-from epiframe.sources.schemas import Table, ddl
+from epiframe.sources.schemas import Table
 
 logger = logging.getLogger(__name__)
 
