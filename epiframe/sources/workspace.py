@@ -27,11 +27,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, requested: str | None) -> str:
-    """Where a job writes: the requested folder, or else a new one in the shared folder."""
+    """Where a job writes: the requested folder, or else a new one in the shared folder until the application ends."""
     if requested is not None:
         return str(requested)
-    folder = join(shared_folder(spark), f"epiframe-output-{uuid4().hex}")
-    logger.info("No output folder was given; writing to %s", folder)
+    folder = FileSystem(spark).make_temporary_folder(shared_folder(spark), f"epiframe-output-{uuid4().hex}")
+    logger.info("No output folder was given; writing to %s, which is removed when the application ends", folder)
     return folder
 
 

@@ -5,16 +5,18 @@ from pathlib import Path
 
 import pytest
 
+from epiframe import Study
 from epiframe.definitions import named_definition
 from epiframe.jobs.analysis import analysis_report
-from epiframe.jobs.current_records import dose_register_upsert
+from epiframe.jobs.current_records import CurrentRecords, dose_register_upsert
 from epiframe.jobs.dashboard import dashboard_export
 from epiframe.jobs.panels import national_panel
 from epiframe.jobs.summaries import report_filter_cube
 from epiframe.jobs.validation import dose_validation
 from epiframe.operators.filters import DoseFilter
+from epiframe.sources.schemas import DOSES
 from tests.support.comparison import assert_csv_matches_sql, csv_rows, rows
-from tests.support.tables import admission, data_files, dose, write_tables
+from tests.support.tables import admission, damage, data_files, dose, write_tables
 
 
 def test_every_analysis_table_matches_its_definition(spark, dirty_dir, output):
@@ -90,3 +92,13 @@ def test_current_records_do_not_depend_on_the_order_of_merges(spark, data, outpu
     for year in years:
         current = dose_register_upsert(spark, folder, output, years=[year])
     assert rows(current, "co_documento", "dt_entrada_rnds", "sg_uf_paciente") == [(2, late, "SP"), (4, None, "AC")]
+
+
+def test_a_small_merge_leaves_distant_record_numbers_unopened(spark, data, output):
+    dose_register_upsert(spark, data(doses=[dose(co_documento=1), dose(co_documento=10**8)]), output)
+    (distant,) = data_files(f"{output}/current_records/batch=0/key_range=0")
+    content, records = distant.read_bytes(), CurrentRecords(spark, output)
+    damage(distant)
+    records.merge(Study(spark, data(doses=[dose(co_documento=10**8, sg_uf_paciente="SP")])).raw(DOSES))
+    distant.write_bytes(content)
+    assert rows(records.read(), "co_documento", "sg_uf_paciente") == [(1, "AC"), (10**8, "SP")]
