@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from epiframe.llm.arrays import binary_array, bytes_of, offsets_of, ranges, run_starts
 from epiframe.llm.batches import map_slices, once_per_worker
-from epiframe.llm.tokenization import ENCODING_SLICE_BYTES, token_id_encoder
+from epiframe.llm.tokenization import token_id_encoder
 from epiframe.sources.workspace import materialize
 
 
@@ -43,7 +43,7 @@ def cut_into_pieces(documents: DataFrame, tokenizer: str, capacity: int, separat
         return pa.record_batch([*columns, binary_array(ids, offsets_of(lengths))], names)
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    return map_slices(texts, cut, "doc_id long, piece int, start long, length long, ids binary", ENCODING_SLICE_BYTES)
+    return map_slices(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 50_000) -> DataFrame:

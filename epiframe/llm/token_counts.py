@@ -27,8 +27,10 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from epiframe.llm.arrays import bytes_of, list_array, struct_array
 from epiframe.llm.batches import once_per_worker, text_column, with_text_fields
-from epiframe.llm.tokenization import ENCODING_SLICE_BYTES, ChunkEncoder
+from epiframe.llm.tokenization import ChunkEncoder
 
+# Larger slices than usual, since the work grows with their distinct chunks.
+_SLICE_BYTES = 2**22
 _COUNT_FIELDS = {"n_bytes": "long", "n_tokens": "long", "over_limit": "boolean", "chars_within_limit": "long"}
 
 
@@ -54,7 +56,7 @@ def count_tokens(documents: DataFrame, tokenizer: str, limit: int) -> DataFrame:
         sizes = pc.binary_length(texts).cast(pa.int64())
         return struct_array(n_bytes=sizes, n_tokens=totals, over_limit=totals > limit, chars_within_limit=fitting)
 
-    return with_text_fields(documents, summarise, _COUNT_FIELDS, ENCODING_SLICE_BYTES)
+    return with_text_fields(documents, summarise, _COUNT_FIELDS, _SLICE_BYTES)
 
 
 def with_prefix_counts(documents: DataFrame, tokenizer: str) -> DataFrame:
@@ -63,7 +65,7 @@ def with_prefix_counts(documents: DataFrame, tokenizer: str) -> DataFrame:
     Once stored, it answers ``tokens_in_prefix`` and ``truncated_text`` for any budget, without a tokenizer.
     """
     prefix_counts = _prefix_counter(documents.sparkSession, tokenizer)
-    tables = text_column(lambda texts: list_array(*prefix_counts(texts)), "array<int>", max_bytes=ENCODING_SLICE_BYTES)
+    tables = text_column(lambda texts: list_array(*prefix_counts(texts)), "array<int>", max_bytes=_SLICE_BYTES)
     return documents.withColumn("prefix_tokens", tables)
 
 

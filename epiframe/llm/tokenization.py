@@ -12,16 +12,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from epiframe.llm.arrays import binary_array, bytes_of
 from epiframe.llm.words import is_word_byte
 
-# Larger slices than usual, since the work grows with their distinct chunks.
-ENCODING_SLICE_BYTES = 2**22
-
-_REMEMBERED_BYTES = 80 * 2**20
-_ENTRY_OVERHEAD_BYTES = 120
+# Room for about half a million chunks with their results.
+_REMEMBERED_BYTES = 20 * 2**20
+_CHUNKS_AT_ONCE = 4096
 
 # A chunk ends between two bytes if the first one's entry in _BEFORE and the second one's in _AFTER share a bit.
 _AT_SPACE, _AT_PUNCTUATION = 1, 2
@@ -46,26 +45,28 @@ class ChunkEncoder:
 
     def __init__(self, encode_chunks: Callable[[list[str]], Iterable[bytes]]) -> None:
         self._encode_chunks = encode_chunks
-        self._known: dict[str, bytes] = {}
-        self._room = _REMEMBERED_BYTES
+        # Arrow arrays take a quarter of the memory of a dictionary, and give it back when they are dropped.
+        self._known = pa.table({"chunk": pa.array([], pa.string()), "result": pa.array([], pa.binary())})
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, text_offsets = bytes_of(texts)
         chunk_offsets = _chunk_offsets(data, text_offsets)
         chunks = binary_array(data, chunk_offsets).view(pa.string()).dictionary_encode()
-        encoded, offsets = bytes_of(self._encode(chunks.dictionary.to_numpy(False)).take(chunks.indices))
+        encoded, offsets = bytes_of(self._encode(chunks.dictionary).take(chunks.indices))
+        pa.default_memory_pool().release_unused()
         return binary_array(encoded, offsets[np.searchsorted(chunk_offsets, text_offsets)])
 
-    def _encode(self, chunks: np.ndarray) -> pa.Array:
-        results = list(map(self._known.get, chunks))
-        new = [place for place, result in enumerate(results) if result is None]
-        new_chunks = chunks[new].tolist()
-        for place, chunk, result in zip(new, new_chunks, self._encode_chunks(new_chunks), strict=True):
-            results[place] = result
-            if self._room > 0:
-                self._known[chunk] = result
-                self._room -= len(chunk) + len(result) + _ENTRY_OVERHEAD_BYTES
-        return pa.array(results, pa.large_binary())
+    def _encode(self, chunks: pa.Array) -> pa.Array:
+        places = pc.index_in(self._known["chunk"], value_set=chunks)
+        known_results, known_places = self._known["result"].filter(places.is_valid()), places.drop_null().to_numpy()
+        new_places = np.delete(np.arange(len(chunks)), known_places)
+        new = chunks.take(new_places)
+        parts = (new[start : start + _CHUNKS_AT_ONCE].to_pylist() for start in range(0, len(new) + 1, _CHUNKS_AT_ONCE))
+        new_results = pa.concat_arrays([pa.array(list(self._encode_chunks(part)), pa.binary()) for part in parts])
+        if self._known.nbytes < _REMEMBERED_BYTES and len(new):
+            self._known = pa.concat_tables([self._known, pa.table({"chunk": new, "result": new_results})])
+        results = pa.concat_arrays([*known_results.chunks, new_results])
+        return results.take(np.argsort(np.concatenate([known_places, new_places])))
 
 
 def token_id_encoder(definition: str) -> ChunkEncoder:
