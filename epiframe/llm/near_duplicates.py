@@ -6,7 +6,9 @@ verifying every pair of every band's bucket would give, but most pairs need no l
 
 1. Documents with equal bags are linked at once, and only the first of them is ever compared.
 2. The members of each bucket are compared with its first one. That joins most of a group of copies in linear time.
-3. Where a bucket still spans several classes, the members outside its largest class are compared with all members.
+3. A bucket that is still crowded with other classes loses the members that provably match none of them, and the rest
+   are compared with its most central member; see ``crowded_buckets``. That settles a shared template in linear time.
+4. Where a bucket still spans several classes, the members outside its largest class are compared with all members.
 
 Comparisons happen in tiles of bounded size, however large a bucket is, and a tile returns at most one link per member.
 """
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from epiframe.llm.arrays import list_array, mix, struct_array
 from epiframe.llm.bag_minhash import signatures
 from epiframe.llm.batches import identified_texts, slices, with_text_fields
+from epiframe.llm.crowded_buckets import viable_members
 from epiframe.llm.jaccard import JaccardThreshold
 from epiframe.llm.joins import join_group_summaries, likely_listed, salts_in_use, without_listed
 from epiframe.llm.shingles import linked_groups, numbered_occurrences, shingle_bags
@@ -34,6 +37,9 @@ from epiframe.sources.workspace import materialize
 _SHINGLES_PER_PLACE = 2000
 # Tasks that each see many links need fewer passes to agree on the components.
 _LINKS_PER_TASK = 1_000_000
+# Up to this many blocks outside its largest class, comparing a bucket outright costs less than thinning it out.
+_UNCROWDED_BLOCKS = 2
+_MEMBER = ["bucket", "doc_id", "places"]
 
 
 @dataclass(frozen=True)
@@ -83,10 +89,22 @@ def _duplicates(documents: DataFrame, similarity: Similarity) -> DataFrame:
     copies = followers.where("copy_of IS NOT NULL").select("doc_id", "copy_of")
     banded = followers.where("copy_of IS NULL").select("doc_id", "places", F.inline("bands"))
 
-    components = _components(_verified_links(_leader_tiles(banded, similarity), texts, similarity).union(copies))
-    open_seats = materialize(_open_tiles(banded, components, similarity))
-    if not open_seats.isEmpty():
-        components = _components(_verified_links(open_seats, texts, similarity).union(components))
+    def linked(seats: DataFrame, known_links: DataFrame) -> DataFrame:
+        return _components(_verified_links(seats, texts, similarity).union(known_links))
+
+    components = linked(_leader_tiles(banded, similarity), copies)
+    mixed = _mixed_buckets(banded.where("members > 2"), components)
+
+    is_crowded = _blocks("outside_load", similarity) > _UNCROWDED_BLOCKS
+    if not mixed.where(is_crowded).isEmpty():
+        threshold = JaccardThreshold(similarity.threshold)
+        viable = materialize(viable_members(mixed.where(is_crowded), texts, threshold, similarity.shingle_words))
+        centred = viable.withColumnsRenamed({"centre": "leader", "whole_load": "load"})
+        components = linked(_leader_tiles(centred, similarity), components)
+        mixed = _mixed_buckets(mixed.where(~is_crowded).select(_MEMBER).union(viable.select(_MEMBER)), components)
+
+    if not mixed.isEmpty():
+        components = linked(materialize(_open_tiles(mixed, similarity)), components)
 
     firsts = components.groupBy("component").agg(F.min("node").alias("class_id"), salts_in_use("node"))
     classes = join_group_summaries(components, firsts, ["component"], spread_by="node")
@@ -151,11 +169,13 @@ def _leader_tiles(followers: DataFrame, similarity: Similarity) -> DataFrame:
     return tiled.selectExpr("tile", "stack(2, leader, true, doc_id, false) AS (doc_id, is_probe)")
 
 
-def _open_tiles(followers: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
-    """Seats in tiles that set each block of a bucket's outsiders, as probes, against each block of its followers."""
-    labelled = followers.where("members > 2").join(components.toDF("doc_id", "component"), "doc_id", "left")
-    group = F.coalesce("component", "doc_id").alias("group")
-    members = materialize(labelled.select("bucket", "doc_id", "places", group))
+def _mixed_buckets(followers: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of the buckets that span several classes, each with its class as ``group``.
+
+    They carry their bucket's ``largest_group``, its ``whole_load`` of places, and the ``outside_load`` of the rest.
+    """
+    labelled = followers.join(components.toDF("doc_id", "component"), "doc_id", "left")
+    members = materialize(labelled.select(*_MEMBER, F.coalesce("component", "doc_id").alias("group")))
     groups = members.groupBy("bucket", "group").agg(F.sum("places").alias("load"), salts_in_use("doc_id"))
     mixed = groups.groupBy("bucket").agg(
         F.max(F.struct("load", "group"))["group"].alias("largest_group"),
@@ -163,7 +183,11 @@ def _open_tiles(followers: DataFrame, components: DataFrame, similarity: Similar
         (F.sum("load") - F.max("load")).alias("outside_load"),
         F.bit_or("salts").alias("salts"),
     )
-    members = join_group_summaries(members, mixed.where("outside_load > 0"), ["bucket"], spread_by="doc_id")
+    return materialize(join_group_summaries(members, mixed.where("outside_load > 0"), ["bucket"], spread_by="doc_id"))
+
+
+def _open_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Seats in tiles that set each block of a mixed bucket's outsiders, as probes, against each block of it."""
 
     def every_block(load: str) -> Column:
         return F.sequence(F.lit(0).cast("long"), _blocks(load, similarity) - 1)

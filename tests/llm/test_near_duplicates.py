@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from epiframe.llm.arrays import offsets_of
 from epiframe.llm.bag_minhash import Bags, signatures
+from epiframe.llm.crowded_buckets import viable_members
+from epiframe.llm.jaccard import JaccardThreshold
 from epiframe.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from epiframe.llm.queries import near_duplicates
 from tests.llm.support import ODD_TEXTS, assert_matches_definition, edited, prose
@@ -71,6 +73,29 @@ def test_classes_equal_those_of_comparing_all_documents(documents, block_size):
     assert 50 < len(set(expected)) < 250
 
 
+def templated(key: int, own_words: int) -> list[str]:
+    """A template of 100 shingles, followed by words that no other text has."""
+    return [f"t{place}" for place in range(104)] + [f"d{key}w{place}" for place in range(own_words)]
+
+
+def test_a_crowded_bucket_keeps_just_the_members_that_can_reach_the_threshold(documents, table):
+    # Beside the five own shingles of the centre, twenty more make a similarity of exactly 0.8.
+    own_words = [(0, 40), (1, 21), (2, 20), (3, 5), (3, 5), (4, 60), (4, 6), (5, 30)]
+    texts = [(key, " ".join(templated(key, count))) for key, count in own_words] + [(6, " ".join(templated(5, 31)))]
+    members = table("bucket long, doc_id long, group long", *((9, key, min(key, 5)) for key in range(7)))
+    viable = viable_members(members, documents(texts), JaccardThreshold(0.8), shingle_words=5)
+    assert rows(viable, "doc_id", "centre") == [(2, 3), (3, 3), (4, 3)]
+
+
+def test_links_among_pages_of_one_template_survive_the_thinning(documents):
+    texts = [templated(key, 14 + key % 12) for key in range(150)] + [templated(150, 8)]
+    texts += [[*texts[key], "more"] for key in range(10, 150, 12)]
+    found = near_duplicate_classes(documents(enumerate(map(" ".join, texts))), Similarity(block_size=8))
+    expected = compare_all_documents(texts)
+    assert rows(found, "doc_id", "class_id") == list(enumerate(expected))
+    assert len(set(expected)) == 99
+
+
 def test_odd_rows(documents):
     more = [(20, "Two words"), (21, "two, WORDS"), (22, "words two"), (23, "!!! --- ???"), (24, "word " * 19_000)]
     pairs = [*enumerate(ODD_TEXTS), *more, (25, "twice"), (25, "twice"), (26, "twice"), (26, "twice"), (None, "twice")]
