@@ -1,4 +1,4 @@
-"""From raw documents to a plan of training sequences.
+"""From raw documents to training sequences.
 
 Toxic documents go, then repeated lines, near duplicates and documents that hold benchmark items; the rest is packed.
 Every stage takes the session, the documents that the stage before it kept, and the data folder with the ``labels``
@@ -6,16 +6,24 @@ and the ``benchmark``. All stages but the last return the columns that they were
 
 A null text counts as empty. Repeated rows are kept or dropped together, a row with a null id is only checked for
 toxicity, and an empty table passes through every stage.
+
+``run`` gives the packing plan. ``publish``, or ``python corpus_pipeline.py --data DIR --output DIR``, stores the
+cleaned documents and the sequences themselves.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.llm.decontamination import drop_contaminated, find_contamination
 from epiframe.llm.line_dedup import drop_repeated_lines
 from epiframe.llm.near_duplicates import drop_near_duplicates
-from epiframe.llm.queries import TOXICITY_THRESHOLD, packing_plan, read_table, toxicity_model
+from epiframe.llm.queries import TOXICITY_THRESHOLD, packing_plan, read_table, toxicity_model, training_sequences
+from epiframe.llm.stages import StageResult, run_stages
 from epiframe.llm.toxicity import drop_toxic
+from epiframe.session import build_session
 from epiframe.sources.workspace import materialize
 
 
@@ -60,3 +68,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def publish(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, StageResult]:
+    """Store what each filter keeps, and the ``sequences`` of token ids that ``run`` plans. A stopped run goes on."""
+    sequences = ("sequences", lambda spark, docs, data_dir: training_sequences(docs))
+    return run_stages(spark, [*STAGES[:-1], sequences], data_dir, output_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Publish a corpus, and print each stage's rows and folder."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("--data", metavar="DIR", required=True, help="the folder with the corpus tables")
+    parser.add_argument("--output", metavar="DIR", required=True, help="a new folder, or that of a stopped run")
+    arguments = parser.parse_args(argv)
+    for name, result in publish(build_session(), arguments.data, arguments.output).items():
+        print(f"{name:<16}{result.rows:>15,}  {result.path}")
+
+
+if __name__ == "__main__":
+    main()

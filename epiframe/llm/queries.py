@@ -8,7 +8,7 @@ from epiframe.llm.licenses import scan_licenses
 from epiframe.llm.line_dedup import deduplicate_lines
 from epiframe.llm.near_duplicates import near_duplicate_classes
 from epiframe.llm.nearest_neighbours import build_index, search_index
-from epiframe.llm.packing import cut_into_pieces, pack_pieces
+from epiframe.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from epiframe.llm.quality import fit_quality_rules, score_quality
 from epiframe.llm.token_counts import count_tokens
 from epiframe.llm.tokenization import read_tokenizer
@@ -36,8 +36,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def packing_plan(documents: DataFrame) -> DataFrame:
     """Each piece of the documents with its place in a sequence of 2,048 tokens, and a checksum for its token ids."""
-    pieces = cut_into_pieces(documents, read_tokenizer("word_bpe_49k.json"), SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pack_pieces(_pieces(documents).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def training_sequences(documents: DataFrame) -> DataFrame:
+    """The sequences of the documents' ``packing_plan``, with their token ids."""
+    return assemble_sequences(pack_pieces(_pieces(documents), SEQUENCE_TOKENS))
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +110,10 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(read_table(spark, data_dir, "documents"))
 
 
+def _pieces(documents: DataFrame) -> DataFrame:
+    return cut_into_pieces(documents, read_tokenizer("word_bpe_49k.json"), SEQUENCE_TOKENS)
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 

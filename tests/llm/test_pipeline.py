@@ -1,11 +1,17 @@
 import random
+from pathlib import Path
+from zlib import crc32
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from epiframe.llm.queries import read_table
+from epiframe.llm.stages import run_stages
+from epiframe.sources.errors import InputError
 from epiframe.sources.workspace import materialize
 from tests.llm.support import ODD_TEXTS, VOCABULARY
 from tests.support.comparison import rows
@@ -58,3 +64,35 @@ def test_an_empty_corpus_gives_an_empty_plan(spark, corpus):
     plan = corpus_pipeline.run(spark, corpus())
     assert plan.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
     assert plan.collect() == []
+
+
+def test_published_sequences_hold_the_tokens_of_the_plan(spark, corpus, output, capsys):
+    chance = random.Random(2)
+    texts = [" ".join(chance.sample(VOCABULARY, chance.randint(20, 300)) * 3) for _ in range(20)]
+    data_dir = corpus(documents=list(enumerate([*texts, texts[0]])))
+    corpus_pipeline.main(["--data", data_dir, "--output", output])
+
+    results = corpus_pipeline.publish(spark, data_dir, output)
+    assert [result.rows for result in results.values()][:4] == [21, 20, 20, 20]
+    assert results["sequences"].path in capsys.readouterr().out
+    sequences = dict(spark.read.parquet(results["sequences"].path).select("sequence_id", "ids").collect())
+    plan = corpus_pipeline.packing(spark, spark.read.parquet(results["decontamination"].path), data_dir).collect()
+    assert sum(map(len, sequences.values())) == 4 * sum(piece.length for piece in plan)
+    for piece in plan:
+        assert crc32(sequences[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]) == piece.ids_crc32
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, corpus, output):
+    def even(spark, docs, data_dir):
+        return docs.where("doc_id % 2 = 0")
+
+    def failing(spark, docs, data_dir):
+        return docs.withColumn("text", F.raise_error("stopped").cast("string"))
+
+    data_dir = corpus(documents=[(key, "text") for key in range(10)])
+    with pytest.raises(PySparkException, match="stopped"):
+        run_stages(spark, [("first", even), ("second", failing)], data_dir, output)
+    second = run_stages(spark, [("first", failing), ("second", even)], data_dir, output)["second"]
+    assert (Path(second.path).name, second.rows) == ("attempt-2", 5)
+    with pytest.raises(InputError, match="another output folder"):
+        run_stages(spark, [("second", even)], data_dir, output)
