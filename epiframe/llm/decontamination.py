@@ -2,9 +2,10 @@
 
 Both sides are cut into overlapping windows, of their words and of their templates, and joined on the windows' hashes.
 Template windows that line up with an item at one offset are then checked together: a re-parameterised question
-replaces its values one for one, so that every Tom becomes Ann and nobody else does.
+replaces its values one for one, so that every Tom becomes Ann and nobody else does. It also leaves some of the item
+unchanged, which tells it from a table that only has the same run of names, numbers and units.
 
-A Bloom filter of the benchmark's windows, of bounded size, is applied in the scan. So nothing of a clean document is
+A Bloom filter of the benchmark's windows, of bounded size, is applied in the scan. So only windows that may match are
 shuffled, and the benchmark may be of any size.
 """
 
@@ -23,7 +24,10 @@ from epiframe.llm.words import Words, ngrams
 from epiframe.operators.skew import broadcast_if_small
 from epiframe.sources.workspace import materialize
 
-_WINDOW_SCHEMA = "owner long, words long, key long, position long, first_word long, end_word long, slots array<long>"
+_WINDOW_SCHEMA = (
+    "owner long, words long, key long, position long, first_word long, end_word long, "
+    "slots array<long>, literal_words array<long>"
+)
 # Fewer words than this occur by chance too often to identify an item.
 _SHORTEST_ITEM = 5
 _BROADCAST_BYTES = 16 * 2**20
@@ -44,7 +48,8 @@ def find_contamination(
     Args:
         documents: ``doc_id`` and ``text``.
         benchmark: ``item_id`` and ``text``.
-        window: The tokens in a window, at most half of which may be slots. A shorter item is matched whole, as written.
+        window: The tokens in a window, any of which may be slots. The windows of one alignment must together leave half
+            as many unchanged: literal words, or distinct values. A shorter item is matched whole, as written.
         min_words: How many of an item's words the matching windows must cover. Half the item is always enough.
         min_consistency: The least ratio of distinct values, on the side that has fewer, to distinct replacements
             among the slots of one alignment. It is 1 if values are replaced one for one.
@@ -67,7 +72,7 @@ def find_contamination(
 
     needed = F.least(F.lit(min_words), F.col("words") / 2)
     return (
-        _coverage(matches, min_consistency)
+        _coverage(matches, min_consistency, min_unchanged=window / 2)
         .where(F.col("matched_words") >= needed)
         .select("doc_id", "item_id", "matched_words", (F.col("words_as_written") < needed).alias("reparameterised"))
     )
@@ -105,9 +110,9 @@ class _WindowCutter:
     def _windows(self, owners: pa.Array, words: Words) -> Iterator[pa.RecordBatch]:
         count = len(words.hashes)
         as_written = Template(words.hashes, np.zeros(count, bool), words.hashes, np.arange(count + 1), words.offsets)
-        views = [(as_written, width, range(1)) for width in self._word_widths]
-        views.append((self._canonicalise(words), self._window, range(1, self._window // 2 + 1)))
-        for template, width, slot_counts in views:
+        views = [(as_written, width, 0) for width in self._word_widths]
+        views.append((self._canonicalise(words), self._window, 1))
+        for template, width, fewest_slots in views:
             keys, offsets = ngrams(template.tokens, template.offsets, width)
             passed = self._screen(keys)
             texts = np.searchsorted(offsets, passed, "right") - 1
@@ -115,16 +120,18 @@ class _WindowCutter:
             tokens = ranges(firsts, np.full(len(firsts), width)).reshape(-1, width)
             is_slot = template.is_slot[tokens]
             values, slots = template.values[tokens[is_slot]].view(np.int64), is_slot.sum(axis=1)
+            places = template.word_offsets[tokens] - words.offsets[texts, None]
             columns = {
                 "owner": owners.take(texts),
                 "words": words.counts[texts],
                 "key": keys[passed].view(np.int64),
                 "position": passed - offsets[texts],
-                "first_word": template.word_offsets[firsts] - words.offsets[texts],
+                "first_word": places[:, 0],
                 "end_word": template.word_offsets[firsts + width] - words.offsets[texts],
                 "slots": list_array(values, offsets_of(slots)),
+                "literal_words": list_array(places[~is_slot], offsets_of(width - slots)),
             }
-            yield pa.record_batch(columns).filter(np.isin(slots, slot_counts))
+            yield pa.record_batch(columns).filter(slots >= fewest_slots)
 
 
 def _bloom_filter(windows: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
@@ -144,8 +151,8 @@ def _bloom_filter(windows: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     return screen
 
 
-def _coverage(matches: DataFrame, min_consistency: float) -> DataFrame:
-    """Per document and item, the item's words that are in any consistent window, and in a window without slots."""
+def _coverage(matches: DataFrame, min_consistency: float, min_unchanged: float) -> DataFrame:
+    """Per document and item, the item's words that are in any accepted alignment, and in a window without slots."""
 
     def union(arrays: Column) -> Column:
         return F.array_distinct(F.flatten(F.collect_set(arrays)))
@@ -155,10 +162,13 @@ def _coverage(matches: DataFrame, min_consistency: float) -> DataFrame:
     alignments = matches.groupBy(*pair, alignment).agg(
         union(F.sequence("first_word", F.col("end_word") - 1)).alias("covered"),
         union(F.arrays_zip("slots", "found_slots")).alias("replacements"),
+        F.size(union(F.col("literal_words"))).alias("literals"),
     )
     distinct_values = F.least(*(F.size(F.array_distinct(f"replacements.{side}")) for side in ("slots", "found_slots")))
+    kept_values = F.size(F.filter("replacements", lambda values: values["slots"] == values["found_slots"]))
     return (
         alignments.where(distinct_values >= min_consistency * F.size("replacements"))
+        .where(F.col("alignment").isNull() | (F.col("literals") + kept_values >= min_unchanged))
         .groupBy(*pair)
         .agg(
             F.size(union(F.col("covered"))).alias("matched_words"),

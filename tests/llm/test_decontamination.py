@@ -97,3 +97,42 @@ def test_odd_rows_are_kept_and_a_leak_at_the_end_of_a_long_text_is_not(documents
 def test_an_empty_table_on_either_side_gives_no_findings(documents, items):
     assert find_contamination(documents([]), items).collect() == []
     assert find_contamination(documents([(1, ITEMS[0][1])]), items.limit(0)).collect() == []
+
+
+# Questions and texts that are made up for the tests.
+DEAL = "{} buys {} {u} for {} {c}, {} buys {} {u} for {} {c} and {} buys {} {u} for {} {c}. Who got the best deal?"
+RACE = "{} {} {u}, {} {} {u}, {} {} {u}, {} {} {u}, {} {} {u}."
+DENSE_ITEMS = [
+    DEAL.format("Tom", 3, 12, "Ann", 5, 18, "Bob", 8, 30, u="kg", c="dollars"),
+    RACE.format("Tom", 3, "Ann", 5, "Bob", 8, "Sue", 2, "Max", 6, u="km") + " Who ran the farthest?",
+]
+OTHER_RACE = RACE.format("Eve", 4, "Joe", 7, "Kim", 9, "Lee", 1, "Pat", 11, u="km")
+DENSE_CASES = {
+    "other values": (DEAL.format("Eve", 4, 15, "Joe", 7, 21, "Kim", 9, 40, u="lbs", c="euros"), [(0, 27, True)]),
+    "inconsistent values": (DEAL.format("Eve", 4, 4, "Eve", 4, 4, "Eve", 4, 4, u="lbs", c="euros"), []),
+    "windows of slots alone": (f"{OTHER_RACE} Who ran the farthest?", [(1, 19, True)]),
+    "a table of the same shape": (f"{OTHER_RACE} The race was held in the rain.", []),
+    "literal words at another offset": (f"{OTHER_RACE} It is not known who ran the farthest.", []),
+}
+
+
+@pytest.fixture(scope="module")
+def findings_by_case(documents, table):
+    """Search the cases' texts for some items, and give each case's findings without the ``doc_id``."""
+
+    def search(cases: dict, texts: list[str]) -> dict[str, list[tuple]]:
+        corpus = documents(enumerate(text for text, _ in cases.values()))
+        found = find_contamination(corpus, table("item_id long, text string", *enumerate(texts))).collect()
+        return {case: [row[1:] for row in found if row.doc_id == doc_id] for doc_id, case in enumerate(cases)}
+
+    return search
+
+
+@pytest.fixture(scope="module")
+def dense_findings(findings_by_case):
+    return findings_by_case(DENSE_CASES, DENSE_ITEMS)
+
+
+@pytest.mark.parametrize("case", DENSE_CASES)
+def test_a_question_dense_in_values_is_judged_by_its_whole_alignment(dense_findings, case):
+    assert dense_findings[case] == DENSE_CASES[case][1]
