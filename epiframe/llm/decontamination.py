@@ -26,10 +26,12 @@ from epiframe.sources.workspace import materialize
 
 _WINDOW_SCHEMA = (
     "owner long, words long, key long, position long, first_word long, end_word long, "
-    "slots array<long>, literal_words array<long>"
+    "width long, whole boolean, slots array<long>, literal_words array<long>"
 )
 # Fewer words than this occur by chance too often to identify an item.
 _SHORTEST_ITEM = 5
+# The unchanged tokens that identify an item if its whole template matches.
+_FEWEST_UNCHANGED = 3
 _BROADCAST_BYTES = 16 * 2**20
 # The Bloom filter has four 64-bit words per window, up to 16 MB. A key's three bits lie in one word.
 _MOST_FILTER_WORDS = 2**21
@@ -49,22 +51,26 @@ def find_contamination(
         documents: ``doc_id`` and ``text``.
         benchmark: ``item_id`` and ``text``.
         window: The tokens in a window, any of which may be slots. The windows of one alignment must together leave half
-            as many unchanged: literal words, or distinct values. A shorter item is matched whole, as written.
+            as many unchanged: literal words, or distinct values. Three are enough if they cover the whole item.
+            An item shorter than a window is matched whole, as written and by its template.
         min_words: How many of an item's words the matching windows must cover. Half the item is always enough.
         min_consistency: The least ratio of distinct values, on the side that has fewer, to distinct replacements
             among the slots of one alignment. It is 1 if values are replaced one for one.
     """
     items = benchmark.select(F.xxhash64("item_id", "text").alias("owner"), "item_id", "text").distinct()
-    cutter = _WindowCutter(window, range(min(_SHORTEST_ITEM, window), window + 1), lambda keys: np.arange(len(keys)))
-    width, as_written = F.col("end_word") - F.col("first_word"), F.size("slots") == 0
+    word_widths = range(min(_SHORTEST_ITEM, window), window + 1)
+    template_widths = range(min(_FEWEST_UNCHANGED, window), window + 1)
+    cutter = _WindowCutter(word_widths, template_widths, lambda keys: np.arange(len(keys)))
     item_windows = materialize(
         map_slices(items.drop("item_id"), cutter, _WINDOW_SCHEMA)
-        .where(~as_written | (width == F.least("words", F.lit(window))))
+        .where((F.col("width") == window) | (F.col("whole") & (F.col("words") >= _SHORTEST_ITEM)))
         .join(items.drop("text"), "owner")
     )
 
-    widths = {window, *item_windows.where(as_written).agg(F.collect_set(width)).first()[0]}
-    cutter = _WindowCutter(window, widths, _bloom_filter(item_windows))
+    as_written = F.size("slots") == 0
+    used = item_windows.agg(*(F.collect_set(F.when(view, F.col("width"))) for view in (as_written, ~as_written)))
+    word_widths, template_widths = ({window, *widths} for widths in used.first())
+    cutter = _WindowCutter(word_widths, template_widths, _bloom_filter(item_windows))
     found = map_slices(identified_texts(documents).toDF("owner", "text"), cutter, _WINDOW_SCHEMA)
     matches = found.selectExpr("owner AS doc_id", "key", "position AS found_at", "slots AS found_slots").join(
         broadcast_if_small(item_windows, _BROADCAST_BYTES), "key"
@@ -98,9 +104,11 @@ def drop_contaminated(documents: DataFrame, findings: DataFrame) -> DataFrame:
 class _WindowCutter:
     """The task function that turns texts into their windows, as far as ``screen`` passes their keys."""
 
-    def __init__(self, window: int, word_widths: Collection[int], screen: Callable[[np.ndarray], np.ndarray]) -> None:
-        self._window = window
+    def __init__(
+        self, word_widths: Collection[int], template_widths: Collection[int], screen: Callable[[np.ndarray], np.ndarray]
+    ) -> None:
         self._word_widths = word_widths
+        self._template_widths = template_widths
         self._screen = screen
         self._canonicalise = Canonicaliser()
 
@@ -111,7 +119,8 @@ class _WindowCutter:
         count = len(words.hashes)
         as_written = Template(words.hashes, np.zeros(count, bool), words.hashes, np.arange(count + 1), words.offsets)
         views = [(as_written, width, 0) for width in self._word_widths]
-        views.append((self._canonicalise(words), self._window, 1))
+        canonical = self._canonicalise(words)
+        views += [(canonical, width, 1) for width in self._template_widths]
         for template, width, fewest_slots in views:
             keys, offsets = ngrams(template.tokens, template.offsets, width)
             passed = self._screen(keys)
@@ -128,6 +137,8 @@ class _WindowCutter:
                 "position": passed - offsets[texts],
                 "first_word": places[:, 0],
                 "end_word": template.word_offsets[firsts + width] - words.offsets[texts],
+                "width": np.full(len(firsts), width),
+                "whole": np.diff(template.offsets)[texts] == width,
                 "slots": list_array(values, offsets_of(slots)),
                 "literal_words": list_array(places[~is_slot], offsets_of(width - slots)),
             }
@@ -166,9 +177,11 @@ def _coverage(matches: DataFrame, min_consistency: float, min_unchanged: float)
     )
     distinct_values = F.least(*(F.size(F.array_distinct(f"replacements.{side}")) for side in ("slots", "found_slots")))
     kept_values = F.size(F.filter("replacements", lambda values: values["slots"] == values["found_slots"]))
+    unchanged = F.col("literals") + kept_values
+    whole_item = (F.size("covered") == F.col("words")) & (unchanged >= _FEWEST_UNCHANGED)
     return (
         alignments.where(distinct_values >= min_consistency * F.size("replacements"))
-        .where(F.col("alignment").isNull() | (F.col("literals") + kept_values >= min_unchanged))
+        .where(F.col("alignment").isNull() | (unchanged >= min_unchanged) | whole_item)
         .groupBy(*pair)
         .agg(
             F.size(union(F.col("covered"))).alias("matched_words"),

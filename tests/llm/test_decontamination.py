@@ -136,3 +136,35 @@ def dense_findings(findings_by_case):
 @pytest.mark.parametrize("case", DENSE_CASES)
 def test_a_question_dense_in_values_is_judged_by_its_whole_alignment(dense_findings, case):
     assert dense_findings[case] == DENSE_CASES[case][1]
+
+
+# Questions and texts that are made up for the tests.
+SHORT_ITEMS = [
+    "What is 15 percent of 240 dollars?",
+    "How many minutes are in 3.5 hours?",
+    "Convert 5 km to miles.",
+    "When was Mary Ann Lee born?",
+    "What is 7 squared?",
+]
+SHORT_CASES = {
+    "other numbers": ("Quiz. What is 20 percent of 310 dollars? Think first.", [(0, 7, True)]),
+    "every value replaced": ("What is 20 grams of 3 kg?", [(0, 7, True)]),
+    "inconsistent values": ("What is 20 grams of 20 grams?", []),
+    "eight words in seven tokens": ("so how many seconds are in two days, then?", [(1, 8, True)]),
+    "part of the template": ("how many seconds are in two of them?", []),
+    "one literal word and unchanged values": ("Convert 12 km to miles.", [(2, 5, True)]),
+    "one literal word and nothing else": ("Allow 3 days to weeks for delivery.", []),
+    "four tokens": ("When was Joe born?", [(3, 6, True)]),
+    "as written": (SHORT_ITEMS[0], [(0, 7, False)]),
+    "an item of four words": ("What is 9 squared?", []),
+}
+
+
+@pytest.fixture(scope="module")
+def short_findings(findings_by_case):
+    return findings_by_case(SHORT_CASES, SHORT_ITEMS)
+
+
+@pytest.mark.parametrize("case", SHORT_CASES)
+def test_a_short_question_is_matched_by_its_whole_template(short_findings, case):
+    assert short_findings[case] == SHORT_CASES[case][1]
