@@ -30,7 +30,7 @@ _PASSAGES = "array<struct<start: long, end: long, score: double, e_value: double
 _STEM_BYTES = 5
 _STANDARD_ERRORS = 2
 _LEAST_TOLL = 0.01
-# A word that recurs within this many words is no new evidence.
+# A word that recurs within this many words of where it last counted is no new evidence.
 _REPEAT_DISTANCE = 50
 # The extreme-value law is fitted to this many of the best clean segments, per clean example.
 _TAIL_SHARE = 0.1
@@ -60,8 +60,8 @@ class Lexicon:
         log_odds = np.maximum.reduceat(self.log_odds[entries], first_tokens)
         owners, hashes = np.searchsorted(words.offsets, places, "right") - 1, words.hashes[places]
         by_word = np.argsort(hashes, kind="stable")
-        fresh = run_starts(hashes[by_word], owners[by_word]) | (np.diff(places[by_word], prepend=0) > _REPEAT_DISTANCE)
-        gaining = np.sort(by_word[fresh & (log_odds[by_word] > self.toll)])
+        by_word = by_word[log_odds[by_word] > self.toll]
+        gaining = np.sort(by_word[_counted(places[by_word], run_starts(hashes[by_word], owners[by_word]))])
         places, owners, log_odds = places[gaining], owners[gaining], log_odds[gaining].tolist()
 
         in_text = (places - words.offsets[owners]).tolist()
@@ -204,6 +204,15 @@ def maximal_segments(places: Sequence[int], gains: Sequence[float], toll: float)
     return [(first, last, after - before) for first, last, before, after, _ in stack]
 
 
+def _counted(places: np.ndarray, is_first: np.ndarray) -> np.ndarray:
+    """Whether each occurrence counts. The ``places`` of one word in one text ascend from the one that ``is_first``."""
+    counted, last = np.zeros(len(places), bool), 0
+    for number, (place, first) in enumerate(zip(places.tolist(), is_first.tolist())):
+        if first or place - last > _REPEAT_DISTANCE:
+            counted[number], last = True, place
+    return counted
+
+
 def _tokens(words: Words) -> np.ndarray:
     """The hash of each word, followed by that of its stem."""
     return np.column_stack([words.hashes, words.stem_hashes(_STEM_BYTES)]).ravel()

@@ -2,6 +2,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -60,6 +61,14 @@ def test_every_toxic_passage_of_a_long_text_is_found_in_its_place(documents, mod
     assert (toxic.predicted, clean.predicted) == (1, 0)
 
 
+@pytest.mark.parametrize(("gap", "counted_gap"), [(1, 51), (20, 60), (50, 100)])
+def test_a_recurring_insult_counts_again_fifty_words_after_it_last_counted(model, gap, counted_gap):
+    texts = [" ".join("xxxxx" if place % step else "grolk" for place in range(2000)) for step in (gap, counted_gap)]
+    recurring, spaced = model.judge(pa.array(texts), max_e_value=np.inf).to_pylist()
+    assert recurring == spaced
+    assert recurring["passages"][-1]["end"] == texts[1].rindex("grolk") + len("grolk")
+
+
 def test_copies_of_a_toxic_example_do_not_taint_its_other_words(documents, model):
     assert rows(score_toxicity(documents([(1, "bystander onlooker witness")]), model), "predicted") == [(0,)]
 
