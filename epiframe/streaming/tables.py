@@ -29,8 +29,8 @@ class PreparedDoses(StreamedTable):
 
     Attributes:
         tasks_per_file: Where landing files mix slices, the doses that this many scan tasks read for one slice are
-            gathered into one file. So a small micro-batch adds one file per slice, and a large one still has even its
-            largest slice written by many tasks.
+            gathered into one file, so a small micro-batch adds one file per slice. Spark splits what exceeds the
+            session's advisory partition size, so a larger micro-batch is written by more tasks, not by larger ones.
     """
 
     tasks_per_file: int = 32
@@ -45,10 +45,16 @@ class PreparedDoses(StreamedTable):
     def _writer(self) -> DataStreamWriter:
         prepared = with_region(self._doses(), Study(self.spark, self.data_dir).states()).select(*self.columns)
         if not Register(self.spark, self.data_dir, DOSES).filed_by_slice:
-            prepared = prepared.repartition(*SLICE_KEYS, F.floor(F.spark_partition_id() / self.tasks_per_file))
+            # The sink sorts all rows of a task, and Spark splits a large partition only after a rebalance.
+            grouped = prepared.withColumn("scan_group", F.floor(F.spark_partition_id() / self.tasks_per_file))
+            prepared = grouped.hint("rebalance", *SLICE_KEYS, "scan_group").drop("scan_group")
         pin_definition(self.spark, self._folder("table"), self.campaign.dose_definition)
         return prepared.writeStream.format("parquet").partitionBy(*SLICE_KEYS).option("path", self._folder("table"))
 
+    def _state_settings(self) -> dict[str, str]:
+        """There is no state, so the shuffle is as wide as the session's and keeps most slices apart."""
+        return {}
+
 
 class NationalPanel(StreamedAggregate):
     """The state-month panel, while dose, admission and death files arrive independently."""

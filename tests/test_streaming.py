@@ -4,6 +4,7 @@ import shutil
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -98,6 +99,21 @@ def test_mixed_files_are_regrouped_but_a_large_slice_is_still_split(
         assert fewest <= sum(f"source_state={state}" in file.parts for file in data_files(output)) <= most
 
 
+@pytest.mark.parametrize("files", [4, 16])
+def test_a_writing_task_takes_no_more_doses_as_the_micro_batch_grows(spark, data, output, settings, files):
+    settings({"spark.sql.files.maxPartitionBytes": "1m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"})
+    folder, per_file = data(doses=None), 500
+    for number in range(files):
+        doses = [dose(co_documento=record, uf="SP") for record in range(per_file)]
+        write_file(Path(folder, f"doses/{number}.parquet"), DOSES, doses)
+    prepared = streaming.PreparedDoses(spark, folder, output)
+    prepared.catch_up()
+    forget_last_commit(prepared)
+    prepared.catch_up()
+    assert dict(prepared.read().groupBy("co_documento").count().collect()) == dict.fromkeys(range(per_file), files)
+    assert max(pq.read_metadata(file).num_rows for file in data_files(output)) <= 2 * per_file
+
+
 def test_a_landing_file_without_a_required_column_stops_the_stream(spark, data, output):
     folder = data(doses=None)
     write_file(Path(folder, "doses/1.parquet"), DOSES, [dose()])
