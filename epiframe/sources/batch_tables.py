@@ -75,7 +75,7 @@ class BatchLog:
         parts |= {key_range: parts.get(key_range, []) + own for key_range, own in added.items()}
         ripe = {key_range: recent for key_range in added if (recent := self._worth_folding(parts[key_range]))}
         if ripe:
-            for key_range, folded in self._write(self._merged(ripe), f"fold={batch}").items():
+            for key_range, folded in self._write(self._merged(ripe), f"fold={batch}", compact=True).items():
                 parts[key_range][-len(ripe[key_range]) :] = folded
         self._files.write_text(self._commit_file(batch), json.dumps(parts))
 
@@ -91,10 +91,14 @@ class BatchLog:
             return empty_table(self._spark, self._columns)
         return self._spark.read.schema(ddl(self._columns)).parquet(*(join(self.path, folder) for folder, _ in parts))
 
-    def _write(self, rows: DataFrame, name: str) -> _Parts:
+    def _write(self, rows: DataFrame, name: str, compact: bool = False) -> _Parts:
         ranged, folder = rows.select(*self._columns, self._key_range.alias("key_range")), join(self.path, name)
-        regrouped = ranged.hint("rebalance", "key_range") if self._is_ranged else ranged
-        regrouped.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", "key_range")
+        if self._is_ranged:
+            ranged = ranged.hint("rebalance", "key_range")
+        elif compact:
+            # Small files are read by a task per core, and each task would write a small file again.
+            ranged = ranged.hint("rebalance")
+        ranged.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", "key_range")
         return {
             entry.removeprefix("key_range="): [(join(name, entry), self._files.size(join(folder, entry)))]
             for entry in self._files.names(folder)
