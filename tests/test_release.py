@@ -22,7 +22,7 @@ from epiframe.sources.layouts import NEWER_NAMES, OLDER_NAMES
 from epiframe.sources.prepared_store import SLICE_KEYS, PreparedStore
 from epiframe.sources.schemas import DOSES
 from tests.support.comparison import csv_rows, rows
-from tests.support.tables import admission, data_files, dose, write_folders
+from tests.support.tables import admission, data_files, dose, write_file, write_folders
 
 TWO_YEARS = [dose(), dose(uf="SP"), dose(uf="SP", sg_uf_paciente="SP"), *[dose(ano="2026", dt_vacina="2026-01-02")] * 4]
 
@@ -136,6 +136,20 @@ class TestReportsFromTheStore:
         assert all("source_year=2025/source_state=SP" in file for file in view.inputFiles())
         assert rows(report_from_store(spark, output, "monthly_series", states=[])) == []
 
+    def test_a_slice_too_large_for_one_task_is_streamed_in_parts_and_reported_whole(
+        self, spark, data, output, settings
+    ):
+        settings({"spark.sql.files.maxPartitionBytes": "1m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"})
+        folder, large = data(doses=None), [dose(co_documento=record, uf="SP") for record in range(500)]
+        for number in range(8):
+            write_file(Path(folder, f"doses/{number}.parquet"), DOSES, [*large, dose()])
+        streaming.PreparedDoses(spark, folder, output).catch_up()
+
+        series = report_from_store(spark, output, "monthly_series", states=["SP"])
+        assert rows(series, "period", "doses") == [("2025-05", 4000)]
+        assert rows(report_from_store(spark, output, "monthly_series"), "period", "doses") == [("2025-05", 4008)]
+        assert max(pq.read_metadata(file).num_rows for file in data_files(output)) <= 2 * len(large)
+
     def test_an_absent_store_and_an_unknown_report_are_named(self, spark, store_dir, output):
         with pytest.raises(MissingInputError, match="no prepared store"):
             report_from_store(spark, output, "monthly_series")
