@@ -102,7 +102,7 @@ def _report(arguments: argparse.Namespace) -> DataFrame:
 
 def _run_stream(arguments: argparse.Namespace) -> None:
     table = STREAMS[arguments.name](build_session(), arguments.data_dir, arguments.output_dir, _campaign(arguments))
-    table.start(arguments.every).awaitTermination()
+    table.run(arguments.every)
     _show(table.read(), arguments.rows)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from epiframe.session import changed_settings
 from epiframe.sources.filesystem import FileSystem, join
 from epiframe.sources.schemas import Columns, ddl, empty_table
 
@@ -23,6 +24,18 @@ _EMPTY_VALUE_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # Where a streaming file sink lists the files that it has committed.
 _STREAM_LOG = "_spark_metadata"
 
+_OPEN_FILES_PER_TASK = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+def unsorted_write_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings under which a task keeps a file open for each of its folders, instead of sorting its rows by folder.
+
+    A rebalance limits a task's compressed bytes, not its rows. A sort holds those rows uncompressed, while open files
+    hold them encoded, a row group at most. This is for regrouped rows, of which a task has few folders: one that runs
+    out of open files sorts the rest. A number of open files that the session sets is kept.
+    """
+    return {_OPEN_FILES_PER_TASK: spark.conf.get(_OPEN_FILES_PER_TASK, "32")}
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -125,7 +138,8 @@ class PartitionedTable:
         if self.order:
             rows = rows.sortWithinPartitions(*inner_keys, *self.order)
         writer = rows.write.format(self.file_format).options(**self.write_options, partitionOverwriteMode=overwrite)
-        writer.mode("overwrite").partitionBy(*inner_keys).save(folder)
+        with changed_settings(self.spark, unsorted_write_settings(self.spark) if regroup and not self.order else {}):
+            writer.mode("overwrite").partitionBy(*inner_keys).save(folder)
 
 
 def _folder_value(name: str) -> str:

@@ -70,9 +70,18 @@ class StreamedTable(ABC):
         with changed_settings(self.spark, self._state_settings()):
             return writer.start()
 
+    def run(self, every: str | None = None) -> None:
+        """Start or resume, and wait until the stream stops.
+
+        A file sink reads the caller's session at every micro-batch, so the session has the sink's settings for the
+        length of this call. After a bare ``start`` the sink goes by the session as it is.
+        """
+        with changed_settings(self.spark, self._sink_settings()):
+            self.start(every).awaitTermination()
+
     def catch_up(self) -> None:
         """Process every file that has landed so far, then stop."""
-        self.start().awaitTermination()
+        self.run()
 
     @abstractmethod
     def _writer(self) -> DataStreamWriter:
@@ -84,6 +93,9 @@ class StreamedTable(ABC):
         settings = {key: self.spark.conf.get(key, default) for key, default in _STATE_ON_DISK.items()}
         return settings | {_PARTITIONS: str(self.state_partitions or self.spark.conf.get(_PARTITIONS))}
 
+    def _sink_settings(self) -> dict[str, str]:
+        return {}
+
     def _folder(self, *parts: str) -> str:
         return join(self.output_dir, "streams", self.name, *parts)
 

@@ -12,7 +12,7 @@ from epiframe.operators.preparation import PREPARED_COLUMNS, with_region
 from epiframe.reports.people import identified, person_status
 from epiframe.reports.quality import rolling_week_doses
 from epiframe.sources.batch_tables import BatchLog
-from epiframe.sources.partitioned import PartitionedTable
+from epiframe.sources.partitioned import PartitionedTable, unsorted_write_settings
 from epiframe.sources.prepared_store import SLICE_KEYS
 from epiframe.sources.registers import Register
 from epiframe.sources.schemas import ADMISSIONS, DEATHS, DOSES
@@ -44,8 +44,8 @@ class PreparedDoses(StreamedTable):
 
     def _writer(self) -> DataStreamWriter:
         prepared = with_region(self._doses(), Study(self.spark, self.data_dir).states()).select(*self.columns)
-        if not Register(self.spark, self.data_dir, DOSES).filed_by_slice:
-            # The sink sorts all rows of a task, and Spark splits a large partition only after a rebalance.
+        if self._regroups():
+            # Spark splits a large partition only after a rebalance.
             grouped = prepared.withColumn("scan_group", F.floor(F.spark_partition_id() / self.tasks_per_file))
             prepared = grouped.hint("rebalance", *SLICE_KEYS, "scan_group").drop("scan_group")
         pin_definition(self.spark, self._folder("table"), self.campaign.dose_definition)
@@ -55,6 +55,12 @@ class PreparedDoses(StreamedTable):
         """There is no state, so the shuffle is as wide as the session's and keeps most slices apart."""
         return {}
 
+    def _sink_settings(self) -> dict[str, str]:
+        return unsorted_write_settings(self.spark) if self._regroups() else {}
+
+    def _regroups(self) -> bool:
+        return not Register(self.spark, self.data_dir, DOSES).filed_by_slice
+
 
 class NationalPanel(StreamedAggregate):
     """The state-month panel, while dose, admission and death files arrive independently."""
