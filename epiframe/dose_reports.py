@@ -1,11 +1,12 @@
 """Any report over prepared doses, for any years, states and filters, from the store or from the register."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
 from epiframe.campaign import INFLUENZA, Campaign
 from epiframe.jobs.scope import States, Years
+from epiframe.operators.aggregation import count_by_each
 from epiframe.operators.filters import NO_FILTER, DoseFilter
 from epiframe.reports import coverage, demographics, priorities, quality, records, uptake
 from epiframe.sources.errors import InputError
@@ -56,6 +57,30 @@ DOSE_REPORTS: dict[str, DoseReport] = {
     "stratified_dose_sample": _of_doses(records.dose_sample),
 }
 
+# The reports that need no more than the number of doses by these columns, and so can be made from counts.
+_COUNTED_BY = {
+    "doses_by_state": ["state"],
+    "doses_by_state_month": ["state", "year", "month"],
+    "doses_by_region_month": ["region", "year", "month"],
+    "doses_by_age_band_state": ["age_band", "state"],
+    "doses_by_sex_state": ["sex", "state"],
+    "region_totals": ["region"],
+    "monthly_series": ["year", "month"],
+    "region_month_pivot": ["region", "year", "month"],
+    "campaign_timeline": ["region", "year", "month"],
+    "yearly_dose_breakdown": ["state", "year", "month"],
+    "top_priority_groups": ["year", "group_name"],
+    "demographic_report": ["age_band", "sex", "race_code"],
+    "doses_by_age_band": ["age_band"],
+    "doses_by_sex": ["sex"],
+    "doses_by_race": ["race_code"],
+    "doses_by_race_code": ["race_code"],
+    "age_histogram": ["year", "age"],
+    "age_five_numbers": ["year", "region", "age"],
+    "coverage_by_state": ["state"],
+    "lowest_municipalities": ["municipality", "state"],
+}
+
 
 def report_from_store(
     spark: SparkSession,
@@ -66,16 +91,46 @@ def report_from_store(
     filters: DoseFilter = NO_FILTER,
     data_dir: str | None = None,
     campaign: Campaign = INFLUENZA,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """One of the ``DOSE_REPORTS`` from the prepared store alone, whether a job or the stream filled it.
 
     Only the slices of the source years and source states are opened, and absent ones add no rows. Filters apply
     before any ranking. The data folder is needed only for population tables; without one the built-in states are used.
+    If the chosen doses were counted already, as by ``reports_from_store``, those ``counts`` are read in their place.
     """
     report, store = _named(name), PreparedStore(spark, output_dir)
     store.require(campaign)
     study = Study(spark, data_dir or output_dir, campaign, _selection(years, states, filters))
-    return report(filters.apply(store.read(study.selection)), study)
+    return report(filters.apply(store.read(study.selection)) if counts is None else counts, study)
+
+
+def reports_from_store(
+    spark: SparkSession,
+    output_dir: str,
+    names: Collection[str],
+    years: Years = None,
+    states: States = None,
+    filters: DoseFilter = NO_FILTER,
+    data_dir: str | None = None,
+    campaign: Campaign = INFLUENZA,
+) -> dict[str, DataFrame]:
+    """Several reports on the same choice of doses, by name, each as ``report_from_store`` gives it.
+
+    Those that only count doses share one pass over the chosen slices, which is made during this call. Any other
+    report reads the slices itself.
+    """
+    for name in names:
+        _named(name)
+    store, selection = PreparedStore(spark, output_dir), _selection(years, states, filters)
+    store.require(campaign)
+    keys = {name: _COUNTED_BY[name] for name in names if name in _COUNTED_BY}
+    worth_sharing = len(keys) > 1 and store.slices(selection)
+    counts = count_by_each(filters.apply(store.read(selection)), keys) if worth_sharing else {}
+    return {
+        name: report_from_store(spark, output_dir, name, years, states, filters, data_dir, campaign, counts.get(name))
+        for name in names
+    }
 
 
 def report_from_register(

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiframe.operators.unions import union_by_name
+from epiframe.sources.workspace import materialize
 
 
 def total(measure: Column | str) -> Column:
@@ -29,6 +30,26 @@ def count_by(table: DataFrame, keys: Sequence[Column | str], measure: str = "dos
     return table.groupBy(*keys).agg(total(weight(table, measure)).alias(measure))
 
 
+def count_by_each(table: DataFrame, keys: Mapping[str, Sequence[str]], measure: str = "doses") -> dict[str, DataFrame]:
+    """Count a table by several named sets of keys in one pass, and keep the counts until the application ends.
+
+    The sets are counted side by side, not crossed. A set that lies within another is not counted again: it gets the
+    rows of that finer one, which ``count_by`` adds up.
+    """
+    asked = list(dict.fromkeys(map(frozenset, keys.values())))
+    finest = [own for own in asked if not any(own < other for other in asked)]
+    columns = sorted(set().union(*finest))
+    grouped = table.groupingSets([sorted(own) for own in finest], *columns)
+    counts = materialize(grouped.agg(F.grouping_id().alias("rolled_up"), total(weight(table, measure)).alias(measure)))
+
+    def counts_for(own: Sequence[str]) -> DataFrame:
+        counted = next(other for other in finest if other.issuperset(own))
+        rolled_up = sum(2**bit for bit, column in enumerate(reversed(columns)) if column not in counted)
+        return counts.where(F.col("rolled_up") == rolled_up).select(*own, measure)
+
+    return {name: counts_for(own) for name, own in keys.items()}
+
+
 def count_dated(doses: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Like ``count_by`` with ``year`` among the keys, but without the doses that have no date.
 

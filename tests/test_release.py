@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from epiframe import Study, streaming
-from epiframe.dose_reports import DOSE_REPORTS, report_from_register, report_from_store
+from epiframe.dose_reports import DOSE_REPORTS, report_from_register, report_from_store, reports_from_store
 from epiframe.jobs.cache_import import import_cache
 from epiframe.jobs.dashboard import dashboard_export
 from epiframe.jobs.panels import consolidate_panels, national_panel
@@ -150,6 +150,41 @@ class TestReportsFromTheStore:
         assert rows(report_from_store(spark, output, "monthly_series"), "period", "doses") == [("2025-05", 4008)]
         assert max(pq.read_metadata(file).num_rows for file in data_files(output)) <= 2 * len(large)
 
+    @pytest.fixture(scope="class")
+    @classmethod
+    def asked_together(cls, spark, dirty_dir, store_dir) -> dict:
+        return reports_from_store(spark, store_dir, list(DOSE_REPORTS), data_dir=dirty_dir)
+
+    @pytest.mark.parametrize("name", DOSE_REPORTS)
+    def test_a_report_is_the_same_alone_and_among_others(self, spark, dirty_dir, store_dir, asked_together, name):
+        alone, among_others = report_from_store(spark, store_dir, name, data_dir=dirty_dir), asked_together[name]
+        assert among_others.dtypes == alone.dtypes
+        assert among_others.sameSemantics(alone) or rows(among_others) == rows(alone)
+
+    def test_counting_reports_share_one_pass_that_keeps_nulls_and_repeats(self, spark, data, output):
+        unknown = dict.fromkeys(["sg_uf_paciente", "co_municipio_paciente", "ds_vacina_grupo_atendimento"])
+        given = [dose(), dose(), dose(**unknown), dose(dt_vacina="2025-13-45"), dose(uf="SP")]
+        prepare_doses(spark, data(doses=[*given, dose(nu_idade_paciente="70")]), output)
+        names = ["monthly_series", "doses_by_state", "lowest_municipalities", "top_priority_groups"]
+
+        reports = reports_from_store(spark, output, names, states=["AC", "ZZ"], filters=DoseFilter(age_bands=["30-39"]))
+        (counts,) = {frozenset(report.inputFiles()) for report in reports.values()}
+        assert counts.isdisjoint(PreparedStore(spark, output).read().inputFiles())
+        assert rows(reports["monthly_series"], "period", "doses") == [("2025-05", 3)]
+        assert rows(reports["doses_by_state"], "pos", "state", "doses") == [(1, None, 1), (2, "AC", 3)]
+        assert rows(reports["lowest_municipalities"], "municipality", "doses") == [("100001", 3)]
+        groups = [(1, dose()["ds_vacina_grupo_atendimento"], 2), (2, None, 1)]
+        assert rows(reports["top_priority_groups"], "pos", "group_name", "doses") == groups
+
+        for nothing in ({"states": []}, {"filters": DoseFilter(year=1999)}):
+            assert not any(map(rows, reports_from_store(spark, output, names, **nothing).values()))
+
+    def test_several_reports_need_a_store_and_known_names(self, spark, store_dir, output):
+        with pytest.raises(MissingInputError, match="no prepared store"):
+            reports_from_store(spark, output, ["monthly_series", "age_histogram"])
+        with pytest.raises(InputError, match="hospital_severity is no report"):
+            reports_from_store(spark, store_dir, ["monthly_series", "hospital_severity"])
+
     def test_an_absent_store_and_an_unknown_report_are_named(self, spark, store_dir, output):
         with pytest.raises(MissingInputError, match="no prepared store"):
             report_from_store(spark, output, "monthly_series")
