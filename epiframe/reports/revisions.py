Shuffle each record's version once in dose_count_revisions

Symptom: Comparing two releases shuffled about twice as many bytes as it read.
Evidence: On 0.09 GB of doses, the grouping by record number wrote and read 193 MB. A row entered before the cut-off travelled twice, once per release, with its state repeated.
Fix: A row now travels once, as entered before the cut-off or not, and the current version is picked after the shuffle. Vaccine names and states that cannot change a count are left out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 524 -> 464 s, shuffle 1.98 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 738 -> 671 MB; at 6 GB of input CPU 1778 -> 1540 s, shuffle 11.78 -> 6.97 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 2.46 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 772 -> 705 MB; with hot keys, at 1 GB of input CPU 529 -> 428 s, shuffle 1.98 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 738 -> 671 MB.

@@ -18,23 +18,51 @@ def count_revisions(raw_doses: DataFrame, campaign: Campaign, cut_off: date) ->
     ``corrected_in``. Those that left are ``cancelled`` or ``corrected_out``. Null states and months form groups.
 
     Both releases come from one aggregation by record number, so a record with any number of copies costs one row.
+    Each version goes into that row once, as ``then`` or as ``since``, and the current one is picked after the shuffle.
     """
-    versions = with_cancellation(raw_doses).withColumns(
-        {"version": version(), "counted": is_in_period(campaign) & is_campaign_vaccine(campaign) & ~F.col("cancelled")}
-    )
-    placed = F.struct("version", F.when(F.col("counted"), F.struct("state", "period")).alias("cell"))
+    is_early = F.coalesce(F.to_date("entered_at") < cut_off, F.lit(False))
     records = (
-        type_doses(versions)
+        _versions(raw_doses, campaign)
+        .select("co_documento", "version", is_early.alias("is_early"))
         .groupBy("co_documento")
-        .agg(F.max(F.when(F.to_date("entered_at") < cut_off, placed)).alias("then"), F.max(placed).alias("now"))
+        .agg(
+            F.max(F.when(F.col("is_early"), F.col("version"))).alias("then"),
+            F.max(F.when(~F.col("is_early"), F.col("version"))).alias("since"),
+        )
+        .withColumn("now", F.greatest("then", "since"))
     )
-    cells = records.withColumn("cell", F.explode(F.array_distinct(F.array_compact(F.array("then.cell", "now.cell")))))
+    own_cells = F.array_distinct(F.array_compact(F.array(_cell("then"), _cell("now"))))
+    cells = records.withColumn("cell", F.explode(own_cells))
     return cells.groupBy("cell.state", "cell.period").agg(*_movements())
 
 
+def _versions(raw_doses: DataFrame, campaign: Campaign) -> DataFrame:
+    """Typed rows with a ``version`` that also says whether it is ``counted``, and in which ``period``.
+
+    Values that cannot change a count are left null. The vaccine only decides between rows of the same date, so it does
+    not matter outside the campaign's period. The state only decides between rows that are both counted or both not.
+    """
+    in_period, counted = is_in_period(campaign), F.col("counted")
+    versions = (
+        with_cancellation(raw_doses)
+        .withColumn("counted", in_period & is_campaign_vaccine(campaign) & ~F.col("cancelled"))
+        .withColumn("ds_vacina", F.when(in_period, F.col("ds_vacina")))
+        .withColumn("sg_uf_paciente", F.when(counted, F.col("sg_uf_paciente")))
+        .withColumn("version", version())
+    )
+    period = F.when(counted, F.col("period")).alias("period")
+    return type_doses(versions).withColumn("version", F.struct("version.*", counted, period))
+
+
+def _cell(release: str) -> Column:
+    """The state and month in which a release counts a record; null if it does not count it."""
+    own = F.col(release)
+    return F.when(own["counted"], F.struct(own["sg_uf_paciente"].alias("state"), own["period"].alias("period")))
+
+
 def _movements() -> list[Column]:
-    was_here, is_here = (F.col("cell").eqNullSafe(F.col(f"{release}.cell")) for release in ("then", "now"))
-    was_unseen, is_cancelled = F.col("then").isNull(), F.col("now.version.cancelled")
+    was_here, is_here = (F.col("cell").eqNullSafe(_cell(release)) for release in ("then", "now"))
+    was_unseen, is_cancelled = F.col("then").isNull(), F.col("now.cancelled")
     conditions = {
         "doses_before": was_here,
         "new_entries": was_unseen,

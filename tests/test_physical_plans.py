@@ -32,6 +32,12 @@ def explain(capsys, settings):
     return physical_plan
 
 
+def shuffled_bytes(plan) -> int:
+    """The uncompressed size of what the exchanges of an executed plan moved."""
+    own = plan.metrics().apply("dataSize").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_bytes(plan.children().apply(index)) for index in range(plan.children().size()))
+
+
 @pytest.mark.parametrize("name", sorted(set(all_plans()) - ITERATIVE))
 def test_no_plan_pairs_all_rows_or_leaves_the_jvm(spark, dirty_dir, explain, name):
     assert not re.search("CartesianProduct|NestedLoop|Python|Pandas", explain(all_plans()[name](spark, dirty_dir)))
@@ -59,6 +65,17 @@ def test_a_lookup_is_broadcast_only_if_it_is_small(spark, dirty_dir, explain, se
     assert "Broadcast" not in explain(with_region(study.doses(), large))
 
 
+@pytest.mark.parametrize(("day", "copies"), [("2025-05-15", 1), ("2025-01-15", 0)])
+def test_revisions_shuffle_a_vaccine_name_once_and_only_within_the_period(spark, data, settings, day, copies):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    # The name is made up for the test, and so long that it outweighs the rest of a row.
+    name, records = "Influenza".ljust(2000, "x"), 50
+    given = [dose(co_documento=record, dt_vacina=day, ds_vacina=name) for record in range(records)]
+    revisions = all_plans()["dose_count_revisions"](spark, data(doses=given))
+    revisions.collect()
+    assert shuffled_bytes(revisions._jdf.queryExecution().executedPlan()) // (records * len(name)) == copies
+
+
 def test_a_selection_lists_only_its_folders(spark, tmp_path):
     write_folders(tmp_path, DOSES, [dose(), dose(uf="SP"), dose(ano="2026")])
     (file,) = Study(spark, str(tmp_path), selection=Selection([2025], ["SP"])).doses().inputFiles()

@@ -345,6 +345,25 @@ def test_dose_count_revisions(report):
     ]
 
 
+def test_dose_count_revisions_settle_ties_and_missing_values_by_the_whole_version(report):
+    cut_off = datetime(2026, 5, 1)
+    given = [
+        *doses(record=1) + doses(record=1, vaccine="BCG", state="SP"),
+        *doses(record=2) + doses(record=2, vaccine="Tríplice viral"),
+        *doses(record=3) + doses(2, record=3, state="SP") + doses(record=3, state=None),
+        *doses(record=4) + doses(record=4, day="2026-06-01", vaccine="BCG"),
+        *doses(record=5) + doses(record=5, day="2025-01-01") + doses(record=5, day=None),
+        *doses(record=6) + doses(record=6, entered=None, state="SP") + doses(record=6, vaccine=None),
+        *doses(record=7, entered=None) + doses(2, record=7, entered=cut_off, state="SP"),
+        *doses(record=8) + doses(record=8, entered=cut_off, day=None, vaccine=None, status="cancelado"),
+    ]
+    assert report("dose_count_revisions", doses=given) == [
+        ("AC", "2025-05", 4, 0, 0, 1, 0, 3),
+        ("SP", "2025-05", 1, 1, 0, 0, 0, 2),
+    ]
+    assert report("dose_count_revisions", doses=[]) == []
+
+
 def test_rolling_week_doses(spark, tmp_path, output):
     stream = streaming.RollingWeekDoses(spark, str(tmp_path), output, state_partitions=1)
     first = doses(entered=datetime(2025, 6, 14, 23, 59)) + doses(day="2025-05-21", entered=None)
